@@ -1,0 +1,104 @@
+"""Sentiment from a pretrained language model that reads abstracts sentence by sentence."""
+
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark import SparkFiles
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from papertone.functions.text import has_words
+from papertone.operators.series import period_start
+
+# Rates each of a list of sentences from -1 to 1.
+SentenceRater = Callable[[list[str]], np.ndarray]
+
+# Deleting tags glues paragraphs together, so a full stop between a small and a capital letter counts too.
+_SENTENCE_BREAK = r"(?<=[.!?])\s+|(?<=[。！？])|(?<=\p{Ll}[.!?])(?=\p{Lu})"
+
+
+@dataclass(frozen=True)
+class OnnxClassifier:
+    """An exported text classifier: a folder with `model.onnx` and `tokenizer.json`.
+
+    The model takes `input_ids`, and optionally `attention_mask` and `token_type_ids`. It returns one logit per
+    class, from the most negative class to the most positive. Needs `onnxruntime` and `tokenizers` on executors.
+    """
+
+    folder_name: str
+    max_tokens: int = 512
+    batch_size: int = 64
+
+    @classmethod
+    def distribute(cls, spark: SparkSession, folder: str, max_tokens: int = 512) -> "OnnxClassifier":
+        """Have every executor fetch the model's folder from shared storage, once."""
+        spark.sparkContext.addFile(folder, recursive=True)
+        return cls(folder.rstrip("/").rpartition("/")[2], max_tokens)
+
+    def load(self) -> SentenceRater:
+        """Open the model inside a task. A sentence longer than `max_tokens` is rated in pieces, none left out."""
+        import onnxruntime
+        from tokenizers import Tokenizer
+
+        folder = SparkFiles.get(self.folder_name)
+        tokenizer = Tokenizer.from_file(f"{folder}/tokenizer.json")
+        tokenizer.no_padding()
+        tokenizer.enable_truncation(self.max_tokens)
+        options = onnxruntime.SessionOptions()
+        options.intra_op_num_threads = 1
+        model = onnxruntime.InferenceSession(f"{folder}/model.onnx", options, providers=["CPUExecutionProvider"])
+
+        def rate_pieces(pieces: list[list[int]]) -> np.ndarray:
+            lengths = np.array([len(piece) for piece in pieces])
+            mask = np.arange(max(lengths.max(), 1)) < lengths[:, None]
+            ids = np.zeros(mask.shape, np.int64)
+            ids[mask] = [token for piece in pieces for token in piece]
+            offered = {"input_ids": ids, "attention_mask": mask.astype(np.int64), "token_type_ids": np.zeros_like(ids)}
+            logits = model.run(None, {wanted.name: offered[wanted.name] for wanted in model.get_inputs()})[0]
+            odds = np.exp(logits.astype(float) - logits.max(axis=1, keepdims=True))
+            return odds @ np.linspace(-1, 1, odds.shape[1]) / odds.sum(axis=1)
+
+        def rate(sentences: list[str]) -> np.ndarray:
+            encoded = [[part.ids for part in (whole, *whole.overflowing)] for whole in map(tokenizer.encode, sentences)]
+            pieces = [piece for sentence in encoded for piece in sentence]
+            # Pieces of similar length share a batch, which saves padding.
+            by_length = np.argsort([len(piece) for piece in pieces])
+            ratings = np.empty(len(pieces))
+            for start in range(0, len(pieces), self.batch_size):
+                batch = by_length[start : start + self.batch_size]
+                ratings[batch] = rate_pieces([pieces[index] for index in batch])
+            return _means(ratings, np.array([len(sentence) for sentence in encoded], int))
+
+        return rate
+
+
+def _means(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The means of consecutive stretches of the values; 0 for an empty stretch."""
+    return np.bincount(np.repeat(np.arange(len(lengths)), lengths), values, len(lengths)) / np.maximum(lengths, 1)
+
+
+def sentences(text: Column | str) -> Column:
+    """The sentences of a text that have words."""
+    return F.filter(F.split(F.coalesce(text, F.lit("")), _SENTENCE_BREAK), has_words)
+
+
+def series_by_sentences(matches: DataFrame, load_rater: Callable[[], SentenceRater], grain: str = "day") -> DataFrame:
+    """The series of matching works, where a work's score is the mean rating of all its sentences.
+
+    Rating costs far more than moving the few matches, so they are first dealt evenly to the tasks.
+    """
+
+    @F.arrow_udf("double")
+    def mean_rating(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        rate = load_rater()
+        for works in batches:
+            yield pa.array(_means(rate(works.flatten().to_pylist()), works.value_lengths().to_numpy()))
+
+    texts = matches.select(period_start(grain).alias("creation_date"), "abstract")
+    split = texts.repartition(matches.sparkSession.sparkContext.defaultParallelism).withColumn("sentences", sentences("abstract"))
+    rated = split.select("creation_date", F.size("sentences").alias("n"), mean_rating("sentences").alias("score"))
+    return rated.groupBy("creation_date").agg(
+        F.count("*").alias("n_works"), F.sum("n").alias("n_sentences"), F.avg("score").alias("sentiment")
+    )
