@@ -24,6 +24,16 @@ def total(values: Column | str) -> Column:
     return F.coalesce(F.sum(values), F.lit(0))
 
 
+def file_name() -> Column:
+    """The name of the file that a row was read from. Spark itself reports it URL-encoded."""
+    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+
+
+def is_first(index: Column | str) -> Column:
+    """True for exactly one of the rows that `posexplode_outer` makes of a row, so that it can still be counted."""
+    return F.coalesce(index, F.lit(0)) == 0
+
+
 def computed_once(value: Column) -> Column:
     """The value of a costly expression, for use in `withColumn`.
 

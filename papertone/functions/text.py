@@ -52,9 +52,9 @@ def count_phrase(tokens: Column | str, phrase: Sequence[str]) -> Column:
 
 
 def phrases(tokens: Column | str, length: int) -> Column:
-    """Every run of `length` consecutive tokens, joined by spaces."""
+    """Every run of `length` consecutive tokens, joined by spaces; null for a run that has a null."""
     count = F.greatest(F.size(tokens) - length + 1, F.lit(0))
     runs = F.slice(tokens, 1, count)
     for start in range(2, length + 1):
-        runs = F.zip_with(runs, F.slice(tokens, start, count), lambda run, word: F.concat_ws(" ", run, word))
+        runs = F.zip_with(runs, F.slice(tokens, start, count), lambda run, word: F.concat(run, F.lit(" "), word))
     return runs

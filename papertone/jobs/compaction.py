@@ -10,7 +10,7 @@ from papertone.functions.columns import has_doi, total
 from papertone.functions.dates import month_text
 from papertone.operators.filters import with_real_dates
 from papertone.session import run_together
-from papertone.sources.store import compact_table
+from papertone.sources.store import typed_store
 from papertone.storage.scratch import staged
 
 UNKNOWN_MONTH = "unknown"
@@ -47,10 +47,11 @@ def compact_store(works: DataFrame, path: str) -> DataFrame:
     month = F.coalesce(month_text(F.col("creation_date")), F.lit(UNKNOWN_MONTH))
     typed = with_real_dates(works).withColumn("creation_month", month)
     laid_out = typed.hint("rebalance", "creation_month").sortWithinPartitions("creation_month", "creation_date")
-    with compact_table(spark, path).next_version() as draft:
+    table = typed_store(spark, path)
+    with table.next_version() as draft:
         write = partial(laid_out.write.partitionBy("creation_month").parquet, draft.folder)
         _, expected = run_together(spark, write, typed.agg(*_control_totals()).first)
-        months = staged(_monthly_totals(spark.read.schema(schemas.COMPACT_STORE).parquet(draft.folder)))
+        months = staged(_monthly_totals(table.read(draft)))
         found = months.agg(*(total(name).alias(name) for name in CONTROL_TOTALS)).first()
         if found != expected:
             raise TotalsMismatch(f"wrote {found}, but the input has {expected}")

@@ -45,4 +45,5 @@ def merge_backfill_records(records: DataFrame, path: str, quarantine: str, load:
         .fillna("inserted", ["action"])
     )
     rejects = as_rejects(backfill.where(~has_doi()), F.col("feed"), F.col("record_id"), F.lit("missing_doi"))
-    run_together(spark, partial(table.upsert, winners.select(*COLUMNS)), partial(Quarantine(spark, quarantine).add, rejects, load))
+    reject = partial(Quarantine(spark, quarantine).add, rejects, load)
+    run_together(spark, partial(table.upsert, winners.select(*COLUMNS)), reject)

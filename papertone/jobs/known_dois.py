@@ -43,9 +43,8 @@ def save_doi_summary(works: DataFrame, path: str) -> None:
 def screen_dois(records: DataFrame, path: str) -> DataFrame:
     """Each incoming DOI's `n_records`, and `maybe_stored`, which is false only for DOIs that are surely new."""
     summary = _summary(records.sparkSession, path)
-    versions = summary.versions()
-    if not versions:
-        raise ValueError(f"there is no DOI summary at {path}")
+    version = summary.current()
     incoming = records.where(has_doi()).groupBy("doi").agg(F.count("*").alias("n_records"))
-    probed = incoming.select("*", _block(int(versions[-1].tag))).join(summary.read(versions[-1]), "block", "left")
-    return probed.select("doi", "n_records", F.col("bits").bitwiseAND(_bits()).eqNullSafe(_bits()).alias("maybe_stored"))
+    probed = incoming.select("*", _block(int(version.tag))).join(summary.read(version), "block", "left")
+    wanted = _bits()
+    return probed.select("doi", "n_records", F.col("bits").bitwiseAND(wanted).eqNullSafe(wanted).alias("maybe_stored"))

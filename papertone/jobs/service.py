@@ -20,15 +20,18 @@ def serve_requests(
     answers: str,
     quarantine: str,
     load: str | None = None,
-) -> None:
-    """Append the answers to all valid requests, each request's lines together, and quarantine the others."""
+) -> list[int]:
+    """Append the answers to all valid requests, each request's lines together, and quarantine the others.
 
-    def answer() -> None:
+    Returns the number of lines written and the number of requests rejected.
+    """
+
+    def answer() -> int:
         lines = answer_lines(requests, works, lexicon, stop_words)
-        append_once(lines.sortWithinPartitions("request_id", "line_no"), answers, load)
+        return append_once(lines.sortWithinPartitions("request_id", "line_no"), answers, load)
 
     spark = requests.sparkSession
-    run_together(spark, answer, partial(Quarantine(spark, quarantine).add, request_rejects(requests), load))
+    return run_together(spark, answer, partial(Quarantine(spark, quarantine).add, request_rejects(requests), load))
 
 
 def read_answers(spark: SparkSession, answers: str) -> DataFrame:

@@ -39,15 +39,15 @@ class WordCounts:
         The words of new versions are added and those of the versions they replace are taken back. Only those
         texts are split. Words that fall to 0 are removed, and with no later day nothing happens.
         """
-        counted = self._table.latest_tag()
-        if counted is None:
-            raise ValueError(f"there are no word counts to refresh at {self.path}")
+        counted = self._table.current().tag
         day = str(parse_day(through)) if through else works.agg(F.max("update_date").cast("string")).first()[0]
         if day is None or day <= counted:
             return
         later = works.where((F.col("update_date") > counted) & (F.col("update_date") <= day))
-        replaced = latest_versions(_known_by(works, counted)).join(later.where(has_doi()).select("doi").distinct(), "doi", "left_semi")
-        signed = current_works(later).select("abstract", F.lit(1).alias("frequency")).union(replaced.select("abstract", F.lit(-1)))
+        delivered_again = later.where(has_doi()).select("doi").distinct()
+        replaced = latest_versions(_known_by(works, counted)).join(delivered_again, "doi", "left_semi")
+        added = current_works(later).select("abstract", F.lit(1).alias("frequency"))
+        signed = added.union(replaced.select("abstract", F.lit(-1)))
         changes = each_word(tokenize(signed), "frequency")
         merged = self.read().unionByName(changes).groupBy("word").agg(F.sum("frequency").alias("frequency"))
         self._table.publish(without_words(merged.where(F.col("frequency") > 0), stop_words), day)

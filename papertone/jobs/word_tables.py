@@ -14,6 +14,9 @@ from papertone.operators.versions import latest_versions
 from papertone.operators.vocabulary import word_positions
 from papertone.storage.tables import VersionedTable
 
+# Several buckets to a shuffle partition keep the writing tasks about equally busy.
+BUCKETS_PER_PARTITION = 4
+
 
 def _bucket(word: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(word), F.lit(buckets)).cast("int")
@@ -34,12 +37,12 @@ class WordTable:
     def _table(self) -> VersionedTable:
         return VersionedTable(self.spark, self.path, f"{self.schema}, bucket int")
 
-    def publish(self, rows: DataFrame, then_by: str, buckets: int | None = None) -> None:
+    def publish(self, rows: DataFrame, buckets: int | None = None) -> None:
         """Replace the table. Rebalancing spreads the bucket of a very common word over many tasks."""
-        buckets = buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        buckets = buckets or BUCKETS_PER_PARTITION * int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         dealt = rows.withColumn("bucket", _bucket(F.col("word"), buckets)).hint("rebalance", "bucket")
         with self._table.next_version(str(buckets)) as version:
-            dealt.sortWithinPartitions("bucket", "word", then_by).write.partitionBy("bucket").parquet(version.folder)
+            dealt.sortWithinPartitions("bucket", "word").write.partitionBy("bucket").parquet(version.folder)
 
     def read(self) -> DataFrame:
         """The whole table."""
@@ -47,11 +50,9 @@ class WordTable:
 
     def lookup(self, word: str) -> DataFrame:
         """The rows of one word."""
-        versions = self._table.versions()
-        if not versions:
-            raise ValueError(f"there is no word table at {self.path}")
-        in_bucket = F.col("bucket") == _bucket(F.lit(word), int(versions[-1].tag))
-        return self._table.read(versions[-1]).where(in_bucket & (F.col("word") == word)).drop("bucket")
+        version = self._table.current()
+        in_bucket = F.col("bucket") == _bucket(F.lit(word), int(version.tag))
+        return self._table.read(version).where(in_bucket & (F.col("word") == word)).drop("bucket")
 
 
 def word_index_table(spark: SparkSession, path: str) -> WordTable:
@@ -62,7 +63,7 @@ def word_index_table(spark: SparkSession, path: str) -> WordTable:
 def build_word_index(works: DataFrame, path: str) -> WordTable:
     """Index the abstract of each DOI's latest version."""
     index = word_index_table(works.sparkSession, path)
-    index.publish(word_positions(latest_versions(works)), then_by="doi")
+    index.publish(word_positions(latest_versions(works)))
     return index
 
 
@@ -88,7 +89,7 @@ def word_days_table(spark: SparkSession, path: str) -> WordTable:
 def build_word_days(works: DataFrame, lexicon: DataFrame, path: str) -> WordTable:
     """Work out every word's daily series, so that a request for one word becomes a lookup."""
     table = word_days_table(works.sparkSession, path)
-    table.publish(sentiment_by_word(dated_works(works), lexicon, "creation_date"), then_by="creation_date")
+    table.publish(sentiment_by_word(dated_works(works), lexicon, "creation_date"))
     return table
 
 

@@ -64,7 +64,8 @@ class SentimentModel:
 def split_by_time(labelled: DataFrame, test_from: Day) -> DataFrame:
     """Add `split`. Labelled works created from `test_from` on are held out, as future works would be."""
     is_new = F.col("creation_date") >= str(parse_day(test_from))
-    return labelled.withColumn("split", F.when(F.col("label").isNull(), "unlabelled").when(is_new, "test").otherwise("train"))
+    split = F.when(F.col("label").isNull(), "unlabelled").when(is_new, "test").otherwise("train")
+    return labelled.withColumn("split", split)
 
 
 def classify(works: DataFrame, model: SentimentModel) -> DataFrame:
@@ -81,7 +82,8 @@ def train_and_classify(labelled: DataFrame, test_from: Day, output: str) -> Data
     works = staged(split_by_time(labelled.where(has_words("abstract")), test_from))
     classified = classify(works, SentimentModel.train(works.where(F.col("split") == "train"), f"{output}/model"))
     is_right = (F.col("predicted") == F.col("label")).cast("int")
-    tested = classified.where(F.col("split") == "test").agg(F.count("*").alias("n_test"), F.avg(is_right).alias("accuracy"))
+    held_out = classified.where(F.col("split") == "test")
+    tested = held_out.agg(F.count("*").alias("n_test"), F.avg(is_right).alias("accuracy"))
     tested.write.parquet(f"{output}/accuracy")
     logger.info("sentiment classifier: %s", works.sparkSession.read.parquet(f"{output}/accuracy").first())
     return classified.select("doi", "split", "label", "p_positive", "predicted")

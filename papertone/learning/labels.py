@@ -30,5 +30,7 @@ def learn_lexicon(labelled: DataFrame, stop_words: DataFrame, min_works: int = 5
     positive, negative = F.col("n_positive"), F.col("n_negative")
     totals = counts.where(F.col("word") == TALLY).select(F.struct(positive, negative)).scalar()
     common = counts.where((F.col("word") != TALLY) & (positive + negative >= min_works)).withColumn("all", totals)
-    weight = F.log((positive + 1.0) * (F.col("all.n_negative") + 2) / ((negative + 1.0) * (F.col("all.n_positive") + 2)))
+    share_of_positive = (positive + 1) / (F.col("all.n_positive") + 2)
+    share_of_negative = (negative + 1) / (F.col("all.n_negative") + 2)
+    weight = F.log(share_of_positive / share_of_negative)
     return without_words(common, stop_words).select("word", positive, negative, weight.alias("weight"))

@@ -97,7 +97,8 @@ def series_by_sentences(matches: DataFrame, load_rater: Callable[[], SentenceRat
             yield pa.array(_means(rate(works.flatten().to_pylist()), works.value_lengths().to_numpy()))
 
     texts = matches.select(period_start(grain).alias("creation_date"), "abstract")
-    split = texts.repartition(matches.sparkSession.sparkContext.defaultParallelism).withColumn("sentences", sentences("abstract"))
+    dealt = texts.repartition(matches.sparkSession.sparkContext.defaultParallelism)
+    split = dealt.withColumn("sentences", sentences("abstract"))
     rated = split.select("creation_date", F.size("sentences").alias("n"), mean_rating("sentences").alias("score"))
     return rated.groupBy("creation_date").agg(
         F.count("*").alias("n_works"), F.sum("n").alias("n_sentences"), F.avg("score").alias("sentiment")

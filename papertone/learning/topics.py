@@ -10,21 +10,21 @@ from pyspark.sql import functions as F
 
 from papertone.functions.columns import computed_once
 from papertone.operators.clouds import word_weights
-from papertone.operators.lookups import inline_lookup
+from papertone.operators.lookups import SkewedRows
 from papertone.operators.ranking import top_per_group
-from papertone.operators.tokens import each_word, tokenize, without_words
+from papertone.operators.tokens import each_word, stop_word_test, tokenize
 from papertone.session import run_together
 from papertone.storage.scratch import staged
 
 
 def content_words(works: DataFrame, stop_words: DataFrame) -> DataFrame:
     """For works with distinct DOIs: the abstract's `words` without stop words. Works with none left give no row."""
-    stop_word = inline_lookup(stop_words.select("word", F.lit(True).alias("is_stop")), "word", "is_stop")
-    if stop_word:
-        kept = F.filter("words", lambda word: stop_word(word).isNull())
+    if is_stop_word := stop_word_test(stop_words):
+        kept = F.filter("words", lambda word: ~is_stop_word(word))
         return tokenize(works).select("doi", computed_once(kept).alias("words")).where(F.size("words") > 0)
-    occurrences = without_words(each_word(tokenize(works), "doi"), stop_words)
-    return occurrences.groupBy("doi").agg(F.sort_array(F.collect_list("word")).alias("words"))
+    occurrences = staged(each_word(tokenize(works), "doi"))
+    marked = SkewedRows(occurrences, "word").join(stop_words.distinct().withColumn("listed", F.lit(True)), "left")
+    return marked.where(F.col("listed").isNull()).groupBy("doi").agg(F.collect_list("word").alias("words"))
 
 
 def _topic_learner(n_topics: int, n_features: int, iterations: int, seed: int) -> Pipeline:
@@ -38,6 +38,11 @@ def _topic_learner(n_topics: int, n_features: int, iterations: int, seed: int) -
     )
 
 
+def _topic_clouds(assigned: DataFrame, k: int) -> DataFrame:
+    counts = each_word(assigned, "topic").groupBy("topic", "word").agg(F.count("*").alias("frequency"))
+    return word_weights(top_per_group(counts, ["topic"], [F.desc("frequency"), "word"], k))
+
+
 def learn_topics(
     works: DataFrame,
     stop_words: DataFrame,
@@ -59,7 +64,6 @@ def learn_topics(
         return texts.withColumn("topic", F.lit(0)).select(*columns)
     model = _topic_learner(n_topics, n_features, iterations, seed).fit(texts)
     assigned = model.transform(texts)
-    counts = each_word(assigned.select(computed_once(F.col("topic")).alias("topic"), "words"), "topic").groupBy("topic", "word").agg(F.count("*").alias("frequency"))
-    clouds = word_weights(top_per_group(counts, ["topic"], [F.desc("frequency"), "word"], cloud_size))
-    run_together(works.sparkSession, partial(model.save, f"{output}/model"), partial(clouds.write.parquet, f"{output}/clouds"))
+    write_clouds = partial(_topic_clouds(assigned, cloud_size).write.parquet, f"{output}/clouds")
+    run_together(works.sparkSession, partial(model.save, f"{output}/model"), write_clouds)
     return assigned.select(*columns)

@@ -32,14 +32,14 @@ SUGGESTIONS = "keyword string, related_word string, similarity double, n_works b
 def _sum_company(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per batch and word: its number of abstracts, and the sum of what the other words in them average to."""
     for batch in batches:
-        work = batch["words"].value_parent_indices().to_numpy()
         words = batch["words"].flatten().dictionary_encode()
-        word, hashes = words.indices.to_numpy(), batch["hashes"].flatten().to_numpy()
-        n_others = np.bincount(work)[work] - 1
-        sums = []
-        for bit in range(len(AXES)):
-            sign = (hashes >> bit & 1) * 2.0 - 1
-            sums.append(np.bincount(word, (np.bincount(work, sign)[work] - sign) / n_others))
+        work, word = batch["words"].value_parent_indices().to_numpy(), words.indices.to_numpy().astype(np.intp)
+        hashes = np.empty(len(words.dictionary), np.int64)
+        hashes[word] = batch["hashes"].flatten().to_numpy()
+        share = 1 / (np.bincount(work) - 1)
+        own_share = np.bincount(word, share[work])
+        signs = ((hashes >> bit & 1) * 2.0 - 1 for bit in range(len(AXES)))
+        sums = [np.bincount(word, (np.bincount(work, sign[word]) * share)[work]) - sign * own_share for sign in signs]
         yield pa.record_batch([words.dictionary, np.bincount(word), *sums], ["word", "n_works", *AXES])
 
 
@@ -49,9 +49,11 @@ def learn_word_vectors(works: DataFrame, stop_words: DataFrame, min_works: int =
     partial_sums = texts.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word))).mapInArrow(
         _sum_company, ", ".join(["word string", "n_works bigint", *(f"{axis} double" for axis in AXES)])
     )
-    summed = partial_sums.groupBy("word").agg(F.sum("n_works").alias("n_works"), F.array(*map(F.sum, AXES)).alias("sums"))
+    by_axis = F.array(*map(F.sum, AXES)).alias("sums")
+    summed = partial_sums.groupBy("word").agg(F.sum("n_works").alias("n_works"), by_axis)
     sums = staged(without_words(summed.where(F.col("n_works") >= min_works), stop_words))
-    centre = sums.agg(F.array(*(F.sum(F.col("sums")[axis]) / F.sum("n_works") for axis in range(len(AXES))))).scalar()
+    means = ", ".join(f"sum(sums[{axis}]) / sum(n_works)" for axis in range(len(AXES)))
+    centre = sums.agg(F.expr(f"array({means})")).scalar()
     vector = F.zip_with("sums", "centre", lambda own, common: own / F.col("n_works") - common)
     return sums.withColumn("centre", computed_once(centre)).select("word", "n_works", vector.alias("vector"))
 
@@ -60,7 +62,9 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
 
 
-def _closest(batches: Iterator[pa.RecordBatch], keywords: list[str], wanted: np.ndarray, k: int) -> Iterator[pa.RecordBatch]:
+def _closest(
+    batches: Iterator[pa.RecordBatch], keywords: list[str], wanted: np.ndarray, k: int
+) -> Iterator[pa.RecordBatch]:
     """Per batch of the vocabulary and keyword: the `k` closest words, other than the keyword's own."""
     for unsorted in batches:
         batch = unsorted.sort_by("word")
@@ -69,7 +73,8 @@ def _closest(batches: Iterator[pa.RecordBatch], keywords: list[str], wanted: np.
             is_own = pc.is_in(batch["word"], pa.array(keyword.split(" "))).to_numpy(zero_copy_only=False)
             order = np.argsort(-similarity, kind="stable")
             best = order[~is_own[order]][:k]
-            columns = [pa.repeat(keyword, len(best)), batch["word"].take(best), similarity[best], batch["n_works"].take(best)]
+            closest = batch.select(["word", "n_works"]).take(best)
+            columns = [pa.repeat(keyword, len(best)), closest["word"], similarity[best], closest["n_works"]]
             yield pa.record_batch(columns, ["keyword", "related_word", "similarity", "n_works"])
 
 
@@ -80,10 +85,11 @@ def suggest_keywords(keywords: DataFrame, vectors: DataFrame, k: int = 10) -> Da
     """
     parts = keywords.select("keyword").distinct().withColumn("word", F.explode(F.split("keyword", " ")))
     known = parts.join(vectors, "word").groupBy("keyword").agg(F.collect_list("vector").alias("vectors"))
-    found = [vectors.sparkSession.createDataFrame([], SUGGESTIONS)]
+    found = []
     for chunk in batched(known.toLocalIterator(), KEYWORDS_PER_PASS):
         wanted = _unit(np.array([_unit(np.array(row.vectors)).sum(axis=0) for row in chunk]))
         closest = partial(_closest, keywords=[row.keyword for row in chunk], wanted=wanted, k=k)
         found.append(staged(vectors.mapInArrow(closest, SUGGESTIONS)))
-    ranked = top_per_group(reduce(DataFrame.union, found[1:] or found), ["keyword"], [F.desc("similarity"), "related_word"], k)
+    candidates = reduce(DataFrame.union, found) if found else vectors.sparkSession.createDataFrame([], SUGGESTIONS)
+    ranked = top_per_group(candidates, ["keyword"], [F.desc("similarity"), "related_word"], k)
     return ranked.select("keyword", "position", "related_word", "similarity", "n_works")

@@ -65,7 +65,8 @@ def sentiment_by_registrant(matches: DataFrame, lexicon: DataFrame) -> DataFrame
 
 def sentiment_by_author(matches: DataFrame, lexicon: DataFrame) -> DataFrame:
     """The number and mean score of the matching works that list each name."""
-    listed = score_sentiment(matches, lexicon).select("score", F.explode(names_in_line(F.col("authors"))).alias("author"))
+    author = F.explode(names_in_line(F.col("authors"))).alias("author")
+    listed = score_sentiment(matches, lexicon).select("score", author)
     return with_sentiment(_totals(listed, "author"))
 
 
@@ -86,4 +87,5 @@ def extreme_words(
     candidates = without_words(common, stop_words.select("word").union(lexicon.select("word")))
     sided = candidates.withColumn("side", F.explode(F.lit(["highest", "lowest"])))
     outward = F.when(F.col("side") == "highest", -F.col("sentiment")).otherwise(F.col("sentiment"))
-    return top_per_group(sided, ["side"], [outward, "word"], k).select("side", "position", "word", "n_works", "sentiment")
+    ranked = top_per_group(sided, ["side"], [outward, "word"], k)
+    return ranked.select("side", "position", "word", "n_works", "sentiment")

@@ -10,7 +10,7 @@ from papertone.functions.dates import Day, parse_range, real_date
 from papertone.functions.text import has_phrase, keyword_words, phrases
 from papertone.operators.filters import dated_works
 from papertone.operators.ranking import top, top_per_group
-from papertone.operators.tokens import ABSTRACT, count_words, each_word, tokenize, without_words
+from papertone.operators.tokens import ABSTRACT, count_words, each_word, stop_word_test, tokenize, without_words
 from papertone.storage.scratch import staged
 
 CLOUD_SIZE = 100
@@ -28,8 +28,8 @@ def word_frequencies(works: DataFrame, stop_words: DataFrame, text_cols: Sequenc
 def frequencies_with_part(tokenized: DataFrame, stop_words: DataFrame, in_part: Column) -> DataFrame:
     """Every word's `frequency`, and its `part_frequency` in the works that meet a condition, from one pass."""
     flagged = tokenized.withColumn("in_part", computed_once(in_part))
-    counts = each_word(flagged, "in_part").groupBy("word")
-    return without_words(counts.agg(F.count("*").alias("frequency"), F.count_if("in_part").alias("part_frequency")), stop_words)
+    counts = (F.count("*").alias("frequency"), F.count_if("in_part").alias("part_frequency"))
+    return without_words(each_word(flagged, "in_part").groupBy("word").agg(*counts), stop_words)
 
 
 def top_words(frequencies: DataFrame, k: int = CLOUD_SIZE) -> DataFrame:
@@ -67,18 +67,29 @@ def keyword_cloud(
 
 def clouds_by_year(works: DataFrame, stop_words: DataFrame, k: int = CLOUD_SIZE) -> DataFrame:
     """One cloud per creation year, with each word's `share` of all that year's counted words."""
-    occurrences = each_word(tokenize(dated_works(works).withColumn("creation_year", F.year("creation_date"))), "creation_year")
+    occurrences = each_word(tokenize(dated_works(works)), F.year("creation_date").alias("creation_year"))
     counts = occurrences.groupBy("creation_year", "word").agg(F.count("*").alias("frequency"))
     counts = staged(without_words(counts, stop_words))
     years = counts.groupBy("creation_year").agg(F.sum("frequency").alias("n_in_year"))
     leading = word_weights(top_per_group(counts, ["creation_year"], [F.desc("frequency"), "word"], k))
     share = (F.col("frequency") / F.col("n_in_year")).alias("share")
-    return leading.join(years, "creation_year").select("creation_year", "word", "frequency", share, "weight", "position")
+    shares = leading.join(years, "creation_year")
+    return shares.select("creation_year", "word", "frequency", share, "weight", "position")
 
 
 def phrase_cloud(works: DataFrame, stop_words: DataFrame, k: int = CLOUD_SIZE) -> DataFrame:
     """The cloud of pairs of consecutive words, neither of which is a stop word."""
-    pairs = count_words(tokenize(works).select(computed_once(phrases("words", 2)).alias("words")))
-    halves = pairs.withColumns({"first": F.substring_index("word", " ", 1), "second": F.substring_index("word", " ", -1)})
-    kept = without_words(without_words(halves, stop_words, "first"), stop_words, "second")
-    return as_cloud(kept.drop("first", "second"), k).withColumnRenamed("word", "phrase")
+
+    def count_pairs(tokenized: DataFrame) -> DataFrame:
+        return count_words(tokenized.select(computed_once(F.array_compact(phrases("words", 2))).alias("words")))
+
+    if is_stop_word := stop_word_test(stop_words):
+        # Most pairs have a stop word. Blanking those words first means that their pairs are never built.
+        blanked = F.transform("words", lambda word: F.when(~is_stop_word(word), word))
+        pairs = count_pairs(tokenize(works).select(computed_once(blanked).alias("words")))
+    else:
+        pairs = count_pairs(tokenize(works))
+        for end in (1, -1):
+            halved = pairs.withColumn("half", F.substring_index("word", " ", end))
+            pairs = without_words(halved, stop_words, "half").drop("half")
+    return as_cloud(pairs, k).withColumnRenamed("word", "phrase")

@@ -71,7 +71,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         parent = F.first("root").over(Window.partitionBy("node").orderBy(rank("root"), "root"))
         level = staged(local.withColumn("parent", parent))
         levels.append(level.select("node", "parent").distinct())
-        ties = level.where(F.col("root") != F.col("parent")).select(F.col("root").alias("a"), F.col("parent").alias("b"))
+        ties = level.where(F.col("root") != F.col("parent")).select("root", "parent").toDF("a", "b")
         if ties.isEmpty():
             break
         edges = ties.distinct()

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from papertone.functions.columns import has_doi
+from papertone.functions.columns import has_doi, is_first
 from papertone.functions.dates import Day, month_text, parse_range
 from papertone.operators.clouds import CLOUD_SIZE, as_cloud, word_cloud
 from papertone.operators.filters import dated_works, matching_works
@@ -37,7 +37,9 @@ def estimated_cloud(works: DataFrame, stop_words: DataFrame, k: int = CLOUD_SIZE
         .groupBy("group")
         .agg(F.expr(f"approx_top_k_accumulate(word, {tracked})").alias("sketch"))
     )
-    merged = sketches.agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
+    # Merging no sketches at all is an error. With a grouping there is then simply no row.
+    combined = F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch")
+    merged = sketches.groupBy(F.lit("all")).agg(combined)
     leading = staged(merged.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {k})")).alias("word", "frequency")))
     return as_cloud(leading, k) if leading.count() == k else word_cloud(works, stop_words, k)
 
@@ -49,7 +51,7 @@ def distinct_counts(works: DataFrame) -> DataFrame:
     """
     rows = tokenize(dated_works(works)).select(month_text(F.col("creation_date")).alias("month"), "doi", "words")
     occurrences = rows.select("month", "doi", F.posexplode_outer("words").alias("index", "word"))
-    starts_work = F.coalesce("index", F.lit(0)) == 0
+    starts_work = is_first("index")
     months = occurrences.groupBy("month").agg(
         F.count_if(starts_work).alias("n_rows"),
         F.hll_sketch_agg(F.when(starts_work & has_doi(), F.col("doi")), HLL_PRECISION).alias("dois"),

@@ -37,6 +37,11 @@ def inline_lookup(table: DataFrame, key: str, value: str) -> Callable[[Column],
     return lambda wanted: F.try_element_at(F.get(maps, F.pmod(F.hash(wanted), F.lit(len(buckets)))), wanted)
 
 
+def values_found(keys: Column | str, lookup: Callable[[Column], Column]) -> Column:
+    """The values that an inline lookup has for an array of keys, in order."""
+    return F.transform(F.filter(keys, lambda key: lookup(key).isNotNull()), lookup)
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table of strings and numbers is, by measurement, small enough to send to every executor."""
     texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in table.dtypes if kind == "string"]

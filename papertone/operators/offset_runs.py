@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from papertone.functions.columns import has_doi
+from papertone.functions.columns import has_doi, is_first
 from papertone.functions.dates import Day, parse_day
 from papertone.operators.series import calendar
 from papertone.sources.pages import first_pages
@@ -40,7 +40,8 @@ def run_extents(parsed: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     before_first = runs.select("run_id", F.lit(-page_size).alias("page_offset"), F.lit(1).alias("total_results"))
     pages = _pages_on_grid(parsed, ["total_results"], page_size).drop("response_id").unionByName(before_first)
     following, stated = F.col("page_offset").cast("bigint") + page_size, F.col("total_results")
-    both = F.stack(F.lit(2), F.lit("gap"), following, following + 1, F.lit("total"), F.greatest(following, stated), stated)
+    by_gap, by_total = (F.lit("gap"), following, following + 1), (F.lit("total"), F.greatest(following, stated), stated)
+    both = F.stack(F.lit(2), *by_gap, *by_total)
     proposals = pages.select("run_id", "page_offset", both.alias("kind", "end", "reach")).dropna()
 
     def stands(proposal: Column, next_offset: Column) -> Column:
@@ -82,11 +83,11 @@ def visited_offsets(
 def audit_runs(parsed: DataFrame, extents: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Per run: the pages visited, the offset it lacked, how its total moved and how many works came twice."""
     visited = visited_offsets(parsed, extents, ["total_results", "items"], page_size)
-    items = visited.select("run_id", "page_offset", "total_results", F.posexplode_outer("items.DOI").alias("index", "doi"))
+    items = visited.select("*", F.posexplode_outer("items.DOI").alias("index", "doi"))
     stated_at = F.when(F.col("total_results").isNotNull(), F.col("page_offset"))
     n_dois = F.count_distinct(F.when(has_doi(), F.col("doi")))
     seen = items.groupBy("run_id").agg(
-        F.count_if(F.coalesce("index", F.lit(0)) == 0).alias("n_visited"),
+        F.count_if(is_first("index")).alias("n_visited"),
         F.min_by("total_results", stated_at).alias("first_total"),
         F.max_by("total_results", stated_at).alias("last_total"),
         F.count("index").alias("n_items"),

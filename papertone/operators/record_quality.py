@@ -1,16 +1,20 @@
 """Reports on raw records: what they lack, and where the feeds' rules disagree about them."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from papertone import schemas
-from papertone.functions.columns import is_blank
+from papertone.functions.columns import is_blank, is_first
 from papertone.functions.dates import month_text
 from papertone.operators.normalize import date_from_iso, date_from_parts, date_from_text, jats_paragraphs, strip_jats
+from papertone.sources.dumps import parse_dump_files
+from papertone.sources.pages import drop_copies, parse_responses
 from papertone.storage.scratch import staged
 
 # An item read with all its top-level keys, whatever they are.
-ANY_ITEM = "map<string, string>"
+_ANY_ITEM = "map<string, string>"
 
 
 def compare_abstract_rules(records: DataFrame) -> DataFrame:
@@ -49,24 +53,38 @@ def missing_fields(records: DataFrame) -> DataFrame:
     return records.groupBy("feed", update_month).agg(F.count("*").alias("n_records"), *counts)
 
 
-def key_census(item_lists: DataFrame) -> DataFrame:
-    """How often each top-level key is present, null and absent, from rows of `feed` and `items` of ANY_ITEM."""
-    items = item_lists.select("feed", F.explode("items").alias("item"))
-    keys = items.select("feed", "item", F.posexplode_outer(F.array_distinct(F.map_keys("item"))).alias("index", "item_key"))
+def key_census(files: DataFrame, cursor_responses: DataFrame, offset_responses: DataFrame) -> DataFrame:
+    """Per feed, how often each top-level key of its raw items is present, null and absent."""
+
+    def keys_only(parsed: DataFrame, feed: str) -> DataFrame:
+        """Each value gives way to whether it is null, so that dropping copies shuffles no text."""
+        nulls = F.transform("items", lambda item: F.transform_values(item, lambda _, value: value.isNull()))
+        return parsed.withColumns({"feed": F.lit(feed), "items": nulls})
+
+    feeds = (
+        keys_only(parse_dump_files(files, _ANY_ITEM), "dump"),
+        drop_copies(keys_only(parse_responses(cursor_responses, _ANY_ITEM), "backfill")),
+        drop_copies(keys_only(parse_responses(offset_responses, _ANY_ITEM), "daily")),
+    )
+    items = reduce(DataFrame.union, (feed.select("feed", F.explode("items").alias("item")) for feed in feeds))
+    keys = items.select("*", F.posexplode_outer(F.array_distinct(F.map_keys("item"))).alias("index", "item_key"))
     counts = staged(
         keys.groupBy("feed", "item_key").agg(
             F.count("*").alias("n_present"),
-            F.count_if(F.try_element_at("item", "item_key").isNull()).alias("n_null"),
-            F.count_if(F.coalesce("index", F.lit(0)) == 0).alias("n_first"),
+            F.count_if(F.try_element_at("item", "item_key")).alias("n_null"),
+            F.count_if(is_first("index")).alias("n_first"),
         )
     )
-    # One row per feed.
-    feeds = F.broadcast(counts.groupBy("feed").agg(F.sum("n_first").alias("n_items")))
-    return counts.where(F.col("item_key").isNotNull()).join(feeds, "feed").select(
-        "feed",
-        "item_key",
-        "n_present",
-        "n_null",
-        (F.col("n_items") - F.col("n_present")).alias("n_absent"),
-        F.col("item_key").isin(*schemas.ITEM_KEYS).alias("is_read"),
+    n_items = counts.groupBy("feed").agg(F.sum("n_first").alias("n_items"))
+    return (
+        counts.where(F.col("item_key").isNotNull())
+        .join(n_items, "feed")
+        .select(
+            "feed",
+            "item_key",
+            "n_present",
+            "n_null",
+            (F.col("n_items") - F.col("n_present")).alias("n_absent"),
+            F.col("item_key").isin(*schemas.ITEM_KEYS).alias("is_read"),
+        )
     )

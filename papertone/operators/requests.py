@@ -8,7 +8,7 @@ from papertone.functions.dates import real_date
 from papertone.functions.text import has_phrase, phrases, words
 from papertone.operators.clouds import CLOUD_SIZE, top_words, word_frequencies
 from papertone.operators.filters import filter_created, with_real_dates
-from papertone.operators.lookups import inline_lookup
+from papertone.operators.lookups import inline_lookup, values_found
 from papertone.operators.scoring import mean_score, score_sentiment
 from papertone.operators.tokens import tokenize
 from papertone.storage.quarantine import as_rejects
@@ -70,7 +70,7 @@ def _keyword_totals(tokenized: DataFrame, keywords: DataFrame, lexicon: DataFram
     by_first_word = keywords.groupBy(F.substring_index("keyword", " ", 1).alias("word"))
     starting_with = inline_lookup(by_first_word.agg(F.collect_set("keyword").alias("keywords")), "word", "keywords")
     if starting_with:
-        candidates = F.array_distinct(F.flatten(F.array_compact(F.transform("words", starting_with))))
+        candidates = F.array_distinct(F.flatten(values_found("words", starting_with)))
         mentioned = F.filter(candidates, lambda keyword: ~keyword.contains(" ") | has_phrase("words", keyword))
     else:
         lengths = keywords.agg(F.collect_set(F.size(F.split("keyword", " ")))).first()[0]
@@ -103,6 +103,6 @@ def answer_lines(
     wanting_cloud = requests.where(F.col("flag") == CLOUD_FLAG)
     if wanting_cloud.isEmpty():
         return series
-    line = F.struct(F.col("position").alias("line_no"), F.col("word").alias("label"), F.col("frequency").cast("double").alias("value"))
+    line = F.struct("position", "word", "frequency").cast("struct<line_no: int, label: string, value: double>")
     cloud = top_words(word_frequencies(works, stop_words), k).agg(F.collect_list(line)).scalar()
     return series.unionByName(wanting_cloud.withColumn("cloud", cloud).select("request_id", F.inline("cloud")))

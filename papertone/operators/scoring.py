@@ -7,8 +7,8 @@ so results do not depend on how the rows are partitioned.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from papertone.functions.columns import computed_once, total
-from papertone.operators.lookups import SkewedRows, inline_lookup
+from papertone.functions.columns import computed_once, is_first, total
+from papertone.operators.lookups import SkewedRows, inline_lookup, values_found
 from papertone.operators.tokens import each_word
 from papertone.storage.scratch import staged
 
@@ -24,12 +24,12 @@ def sentiment_totals(tokenized: DataFrame, lexicon: DataFrame, *keys: Column | s
     The weights are summed straight into the groups, so only partial totals are shuffled. Spark broadcasts the
     lexicon if it finds it small enough.
     """
-    occurrences = tokenized.select(*keys, F.posexplode_outer("words").alias("index", "word"))
-    starts_work = F.coalesce("index", F.lit(0)) == 0
+    keyed = tokenized.select(*keys, "words")
+    occurrences = keyed.select(*keyed.columns[:-1], F.posexplode_outer("words").alias("index", "word"))
     return (
         occurrences.join(lexicon.select("word", "weight"), "word", "left")
         .groupBy(*occurrences.columns[:-2])
-        .agg(F.count_if(starts_work).alias("n_works"), total("weight").alias("score_sum"))
+        .agg(F.count_if(is_first("index")).alias("n_works"), total("weight").alias("score_sum"))
     )
 
 
@@ -38,7 +38,7 @@ def score_sentiment(tokenized: DataFrame, lexicon: DataFrame) -> DataFrame:
     weighted = lexicon.where(F.col("weight") != 0)
     weight_of = inline_lookup(weighted, "word", "weight")
     if weight_of:
-        with_hits = tokenized.withColumn("hits", computed_once(F.array_compact(F.transform("words", weight_of))))
+        with_hits = tokenized.withColumn("hits", computed_once(values_found("words", weight_of)))
     else:
         with_hits = _hits_by_join(tokenized, weighted)
     score = F.aggregate("hits", F.lit(0).cast("bigint"), lambda so_far, weight: so_far + weight)
@@ -52,4 +52,5 @@ def _hits_by_join(tokenized: DataFrame, lexicon: DataFrame) -> DataFrame:
     weights = SkewedRows(occurrences, "word").join(lexicon)
     hits = staged(weights.groupBy("text_key").agg(F.to_json(F.collect_list("weight")).alias("hits")))
     with_hits = SkewedRows(keyed, "text_key").join(hits, "left")
-    return with_hits.select(*tokenized.columns, F.from_json(F.coalesce("hits", F.lit("[]")), "array<int>").alias("hits"))
+    weights_found = F.from_json(F.coalesce("hits", F.lit("[]")), "array<int>")
+    return with_hits.select(*tokenized.columns, weights_found.alias("hits"))

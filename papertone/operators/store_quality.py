@@ -25,7 +25,8 @@ def ingest_counts(works: DataFrame, batch_col: str = "source_file") -> DataFrame
         F.count_distinct(F.when(has_doi(), F.col("doi"))).alias("n_dois"),
     )
     first_batch = F.min(F.struct("update_date", batch_col))[batch_col].alias(batch_col)
-    new = works.where(has_doi()).groupBy("doi").agg(first_batch).groupBy(batch_col).agg(F.count("*").alias("n_new_dois"))
+    firsts = works.where(has_doi()).groupBy("doi").agg(first_batch)
+    new = firsts.groupBy(batch_col).agg(F.count("*").alias("n_new_dois"))
     return batches.join(new, batch_col, "left").fillna(0, ["n_new_dois"])
 
 

@@ -1,12 +1,13 @@
 """Splitting the texts of a table into words."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from papertone.functions.columns import computed_once
 from papertone.functions.text import words
+from papertone.operators.lookups import inline_lookup
 
 ABSTRACT = ("abstract",)
 TITLE_AND_ABSTRACT = ("title", "abstract")
@@ -30,14 +31,19 @@ def with_tally(tokenized: DataFrame) -> DataFrame:
     return tokenized.withColumn("words", computed_once(F.array_append("words", TALLY)))
 
 
+def _explode(tokenized: DataFrame, listed: Column, keep: Sequence[Column | str]) -> DataFrame:
+    """The columns to keep are worked out first, so once per work and not once per word."""
+    return tokenized.select(*keep, "words").withColumn("word", F.explode(listed)).drop("words")
+
+
 def each_word(tokenized: DataFrame, *keep: Column | str) -> DataFrame:
     """One row per occurrence of a word."""
-    return tokenized.select(*keep, F.explode("words").alias("word"))
+    return _explode(tokenized, F.col("words"), keep)
 
 
 def each_distinct_word(tokenized: DataFrame, *keep: Column | str) -> DataFrame:
     """One row per work and word, however often the work has it."""
-    return tokenized.select(*keep, F.explode(F.array_distinct("words")).alias("word"))
+    return _explode(tokenized, F.array_distinct("words"), keep)
 
 
 def count_words(tokenized: DataFrame, *keys: str) -> DataFrame:
@@ -57,6 +63,12 @@ def count_words(tokenized: DataFrame, *keys: str) -> DataFrame:
     )
 
 
+def stop_word_test(stop_words: DataFrame) -> Callable[[Column], Column] | None:
+    """A test for stop words that works inside array expressions; None if the list is too long for that."""
+    listed = inline_lookup(stop_words.select("word", F.lit(True).alias("listed")), "word", "listed")
+    return listed and (lambda word: listed(word).isNotNull())
+
+
 def without_words(rows: DataFrame, excluded: DataFrame, col: str = "word") -> DataFrame:
     """Leave out rows whose `col` is a `word` of another table, such as the stop words.
 

@@ -1,11 +1,12 @@
 """The vocabulary as a whole: where words occur, how they trend and which go together."""
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from papertone.functions.columns import computed_once
@@ -26,11 +27,13 @@ from papertone.storage.scratch import staged
 # The matrix of pair counts that each task holds grows with the square of this.
 MAX_PAIRED_WORDS = 2_000
 
+_PAIR_COUNTS = ("n_a", "n_b", "n_both", "n_all")
+
 
 def frequencies_by_field(works: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Each word's occurrences in titles and in abstracts, and the number of works that have it in either."""
-    fields = works.select(computed_once(F.struct(words("title").alias("title"), words("abstract").alias("abstract"))).alias("of"))
-    lists = F.array("of.title", "of.abstract", F.array_union("of.title", "of.abstract"))
+    fields = tokenize(works).withColumn("title_words", computed_once(words("title")))
+    lists = F.array("title_words", "words", F.array_union("title_words", "words"))
     occurrences = each_word(fields.select(F.posexplode(lists).alias("list_no", "words")), "list_no")
     names = ("title_frequency", "abstract_frequency", "n_works")
     counts = (F.count_if(F.col("list_no") == list_no).alias(name) for list_no, name in enumerate(names))
@@ -66,9 +69,39 @@ def widespread_words(works: DataFrame, stop_words: DataFrame, min_percent: int =
 
 
 def word_positions(works: DataFrame) -> DataFrame:
-    """For works with distinct DOIs: one row per word and DOI with the word's `positions`, counted from 1."""
-    occurrences = tokenize(works).select("doi", F.posexplode("words").alias("index", "word"))
-    return occurrences.groupBy("doi", "word").agg(F.sort_array(F.collect_list(F.col("index") + 1)).alias("positions"))
+    """One row per work and word with the word's `positions`, counted from 1.
+
+    Each work's words are sorted within its own row and cut where the word changes, so nothing is shuffled.
+    """
+    places = F.sequence(F.lit(1), F.size("words"))
+    in_order = F.sort_array(F.arrays_zip(F.col("words").alias("word"), places.alias("position")))
+    rows = tokenize(works).where(F.size("words") > 0).select("doi", computed_once(in_order).alias("sorted"))
+
+    def word_at(place: Column) -> Column:
+        return F.try_element_at("sorted", place)["word"]
+
+    def stretch(end: Column, index: Column) -> Column:
+        skipped = F.coalesce(F.get("ends", index - 1), F.lit(0))
+        positions = F.slice("sorted", skipped + 1, end - skipped)["position"]
+        return F.struct(word_at(end).alias("word"), positions.alias("positions"))
+
+    ends = F.filter(F.sequence(F.lit(1), F.size("sorted")), lambda at: ~word_at(at).eqNullSafe(word_at(at + 1)))
+    return rows.withColumn("ends", computed_once(ends)).select("doi", F.inline(F.transform("ends", stretch)))
+
+
+def _count_pairs(batches: Iterator[pa.RecordBatch], chosen: list[str]) -> Iterator[pa.RecordBatch]:
+    """One task's counts for each two of the chosen words, from the chosen words `found` in each of its works."""
+    names = pa.array(chosen, pa.string())
+    together, n_works = np.zeros((len(chosen), len(chosen)), np.int64), 0
+    for batch in batches:
+        found = batch["found"]
+        has_word = np.zeros((len(found), len(chosen)))
+        has_word[found.value_parent_indices().to_numpy(), pc.index_in(found.flatten(), names).to_numpy()] = 1
+        together += (has_word.T @ has_word).astype(np.int64)
+        n_works += len(found)
+    a, b = np.triu_indices(len(chosen), 1)
+    counts = [together[a, a], together[b, b], together[a, b], np.full(len(a), n_works)]
+    yield pa.record_batch([names.take(a), names.take(b), *counts], ["word_a", "word_b", *_PAIR_COUNTS])
 
 
 def word_pairs(works: DataFrame, cloud: DataFrame) -> DataFrame:
@@ -80,23 +113,10 @@ def word_pairs(works: DataFrame, cloud: DataFrame) -> DataFrame:
     chosen = sorted(row.word for row in cloud.select("word").limit(MAX_PAIRED_WORDS + 1).collect())
     if len(chosen) > MAX_PAIRED_WORDS:
         raise ValueError(f"a cloud of at most {MAX_PAIRED_WORDS} words can be paired")
-
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = pa.array(chosen, pa.string())
-        together, n_works = np.zeros((len(chosen), len(chosen)), np.int64), 0
-        for batch in batches:
-            found = batch["found"]
-            has_word = np.zeros((len(found), len(chosen)))
-            has_word[found.value_parent_indices().to_numpy(), pc.index_in(found.flatten(), names).to_numpy()] = 1
-            together += (has_word.T @ has_word).astype(np.int64)
-            n_works += len(found)
-        a, b = np.triu_indices(len(chosen), 1)
-        counts = [together[a, a], together[b, b], together[a, b], np.full(len(a), n_works)]
-        yield pa.record_batch([names.take(a), names.take(b), *counts], ["word_a", "word_b", *totals])
-
-    totals = ("n_a", "n_b", "n_both", "n_all")
-    found = tokenize(works).where(F.size("words") > 0).select(F.array_intersect("words", F.lit(chosen).cast("array<string>")).alias("found"))
-    partial = found.mapInArrow(multiply, "word_a string, word_b string, " + ", ".join(f"{name} bigint" for name in totals))
-    summed = partial.groupBy("word_a", "word_b").agg(*(F.sum(name).alias(name) for name in totals))
+    in_cloud = F.array_intersect("words", F.split(F.lit(" ".join(chosen)), " "))
+    found = tokenize(works).where(F.size("words") > 0).select(in_cloud.alias("found"))
+    schema = ", ".join(["word_a string", "word_b string", *(f"{name} bigint" for name in _PAIR_COUNTS)])
+    by_task = found.mapInArrow(partial(_count_pairs, chosen=chosen), schema)
+    summed = by_task.groupBy("word_a", "word_b").agg(*(F.sum(name).alias(name) for name in _PAIR_COUNTS))
     lift = F.col("n_both").cast("double") * F.col("n_all") / (F.col("n_a").cast("double") * F.col("n_b"))
     return summed.where(F.col("n_both") > 0).withColumn("lift", lift).drop("n_all")

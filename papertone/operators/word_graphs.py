@@ -2,32 +2,31 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from papertone.functions.text import has_words
 from papertone.operators.lookups import SkewedRows, fits_broadcast
-from papertone.operators.tokens import each_distinct_word, tokenize, without_words
-from papertone.storage.scratch import staged
+from papertone.operators.tokens import each_word, tokenize, without_words
+from papertone.storage.scratch import cached, staged
 
 SIDES = ("positive", "negative")
 
+# Planning slows down as iterations pile up, so the values are written out after this many.
+ITERATIONS_PER_PLAN = 5
+
 
 def _iterate(links: DataFrame, values: DataFrame, step: Callable[[DataFrame], DataFrame], iterations: int) -> DataFrame:
     """Join each link to the values of its `word` and let `step` work out new values, so many times.
 
-    While the vocabulary can be broadcast, the cached links never move. Beyond that, only the values of the
-    commonest words are broadcast, and each iteration is written out before the next.
+    While the vocabulary can be broadcast, the links never move. Beyond that, only the values of the commonest
+    words are broadcast, and each iteration is written out before the next.
     """
-    small, skewed = fits_broadcast(values), SkewedRows(links.persist(), "word")
-    try:
-        for iteration in range(1, iterations + 1):
-            values = step(skewed.join(values, small=small))
-            if not small or iteration % 10 == 0 or iteration == iterations:
-                values = staged(values)
-        return values
-    finally:
-        links.unpersist()
+    small, skewed = fits_broadcast(values), SkewedRows(links, "word")
+    for iteration in range(1, iterations + 1):
+        values = step(skewed.join(values, small=small))
+        if not small or iteration % ITERATIONS_PER_PLAN == 0 or iteration == iterations:
+            values = staged(values)
+    return values
 
 
 def neighbour_links(works: DataFrame, stop_words: DataFrame) -> DataFrame:
@@ -56,7 +55,8 @@ def word_centrality(works: DataFrame, stop_words: DataFrame, iterations: int = 1
             ((1 - damping) * even_share + damping * received).alias("centrality"),
         )
 
-    return _iterate(links, nodes.withColumn("centrality", F.lit(even_share)), step, iterations)
+    with cached(links):
+        return _iterate(links, nodes.withColumn("centrality", F.lit(even_share)), step, iterations)
 
 
 def expand_lexicon(
@@ -68,20 +68,22 @@ def expand_lexicon(
     work takes the mean of its words, and then every other word takes the mean of its works.
     """
     # The ids are written down at once, so that a retried task cannot hand them out differently later.
-    texts = tokenize(works.select("abstract").where(has_words("abstract")))
-    members = staged(without_words(each_distinct_word(texts.withColumn("work", F.monotonically_increasing_id()), "work"), stop_words))
+    numbered = tokenize(works).select(F.monotonically_increasing_id(), F.array_distinct("words")).toDF("work", "words")
+    texts = staged(numbered).repartition("work")
+    weight, n_works = F.col("weight"), F.count("*").alias("n_works")
+    means = [F.avg(side).alias(side) for side in SIDES]
 
-    def values_of(words: DataFrame) -> DataFrame:
-        weight = F.col("weight")
+    def with_known_values(words: DataFrame) -> DataFrame:
         known = {"positive": F.greatest(weight, F.lit(0)), "negative": F.greatest(-weight, F.lit(0))}
-        return words.withColumns({side: F.when(weight.isNull(), F.col(side)).otherwise(known[side]) for side in SIDES})
+        values = {side: F.when(weight.isNull(), F.col(side)).otherwise(known[side]) for side in SIDES}
+        return without_words(words, stop_words).join(lexicon, "word", "left").withColumns(values)
 
     def step(linked: DataFrame) -> DataFrame:
-        of_work = linked.withColumns({side: F.avg(side).over(Window.partitionBy("work")) for side in SIDES})
-        means = (F.avg(side).alias(side) for side in SIDES)
-        return values_of(of_work.groupBy("word").agg(F.count("*").alias("n_works"), F.max("weight").alias("weight"), *means))
-
-    vocabulary = staged(members.groupBy("word").agg(F.count("*").alias("n_works")).join(lexicon, "word", "left"))
-    start = values_of(vocabulary.withColumns(dict.fromkeys(SIDES, F.lit(0.0))))
-    spread = _iterate(members.repartition("work").sortWithinPartitions("work"), start, step, iterations)
-    return spread.where(F.col("weight").isNull() & (F.col("n_works") >= min_works)).select("word", "n_works", *SIDES)
+        # The texts are partitioned by work, so neither this mean nor the join shuffles.
+        of_works = texts.join(linked.groupBy("work").agg(*means).hint("shuffle_hash"), "work")
+        return with_known_values(each_word(of_works, *SIDES).groupBy("word").agg(n_works, *means))
+
+    with cached(texts):
+        vocabulary = each_word(texts).groupBy("word").agg(n_works).withColumns(dict.fromkeys(SIDES, F.lit(0.0)))
+        spread = _iterate(each_word(texts, "work"), staged(with_known_values(vocabulary)), step, iterations)
+    return spread.where(weight.isNull() & (F.col("n_works") >= min_works)).select("word", "n_works", *SIDES)

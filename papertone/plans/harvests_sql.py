@@ -9,7 +9,8 @@ last_pages AS (
     QUALIFY page_no = max(page_no) OVER (PARTITION BY harvest_id)
 ),
 harvests AS (
-    SELECT harvest_id, count(DISTINCT page_cursor) FILTER (is_page) AS n_pages, count(*) FILTER (NOT is_page) AS n_failed
+    SELECT harvest_id, count(DISTINCT page_cursor) FILTER (is_page) AS n_pages,
+        count(*) FILTER (NOT is_page) AS n_failed
     FROM {feeds.responses("cursor_pages")} GROUP BY harvest_id
 )
 SELECT harvest_id,

@@ -15,7 +15,7 @@ from papertone.operators.tokens import tokenize
 from papertone.plans.defaults import BACKFILL_END, DAILY_END, KEYWORD, START
 from papertone.sources import dumps, pages
 from papertone.sources.csv_files import read_csv_folder, split_csv_bodies
-from papertone.sources.data_folder import read_spread, read_table
+from papertone.sources.data_folder import read_raw_feeds, read_spread, read_table
 from papertone.sources.mixed_folder import typed_works
 from papertone.sources.store import read_store, read_store_with_origin
 from papertone.storage.quarantine import Quarantine
@@ -43,7 +43,7 @@ def backfill_ingest(
 ) -> DataFrame:
     """Follow the cursors of every harvest in a range of update days, and append their works to the store."""
     output = output or new_folder(spark, "backfill")
-    responses = read_spread(spark, data_dir, "cursor_pages")
+    responses = read_table(spark, data_dir, "cursor_pages")
     loads.load_backfill(responses, start, end, f"{output}/store", f"{output}/quarantine")
     return typed_works(read_store_with_origin(spark, f"{output}/store"), "harvest_id", "update_date")
 
@@ -53,7 +53,7 @@ def daily_ingest(
 ) -> DataFrame:
     """Go through the offsets of every daily run, and append their works to a folder as headerless CSV."""
     output = output or new_folder(spark, "daily")
-    loads.load_daily(read_spread(spark, data_dir, "offset_pages"), since, f"{output}/csv", f"{output}/quarantine")
+    loads.load_daily(read_table(spark, data_dir, "offset_pages"), since, f"{output}/csv", f"{output}/quarantine")
     return typed_works(read_csv_folder(spark, f"{output}/csv"))
 
 
@@ -62,7 +62,7 @@ def backfill_resume(
 ) -> DataFrame:
     """Stop a backfill at a fetch time, restart it from its saved cursors, and show each harvest's progress."""
     output = output or new_folder(spark, "backfill")
-    checked = loads.checked_responses(read_spread(spark, data_dir, "cursor_pages"))
+    checked = loads.checked_responses(read_table(spark, data_dir, "cursor_pages"))
     backfill = ResumableBackfill(spark, f"{output}/store", f"{output}/journal", f"{output}/quarantine")
     backfill.run(checked, until=stop_at)
     backfill.run(checked)
@@ -77,14 +77,10 @@ def mixed_folder_import(spark: SparkSession, data_dir: str, *, output: str | Non
     return loads.import_both_formats(stored, records, f"{output}/works", f"{output}/quarantine")
 
 
-def _raw_feeds(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return [read_spread(spark, data_dir, table) for table in ("dump_files", "cursor_pages", "offset_pages")]
-
-
 def ingest_rejects(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Quarantine and list every file, response and item that cannot be loaded, with the reason."""
     output = output or new_folder(spark, "quarantine")
-    loads.quarantine_raw_input(*_raw_feeds(spark, data_dir), output)
+    loads.quarantine_raw_input(*read_raw_feeds(spark, data_dir), output)
     return Quarantine(spark, output).rejects().drop("content")
 
 
@@ -110,7 +106,7 @@ def unwrap_api_pages(spark: SparkSession, data_dir: str, *, output: str | None =
 def _load_feeds(spark: SparkSession, data_dir: str, output: str | None, load: str) -> str:
     output = output or new_folder(spark, "feeds")
     store = f"{output}/store"
-    loads.load_all_feeds(*_raw_feeds(spark, data_dir), store, f"{output}/quarantine", load, START, BACKFILL_END)
+    loads.load_all_feeds(*read_raw_feeds(spark, data_dir), store, f"{output}/quarantine", load, START, BACKFILL_END)
     return store
 
 

@@ -42,7 +42,9 @@ WITH csv_records AS (
             CASE WHEN field LIKE '"%' THEN regexp_replace(field[2:-2], '\\(["\\])', '\1', 'g') ELSE field END
             FOR field IN regexp_extract_all(line || ',', '(?s)("(?:[^"\\]|\\.)*"|[^,"]*),', 1)
         ] AS fields
-    FROM (SELECT *, unnest(regexp_extract_all(body, '(?s)((?:"(?:[^"\\]|\\.)*"|[^"\n])*)\n', 1)) AS line FROM csv_batches)
+    FROM (
+        SELECT *, unnest(regexp_extract_all(body, '(?s)((?:"(?:[^"\\]|\\.)*"|[^"\n])*)\n', 1)) AS line FROM csv_batches
+    )
 ),
 both_formats AS (
     SELECT 'parquet' AS file_format, source_file, update_date, [doi, title, authors, abstract, creation_date] AS fields

@@ -1,7 +1,5 @@
 """Decoded records: flattening them, selecting them, and reports on their quality."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +7,7 @@ from papertone.functions.dates import Day
 from papertone.jobs.loads import flatten_landed_records
 from papertone.operators import filters, normalize, record_quality
 from papertone.plans.defaults import START
-from papertone.sources.data_folder import read_table
-from papertone.sources.dumps import parse_dump_files
-from papertone.sources.pages import drop_copies, parse_responses
+from papertone.sources.data_folder import read_raw_feeds, read_table
 from papertone.storage.scratch import new_folder
 
 
@@ -77,7 +73,7 @@ def date_from_iso(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_updated(
     spark: SparkSession, data_dir: str, *, start: Day = START, end: Day = "2024-07-15", since: Day = "2024-07-01"
 ) -> DataFrame:
-    """Select records by update day: from `start` to `end` like the backfill, and from `since` on like the daily feed."""
+    """Select records by update day: in a closed range like the backfill, and from `since` on like the daily feed."""
     records = _records(spark, data_dir).select("record_id", "feed", "update_date", "doi")
     closed = filters.filter_updated(records, start, end).select(F.lit("closed").alias("selection"), "*")
     return closed.union(filters.filter_updated(records, since).select(F.lit("open"), "*"))
@@ -100,11 +96,4 @@ def field_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_key_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the keys that each feed's raw items carry, to spot schema drift and fields that no load reads."""
-    any_item = record_quality.ANY_ITEM
-    feeds = {
-        "dump": parse_dump_files(read_table(spark, data_dir, "dump_files"), any_item),
-        "backfill": parse_responses(drop_copies(read_table(spark, data_dir, "cursor_pages")), any_item),
-        "daily": parse_responses(drop_copies(read_table(spark, data_dir, "offset_pages")), any_item),
-    }
-    item_lists = (parsed.select(F.lit(feed).alias("feed"), "items") for feed, parsed in feeds.items())
-    return record_quality.key_census(reduce(DataFrame.union, item_lists))
+    return record_quality.key_census(*read_raw_feeds(spark, data_dir))

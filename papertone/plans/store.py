@@ -37,7 +37,8 @@ def store_compact(spark: SparkSession, data_dir: str, *, output: str | None = No
 
 def work_version_history(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Write the history of each DOI's versions, and list when each was valid and what it changed."""
-    return publish_table(version_history(_works(spark, data_dir)), output or new_folder(spark, "history")).drop(*CONTENT)
+    history = version_history(_works(spark, data_dir))
+    return publish_table(history, output or new_folder(spark, "history")).drop(*CONTENT)
 
 
 def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,4 +36,5 @@ FROM latest JOIN (SELECT doi, count(*) AS n_deliveries FROM stored_works GROUP B
 
 SERIES_OF_LATEST_ABSTRACTS = f"""
 WITH {LATEST}, {scored("current_works")}
-SELECT day AS creation_date, count(*) AS n_works, {MEAN_SCORE} AS sentiment FROM scored WHERE {matches()} GROUP BY day"""
+SELECT day AS creation_date, count(*) AS n_works, {MEAN_SCORE} AS sentiment
+FROM scored WHERE {matches()} GROUP BY day"""

@@ -2,7 +2,8 @@
 
 from papertone.plans.shared_sql import LATEST, NO_STOP_WORD, cloud, matches, texts, words
 
-_COUNTS = f"{texts()}, counts AS (SELECT word, count(*) AS frequency FROM occurrences WHERE {NO_STOP_WORD} GROUP BY word)"
+_COUNTS = f"""{texts()},
+counts AS (SELECT word, count(*) AS frequency FROM occurrences WHERE {NO_STOP_WORD} GROUP BY word)"""
 _PLACED = "(SELECT *, unnest(words) AS word, generate_subscripts(words, 1)::INT AS place FROM texts)"
 _N_WITH_WORDS = "(SELECT count(*) FROM texts WHERE len(words) > 0)"
 

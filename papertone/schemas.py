@@ -25,7 +25,6 @@ WORK_AS_TEXT = f"{_TEXTS}, creation_date string"
 _DELIVERY = "update_date date, source_file string"
 STORE = f"{WORK_AS_TEXT}, {_DELIVERY}"
 TYPED_STORE = f"{WORK}, {_DELIVERY}"
-COMPACT_STORE = f"{TYPED_STORE}, creation_month string"
 
 # Loads made by this library also note where each row came from; older files read as null here.
 STORE_WITH_ORIGIN = f"{STORE}, feed string, harvest_id bigint, response_id bigint, item_no int"

@@ -8,6 +8,15 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# These take effect only when a session is created.
+RECOMMENDED_STARTUP_SETTINGS = {
+    # Recording the Python call site of every expression takes longer than building the expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Let iterations and the batches of a stream reuse compiled code.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 RECOMMENDED_SETTINGS = {
     # Split skewed joins even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -23,7 +32,7 @@ RECOMMENDED_SETTINGS = {
 
 def build_session(name: str = "papertone") -> SparkSession:
     """A session with the recommended settings, except where the deployment has set its own."""
-    spark = SparkSession.builder.appName(name).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map=RECOMMENDED_STARTUP_SETTINGS).getOrCreate()
     deployed = spark.sparkContext.getConf()
     for key, value in RECOMMENDED_SETTINGS.items():
         if not deployed.contains(key):
@@ -34,14 +43,17 @@ def build_session(name: str = "papertone") -> SparkSession:
 @contextmanager
 def settings(spark: SparkSession, overrides: Mapping[str, Any]) -> Iterator[None]:
     """Apply SQL settings inside a `with` block and put the earlier values back afterwards."""
-    earlier = {key: spark.conf.get(key) for key in overrides}
+    earlier = {key: spark.conf.get(key, None) for key in overrides}
     for key, value in overrides.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
         for key, value in earlier.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -36,6 +36,9 @@ Transport = Callable[[Mapping[str, object]], tuple[int | None, str | None]]
 
 RESPONSES_PER_BATCH = 64
 
+# A run looks at its total again after this many pages.
+PAGES_PER_WAVE = 1_000
+
 
 class HarvestError(RuntimeError):
     """A request failed in every attempt."""
@@ -114,7 +117,8 @@ def day_slices(spark: SparkSession, start: Day, end: Day, narrow_by: Sequence[st
 
 def _with_pass_id(slices: DataFrame, name: str) -> DataFrame:
     """Give each slice a random 62-bit id. Its responses count up from there, so ids need no coordination."""
-    return slices.withColumn(name, F.shiftrightunsigned(F.xxhash64(F.lit(unique_name()), "update_date", "narrow_by"), 2))
+    drawn = F.xxhash64(F.lit(unique_name()), "update_date", "narrow_by")
+    return slices.withColumn(name, F.shiftrightunsigned(drawn, 2))
 
 
 def _ask(requests: DataFrame, answer: Callable[[dict], Iterable[dict]], schema: str, connections: int) -> DataFrame:
@@ -141,7 +145,8 @@ def _follow_chain(api: WorksApi, harvest: dict) -> Iterator[dict]:
 
 def harvest_by_cursor(slices: DataFrame, api: WorksApi) -> DataFrame:
     """Fetch each slice by following its cursors to a page without items. Pages stream out as they arrive."""
-    return _ask(_with_pass_id(slices, "harvest_id"), partial(_follow_chain, api), schemas.CURSOR_RESPONSES, api.connections)
+    harvests = _with_pass_id(slices, "harvest_id")
+    return _ask(harvests, partial(_follow_chain, api), schemas.CURSOR_RESPONSES, api.connections)
 
 
 def _fetch_offset(api: WorksApi, page: dict) -> Iterator[dict]:
@@ -153,18 +158,30 @@ def _fetch_offset(api: WorksApi, page: dict) -> Iterator[dict]:
 def harvest_by_offset(slices: DataFrame, api: WorksApi) -> DataFrame:
     """Fetch each slice by offset, sharing even one slice's pages among all tasks.
 
-    The first wave asks for offset 0, which states the total. Each further wave asks for the offsets that the
-    latest total adds. Offsets shift while the source changes, so prefer cursors for days that are still open.
+    The first wave asks for offset 0, which states the total. Each further wave asks for the next offsets below
+    the latest total. Offsets shift while the source changes, so prefer cursors for days that are still open.
     """
-    runs = _with_pass_id(slices, "run_id")
-    due, waves = runs.withColumn("page_offset", F.lit(0)), []
-    while not waves or not due.isEmpty():
+    runs, waves = _with_pass_id(slices, "run_id").withColumns({"next": F.lit(0), "total": F.lit(1)}), []
+    last = (F.least("total", F.col("next") + PAGES_PER_WAVE * api.page_size) - 1).cast("int")
+    while not waves or not runs.isEmpty():
+        due = runs.withColumn("page_offset", F.explode(F.sequence("next", last, F.lit(api.page_size))))
         waves.append(_ask(due, partial(_fetch_offset, api), schemas.OFFSET_RESPONSES, api.connections))
-        stated_at = F.when(is_page() & F.col("total_results").isNotNull(), F.col("page_offset"))
-        progress = parse_responses(waves[-1], DOI_ONLY).groupBy("run_id").agg(
-            (F.max("page_offset") + api.page_size).alias("next"), F.max_by("total_results", stated_at).alias("total")
-        )
-        offsets = F.sequence("next", (F.col("total") - 1).cast("int"), F.lit(api.page_size))
-        unfinished = staged(runs.join(progress.where(F.col("next") < F.col("total")), "run_id"))
-        due = unfinished.select(*runs.columns, F.explode(offsets).alias("page_offset"))
+        runs = staged(_runs_going_on(runs, waves[-1], api.page_size))
     return reduce(DataFrame.union, waves)
+
+
+def _runs_going_on(runs: DataFrame, wave: DataFrame, page_size: int) -> DataFrame:
+    """The runs that got every page of a wave and whose latest total calls for more."""
+    stated_at = F.when(F.col("total_results").isNotNull(), F.col("page_offset"))
+    progress = (
+        parse_responses(wave, DOI_ONLY)
+        .groupBy("run_id")
+        .agg(
+            (F.max("page_offset") + page_size).alias("reached"),
+            F.max_by("total_results", stated_at).alias("stated"),
+            F.count_if(is_page()).alias("n_pages"),
+        )
+    )
+    unbroken = runs.join(progress, "run_id").where(F.col("next") + F.col("n_pages") * page_size == F.col("reached"))
+    moved_on = unbroken.withColumns({"next": F.col("reached"), "total": F.coalesce("stated", "total")})
+    return moved_on.where(F.col("next") < F.col("total")).select(*runs.columns)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from papertone import schemas
-from papertone.functions.columns import computed_once
+from papertone.functions.columns import computed_once, file_name
 from papertone.storage.commits import append_once
 
 # Possessive quantifiers keep the matching linear and off the stack, however long a field is.
@@ -41,8 +41,7 @@ def read_csv_folder(spark: SparkSession, path: str) -> DataFrame:
     )
     # Spark counts a record's fields against the columns that are read, so all of them are always read.
     record = computed_once(F.struct(*records.columns)).alias("record")
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return records.select(name.alias("source_file"), record).select("source_file", "record.*")
+    return records.select(file_name().alias("source_file"), record).select("source_file", "record.*")
 
 
 def _unquoted(field: Column) -> Column:

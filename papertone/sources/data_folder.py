@@ -15,6 +15,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def read_raw_feeds(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The dump's files, the backfill's responses and the daily feed's responses."""
+    return [read_table(spark, data_dir, name) for name in ("dump_files", "cursor_pages", "offset_pages")]
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Share a scan among all cores if it has so few splits that most of them would idle.
 

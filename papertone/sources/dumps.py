@@ -1,10 +1,12 @@
 """The dump feed: a folder of files that each hold `{"items": [...]}`, and one Parquet output for each."""
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from papertone import schemas
 from papertone.sources.json_bodies import explode_items, with_document
+from papertone.storage.files import empty_files, qualified
 from papertone.storage.quarantine import WHOLE
 
 SUFFIX = ".json"
@@ -12,12 +14,17 @@ OUTPUTS = f"source_file string, load_no int, {schemas.WORK}"
 
 
 def read_dump_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The JSON files directly in a folder as `(file_name, body)`. The body is null unless it is UTF-8."""
-    found = spark.read.format("binaryFile").option("pathGlobFilter", f"*{SUFFIX}").load(folder)
-    return found.select(
-        F.substring_index("path", "/", -1).alias("file_name"),
+    """A folder's JSON files as their path within it, `file_name`, and their `body`, which is null unless UTF-8."""
+    found = spark.read.format("binaryFile").options(pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True).load(folder)
+    with_content = found.select(
+        F.substr("path", F.lit(len(qualified(spark, folder)) + 2)).alias("file_name"),
         F.try_validate_utf8(F.col("content").cast("string")).alias("body"),
     )
+    # Spark gives no row for a file of zero bytes, but a download that wrote nothing should not go unnoticed.
+    empty = empty_files(spark, folder, f"*{SUFFIX}")
+    if not empty:
+        return with_content
+    return with_content.union(spark.createDataFrame(pa.table({"file_name": empty, "body": [""] * len(empty)})))
 
 
 def parse_dump_files(files: DataFrame, item_type: str = schemas.ITEM) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from papertone import schemas
-from papertone.functions.columns import or_empty
+from papertone.functions.columns import file_name, or_empty
 from papertone.functions.dates import real_date
 from papertone.sources.csv_files import read_csv_folder
 from papertone.storage.quarantine import WHOLE
@@ -16,7 +16,7 @@ def read_mixed_folder(spark: SparkSession, path: str) -> tuple[DataFrame, DataFr
     """The folder's Parquet rows and its CSV records. Rows that name no batch are named after their file."""
     parquet_rows = spark.read.schema(schemas.STORE).option("pathGlobFilter", "*.parquet").parquet(path)
     return (
-        parquet_rows.withColumn("source_file", F.coalesce("source_file", "_metadata.file_name")),
+        parquet_rows.withColumn("source_file", F.coalesce("source_file", file_name())),
         read_csv_folder(spark, path).withColumn("update_date", F.lit(None).cast("date")),
     )
 

@@ -51,7 +51,7 @@ def first_pages(parsed: DataFrame, request: Sequence[str], keep: Sequence[str])
 
 def unwrap_api_pages(responses: DataFrame, body_col: str = "body") -> DataFrame:
     """One decoded record per item of every page, with its `response_id`, `update_date` and `item_no`."""
-    return explode_items(parse_responses(drop_copies(responses), body_col=body_col), "response_id", "update_date")
+    return explode_items(drop_copies(parse_responses(responses, body_col=body_col)), "response_id", "update_date")
 
 
 def with_rejects(parsed: DataFrame) -> DataFrame:

@@ -10,16 +10,15 @@ from papertone.storage.commits import append_once
 from papertone.storage.tables import VersionedTable
 
 
-def compact_table(spark: SparkSession, path: str) -> VersionedTable:
-    """The typed copy of a store that is laid out by creation month."""
-    return VersionedTable(spark, path, schemas.COMPACT_STORE)
+def typed_store(spark: SparkSession, path: str) -> VersionedTable:
+    """A copy of a store with dates as dates. If it has month folders, Spark adds their `creation_month`."""
+    return VersionedTable(spark, path, schemas.TYPED_STORE)
 
 
 def read_store(spark: SparkSession, path: str, latest_only: bool = False) -> DataFrame:
-    """Scan a store, or a compacted copy of one. With `latest_only`, older versions of a DOI are left out."""
-    compact = compact_table(spark, path)
-    versions = compact.versions()
-    works = compact.read(versions[-1]) if versions else spark.read.schema(schemas.STORE).parquet(path)
+    """Scan a store, or a compacted or imported copy of one. `latest_only` leaves out older versions of a DOI."""
+    typed = typed_store(spark, path)
+    works = typed.read() if typed.versions() else spark.read.schema(schemas.STORE).parquet(path)
     return current_works(works) if latest_only else works
 
 

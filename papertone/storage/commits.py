@@ -51,16 +51,26 @@ def append_once(rows: DataFrame, path: str, load: str | None = None, write: Writ
     left instead of writing again, so neither batch readers nor streams ever see a row twice.
     Returns the number of rows that this call wrote.
     """
-    spark, loads, load = rows.sparkSession, f"{path}/_loads", _checked(load or unique_name())
-    folder, written = committed(spark, loads, load).get(load), 0
-    if folder is None:
-        seen = Observation()
-        with attempt(spark, loads, load) as folder:
-            write(rows.observe(seen, F.count("*").alias("rows")), folder)
-        written = seen.get["rows"]
+    spark, seen = rows.sparkSession, Observation()
+    if load and finish_append(spark, path, load):
+        return 0
+    with attempt(spark, f"{path}/_loads", load or unique_name()) as folder:
+        write(rows.observe(seen, F.count("*").alias("rows")), folder)
+    _move_up(spark, folder, path)
+    return seen.get["rows"]
+
+
+def finish_append(spark: SparkSession, path: str, load: str) -> bool:
+    """Whether a load has been written to a folder. If so, any of its files that a stop left behind are moved up."""
+    folder = committed(spark, f"{path}/_loads", _checked(load)).get(load)
+    if folder:
+        _move_up(spark, folder, path)
+    return folder is not None
+
+
+def _move_up(spark: SparkSession, folder: str, path: str) -> None:
     for file in files.find(spark, folder, "part-*"):
         files.move_into(spark, file, path)
-    return written
 
 
 def _checked(name: str) -> str:

@@ -26,6 +26,18 @@ def count(spark: SparkSession, folder: str, pattern: str) -> int:
     return len(_matches(spark, folder, pattern))
 
 
+def empty_files(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names of the files of zero bytes in a folder that match a glob pattern."""
+    statuses = _matches(spark, folder, pattern)
+    return [status.getPath().getName() for status in statuses if status.getLen() == 0 and status.isFile()]
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and all its parents, as Spark reports it."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString().rstrip("/")
+
+
 def move_into(spark: SparkSession, file: str, folder: str) -> None:
     """Move a file into an existing folder, keeping its name."""
     file_system, source = _resolve(spark, file)

@@ -1,6 +1,8 @@
 """Working space in the folder that all executors share."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from uuid import uuid4
 
@@ -41,3 +43,14 @@ def staged(rows: DataFrame) -> DataFrame:
     files.make_temporary_folder(spark, folder)
     rows.write.parquet(f"{folder}/rows")
     return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute the rows once and keep them on the executors during a block. Lost parts are computed again."""
+    rows.persist()
+    try:
+        rows.select().write.format("noop").mode("append").save()
+        yield rows
+    finally:
+        rows.unpersist()

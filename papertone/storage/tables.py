@@ -33,6 +33,13 @@ class VersionedTable:
         parts = ((name.partition("-"), folder) for name, folder in committed(self.spark, self.path, "v*").items())
         return [Version(int(number[1:]), tag, folder) for (number, _, tag), folder in parts]
 
+    def current(self) -> Version:
+        """The current version, for readers that cannot do without one."""
+        versions = self.versions()
+        if not versions:
+            raise ValueError(f"no table has been published at {self.path}")
+        return versions[-1]
+
     def latest_tag(self) -> str | None:
         """The tag of the current version; None before the first write."""
         versions = self.versions()
@@ -124,3 +131,8 @@ def publish_table(rows: DataFrame, path: str) -> DataFrame:
     """Make the rows the current version of the table at `path`, and read them back."""
     table = VersionedTable(rows.sparkSession, path, rows.schema.toNullable().toDDL())
     return table.read(table.publish(rows))
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The current version of any versioned table, with the schema that it was written in."""
+    return spark.read.parquet(VersionedTable(spark, path, schema="").current().folder)

@@ -1,7 +1,6 @@
 """What all streams share: reading a folder, starting a query, and making each batch count once."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,25 +48,10 @@ def start_stream(
         return writer.trigger(**trigger).start()
 
 
-def consume(batch: DataFrame) -> None:
-    """Compute a batch without using it. Spark saves a stream's state only for batches that were computed."""
-    batch.write.format("noop").mode("append").save()
-
-
-@contextmanager
-def computed(batch: DataFrame) -> Iterator[DataFrame]:
-    """Compute a batch once and keep it while it is written to several places."""
-    batch.persist()
-    try:
-        consume(batch)
-        yield batch
-    finally:
-        batch.unpersist()
-
-
 def publish_once(table: VersionedTable, rows: DataFrame, batch_name: str) -> None:
     """Publish a batch's result, unless that was done just before a stop."""
-    if table.latest_tag() == batch_name:
-        consume(rows)
-    else:
+    if table.latest_tag() != batch_name:
         table.publish(rows, batch_name)
+    else:
+        # Spark saves a stream's state only for a batch that was computed.
+        rows.write.format("noop").mode("append").save()

@@ -15,8 +15,9 @@ from papertone.operators.scoring import sentiment_totals
 from papertone.operators.series import period_start
 from papertone.session import run_together
 from papertone.sources.pages import DOI_ONLY, is_page, parse_responses, response_rejects, with_rejects
+from papertone.storage.scratch import cached
 from papertone.storage.tables import VersionedTable
-from papertone.streaming.batches import computed, publish_once, start_stream, without_copies
+from papertone.streaming.batches import publish_once, start_stream, without_copies
 from papertone.streaming.charts import SERIES_REFRESH, TOTALS, add_totals
 
 LANDING_POLL = "1 minute"
@@ -48,12 +49,12 @@ def stream_ingest(
     """
 
     def load(batch: DataFrame, batch_name: str) -> None:
-        with computed(with_rejects(parse_responses(batch))) as checked:
+        with cached(batch) as checked:
             delivery = Delivery("daily", page_works(checked, "daily", "run_id"), response_rejects(checked, "daily"))
             further = [partial(also, delivery.works, batch_name)] if also else []
             run_together(batch.sparkSession, partial(delivery.append_to, store, quarantine, batch_name), *further)
 
-    return start_stream(without_copies(responses), load, checkpoint, every)
+    return start_stream(without_copies(with_rejects(parse_responses(responses))), load, checkpoint, every)
 
 
 def stream_ingest_with_series(

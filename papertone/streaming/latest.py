@@ -20,8 +20,9 @@ from papertone.operators.scoring import sentiment_totals
 from papertone.operators.versions import latest_versions
 from papertone.session import run_together
 from papertone.storage.quarantine import Quarantine, as_rejects
+from papertone.storage.scratch import cached
 from papertone.storage.tables import KeyedTable, VersionedTable
-from papertone.streaming.batches import computed, start_stream
+from papertone.streaming.batches import start_stream
 from papertone.streaming.charts import SERIES_REFRESH, TOTALS, add_totals
 
 _VERSION = (*schemas.WORK_COLUMNS, "update_date")
@@ -66,7 +67,8 @@ def stream_latest_versions(
 
     def merge(batch: DataFrame, batch_name: str) -> None:
         rejects = as_rejects(batch.where(~has_doi()), F.lit("store"), F.col("source_file"), F.lit("missing_doi"))
-        run_together(spark, partial(upsert, batch, batch_name), partial(Quarantine(spark, quarantine).add, rejects, batch_name))
+        reject = partial(Quarantine(spark, quarantine).add, rejects, batch_name)
+        run_together(spark, partial(upsert, batch, batch_name), reject)
 
     return start_stream(works, merge, checkpoint, every)
 
@@ -97,7 +99,7 @@ def stream_latest_series(
     def merge(batch: DataFrame, batch_name: str) -> None:
         if table.latest_tag() == batch_name:
             return
-        with computed(_held_versions(table, batch)) as held:
+        with cached(_held_versions(table, batch)) as held:
             winners = _winners(held, batch)
             versions = signed(winners, 1).union(signed(batch.where(~has_doi()), 1)).union(signed(held, -1))
             totals = sentiment_totals(matching_works(versions, keyword, start, end), lexicon, "creation_date", "sign")

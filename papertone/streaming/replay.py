@@ -14,13 +14,13 @@ from papertone.streaming.batches import read_folder_stream
 def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int = 3) -> DataFrame:
     """A table's unchanged rows as a stream of about so many batches.
 
-    A stream takes whole files, so a table with too few of them is first split up in the working space.
+    A stream takes whole files, so a table with too few of them is first cut up in the working space.
     """
     table, folder = read_table(spark, data_dir, name), table_path(data_dir, name)
-    n_files = files.count(spark, folder, "*.parquet")
-    if n_files < batches:
+    if files.count(spark, folder, "*.parquet") < batches:
         working = new_folder(spark, "replay")
         files.make_temporary_folder(spark, working)
-        folder, n_files = f"{working}/{name}", batches * max(2, table.rdd.getNumPartitions())
-        table.repartition(n_files).write.parquet(folder)
-    return read_folder_stream(spark, folder, schemas.TABLES[name], ceil(n_files / batches))
+        folder, pieces = f"{working}/{name}", batches * max(2, table.rdd.getNumPartitions())
+        table.write.option("maxRecordsPerFile", ceil(table.count() / pieces)).parquet(folder)
+    files_per_batch = ceil(files.count(spark, folder, "*.parquet") / batches)
+    return read_folder_stream(spark, folder, schemas.TABLES[name], files_per_batch)
