@@ -23,7 +23,7 @@ from papertone.sources.api import HttpTransport, WorksApi
 from papertone.sources.dumps import read_dump_files
 from papertone.sources.store import read_store
 from papertone.sources.word_lists import read_lexicon, read_stop_words
-from papertone.storage.tables import read_published
+from papertone.storage.tables import VersionedTable
 from papertone.streaming import charts, ingest
 from papertone.streaming.batches import read_folder_stream
 
@@ -139,7 +139,7 @@ def follow_landing(spark: SparkSession, args: Arguments) -> StreamingQuery:
     """Keep appending the works of newly landed daily pages to the store."""
     responses = read_folder_stream(spark, args.landing, schemas.OFFSET_RESPONSES)
     every = _interval(args, ingest.LANDING_POLL)
-    return ingest.stream_ingest(responses, args.store, args.quarantine, args.checkpoint, every)
+    return ingest.stream_ingest(responses, args.store, args.quarantine, args.checkpoint, every=every)
 
 
 def follow_chart(spark: SparkSession, args: Arguments) -> StreamingQuery:
@@ -155,12 +155,12 @@ def follow_cloud(spark: SparkSession, args: Arguments) -> StreamingQuery:
     """Keep the word cloud current as the store grows."""
     works, stop_words = read_folder_stream(spark, args.store, schemas.STORE), read_stop_words(spark, args.stop_words)
     every = _interval(args, charts.CLOUD_REFRESH)
-    return charts.stream_word_frequencies(works, stop_words, args.output, args.checkpoint, args.size, every)
+    return charts.stream_word_frequencies(works, stop_words, args.output, args.checkpoint, args.size, every=every)
 
 
 def show(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Show the current version of a table that a job or a stream has published."""
-    return read_published(spark, args.folder)
+    """Show the current version of a chart, a cloud or another table that is published whole."""
+    return VersionedTable(spark, args.folder).read()
 
 
 def run(spark: SparkSession, args: Arguments) -> DataFrame:

@@ -9,7 +9,7 @@ from papertone import schemas
 from papertone.functions.columns import has_doi, total
 from papertone.functions.dates import month_text
 from papertone.operators.filters import with_real_dates
-from papertone.session import run_together
+from papertone.session import batched_listing, run_together
 from papertone.sources.store import typed_store
 from papertone.storage.scratch import staged
 
@@ -48,7 +48,7 @@ def compact_store(works: DataFrame, path: str) -> DataFrame:
     typed = with_real_dates(works).withColumn("creation_month", month)
     laid_out = typed.hint("rebalance", "creation_month").sortWithinPartitions("creation_month", "creation_date")
     table = typed_store(spark, path)
-    with table.next_version() as draft:
+    with table.next_version() as draft, batched_listing(spark):
         write = partial(laid_out.write.partitionBy("creation_month").parquet, draft.folder)
         _, expected = run_together(spark, write, typed.agg(*_control_totals()).first)
         months = staged(_monthly_totals(table.read(draft)))

@@ -62,8 +62,9 @@ class Delivery:
         return self.write(partial(append_parquet, path=store, load=load), quarantine, load)
 
 
-def page_works(parsed_pages: DataFrame, feed: str, harvest_col: str) -> DataFrame:
+def page_works(parsed_pages: DataFrame, feed: str) -> DataFrame:
     """The flat works on parsed pages, with their origin. Each harvest or run is one batch of the store."""
+    harvest_col = {"backfill": "harvest_id", "daily": "run_id"}[feed]
     origin = (
         F.lit(feed).alias("feed"),
         F.col(harvest_col).alias("harvest_id"),
@@ -99,7 +100,7 @@ def backfill_delivery(responses: DataFrame, start: Day = BACKFILL_START, end: Da
     broken = harvest_endings(parsed, visited).where(F.col("ending") == "broken")
     return Delivery(
         "backfill",
-        page_works(visited_pages(parsed, visited), "backfill", "harvest_id"),
+        page_works(visited_pages(parsed, visited), "backfill"),
         pages.response_rejects(parsed, "backfill"),
         broken.select(F.lit("backfill").alias("feed"), "harvest_id", F.col("missing_cursor").alias("missing_page")),
     )
@@ -114,7 +115,7 @@ def daily_delivery(responses: DataFrame, since: Day | None = None) -> Delivery:
         F.col("run_id").alias("harvest_id"),
         F.col("end_offset").cast("string").alias("missing_page"),
     )
-    works = page_works(visited_pages(parsed, visited_offsets(parsed, extents)), "daily", "run_id")
+    works = page_works(visited_pages(parsed, visited_offsets(parsed, extents)), "daily")
     return Delivery("daily", works, pages.response_rejects(parsed, "daily"), ended_early)
 
 

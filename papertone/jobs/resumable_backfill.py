@@ -37,21 +37,22 @@ class ResumableBackfill:
 
     def loaded_pages(self) -> DataFrame:
         """The pages of all runs so far. `page_no` counts from 1 within a harvest and run."""
-        return self._entries.read_all()
+        return self._entries.read(*self._entries.history())
 
     def run(self, checked: DataFrame, until: datetime | str | None = None) -> LoadReport:
         """Load the pages not loaded yet, from the output of `checked_responses`.
 
         With `until`, each harvest stops before its first page fetched at or after that time.
         """
-        entries = self._entries.versions()
-        if entries and not files.find(self.spark, entries[-1].folder, "_LOADED"):
-            self._load(checked, entries[-1])
+        last = next(self._entries.history(), None)
+        if last and not files.exists(self.spark, f"{last.folder}/_LOADED"):
+            self._load(checked, last)
         links = cursor_links(checked)
         if until is not None:
             links = links.where(F.col("fetched_at") < F.lit(str(until)).cast("timestamp_ntz"))
-        visited = self._go_on(links) if entries else follow_cursors(links)
-        entry = visited.select(F.lit(len(entries) + 1).alias("run_no"), *PAGE, "page_no", "response_id", "follow")
+        visited = self._go_on(links) if last else follow_cursors(links)
+        run_no = F.lit(last.number + 1 if last else 1).alias("run_no")
+        entry = visited.select(run_no, *PAGE, "page_no", "response_id", "follow")
         return self._load(checked, self._entries.publish(entry, unique_name()))
 
     def _go_on(self, links: DataFrame) -> DataFrame:
@@ -63,7 +64,7 @@ class ResumableBackfill:
 
     def _load(self, checked: DataFrame, entry: Version) -> LoadReport:
         due = visited_pages(checked, self._entries.read(entry))
-        delivery = Delivery("backfill", page_works(due, "backfill", "harvest_id"), response_rejects(due, "backfill"))
+        delivery = Delivery("backfill", page_works(due, "backfill"), response_rejects(due, "backfill"))
         report = delivery.append_to(self.store, self.quarantine, f"backfill-{entry.tag}")
         files.touch(self.spark, f"{entry.folder}/_LOADED")
         return report

@@ -18,17 +18,22 @@ from papertone.storage.scratch import staged
 
 logger = logging.getLogger(__name__)
 
-# The model has one coefficient per word, so this fixes its size whatever the corpus.
+# The model has one coefficient per word. Only words in this share of the examples compete for one, so neither
+# the model nor the list of candidates grows with the corpus.
 MAX_FEATURES = 1 << 18
+MIN_SHARE = 1e-5
 
 
 def _fit(examples: DataFrame, min_works: int, iterations: int) -> list[Transformer]:
     """The elastic net keeps the few telling words and drops the rest."""
-    vocabulary = CountVectorizer(
-        inputCol="words", outputCol="features", binary=True, minDF=min_works, vocabSize=MAX_FEATURES
-    ).fit(examples)
-    features = vocabulary.transform(examples)
-    if examples.select("target").distinct().count() < 2 or features.first().features.size == 0:
+    n_examples, n_positive = examples.agg(F.count("*"), F.count_if(F.col("target") > 0)).first()
+    if n_positive in (0, n_examples):
+        return []
+    least = max(min_works, MIN_SHARE * n_examples)
+    counter = CountVectorizer(inputCol="words", outputCol="features", binary=True, minDF=least, vocabSize=MAX_FEATURES)
+    vocabulary = counter.fit(examples)
+    features = vocabulary.transform(examples).select("features", "target")
+    if features.first().features.size == 0:
         return []
     regression = LogisticRegression(labelCol="target", regParam=0.03, elasticNetParam=0.5, maxIter=iterations)
     return [vocabulary, regression.fit(features)]

@@ -16,6 +16,9 @@ from papertone.operators.tokens import each_word, stop_word_test, tokenize
 from papertone.session import run_together
 from papertone.storage.scratch import staged
 
+# Only words in this share of the works compete to be features, so the candidates do not grow with the corpus.
+MIN_SHARE = 1e-4
+
 
 def content_words(works: DataFrame, stop_words: DataFrame) -> DataFrame:
     """For works with distinct DOIs: the abstract's `words` without stop words. Works with none left give no row."""
@@ -30,7 +33,7 @@ def content_words(works: DataFrame, stop_words: DataFrame) -> DataFrame:
 def _topic_learner(n_topics: int, n_features: int, iterations: int, seed: int) -> Pipeline:
     return Pipeline(
         stages=[
-            CountVectorizer(inputCol="words", outputCol="counts", vocabSize=n_features),
+            CountVectorizer(inputCol="words", outputCol="counts", vocabSize=n_features, minDF=MIN_SHARE),
             IDF(inputCol="counts", outputCol="tf_idf", minDocFreq=3),
             VectorAssembler(inputCols=["tf_idf", "floor"], outputCol="features"),
             KMeans(k=n_topics, distanceMeasure="cosine", maxIter=iterations, seed=seed, predictionCol="topic"),

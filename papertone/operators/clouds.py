@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from papertone.functions.columns import computed_once
-from papertone.functions.dates import Day, parse_range, real_date
+from papertone.functions.dates import Day
 from papertone.functions.text import has_phrase, keyword_words, phrases
-from papertone.operators.filters import dated_works
+from papertone.operators.filters import dated_works, is_created_between
 from papertone.operators.ranking import top, top_per_group
 from papertone.operators.tokens import ABSTRACT, count_words, each_word, stop_word_test, tokenize, without_words
 from papertone.storage.scratch import staged
@@ -57,7 +57,7 @@ def keyword_cloud(
 ) -> DataFrame:
     """The cloud of the works behind a chart, without the keyword, beside each word's count in all works."""
     phrase = keyword_words(keyword)
-    in_range = real_date(F.col("creation_date")).between(*map(str, parse_range(start, end)))
+    in_range = is_created_between(start, end)
     counts = frequencies_with_part(tokenize(works), stop_words, in_range & has_phrase("words", phrase))
     selected = counts.where((F.col("part_frequency") > 0) & ~F.col("word").isin(phrase)).select(
         "word", F.col("part_frequency").alias("frequency"), F.col("frequency").alias("corpus_frequency")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from papertone.functions.dates import Day, parse_day, parse_range, real_date
@@ -28,6 +28,11 @@ def dated_works(works: DataFrame) -> DataFrame:
     return with_real_dates(works).where(F.col("creation_date").isNotNull())
 
 
+def is_created_between(start: Day, end: Day) -> Column:
+    """The condition of `filter_created`, for jobs that also keep the other works."""
+    return real_date(F.col("creation_date")).between(*map(str, parse_range(start, end)))
+
+
 def filter_created(works: DataFrame, start: Day, end: Day) -> DataFrame:
     """Keep works created from `start` to `end` inclusive, with `creation_date` as a date.
 
@@ -40,6 +45,10 @@ def filter_created(works: DataFrame, start: Day, end: Day) -> DataFrame:
     return dated_works(works.where(F.col("creation_date").between(first, last)))
 
 
+def _may_mention(text: Column, phrase: Sequence[str]) -> Column:
+    return F.lower(text).contains(max(phrase, key=len))
+
+
 def filter_keyword(works: DataFrame, keyword: str, text_cols: Sequence[str] = ABSTRACT) -> DataFrame:
     """Keep works whose text has the keyword's words one after another, and add their `words`.
 
@@ -47,7 +56,7 @@ def filter_keyword(works: DataFrame, keyword: str, text_cols: Sequence[str] = AB
     only the few texts that pass it are split.
     """
     phrase = keyword_words(keyword)
-    candidates = works.where(F.lower(text_of(text_cols)).contains(max(phrase, key=len)))
+    candidates = works.where(_may_mention(text_of(text_cols), phrase))
     return tokenize(candidates, text_cols).where(has_phrase("words", phrase))
 
 
@@ -58,6 +67,14 @@ def matching_works(
     return filter_keyword(filter_created(works, start, end), keyword, text_cols)
 
 
+def mark_matches(works: DataFrame, keyword: str, start: Day, end: Day) -> DataFrame:
+    """Keep all works, and add whether each `matches` a chart. Those that cannot match get no `words`."""
+    phrase, abstract = keyword_words(keyword), F.col("abstract")
+    candidate = F.when(is_created_between(start, end) & _may_mention(abstract, phrase), abstract)
+    split = tokenize(works.withColumn("candidate", candidate), ["candidate"]).drop("candidate")
+    return split.withColumn("matches", has_phrase("words", phrase))
+
+
 def search_works(
     works: DataFrame, keyword: str, start: Day, end: Day, text_cols: Sequence[str] = ABSTRACT
 ) -> DataFrame:

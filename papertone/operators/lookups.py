@@ -7,33 +7,39 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StringType
 
-from papertone.functions.columns import total
 from papertone.storage.scratch import staged
+from papertone.storage.sizes import fits_broadcast
 
 MAX_INLINE_ROWS = 50_000
-MAX_INLINE_BYTES = 8 << 20
-MAX_BROADCAST_BYTES = 128 << 20
+MAX_INLINE_ROW_BYTES = 500
 
 # A key is hot if it holds this share of the rows, so at most 1 / HOT_SHARE keys can be.
 HOT_SHARE = 1e-4
 
 
-def inline_lookup(table: DataFrame, key: str, value: str) -> Callable[[Column], Column] | None:
-    """A function from a key to its value or null, for use inside array expressions; None if the table is large.
+def inline_lookup(table: DataFrame, key: str, value: str, many: bool = False) -> Callable[[Column], Column] | None:
+    """A function from a string key to its value or null, for use inside array expressions; None for a large table.
 
-    Joining would mean exploding each text and shuffling it together again. A small table with distinct string
-    keys can travel in the plan instead. Spark searches a map from front to back, so the entries are dealt by
-    hash into many tiny maps.
+    Joining would mean exploding each text and shuffling it together again. A small table can travel in the plan
+    instead. Spark searches a map from front to back, so the entries are dealt by hash into many tiny maps.
+    With `many`, a key can have several rows, and gives the array of their values.
     """
-    entry = F.to_json(F.create_map(key, value))
-    entries = table.select(F.hash(key), entry).limit(MAX_INLINE_ROWS + 1).collect()
-    if len(entries) > MAX_INLINE_ROWS or sum(len(text) for _, text in entries) > MAX_INLINE_BYTES:
+    entry = F.to_json(F.struct(key, value))
+    short_entry = F.when(F.octet_length(entry) <= MAX_INLINE_ROW_BYTES, entry)
+    entries = table.select(F.hash(key), short_entry).limit(MAX_INLINE_ROWS + 1).collect()
+    if len(entries) > MAX_INLINE_ROWS or not all(text for _, text in entries):
         return None
     buckets: list[dict] = [{} for _ in range(len(entries) // 2 + 1)]
-    for key_hash, text in entries:
-        buckets[key_hash % len(buckets)].update(json.loads(text))
-    maps = F.from_json(F.lit(json.dumps(buckets)), f"array<map<string, {table.schema[value].dataType.simpleString()}>>")
+    for key_hash, text in sorted(set(entries)):
+        bucket, row = buckets[key_hash % len(buckets)], json.loads(text)
+        if many:
+            bucket.setdefault(row[key], []).append(row[value])
+        else:
+            bucket[row[key]] = row[value]
+    kind = table.schema[value].dataType
+    maps = F.from_json(F.lit(json.dumps(buckets)), ArrayType(MapType(StringType(), ArrayType(kind) if many else kind)))
     return lambda wanted: F.try_element_at(F.get(maps, F.pmod(F.hash(wanted), F.lit(len(buckets)))), wanted)
 
 
@@ -42,13 +48,6 @@ def values_found(keys: Column | str, lookup: Callable[[Column], Column]) -> Colu
     return F.transform(F.filter(keys, lambda key: lookup(key).isNotNull()), lookup)
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table of strings and numbers is, by measurement, small enough to send to every executor."""
-    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in table.dtypes if kind == "string"]
-    row_bytes = sum(texts, F.lit(32 + 16 * len(table.columns)).cast("bigint"))
-    return table.agg(total(row_bytes)).first()[0] <= MAX_BROADCAST_BYTES
-
-
 @dataclass
 class SkewedRows:
     """Rows in which a few keys may hold most of the table, to be joined with tables of one row per key."""

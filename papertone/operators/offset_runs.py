@@ -17,7 +17,9 @@ from papertone.sources.pages import first_pages
 
 # The number of items that the API puts on a page.
 PAGE_SIZE = 20
-OFFSETS_PER_BLOCK = 200_000
+
+# Offsets are 32-bit numbers, so a run has at most about 100,000 such blocks.
+OFFSETS_PER_BLOCK = 20_000
 
 
 def _block(offset: Column) -> Column:

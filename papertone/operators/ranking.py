@@ -5,10 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from papertone.session import SHUFFLE_PARTITIONS
+
 
 def top(rows: DataFrame, order: Sequence[Column | str], k: int) -> DataFrame:
     """The first `k` rows in order, with their `position` from 1. Each task passes on only its own first `k`."""
-    return rows.orderBy(*order).limit(k).withColumn("position", F.row_number().over(Window.orderBy(*order)))
+    first = rows.orderBy(*order).limit(k)
+    return first.withColumn("position", F.row_number().over(Window.orderBy(*order))).orderBy("position")
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
@@ -24,7 +27,7 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column
         return candidates.withColumn("position", position).where(F.col("position") <= k)
 
     if k > int(conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        lanes = int(conf.get("spark.sql.shuffle.partitions"))
+        lanes = int(conf.get(SHUFFLE_PARTITIONS))
         rows = first(rows, *group, F.pmod(F.xxhash64(*rows.columns), F.lit(lanes)))
     return first(rows, *group)
 

@@ -67,8 +67,8 @@ def chart_totals(works: DataFrame, charts: DataFrame, lexicon: DataFrame) -> Dat
 
 def _keyword_totals(tokenized: DataFrame, keywords: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Totals per keyword and day. Where the keywords are too many to look up, other phrases are totalled too."""
-    by_first_word = keywords.groupBy(F.substring_index("keyword", " ", 1).alias("word"))
-    starting_with = inline_lookup(by_first_word.agg(F.collect_set("keyword").alias("keywords")), "word", "keywords")
+    by_first_word = keywords.withColumn("word", F.substring_index("keyword", " ", 1))
+    starting_with = inline_lookup(by_first_word, "word", "keyword", many=True)
     if starting_with:
         candidates = F.array_distinct(F.flatten(values_found("words", starting_with)))
         mentioned = F.filter(candidates, lambda keyword: ~keyword.contains(" ") | has_phrase("words", keyword))

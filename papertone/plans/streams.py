@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from papertone.functions.dates import Day
 from papertone.operators.clouds import CLOUD_SIZE
+from papertone.operators.tokens import ABSTRACT, TITLE_AND_ABSTRACT
 from papertone.plans.defaults import KEYWORD, START, YEAR_END
 from papertone.sources.data_folder import read_spread, read_table
 from papertone.sources.mixed_folder import typed_works
 from papertone.sources.store import read_store_with_origin
 from papertone.storage.scratch import new_folder
 from papertone.streaming import charts, ingest, latest, service
-from papertone.streaming.replay import replay_table
+from papertone.streaming.replay import replay_table, run_to_end
 
 
 def _folders(spark: SparkSession, *names: str) -> list[str]:
@@ -20,21 +21,27 @@ def _folders(spark: SparkSession, *names: str) -> list[str]:
     return [f"{root}/{name}" for name in names]
 
 
-def stream_daily_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep flattening landed daily pages and appending them to the store, exactly once."""
+def _ingested(spark: SparkSession, data_dir: str, table: str, feed: str) -> DataFrame:
     store, quarantine, checkpoint = _folders(spark, "store", "quarantine", "checkpoint")
-    responses = replay_table(spark, data_dir, "offset_pages")
-    ingest.stream_ingest(responses, store, quarantine, checkpoint, every=None).awaitTermination()
+    run_to_end(ingest.stream_ingest, replay_table(spark, data_dir, table), store, quarantine, checkpoint, feed)
     return typed_works(read_store_with_origin(spark, store), "response_id", "item_no", "update_date")
 
 
+def stream_daily_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep flattening landed daily pages and appending them to the store, exactly once."""
+    return _ingested(spark, data_dir, "offset_pages", "daily")
+
+
+def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the backfill's pages to the store as they land, without waiting for their harvests to end."""
+    return _ingested(spark, data_dir, "cursor_pages", "backfill")
+
+
 def stream_pages_to_sentiment(spark: SparkSession, data_dir: str, *, keyword: str = KEYWORD) -> DataFrame:
     """Go from landing daily pages straight to a live monthly series for a keyword."""
     store, quarantine, output, checkpoint = _folders(spark, "store", "quarantine", "series", "checkpoint")
     responses, lexicon = replay_table(spark, data_dir, "offset_pages"), read_table(spark, data_dir, "lexicon")
-    ingest.stream_ingest_with_series(
-        responses, keyword, lexicon, store, quarantine, output, checkpoint, every=None
-    ).awaitTermination()
+    run_to_end(ingest.stream_ingest_with_series, responses, keyword, lexicon, store, quarantine, output, checkpoint)
     return ingest.monthly_series_table(spark, output).read().drop("score_sum")
 
 
@@ -42,7 +49,7 @@ def stream_harvest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor the running harvests: responses, failures and delivered records per feed and hour."""
     output, checkpoint = _folders(spark, "counts", "checkpoint")
     responses = (replay_table(spark, data_dir, table) for table in ("cursor_pages", "offset_pages"))
-    ingest.stream_response_counts(*responses, output, checkpoint, every=None).awaitTermination()
+    run_to_end(ingest.stream_response_counts, *responses, output, checkpoint)
     return ingest.harvest_counts_table(spark, output).read()
 
 
@@ -52,24 +59,33 @@ def stream_sentiment_series(
     """Keep a keyword's chart current as works are appended to the store."""
     output, checkpoint = _folders(spark, "series", "checkpoint")
     works, lexicon = replay_table(spark, data_dir, "stored_works"), read_table(spark, data_dir, "lexicon")
-    charts.stream_sentiment_series(works, keyword, start, end, lexicon, output, checkpoint, None).awaitTermination()
+    run_to_end(charts.stream_sentiment_series, works, keyword, start, end, lexicon, output, checkpoint)
     return charts.series_table(spark, output).read()
 
 
-def stream_word_cloud(spark: SparkSession, data_dir: str, *, k: int = CLOUD_SIZE) -> DataFrame:
-    """Keep the word cloud current as works are appended to the store."""
+def _live_cloud(spark: SparkSession, data_dir: str, k: int, text_cols: tuple[str, ...]) -> DataFrame:
     output, checkpoint = _folders(spark, "cloud", "checkpoint")
     works, stop_words = replay_table(spark, data_dir, "stored_works"), read_table(spark, data_dir, "stop_words")
-    charts.stream_word_frequencies(works, stop_words, output, checkpoint, k, every=None).awaitTermination()
+    run_to_end(charts.stream_word_frequencies, works, stop_words, output, checkpoint, k, text_cols)
     return charts.cloud_table(spark, output).read()
 
 
+def stream_word_cloud(spark: SparkSession, data_dir: str, *, k: int = CLOUD_SIZE) -> DataFrame:
+    """Keep the word cloud current as works are appended to the store."""
+    return _live_cloud(spark, data_dir, k, ABSTRACT)
+
+
+def stream_word_frequencies(spark: SparkSession, data_dir: str, *, k: int = CLOUD_SIZE) -> DataFrame:
+    """Keep the most frequent words of titles and abstracts together current."""
+    return _live_cloud(spark, data_dir, k, TITLE_AND_ABSTRACT)
+
+
 def stream_open_charts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the charts of all open requests current from one stream of works."""
     output, checkpoint = _folders(spark, "charts", "checkpoint")
     requests, lexicon = (read_table(spark, data_dir, table) for table in ("chart_requests", "lexicon"))
     works = replay_table(spark, data_dir, "stored_works")
-    charts.stream_charts(works, requests, lexicon, output, checkpoint, every=None).awaitTermination()
+    run_to_end(charts.stream_charts, works, requests, lexicon, output, checkpoint)
     return charts.open_charts_table(spark, output).read().drop("score_sum")
 
 
@@ -77,7 +93,7 @@ def stream_latest_works(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of each DOI's current version by upserting the stream of deliveries."""
     path, quarantine, checkpoint = _folders(spark, "works", "quarantine", "checkpoint")
     works = replay_table(spark, data_dir, "stored_works")
-    latest.stream_latest_versions(works, path, quarantine, checkpoint, every=None).awaitTermination()
+    run_to_end(latest.stream_latest_versions, works, path, quarantine, checkpoint)
     return latest.read_latest_works(spark, path)
 
 
@@ -87,7 +103,7 @@ def stream_sentiment_latest(
     """Keep a keyword's series current while new versions of works replace what the old ones contributed."""
     path, output, checkpoint = _folders(spark, "works", "series", "checkpoint")
     works, lexicon = replay_table(spark, data_dir, "stored_works"), read_table(spark, data_dir, "lexicon")
-    latest.stream_latest_series(works, keyword, start, end, lexicon, path, output, checkpoint, None).awaitTermination()
+    run_to_end(latest.stream_latest_series, works, keyword, start, end, lexicon, path, output, checkpoint)
     return latest.latest_series_table(spark, output).read().drop("score_sum")
 
 
@@ -96,5 +112,5 @@ def stream_answer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     answers, quarantine, checkpoint = _folders(spark, "answers", "quarantine", "checkpoint")
     requests, lexicon = replay_table(spark, data_dir, "chart_requests"), read_table(spark, data_dir, "lexicon")
     read_works = partial(read_spread, spark, data_dir, "stored_works")
-    service.stream_answers(requests, read_works, lexicon, answers, quarantine, checkpoint, None).awaitTermination()
+    run_to_end(service.stream_answers, requests, read_works, lexicon, answers, quarantine, checkpoint)
     return service.read_series_answers(spark, answers)

@@ -1,12 +1,30 @@
 """What the streams must have published once they have read everything, in DuckDB's SQL."""
 
 from papertone.plans import feeds_sql as feeds
-from papertone.plans.shared_sql import LATEST, MEAN_SCORE, VALID_SERIES_REQUESTS, matches, real_date, scored
+from papertone.plans.shared_sql import (
+    LATEST,
+    MEAN_SCORE,
+    NO_STOP_WORD,
+    VALID_SERIES_REQUESTS,
+    cloud,
+    matches,
+    real_date,
+    scored,
+    texts,
+)
 
 WORKS_OF_ALL_DAILY_PAGES = f"""
 SELECT response_id, item_no, update_date, {feeds.work_columns("daily")}
 FROM {feeds.records(feeds.responses("offset_pages"))} WHERE doi IS NOT NULL"""
 
+WORKS_OF_ALL_BACKFILL_PAGES = f"""
+SELECT response_id, item_no, update_date, {feeds.work_columns("backfill")}
+FROM {feeds.records(feeds.responses("cursor_pages"))} WHERE doi IS NOT NULL"""
+
+CLOUD_OF_TITLES_AND_ABSTRACTS = f"""
+WITH {texts(text="concat(title, ' ', abstract)")},
+counts AS (SELECT word, count(*) AS frequency FROM occurrences WHERE {NO_STOP_WORD} GROUP BY word) {cloud("counts")}"""
+
 MONTHLY_SERIES_OF_PAGES = f"""
 WITH {scored(f"({WORKS_OF_ALL_DAILY_PAGES})")}
 SELECT date_trunc('month', day)::DATE AS creation_month, count(*) AS n_works, {MEAN_SCORE} AS sentiment

@@ -2,12 +2,14 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # These take effect only when a session is created.
 RECOMMENDED_STARTUP_SETTINGS = {
     # Recording the Python call site of every expression takes longer than building the expression.
@@ -56,6 +58,12 @@ def settings(spark: SparkSession, overrides: Mapping[str, Any]) -> Iterator[None
                 spark.conf.set(key, value)
 
 
+def batched_listing(spark: SparkSession) -> AbstractContextManager:
+    """A block in which a table of many small folders is listed by a task per core, and not by one per folder."""
+    cores = spark.sparkContext.defaultParallelism
+    return settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, so that one fills the cores that another leaves idle.
 

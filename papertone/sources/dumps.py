@@ -5,6 +5,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from papertone import schemas
+from papertone.session import batched_listing
 from papertone.sources.json_bodies import explode_items, with_document
 from papertone.storage.files import empty_files, qualified
 from papertone.storage.quarantine import WHOLE
@@ -88,5 +89,6 @@ def write_parquet_per_source(works: DataFrame, path: str) -> None:
 
 def read_parquet_per_source(spark: SparkSession, path: str) -> DataFrame:
     """The works of all per-file outputs."""
-    outputs = spark.read.schema(OUTPUTS).option("recursiveFileLookup", True).parquet(path)
+    with batched_listing(spark):
+        outputs = spark.read.schema(OUTPUTS).option("recursiveFileLookup", True).parquet(path)
     return outputs.where(F.col("doi").isNotNull())

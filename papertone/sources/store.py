@@ -18,7 +18,7 @@ def typed_store(spark: SparkSession, path: str) -> VersionedTable:
 def read_store(spark: SparkSession, path: str, latest_only: bool = False) -> DataFrame:
     """Scan a store, or a compacted or imported copy of one. `latest_only` leaves out older versions of a DOI."""
     typed = typed_store(spark, path)
-    works = typed.read() if typed.versions() else spark.read.schema(schemas.STORE).parquet(path)
+    works = typed.read() if typed.latest_tag() else spark.read.schema(schemas.STORE).parquet(path)
     return current_works(works) if latest_only else works
 
 

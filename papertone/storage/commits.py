@@ -1,8 +1,8 @@
 """Writes that happen exactly once, however often the job that makes them is started.
 
-Every attempt writes to a folder of its own and counts only once a `_COMMITTED` marker is there.
-Nothing is overwritten or deleted, so a stop at any point leaves earlier output whole. Each folder is meant to
-have one writer at a time.
+Every attempt writes to a folder of its own and counts only once a `_COMMITTED` marker is there. Nothing is
+overwritten or deleted, so a stop at any point leaves earlier output whole. One write must not be attempted by
+two jobs at a time.
 """
 
 import re
@@ -21,7 +21,7 @@ Writer = Callable[[DataFrame, str], None]
 
 
 def write_parquet(rows: DataFrame, folder: str) -> None:
-    """The default way to write a commit."""
+    """The default way to write a load."""
     rows.write.parquet(folder)
 
 
@@ -30,20 +30,27 @@ def unique_name() -> str:
     return uuid4().hex
 
 
-def committed(spark: SparkSession, root: str, pattern: str = "*") -> dict[str, str]:
-    """The folders of the finished writes below `root`, by name in ascending order."""
-    folders = [marker.rpartition("/")[0] for marker in files.find(spark, root, f"{pattern}.*/{MARKER}")]
-    return {folder.rpartition("/")[2].rpartition(".")[0]: folder for folder in folders}
+def checked_name(name: str) -> str:
+    """Refuse a name that is not safe as part of a path."""
+    if not re.fullmatch("[A-Za-z0-9][A-Za-z0-9_-]*", name):
+        raise ValueError(f"a name may hold only letters, digits, '-' and '_', but is {name!r}")
+    return name
 
 
 @contextmanager
-def attempt(spark: SparkSession, root: str, name: str) -> Iterator[str]:
-    """Give a new folder below `root` to write to, and commit it if the block ends without an error."""
-    folder = f"{root}/{_checked(name)}.{unique_name()[:12]}"
+def attempt(spark: SparkSession, write_folder: str) -> Iterator[str]:
+    """Give a new folder for one attempt at a write, and commit it if the block ends without an error."""
+    folder = f"{write_folder}/{unique_name()[:12]}"
     yield folder
     files.touch(spark, f"{folder}/{MARKER}")
 
 
+def finished_attempt(spark: SparkSession, write_folder: str) -> str | None:
+    """The folder of the attempt at a write that was committed, if any was."""
+    folders = (f"{write_folder}/{name}" for name in files.names(spark, write_folder, "*"))
+    return next((folder for folder in folders if files.exists(spark, f"{folder}/{MARKER}")), None)
+
+
 def append_once(rows: DataFrame, path: str, load: str | None = None, write: Writer = write_parquet) -> int:
     """Add the rows to a plain folder of files, unless a load of this name is there already.
 
@@ -54,26 +61,19 @@ def append_once(rows: DataFrame, path: str, load: str | None = None, write: Writ
     spark, seen = rows.sparkSession, Observation()
     if load and finish_append(spark, path, load):
         return 0
-    with attempt(spark, f"{path}/_loads", load or unique_name()) as folder:
+    with attempt(spark, _load_folder(path, load or unique_name())) as folder:
         write(rows.observe(seen, F.count("*").alias("rows")), folder)
-    _move_up(spark, folder, path)
+    files.move_all(spark, folder, "part-*", path)
     return seen.get["rows"]
 
 
 def finish_append(spark: SparkSession, path: str, load: str) -> bool:
     """Whether a load has been written to a folder. If so, any of its files that a stop left behind are moved up."""
-    folder = committed(spark, f"{path}/_loads", _checked(load)).get(load)
+    folder = finished_attempt(spark, _load_folder(path, load))
     if folder:
-        _move_up(spark, folder, path)
+        files.move_all(spark, folder, "part-*", path)
     return folder is not None
 
 
-def _move_up(spark: SparkSession, folder: str, path: str) -> None:
-    for file in files.find(spark, folder, "part-*"):
-        files.move_into(spark, file, path)
-
-
-def _checked(name: str) -> str:
-    if not re.fullmatch("[A-Za-z0-9][A-Za-z0-9_-]*", name):
-        raise ValueError(f"a name may hold only letters, digits, '-' and '_', but is {name!r}")
-    return name
+def _load_folder(path: str, load: str) -> str:
+    return f"{path}/_loads/{checked_name(load)}"

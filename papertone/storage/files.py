@@ -1,12 +1,21 @@
 """The few file operations that the DataFrame API lacks, on any file system that Hadoop knows."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
+# A move is a copy on object stores, so a large load is moved by several threads.
+FILES_PER_THREAD = 32
+MAX_THREADS = 32
+
+
+def _path(spark: SparkSession, path: str):
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _path(spark, path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -16,13 +25,25 @@ def _matches(spark: SparkSession, folder: str, pattern: str):
     return file_system.globStatus(location) or []
 
 
-def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The paths in a folder that match a glob pattern, sorted; none if the folder does not exist."""
-    return sorted(status.getPath().toString() for status in _matches(spark, folder, pattern))
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at a path."""
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and all its parents, as Spark reports it."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString().rstrip("/")
+
+
+def names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names in a folder that match a glob pattern, sorted; none if the folder does not exist."""
+    return sorted(status.getPath().getName() for status in _matches(spark, folder, pattern))
 
 
 def count(spark: SparkSession, folder: str, pattern: str) -> int:
-    """The number of paths in a folder that match a glob pattern."""
+    """The number of names in a folder that match a glob pattern."""
     return len(_matches(spark, folder, pattern))
 
 
@@ -32,18 +53,18 @@ def empty_files(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().getName() for status in statuses if status.getLen() == 0 and status.isFile()]
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """A path with its scheme and all its parents, as Spark reports it."""
-    file_system, location = _resolve(spark, path)
-    return file_system.makeQualified(location).toString().rstrip("/")
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file to a path in an existing folder."""
+    file_system, location = _resolve(spark, source)
+    if not file_system.rename(location, _path(spark, target)):
+        raise OSError(f"could not move {source} to {target}")
 
 
-def move_into(spark: SparkSession, file: str, folder: str) -> None:
-    """Move a file into an existing folder, keeping its name."""
-    file_system, source = _resolve(spark, file)
-    _, target = _resolve(spark, f"{folder}/{source.getName()}")
-    if not file_system.rename(source, target):
-        raise OSError(f"could not move {file} into {folder}")
+def move_all(spark: SparkSession, folder: str, pattern: str, target: str) -> None:
+    """Move a folder's files that match a glob pattern into another folder, keeping their names."""
+    found = names(spark, folder, pattern)
+    with ThreadPoolExecutor(min(len(found) // FILES_PER_THREAD + 1, MAX_THREADS)) as pool:
+        list(pool.map(lambda name: move(spark, f"{folder}/{name}", f"{target}/{name}"), found))
 
 
 def touch(spark: SparkSession, path: str) -> None:
@@ -53,7 +74,7 @@ def touch(spark: SparkSession, path: str) -> None:
 
 
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that goes away when the application ends."""
+    """Create a new folder that goes away when the application ends. An existing path is refused."""
     file_system, location = _resolve(spark, path)
     if file_system.exists(location):
         raise FileExistsError(path)

@@ -32,17 +32,22 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_root(spark)}/papertone/{purpose}-{uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, purpose: str) -> str:
+    """The path of an unused folder for intermediate rows, which is removed when the application ends."""
+    parent = new_folder(spark, purpose)
+    files.make_temporary_folder(spark, parent)
+    return f"{parent}/rows"
+
+
 def staged(rows: DataFrame) -> DataFrame:
     """Compute the rows now and read them back from a temporary table.
 
     This cuts the lineage in a way that survives the loss of executors. Later steps read only the columns they
-    need, and Spark knows the table's true size. The table is removed when the application ends.
+    need, and Spark knows the table's true size.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "staged")
-    files.make_temporary_folder(spark, folder)
-    rows.write.parquet(f"{folder}/rows")
-    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    folder = temporary_folder(rows.sparkSession, "staged")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager

@@ -1,14 +1,17 @@
 """Parquet tables that change in numbered versions, so that readers never see half a write."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from papertone.storage.commits import attempt, committed, unique_name
+from papertone.storage import files
+from papertone.storage.commits import attempt, checked_name, finished_attempt, unique_name
+from papertone.storage.sizes import broadcast_if_small
 
 
 @dataclass(frozen=True)
@@ -22,42 +25,44 @@ class Version:
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """A table that each write replaces as a whole. Earlier versions stay readable."""
+    """A table that each write replaces as a whole. Earlier versions stay readable.
+
+    Without a schema, a version is read with the one that it was written in.
+    """
 
     spark: SparkSession
     path: str
-    schema: str
+    schema: str | None = None
 
-    def versions(self) -> list[Version]:
-        """The finished versions, oldest first."""
-        parts = ((name.partition("-"), folder) for name, folder in committed(self.spark, self.path, "v*").items())
-        return [Version(int(number[1:]), tag, folder) for (number, _, tag), folder in parts]
+    def history(self) -> Iterator[Version]:
+        """The finished versions, newest first. Each is looked at only when it is asked for."""
+        for name in reversed(files.names(self.spark, self.path, "v[0-9]*-*")):
+            if folder := finished_attempt(self.spark, f"{self.path}/{name}"):
+                number, _, tag = name.partition("-")
+                yield Version(int(number[1:]), tag, folder)
 
     def current(self) -> Version:
         """The current version, for readers that cannot do without one."""
-        versions = self.versions()
-        if not versions:
-            raise ValueError(f"no table has been published at {self.path}")
-        return versions[-1]
+        for version in self.history():
+            return version
+        raise ValueError(f"no table has been published at {self.path}")
 
     def latest_tag(self) -> str | None:
         """The tag of the current version; None before the first write."""
-        versions = self.versions()
-        return versions[-1].tag if versions else None
+        return next((version.tag for version in self.history()), None)
 
-    def read(self, version: Version | None = None) -> DataFrame:
-        """The rows of a version, by default the current one; none before the first write."""
-        return self._scan([version] if version else self.versions()[-1:])
-
-    def read_all(self) -> DataFrame:
-        """The rows of all versions together, for a table that serves as a journal."""
-        return self._scan(self.versions())
+    def read(self, *versions: Version) -> DataFrame:
+        """The rows of the given versions, by default of the current one; none before the first write."""
+        if self.schema is None:
+            return self.spark.read.parquet(*(version.folder for version in versions or [self.current()]))
+        folders = (version.folder for version in versions or islice(self.history(), 1))
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
     @contextmanager
     def next_version(self, tag: str = "snapshot") -> Iterator[Version]:
         """Give a version to write and check. It becomes the current one if the block ends without an error."""
-        number = max((version.number for version in self.versions()), default=0) + 1
-        with attempt(self.spark, self.path, f"v{number:010d}-{tag}") as folder:
+        number = next((version.number for version in self.history()), 0) + 1
+        with attempt(self.spark, f"{self.path}/v{number:010d}-{checked_name(tag)}") as folder:
             yield Version(number, tag, folder)
 
     def publish(self, rows: DataFrame, tag: str = "snapshot") -> Version:
@@ -66,23 +71,31 @@ class VersionedTable:
             rows.write.parquet(version.folder)
         return version
 
-    def _scan(self, versions: list[Version]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*(version.folder for version in versions))
+
+def publish_table(rows: DataFrame, path: str) -> DataFrame:
+    """Make the rows the current version of the table at `path`, and read them back."""
+    table = VersionedTable(rows.sparkSession, path, rows.schema.toNullable().toDDL())
+    return table.read(table.publish(rows))
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key, where an upsert writes only the rows that change.
+    """A table with one row per key, where an upsert writes only the rows that it is given.
 
-    Readers lay the changes over the last full copy. After `max_change_sets` upserts the next one writes a full
-    copy again, which keeps reads simple and spreads the cost of rewriting over many upserts.
+    Readers lay the change sets over the last full copy. By default a key's last row wins. Otherwise `merge`
+    reduces rows to one per key, and must not depend on how they were grouped into upserts.
+
+    Once there are `max_change_sets`, the next upsert folds them into one. The full copy is rewritten only when
+    the changes have grown to `rewrite_share` of it, so the cost of an upsert does not grow with the table.
     """
 
     spark: SparkSession
     path: str
     schema: str
     key: str
+    merge: Callable[[DataFrame], DataFrame] | None = None
     max_change_sets: int = 24
+    rewrite_share: float = 0.2
 
     @property
     def _table(self) -> VersionedTable:
@@ -93,46 +106,56 @@ class KeyedTable:
         tag = self._table.latest_tag()
         return tag and tag.partition("-")[2]
 
+    def layers(self) -> list[Version]:
+        """The versions that readers need: the last full copy, then the change sets since. Others can be expired."""
+        needed, folded = [], False
+        for version in self._table.history():
+            if version.tag.startswith("full-"):
+                return [version, *reversed(needed)]
+            if not folded:
+                needed.append(version)
+                folded = version.tag.startswith("folded-")
+        return []
+
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self._overlay([self._table.read(version) for version in self._layers()] or [self._table.read()])
+        base, *change_sets = [self._table.read(version) for version in self.layers()] or [self._table.read()]
+        return self._overlay(base, self._fold(change_sets)) if change_sets else base
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> None:
         """Make the rows, which have distinct keys, the whole table."""
-        self._table.publish(rows, f"full-{tag or unique_name()}")
+        self._publish(rows, "full", tag)
 
     def upsert(self, rows: DataFrame, tag: str | None = None) -> None:
-        """Insert the rows, which have distinct keys, in place of any rows with the same keys."""
-        layers = self._layers()
-        if 0 < len(layers) <= self.max_change_sets:
-            self._table.publish(rows, f"changes-{tag or unique_name()}")
+        """Merge in the rows, which have distinct keys."""
+        layers = self.layers()
+        if not layers:
+            self.replace(rows, tag)
+        elif len(layers) <= self.max_change_sets:
+            self._publish(rows, "changes", tag)
         else:
-            self.replace(self._overlay([*map(self._table.read, layers), rows]), tag)
-
-    def _layers(self) -> list[Version]:
-        versions = self._table.versions()
-        full = [index for index, version in enumerate(versions) if version.tag.startswith("full-")]
-        return versions[full[-1] :] if full else []
-
-    def _overlay(self, layers: list[DataFrame]) -> DataFrame:
-        base, *change_sets = layers
-        if not change_sets:
-            return base
-        changes = change_sets[0] if len(change_sets) == 1 else self._newest(change_sets, base.columns)
-        return base.join(changes.select(self.key), self.key, "left_anti").unionByName(changes)
-
-    def _newest(self, change_sets: list[DataFrame], columns: list[str]) -> DataFrame:
+            base, *change_sets = map(self._table.read, layers)
+            changes = self._fold([*change_sets, rows])
+            if self._table.read(*layers[1:]).count() < self.rewrite_share * base.count():
+                self._publish(changes, "folded", tag)
+            else:
+                self.replace(self._overlay(base, changes), tag)
+
+    def _publish(self, rows: DataFrame, kind: str, tag: str | None) -> None:
+        self._table.publish(rows, f"{kind}-{tag or unique_name()}")
+
+    def _fold(self, change_sets: list[DataFrame]) -> DataFrame:
+        if len(change_sets) == 1:
+            return change_sets[0]
+        if self.merge:
+            return self.merge(reduce(DataFrame.unionByName, change_sets))
         numbered = (rows.withColumn("layer", F.lit(layer)) for layer, rows in enumerate(change_sets))
-        newest = F.max_by(F.struct(*columns), "layer").alias("row")
-        return reduce(DataFrame.unionByName, numbered).groupBy(self.key).agg(newest).select("row.*")
-
-
-def publish_table(rows: DataFrame, path: str) -> DataFrame:
-    """Make the rows the current version of the table at `path`, and read them back."""
-    table = VersionedTable(rows.sparkSession, path, rows.schema.toNullable().toDDL())
-    return table.read(table.publish(rows))
-
-
-def read_published(spark: SparkSession, path: str) -> DataFrame:
-    """The current version of any versioned table, with the schema that it was written in."""
-    return spark.read.parquet(VersionedTable(spark, path, schema="").current().folder)
+        newest = (F.max_by(name, "layer").alias(name) for name in change_sets[0].columns if name != self.key)
+        return reduce(DataFrame.unionByName, numbered).groupBy(self.key).agg(*newest)
+
+    def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        """While the changed keys can be broadcast, the full copy is only scanned."""
+        keys = broadcast_if_small(changes.select(self.key))
+        if self.merge:
+            changes = self.merge(base.join(keys, self.key, "left_semi").unionByName(changes))
+        return base.join(keys, self.key, "left_anti").unionByName(changes)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from papertone.session import settings
+from papertone.session import SHUFFLE_PARTITIONS, settings
 from papertone.storage.tables import VersionedTable
 
 # Copies of one response are first thinned out in this many lanes, so that no task has to read them all.
@@ -44,7 +44,7 @@ def start_stream(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch).option("checkpointLocation", checkpoint)
-    with settings(stream.sparkSession, {"spark.sql.shuffle.partitions": state_partitions} if state_partitions else {}):
+    with settings(stream.sparkSession, {SHUFFLE_PARTITIONS: state_partitions} if state_partitions else {}):
         return writer.trigger(**trigger).start()
 
 

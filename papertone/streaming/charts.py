@@ -15,7 +15,8 @@ from papertone.operators.clouds import CLOUD_SIZE, as_cloud
 from papertone.operators.requests import CHART, chart_totals, series_requests
 from papertone.operators.scoring import mean_score
 from papertone.operators.series import label_polarity, sentiment_series
-from papertone.operators.tokens import each_word, tokenize, without_words
+from papertone.operators.tokens import ABSTRACT, each_word, tokenize, without_words
+from papertone.storage.sizes import fits_broadcast
 from papertone.storage.tables import VersionedTable
 from papertone.streaming.batches import publish_once, start_stream
 
@@ -66,10 +67,12 @@ def stream_sentiment_series(
     table = series_table(works.sparkSession, output)
 
     def publish(series: DataFrame, batch_name: str) -> None:
-        publish_once(table, label_polarity(series).sortWithinPartitions("creation_date"), batch_name)
+        publish_once(table, label_polarity(series).coalesce(1).sortWithinPartitions("creation_date"), batch_name)
 
-    running = sentiment_series(works, keyword, start, end, lexicon)
-    return start_stream(running, publish, checkpoint, every, mode="complete", state_partitions=1)
+    # With the lexicon broadcast only daily totals are shuffled, and a few partitions are plenty for those.
+    is_small = fits_broadcast(lexicon)
+    running = sentiment_series(works, keyword, start, end, F.broadcast(lexicon) if is_small else lexicon)
+    return start_stream(running, publish, checkpoint, every, "complete", state_partitions=4 if is_small else None)
 
 
 def stream_word_frequencies(
@@ -78,6 +81,7 @@ def stream_word_frequencies(
     output: str,
     checkpoint: str,
     k: int = CLOUD_SIZE,
+    text_cols: Sequence[str] = ABSTRACT,
     every: str | None = CLOUD_REFRESH,
 ) -> StreamingQuery:
     """Keep the word cloud current, with exact counts of all words as the state.
@@ -92,7 +96,7 @@ def stream_word_frequencies(
         newest = candidates.groupBy("word").agg(F.max("frequency").alias("frequency"))
         publish_once(table, as_cloud(newest, k), batch_name)
 
-    running = each_word(tokenize(works)).groupBy("word").agg(F.count("*").alias("frequency"))
+    running = each_word(tokenize(works, text_cols)).groupBy("word").agg(F.count("*").alias("frequency"))
     return start_stream(running, publish, checkpoint, every, mode="update")
 
 
@@ -112,7 +116,7 @@ def stream_charts(
     spark = works.sparkSession
     table, followed = open_charts_table(spark, output), VersionedTable(spark, f"{checkpoint}/charts", _CHART)
     wanted = series_requests(requests).select(*CHART).distinct()
-    if not followed.versions():
+    if not followed.latest_tag():
         followed.publish(wanted)
     elif not wanted.subtract(followed.read()).isEmpty():
         raise ValueError(f"the requests name charts that the stream at {checkpoint} has not followed from its start")

@@ -39,18 +39,19 @@ def stream_ingest(
     store: str,
     quarantine: str,
     checkpoint: str,
+    feed: str = "daily",
     every: str | None = LANDING_POLL,
     also: Callable[[DataFrame, str], None] | None = None,
 ) -> StreamingQuery:
-    """Flatten newly landed daily pages and append their works to the store, exactly once.
+    """Flatten the newly landed pages of a paged feed and append their works to the store, exactly once.
 
-    Every page counts, whatever its offset. Unreadable responses and items without a DOI are quarantined.
+    Every page counts, whatever its place in the paging. Unreadable responses and items without a DOI are quarantined.
     `also` is called with each batch's works and the batch's name.
     """
 
     def load(batch: DataFrame, batch_name: str) -> None:
         with cached(batch) as checked:
-            delivery = Delivery("daily", page_works(checked, "daily", "run_id"), response_rejects(checked, "daily"))
+            delivery = Delivery(feed, page_works(checked, feed), response_rejects(checked, feed))
             further = [partial(also, delivery.works, batch_name)] if also else []
             run_together(batch.sparkSession, partial(delivery.append_to, store, quarantine, batch_name), *further)
 
@@ -76,7 +77,7 @@ def stream_ingest_with_series(
         totals = sentiment_totals(matches, lexicon, period_start("month").alias("creation_month"))
         add_totals(table, totals, ["creation_month"], batch_name)
 
-    return stream_ingest(responses, store, quarantine, checkpoint, every, also=refresh)
+    return stream_ingest(responses, store, quarantine, checkpoint, every=every, also=refresh)
 
 
 def _outcomes(responses: DataFrame, feed: str) -> DataFrame:

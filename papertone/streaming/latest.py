@@ -12,65 +12,75 @@ from pyspark.sql.streaming import StreamingQuery
 
 from papertone import schemas
 from papertone.functions.columns import has_doi
-from papertone.functions.dates import Day, parse_range
-from papertone.functions.text import keyword_words
-from papertone.operators.filters import matching_works, with_real_dates
-from papertone.operators.lookups import fits_broadcast
-from papertone.operators.scoring import sentiment_totals
-from papertone.operators.versions import latest_versions
+from papertone.functions.dates import Day
+from papertone.operators.filters import mark_matches, with_real_dates
+from papertone.operators.scoring import score_sentiment
+from papertone.operators.versions import current_works, latest_versions
 from papertone.session import run_together
 from papertone.storage.quarantine import Quarantine, as_rejects
-from papertone.storage.scratch import cached
+from papertone.storage.scratch import staged
+from papertone.storage.sizes import broadcast_if_small
 from papertone.storage.tables import KeyedTable, VersionedTable
 from papertone.streaming.batches import start_stream
 from papertone.streaming.charts import SERIES_REFRESH, TOTALS, add_totals
 
 _VERSION = (*schemas.WORK_COLUMNS, "update_date")
+_VERSION_SCHEMA = f"{schemas.WORK_AS_TEXT}, update_date date"
+
+
+def _merge_deliveries(deliveries: DataFrame) -> DataFrame:
+    counted = latest_versions(deliveries, F.sum("n_deliveries").alias("n_all"))
+    return counted.select(*_VERSION, F.col("n_all").alias("n_deliveries"))
 
 
 def _latest_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, f"{schemas.WORK_AS_TEXT}, update_date date, n_deliveries bigint", "doi")
+    return KeyedTable(spark, path, f"{_VERSION_SCHEMA}, n_deliveries bigint", "doi", merge=_merge_deliveries)
 
 
 def read_latest_works(spark: SparkSession, path: str) -> DataFrame:
-    """The table that these streams keep: each DOI's latest version and its number of deliveries."""
+    """The table that `stream_latest_versions` keeps: each DOI's latest version and its number of deliveries."""
     return with_real_dates(_latest_table(spark, path).read())
 
 
-def latest_series_table(spark: SparkSession, path: str) -> VersionedTable:
-    """Where `stream_latest_series` publishes."""
-    return VersionedTable(spark, path, f"creation_date date, {TOTALS}")
-
-
-def _held_versions(table: KeyedTable, batch: DataFrame) -> DataFrame:
-    """The table's rows for the DOIs of a batch. Where those are few enough, the table is only scanned."""
-    dois = batch.where(has_doi()).select("doi")
-    return table.read().join(F.broadcast(dois) if fits_broadcast(dois) else dois.distinct(), "doi", "left_semi")
-
-
-def _winners(held: DataFrame, batch: DataFrame) -> DataFrame:
-    deliveries = batch.select(*_VERSION, F.lit(1).alias("n_deliveries")).unionByName(held)
-    counted = latest_versions(deliveries, F.sum("n_deliveries").alias("n_all"))
-    return counted.select(*_VERSION, F.col("n_all").alias("n_deliveries"))
-
-
 def stream_latest_versions(
     works: DataFrame, path: str, quarantine: str, checkpoint: str, every: str | None = SERIES_REFRESH
 ) -> StreamingQuery:
-    """Upsert each batch into a table of latest versions. An older version that arrives later replaces nothing."""
+    """Upsert each batch into a table of latest versions, and quarantine rows without a DOI.
+
+    The table merges by harvest day and not by arrival, so an older version that comes later replaces nothing.
+    """
     spark = works.sparkSession
     table = _latest_table(spark, path)
 
     def upsert(batch: DataFrame, batch_name: str) -> None:
         if table.latest_tag() != batch_name:
-            table.upsert(_winners(_held_versions(table, batch), batch), batch_name)
+            table.upsert(_merge_deliveries(batch.select(*_VERSION, F.lit(1).alias("n_deliveries"))), batch_name)
 
-    def merge(batch: DataFrame, batch_name: str) -> None:
+    def take_in(batch: DataFrame, batch_name: str) -> None:
         rejects = as_rejects(batch.where(~has_doi()), F.lit("store"), F.col("source_file"), F.lit("missing_doi"))
         reject = partial(Quarantine(spark, quarantine).add, rejects, batch_name)
         run_together(spark, partial(upsert, batch, batch_name), reject)
 
-    return start_stream(works, merge, checkpoint, every)
+    return start_stream(works, take_in, checkpoint, every)
+
+
+def latest_series_table(spark: SparkSession, path: str) -> VersionedTable:
+    """Where `stream_latest_series` publishes."""
+    return VersionedTable(spark, path, f"creation_date date, {TOTALS}")
+
+
+def _held_versions(table: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The table's rows for the DOIs that have arrived.
+
+    Texts settle only ties within a harvest day, so they are read only for the days of the batch. Of the rest of
+    the table, which is nearly all of it, a few short columns are scanned.
+    """
+    day = F.col("update_date")
+    first, last, undated = arrived.agg(F.min(day), F.max(day), F.bool_or(day.isNull())).first()
+    can_tie = (day.isNull() & F.lit(bool(undated))) | (day.between(str(first), str(last)) if first else F.lit(False))
+    others = table.where(~can_tie.eqNullSafe(True)).drop("title", "authors", "abstract")
+    candidates = table.where(can_tie).unionByName(others, allowMissingColumns=True)
+    return candidates.join(broadcast_if_small(arrived.select("doi")), "doi", "left_semi")
 
 
 def stream_latest_series(
@@ -86,25 +96,28 @@ def stream_latest_series(
 ) -> StreamingQuery:
     """Keep a keyword's series current, with each DOI counted in its latest version only.
 
-    Each batch takes back what the held versions of its DOIs contributed, and adds what the winners do. The
-    series is published before the versions at `path` change, so a repeated batch still finds the old ones.
+    The table at `path` holds every DOI's latest version, with its score if it matches. Each batch takes back the
+    scores of the held versions of its DOIs, and adds those of the winners. The series is published before that
+    table changes, so a repeated batch still finds the old versions.
     """
-    keyword_words(keyword)
-    parse_range(start, end)
-    table, series = _latest_table(works.sparkSession, path), latest_series_table(works.sparkSession, output)
+    table = KeyedTable(works.sparkSession, path, f"{_VERSION_SCHEMA}, score bigint", "doi")
+    series = latest_series_table(works.sparkSession, output)
 
-    def signed(versions: DataFrame, sign: int) -> DataFrame:
-        return versions.select("abstract", "creation_date", F.lit(sign).alias("sign"))
+    def contribution(versions: DataFrame, sign: int) -> DataFrame:
+        matches = with_real_dates(versions.where(F.col("score").isNotNull()))
+        return matches.select("creation_date", F.lit(sign).alias("n_works"), (sign * F.col("score")).alias("score_sum"))
 
-    def merge(batch: DataFrame, batch_name: str) -> None:
+    def take_in(batch: DataFrame, batch_name: str) -> None:
         if table.latest_tag() == batch_name:
             return
-        with cached(_held_versions(table, batch)) as held:
-            winners = _winners(held, batch)
-            versions = signed(winners, 1).union(signed(batch.where(~has_doi()), 1)).union(signed(held, -1))
-            totals = sentiment_totals(matching_works(versions, keyword, start, end), lexicon, "creation_date", "sign")
-            changes = totals.withColumns({name: F.col(name) * F.col("sign") for name in ("n_works", "score_sum")})
-            add_totals(series, changes.drop("sign"), ["creation_date"], batch_name)
-            table.upsert(winners, batch_name)
-
-    return start_stream(works, merge, checkpoint, every)
+        scored = score_sentiment(batch, lexicon).withColumn("score", F.when(F.col("matches"), F.col("score")))
+        arrived = staged(current_works(scored.select(*_VERSION, "score")))
+        identified, unidentified = arrived.where(has_doi()), arrived.where(~has_doi())
+        held = staged(_held_versions(table.read(), identified))
+        contenders = identified.withColumn("is_new", F.lit(True)).unionByName(held, allowMissingColumns=True)
+        winners = latest_versions(contenders)
+        changes = contribution(winners, 1).union(contribution(unidentified, 1)).union(contribution(held, -1))
+        add_totals(series, changes, ["creation_date"], batch_name)
+        table.upsert(winners.where("is_new").drop("is_new"), batch_name)
+
+    return start_stream(mark_matches(works, keyword, start, end), take_in, checkpoint, every)

@@ -1,13 +1,16 @@
 """Feeding a finished table through a stream, to build that stream's state and results from history."""
 
+from collections.abc import Callable
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from papertone import schemas
+from papertone.session import SHUFFLE_PARTITIONS, settings
 from papertone.sources.data_folder import read_table, table_path
 from papertone.storage import files
-from papertone.storage.scratch import new_folder
+from papertone.storage.scratch import temporary_folder
 from papertone.streaming.batches import read_folder_stream
 
 
@@ -18,9 +21,19 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int = 3
     """
     table, folder = read_table(spark, data_dir, name), table_path(data_dir, name)
     if files.count(spark, folder, "*.parquet") < batches:
-        working = new_folder(spark, "replay")
-        files.make_temporary_folder(spark, working)
-        folder, pieces = f"{working}/{name}", batches * max(2, table.rdd.getNumPartitions())
+        folder, pieces = temporary_folder(spark, "replay"), batches * max(2, table.rdd.getNumPartitions())
         table.write.option("maxRecordsPerFile", ceil(table.count() / pieces)).parquet(folder)
     files_per_batch = ceil(files.count(spark, folder, "*.parquet") / batches)
     return read_folder_stream(spark, folder, schemas.TABLES[name], files_per_batch)
+
+
+def run_to_end(start: Callable[..., StreamingQuery], stream: DataFrame, *arguments: object) -> None:
+    """Start a streaming job with its arguments, and wait until it has taken in everything that is there.
+
+    Spark never merges small partitions of a stream's state, so the job gets no more of them than there are cores.
+    """
+    spark = stream.sparkSession
+    partitions = min(int(spark.conf.get(SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism)
+    with settings(spark, {SHUFFLE_PARTITIONS: partitions}):
+        query = start(stream, *arguments, every=None)
+    query.awaitTermination()

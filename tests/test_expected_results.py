@@ -108,6 +108,8 @@ EXPECTED = {
     words.cloud_word_pairs: words_sql.CLOUD_PAIRS,
     words.stop_word_candidates: words_sql.WIDESPREAD_WORDS,
     streams.stream_daily_ingest: streams_sql.WORKS_OF_ALL_DAILY_PAGES,
+    streams.stream_ingest: streams_sql.WORKS_OF_ALL_BACKFILL_PAGES,
+    streams.stream_word_frequencies: streams_sql.CLOUD_OF_TITLES_AND_ABSTRACTS,
     streams.stream_word_cloud: words_sql.WORD_CLOUD,
     streams.stream_sentiment_series: sentiment_sql.LABELLED_SERIES,
     streams.stream_pages_to_sentiment: streams_sql.MONTHLY_SERIES_OF_PAGES,

@@ -38,7 +38,7 @@ def test_cursor_chains_of_any_shape_and_length(spark, monkeypatch, pages_per_tas
     assert sorted(found) == sorted((*asked, page_no) for asked, page_no in expected.items())
 
 
-@pytest.mark.parametrize("offsets_per_block", [200_000, 70, 20])
+@pytest.mark.parametrize("offsets_per_block", [20_000, 70, 20])
 def test_offset_runs_whatever_the_size_of_a_block(spark, monkeypatch, offsets_per_block):
     monkeypatch.setattr(offset_runs, "OFFSETS_PER_BLOCK", offsets_per_block)
     draw = random.Random(3)

@@ -10,6 +10,7 @@ from papertone.operators import components, lookups
 from papertone.operators.ranking import top_per_group
 from papertone.plans import graphs, ingest, records, sentiment, store, streams, words
 from papertone.session import settings
+from papertone.storage import sizes
 from tests.helpers import assert_same_table, bag, frame, physical_plan, rows, run_sql
 from tests.odd_tables import OddTables, write_data_folder
 from tests.test_expected_results import EXPECTED
@@ -22,8 +23,8 @@ def data_dir(spark, tmp_path_factory):
 
 @pytest.fixture
 def nothing_is_small(spark, monkeypatch):
-    for limit in ("MAX_INLINE_ROWS", "MAX_BROADCAST_BYTES"):
-        monkeypatch.setattr(lookups, limit, 0)
+    monkeypatch.setattr(sizes, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(lookups, "MAX_INLINE_ROWS", 0)
     monkeypatch.setattr(lookups, "HOT_SHARE", 0.03)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         yield

@@ -20,7 +20,7 @@ def test_a_named_load_is_appended_once_and_an_unnamed_one_each_time(spark, folde
     assert spark.read.parquet(folder("t")).count() == 12
 
 
-@pytest.mark.parametrize("step, call", [("touch", 1), ("move_into", 1), ("move_into", 3)])
+@pytest.mark.parametrize("step, call", [("touch", 1), ("move", 1), ("move", 3)])
 def test_a_stopped_append_is_completed_by_a_restart(spark, folder, step, call):
     numbers = spark.range(40, numPartitions=4)
     with stop_at_call(files, step, call), pytest.raises(Stop):
@@ -46,16 +46,29 @@ def test_a_failed_write_leaves_the_current_version(spark, folder):
     assert (values(table.read(), "id"), values(table.read(first), "id")) == ([0, 1, 2], [0, 1])
 
 
-def test_upserts_write_only_changes_until_a_full_copy_is_due(spark, folder):
-    schema = "key string, value int"
-    table, expected = KeyedTable(spark, folder("t"), schema, "key", max_change_sets=2), {}
-    for step in range(5):
-        changes = {"always": step, f"new {step}": step}
+def test_upserts_write_only_changes_until_those_are_a_good_share_of_the_table(spark, folder):
+    schema, expected = "key string, value int", {f"old {n}": 0 for n in range(30)}
+    table = KeyedTable(spark, folder("t"), schema, "key", max_change_sets=2)
+    table.replace(frame(spark, schema, expected.items()))
+    for step in range(6):
+        changes = {"old 0": step if step % 2 else None, f"new {step}": step}
         table.upsert(frame(spark, schema, changes.items()), f"step-{step}")
         expected |= changes
         assert (sorted(rows(table.read())), table.latest_tag()) == (sorted(expected.items()), f"step-{step}")
-    written = VersionedTable(spark, folder("t"), schema)
-    assert [written.read(version).count() for version in written.versions()] == [2, 2, 2, 5, 2]
+    written = VersionedTable(spark, folder("t"))
+    assert [written.read(version).count() for version in written.history()] == [2, 35, 2, 4, 2, 2, 30]
+    assert [version.number for version in table.layers()] == [6, 7]
+
+
+@pytest.mark.parametrize("rewrite_share", [0.2, 100])
+def test_a_merge_function_sees_each_upserted_row_once(spark, folder, rewrite_share):
+    def add_up(counts):
+        return counts.groupBy("key").agg(F.sum("n").alias("n"))
+
+    table = KeyedTable(spark, folder("t"), "key string, n bigint", "key", add_up, 2, rewrite_share)
+    for step in range(7):
+        table.upsert(frame(spark, table.schema, [("always", 1), (["even", "odd"][step % 2], 1)]))
+    assert sorted(rows(table.read())) == [("always", 7), ("even", 4), ("odd", 3)]
 
 
 def test_staged_rows_lie_in_the_shared_folder(spark):

@@ -17,7 +17,7 @@ from papertone.storage import files
 from papertone.storage.quarantine import Quarantine
 from papertone.streaming import charts, ingest, latest, service
 from papertone.streaming.batches import read_folder_stream, start_stream
-from papertone.streaming.replay import replay_table
+from papertone.streaming.replay import replay_table, run_to_end
 from tests.helpers import assert_same_table, lexicon, rows, run_sql, stop_at_call, stop_words, store, work, write_file
 from tests.odd_tables import OddTables, write_data_folder
 
@@ -98,7 +98,7 @@ def test_the_series(spark, data_dir, folder, run_with_stops):
     run_with_stops(start, ["stored_works"], writes_per_batch=1)
     series = charts.series_table(spark, folder("out"))
     assert_same_table(series.read(), run_sql(data_dir, sentiment_sql.LABELLED_SERIES))
-    assert len(series.versions()) == 2
+    assert series.current().number == 2
 
 
 @pytest.mark.parametrize("recommended", [False, True])
@@ -160,8 +160,7 @@ def test_a_word_enters_the_cloud_with_the_count_it_gathered_outside(spark, folde
     for text in ("a a a b b", "b b"):
         append_parquet(store(spark, work(abstract=text)), folder("store"))
         works = read_folder_stream(spark, folder("store"), schemas.STORE)
-        stream = charts.stream_word_frequencies(works, stop_words(spark), folder("out"), folder("checkpoint"), 1, None)
-        stream.awaitTermination()
+        run_to_end(charts.stream_word_frequencies, works, stop_words(spark), folder("out"), folder("checkpoint"), 1)
         clouds += rows(charts.cloud_table(spark, folder("out")).read(), "word", "frequency")
     assert clouds == [("a", 3), ("b", 4)]
 
