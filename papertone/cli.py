@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -245,3 +246,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         _deliver(args.command(build_session(), args), args)
     except ValueError as error:
         parser.exit(2, f"papertone: {error}\n")
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "PATH_ALREADY_EXISTS"):
+            raise
+        parser.exit(2, f"papertone: {error.getMessage()}\n")

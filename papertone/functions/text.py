@@ -51,10 +51,13 @@ def count_phrase(tokens: Column | str, phrase: Sequence[str]) -> Column:
     return F.regexp_count(_padded(F.array_join(tokens, " ")), F.lit(f" (?={' '.join(phrase)} )"))
 
 
-def phrases(tokens: Column | str, length: int) -> Column:
-    """Every run of `length` consecutive tokens, joined by spaces; null for a run that has a null."""
-    count = F.greatest(F.size(tokens) - length + 1, F.lit(0))
-    runs = F.slice(tokens, 1, count)
-    for start in range(2, length + 1):
-        runs = F.zip_with(runs, F.slice(tokens, start, count), lambda run, word: F.concat(run, F.lit(" "), word))
-    return runs
+def phrases(tokens: str, length: int) -> Column:
+    """Every run of `length` consecutive tokens of a column, joined by spaces."""
+    starts = F.slice(tokens, 1, F.greatest(F.size(tokens) - length + 1, F.lit(0)))
+    return F.transform(starts, lambda _, index: F.array_join(F.slice(tokens, index + 1, length), " "))
+
+
+def consecutive_pairs(tokens: str) -> Column:
+    """Every two consecutive tokens of a column, joined by a space. A null keeps its neighbours apart."""
+    following = F.slice(tokens, 2, F.size(tokens))
+    return F.array_compact(F.zip_with(tokens, following, lambda first, second: F.concat(first, F.lit(" "), second)))

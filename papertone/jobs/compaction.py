@@ -10,8 +10,8 @@ from papertone.functions.columns import has_doi, total
 from papertone.functions.dates import month_text
 from papertone.operators.filters import with_real_dates
 from papertone.session import batched_listing, run_together
-from papertone.sources.store import typed_store
 from papertone.storage.scratch import staged
+from papertone.storage.tables import VersionedTable
 
 UNKNOWN_MONTH = "unknown"
 CONTROL_TOTALS = ("n_rows", "abstract_chars", "checksum")
@@ -47,7 +47,7 @@ def compact_store(works: DataFrame, path: str) -> DataFrame:
     month = F.coalesce(month_text(F.col("creation_date")), F.lit(UNKNOWN_MONTH))
     typed = with_real_dates(works).withColumn("creation_month", month)
     laid_out = typed.hint("rebalance", "creation_month").sortWithinPartitions("creation_month", "creation_date")
-    table = typed_store(spark, path)
+    table = VersionedTable(spark, path, f"{schemas.TYPED_STORE}, creation_month string")
     with table.next_version() as draft, batched_listing(spark):
         write = partial(laid_out.write.partitionBy("creation_month").parquet, draft.folder)
         _, expected = run_together(spark, write, typed.agg(*_control_totals()).first)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from papertone.functions.columns import computed_once
 from papertone.functions.dates import Day
-from papertone.functions.text import has_phrase, keyword_words, phrases
+from papertone.functions.text import consecutive_pairs, has_phrase, keyword_words
 from papertone.operators.filters import dated_works, is_created_between
 from papertone.operators.ranking import top, top_per_group
 from papertone.operators.tokens import ABSTRACT, count_words, each_word, stop_word_test, tokenize, without_words
@@ -81,7 +81,7 @@ def phrase_cloud(works: DataFrame, stop_words: DataFrame, k: int = CLOUD_SIZE) -
     """The cloud of pairs of consecutive words, neither of which is a stop word."""
 
     def count_pairs(tokenized: DataFrame) -> DataFrame:
-        return count_words(tokenized.select(computed_once(F.array_compact(phrases("words", 2))).alias("words")))
+        return count_words(tokenized.select(computed_once(consecutive_pairs("words")).alias("words")))
 
     if is_stop_word := stop_word_test(stop_words):
         # Most pairs have a stop word. Blanking those words first means that their pairs are never built.

@@ -12,8 +12,8 @@ from pyspark.sql.types import ArrayType, MapType, StringType
 from papertone.storage.scratch import staged
 from papertone.storage.sizes import fits_broadcast
 
-MAX_INLINE_ROWS = 50_000
-MAX_INLINE_ROW_BYTES = 500
+MAX_INLINE_ROWS = 20_000
+MAX_INLINE_ROW_BYTES = 4_000
 
 # A key is hot if it holds this share of the rows, so at most 1 / HOT_SHARE keys can be.
 HOT_SHARE = 1e-4

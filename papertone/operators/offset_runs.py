@@ -31,45 +31,55 @@ def _pages_on_grid(parsed: DataFrame, keep: Sequence[str], page_size: int) -> Da
     return first_pages(parsed.where((offset >= 0) & (offset % page_size == 0)), ["run_id", "page_offset"], keep)
 
 
-def run_extents(parsed: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
-    """One row per run: its day, `end_offset`, below which it visits every page, and whether it is `complete`.
+def _proposed_ends(parsed: DataFrame, page_size: int) -> DataFrame:
+    """The two ends that each page proposes for its run: a 'gap' right after it, and the 'total' that it states.
 
-    Each page proposes two ends: a gap right after it, and the total it states. A proposal stands unless the next
-    one of its kind comes from a page within its `reach`. The run ends at the first proposal that stands.
+    A proposal is overruled by the next one of its kind, if that comes from an offset below its `reach`.
     """
     runs = parsed.groupBy("run_id").agg(F.min("update_date").alias("update_date"))
-    # A page before the first carries the total that every run starts with.
-    before_first = runs.select("run_id", F.lit(-page_size).alias("page_offset"), F.lit(1).alias("total_results"))
-    pages = _pages_on_grid(parsed, ["total_results"], page_size).drop("response_id").unionByName(before_first)
+    # A page before the first carries the run's day and the total that every run starts with.
+    before_first = runs.withColumns({"page_offset": F.lit(-page_size), "total_results": F.lit(1)})
+    pages = _pages_on_grid(parsed, ["total_results"], page_size).unionByName(before_first, allowMissingColumns=True)
     following, stated = F.col("page_offset").cast("bigint") + page_size, F.col("total_results")
-    by_gap, by_total = (F.lit("gap"), following, following + 1), (F.lit("total"), F.greatest(following, stated), stated)
-    both = F.stack(F.lit(2), *by_gap, *by_total)
-    proposals = pages.select("run_id", "page_offset", both.alias("kind", "end", "reach")).dropna()
+    by_gap = (F.lit("gap"), following, following + 1)
+    by_total = (F.lit("total"), F.greatest(following, stated), stated)
+    both = F.stack(F.lit(2), *by_gap, *by_total).alias("kind", "end", "reach")
+    return pages.select("run_id", "update_date", "page_offset", both).where(F.col("reach").isNotNull())
+
 
-    def stands(proposal: Column, next_offset: Column) -> Column:
-        return F.when(next_offset.isNull() | (next_offset >= proposal["reach"]), proposal["end"])
+def run_extents(parsed: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """One row per run: its day, `end_offset`, below which it visits every page, and whether it is `complete`.
 
-    proposal = F.struct("end", "reach")
+    A run ends at the first proposed end that is not overruled. That is settled within each block of offsets,
+    except for the block's last proposal, which is held against the first one of the next block.
+    """
     in_block = Window.partitionBy("run_id", "kind", "block").orderBy("page_offset")
     blocks = (
-        proposals.withColumn("block", _block(F.col("page_offset")))
+        _proposed_ends(parsed, page_size)
+        .withColumn("block", _block(F.col("page_offset")))
         .withColumn("next_offset", F.lead("page_offset").over(in_block))
         .groupBy("run_id", "kind", "block")
         .agg(
+            F.min("update_date").alias("update_date"),
             F.min("page_offset").alias("first_offset"),
             F.min(F.when(F.col("next_offset") >= F.col("reach"), F.col("end"))).alias("inner_end"),
-            F.max_by(proposal, "page_offset").alias("last"),
+            F.max_by("end", "page_offset").alias("last_end"),
+            F.max_by("reach", "page_offset").alias("last_reach"),
         )
     )
-    next_block = F.lead("first_offset").over(Window.partitionBy("run_id", "kind").orderBy("block"))
-    ends = (
+    next_offset = F.lead("first_offset").over(Window.partitionBy("run_id", "kind").orderBy("block"))
+    last_end = F.when(next_offset.isNull() | (next_offset >= F.col("last_reach")), F.col("last_end"))
+    end_by_total = F.min(F.when(F.col("kind") == "total", F.col("end")))
+    return (
         blocks.repartition("run_id")
-        .withColumn("end", F.least("inner_end", stands(F.col("last"), next_block)))
+        .withColumn("end", F.least("inner_end", last_end))
         .groupBy("run_id")
-        .agg(F.min("end").alias("end_offset"), F.min(F.when(F.col("kind") == "total", F.col("end"))).alias("by_total"))
+        .agg(
+            F.min("update_date").alias("update_date"),
+            F.min("end").alias("end_offset"),
+            (F.min("end") == end_by_total).alias("complete"),
+        )
     )
-    complete = (F.col("end_offset") == F.col("by_total")).alias("complete")
-    return runs.join(ends, "run_id").select("run_id", "update_date", "end_offset", complete)
 
 
 def visited_offsets(

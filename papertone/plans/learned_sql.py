@@ -1,6 +1,6 @@
-"""What the learned lexicon must be, in DuckDB's SQL."""
+"""What the learned queries must give whatever their models learn, in DuckDB's SQL."""
 
-from papertone.plans.shared_sql import LATEST, NO_STOP_WORD, texts
+from papertone.plans.shared_sql import LATEST, NO_STOP_WORD, matches, texts
 
 LEARNED_WEIGHTS = f"""
 WITH {LATEST},
@@ -18,3 +18,24 @@ SELECT *,
     ln((n_positive + 1) * (SELECT count(*) + 2 FROM labelled WHERE votes < 0)
         / ((n_negative + 1) * (SELECT count(*) + 2 FROM labelled WHERE votes > 0))) AS weight
 FROM counts"""
+
+_LABELLED = f"""{LATEST}, {texts("latest")},
+labelled AS (
+    SELECT * FROM texts
+    LEFT JOIN (SELECT doi, nullif(sign(sum(label)), 0)::INT AS label FROM sentiment_labels GROUP BY doi) USING (doi)
+)"""
+
+SPLITS_AND_LABELS = f"""
+WITH {_LABELLED}
+SELECT doi, CASE WHEN label IS NULL THEN 'unlabelled' WHEN day >= '2023-07-01' THEN 'test' ELSE 'train' END AS split,
+    label
+FROM labelled WHERE words <> []"""
+
+MONTHLY_LABEL_MEANS = f"""
+WITH {_LABELLED}
+SELECT date_trunc('month', day)::DATE AS creation_month, count(*) AS n_works, avg(label) AS label_mean
+FROM labelled WHERE {matches(end="2024-06-30")} GROUP BY ALL"""
+
+CONTENT_WORDS = f"""
+WITH {LATEST}, {texts("latest")}
+SELECT doi, list(word) AS words FROM occurrences JOIN texts USING (id) WHERE {NO_STOP_WORD} GROUP BY doi"""

@@ -1,4 +1,7 @@
-"""The streams, run over a data folder's tables in several batches. Each returns its last published result."""
+"""The streams, run over a data folder's tables in several batches. Each returns its last published result.
+
+The folder `output` holds a stream's tables and its checkpoint, so a second call with it is a restart.
+"""
 
 from functools import partial
 
@@ -16,101 +19,128 @@ from papertone.streaming import charts, ingest, latest, service
 from papertone.streaming.replay import replay_table, run_to_end
 
 
-def _folders(spark: SparkSession, *names: str) -> list[str]:
-    root = new_folder(spark, "stream")
-    return [f"{root}/{name}" for name in names]
+class _Folders:
+    """The folders of one stream."""
+
+    def __init__(self, spark: SparkSession, output: str | None):
+        root = output or new_folder(spark, "stream")
+        self.landing = f"{root}/landing"
+        self.works = f"{root}/works"
+        self.result = f"{root}/result"
+        self.quarantine = f"{root}/quarantine"
+        self.checkpoint = f"{root}/checkpoint"
 
 
-def _ingested(spark: SparkSession, data_dir: str, table: str, feed: str) -> DataFrame:
-    store, quarantine, checkpoint = _folders(spark, "store", "quarantine", "checkpoint")
-    run_to_end(ingest.stream_ingest, replay_table(spark, data_dir, table), store, quarantine, checkpoint, feed)
-    return typed_works(read_store_with_origin(spark, store), "response_id", "item_no", "update_date")
+def _ingested(spark: SparkSession, data_dir: str, table: str, feed: str, output: str | None) -> DataFrame:
+    at = _Folders(spark, output)
+    responses = replay_table(spark, data_dir, table, at.landing)
+    run_to_end(ingest.stream_ingest, responses, at.works, at.quarantine, at.checkpoint, feed)
+    return typed_works(read_store_with_origin(spark, at.works), "response_id", "item_no", "update_date")
 
 
-def stream_daily_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_ingest(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Keep flattening landed daily pages and appending them to the store, exactly once."""
-    return _ingested(spark, data_dir, "offset_pages", "daily")
+    return _ingested(spark, data_dir, "offset_pages", "daily", output)
 
 
-def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Append the backfill's pages to the store as they land, without waiting for their harvests to end."""
-    return _ingested(spark, data_dir, "cursor_pages", "backfill")
+    return _ingested(spark, data_dir, "cursor_pages", "backfill", output)
 
 
-def stream_pages_to_sentiment(spark: SparkSession, data_dir: str, *, keyword: str = KEYWORD) -> DataFrame:
+def stream_pages_to_sentiment(
+    spark: SparkSession, data_dir: str, *, keyword: str = KEYWORD, output: str | None = None
+) -> DataFrame:
     """Go from landing daily pages straight to a live monthly series for a keyword."""
-    store, quarantine, output, checkpoint = _folders(spark, "store", "quarantine", "series", "checkpoint")
-    responses, lexicon = replay_table(spark, data_dir, "offset_pages"), read_table(spark, data_dir, "lexicon")
-    run_to_end(ingest.stream_ingest_with_series, responses, keyword, lexicon, store, quarantine, output, checkpoint)
-    return ingest.monthly_series_table(spark, output).read().drop("score_sum")
+    at, lexicon = _Folders(spark, output), read_table(spark, data_dir, "lexicon")
+    responses = replay_table(spark, data_dir, "offset_pages", at.landing)
+    folders = (at.works, at.quarantine, at.result, at.checkpoint)
+    run_to_end(ingest.stream_ingest_with_series, responses, keyword, lexicon, *folders)
+    return ingest.monthly_series_table(spark, at.result).read().drop("score_sum")
 
 
-def stream_harvest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_harvest_counts(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Monitor the running harvests: responses, failures and delivered records per feed and hour."""
-    output, checkpoint = _folders(spark, "counts", "checkpoint")
-    responses = (replay_table(spark, data_dir, table) for table in ("cursor_pages", "offset_pages"))
-    run_to_end(ingest.stream_response_counts, *responses, output, checkpoint)
-    return ingest.harvest_counts_table(spark, output).read()
+    at = _Folders(spark, output)
+    responses = (replay_table(spark, data_dir, table, at.landing) for table in ("cursor_pages", "offset_pages"))
+    run_to_end(ingest.stream_response_counts, *responses, at.result, at.checkpoint)
+    return ingest.harvest_counts_table(spark, at.result).read()
 
 
 def stream_sentiment_series(
-    spark: SparkSession, data_dir: str, *, keyword: str = KEYWORD, start: Day = START, end: Day = YEAR_END
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    keyword: str = KEYWORD,
+    start: Day = START,
+    end: Day = YEAR_END,
+    output: str | None = None,
 ) -> DataFrame:
     """Keep a keyword's chart current as works are appended to the store."""
-    output, checkpoint = _folders(spark, "series", "checkpoint")
-    works, lexicon = replay_table(spark, data_dir, "stored_works"), read_table(spark, data_dir, "lexicon")
-    run_to_end(charts.stream_sentiment_series, works, keyword, start, end, lexicon, output, checkpoint)
-    return charts.series_table(spark, output).read()
+    at, lexicon = _Folders(spark, output), read_table(spark, data_dir, "lexicon")
+    works = replay_table(spark, data_dir, "stored_works", at.landing)
+    run_to_end(charts.stream_sentiment_series, works, keyword, start, end, lexicon, at.result, at.checkpoint)
+    return charts.series_table(spark, at.result).read()
 
 
-def _live_cloud(spark: SparkSession, data_dir: str, k: int, text_cols: tuple[str, ...]) -> DataFrame:
-    output, checkpoint = _folders(spark, "cloud", "checkpoint")
-    works, stop_words = replay_table(spark, data_dir, "stored_works"), read_table(spark, data_dir, "stop_words")
-    run_to_end(charts.stream_word_frequencies, works, stop_words, output, checkpoint, k, text_cols)
-    return charts.cloud_table(spark, output).read()
+def _live_cloud(spark: SparkSession, data_dir: str, k: int, texts: tuple[str, ...], output: str | None) -> DataFrame:
+    at, stop_words = _Folders(spark, output), read_table(spark, data_dir, "stop_words")
+    works = replay_table(spark, data_dir, "stored_works", at.landing)
+    run_to_end(charts.stream_word_frequencies, works, stop_words, at.result, at.checkpoint, k, texts)
+    return charts.cloud_table(spark, at.result).read()
 
 
-def stream_word_cloud(spark: SparkSession, data_dir: str, *, k: int = CLOUD_SIZE) -> DataFrame:
+def stream_word_cloud(
+    spark: SparkSession, data_dir: str, *, k: int = CLOUD_SIZE, output: str | None = None
+) -> DataFrame:
     """Keep the word cloud current as works are appended to the store."""
-    return _live_cloud(spark, data_dir, k, ABSTRACT)
+    return _live_cloud(spark, data_dir, k, ABSTRACT, output)
 
 
-def stream_word_frequencies(spark: SparkSession, data_dir: str, *, k: int = CLOUD_SIZE) -> DataFrame:
+def stream_word_frequencies(
+    spark: SparkSession, data_dir: str, *, k: int = CLOUD_SIZE, output: str | None = None
+) -> DataFrame:
     """Keep the most frequent words of titles and abstracts together current."""
-    return _live_cloud(spark, data_dir, k, TITLE_AND_ABSTRACT)
+    return _live_cloud(spark, data_dir, k, TITLE_AND_ABSTRACT, output)
 
 
-def stream_open_charts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_open_charts(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Keep the charts of all open requests current from one stream of works."""
-    output, checkpoint = _folders(spark, "charts", "checkpoint")
+    at = _Folders(spark, output)
     requests, lexicon = (read_table(spark, data_dir, table) for table in ("chart_requests", "lexicon"))
-    works = replay_table(spark, data_dir, "stored_works")
-    run_to_end(charts.stream_charts, works, requests, lexicon, output, checkpoint)
-    return charts.open_charts_table(spark, output).read().drop("score_sum")
+    works = replay_table(spark, data_dir, "stored_works", at.landing)
+    run_to_end(charts.stream_charts, works, requests, lexicon, at.result, at.checkpoint)
+    return charts.open_charts_table(spark, at.result).read().drop("score_sum")
 
 
-def stream_latest_works(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_works(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Keep a table of each DOI's current version by upserting the stream of deliveries."""
-    path, quarantine, checkpoint = _folders(spark, "works", "quarantine", "checkpoint")
-    works = replay_table(spark, data_dir, "stored_works")
-    run_to_end(latest.stream_latest_versions, works, path, quarantine, checkpoint)
-    return latest.read_latest_works(spark, path)
+    at = _Folders(spark, output)
+    works = replay_table(spark, data_dir, "stored_works", at.landing)
+    run_to_end(latest.stream_latest_versions, works, at.works, at.quarantine, at.checkpoint)
+    return latest.read_latest_works(spark, at.works)
 
 
 def stream_sentiment_latest(
-    spark: SparkSession, data_dir: str, *, keyword: str = KEYWORD, start: Day = START, end: Day = YEAR_END
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    keyword: str = KEYWORD,
+    start: Day = START,
+    end: Day = YEAR_END,
+    output: str | None = None,
 ) -> DataFrame:
     """Keep a keyword's series current while new versions of works replace what the old ones contributed."""
-    path, output, checkpoint = _folders(spark, "works", "series", "checkpoint")
-    works, lexicon = replay_table(spark, data_dir, "stored_works"), read_table(spark, data_dir, "lexicon")
-    run_to_end(latest.stream_latest_series, works, keyword, start, end, lexicon, path, output, checkpoint)
-    return latest.latest_series_table(spark, output).read().drop("score_sum")
+    at, lexicon = _Folders(spark, output), read_table(spark, data_dir, "lexicon")
+    works = replay_table(spark, data_dir, "stored_works", at.landing)
+    run_to_end(latest.stream_latest_series, works, keyword, start, end, lexicon, at.works, at.result, at.checkpoint)
+    return latest.latest_series_table(spark, at.result).read().drop("score_sum")
 
 
-def stream_answer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_answer_requests(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Run the sentiment service continuously: answer each request from the store as it arrives."""
-    answers, quarantine, checkpoint = _folders(spark, "answers", "quarantine", "checkpoint")
-    requests, lexicon = replay_table(spark, data_dir, "chart_requests"), read_table(spark, data_dir, "lexicon")
+    at, lexicon = _Folders(spark, output), read_table(spark, data_dir, "lexicon")
+    requests = replay_table(spark, data_dir, "chart_requests", at.landing)
     read_works = partial(read_spread, spark, data_dir, "stored_works")
-    run_to_end(service.stream_answers, requests, read_works, lexicon, answers, quarantine, checkpoint)
-    return service.read_series_answers(spark, answers)
+    run_to_end(service.stream_answers, requests, read_works, lexicon, at.result, at.quarantine, at.checkpoint)
+    return service.read_series_answers(spark, at.result)

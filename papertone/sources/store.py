@@ -10,14 +10,10 @@ from papertone.storage.commits import append_once
 from papertone.storage.tables import VersionedTable
 
 
-def typed_store(spark: SparkSession, path: str) -> VersionedTable:
-    """A copy of a store with dates as dates. If it has month folders, Spark adds their `creation_month`."""
-    return VersionedTable(spark, path, schemas.TYPED_STORE)
-
-
 def read_store(spark: SparkSession, path: str, latest_only: bool = False) -> DataFrame:
     """Scan a store, or a compacted or imported copy of one. `latest_only` leaves out older versions of a DOI."""
-    typed = typed_store(spark, path)
+    # If the copy has month folders, Spark adds their `creation_month` to these columns.
+    typed = VersionedTable(spark, path, schemas.TYPED_STORE)
     works = typed.read() if typed.latest_tag() else spark.read.schema(schemas.STORE).parquet(path)
     return current_works(works) if latest_only else works
 

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from papertone.storage import files
 from papertone.storage.commits import append_once
 
 REJECTS = "feed string, origin string, item_no int, reason string, content string"
@@ -33,7 +34,13 @@ class Quarantine:
     path: str
 
     def add(self, rejects: DataFrame, load: str | None = None) -> int:
-        """Keep rejected input, once per load, and return how much there was."""
+        """Keep rejected input and return how much was added.
+
+        A named load is added once. Without a name, whatever is already held is left out, so a rerun adds nothing.
+        """
+        if load is None and files.exists(self.spark, f"{self.path}/rejects"):
+            digest = F.sha2(F.to_json(F.struct(*rejects.columns)), 256)
+            rejects = rejects.join(self.rejects().select(digest.alias("held")), digest == F.col("held"), "left_anti")
         return append_once(rejects.hint("rebalance"), f"{self.path}/rejects", load)
 
     def add_incomplete(self, harvests: DataFrame, load: str | None = None) -> int:

@@ -15,10 +15,10 @@ from papertone.functions.columns import has_doi
 from papertone.functions.dates import Day
 from papertone.operators.filters import mark_matches, with_real_dates
 from papertone.operators.scoring import score_sentiment
-from papertone.operators.versions import current_works, latest_versions
+from papertone.operators.versions import latest_versions
 from papertone.session import run_together
 from papertone.storage.quarantine import Quarantine, as_rejects
-from papertone.storage.scratch import staged
+from papertone.storage.scratch import cached
 from papertone.storage.sizes import broadcast_if_small
 from papertone.storage.tables import KeyedTable, VersionedTable
 from papertone.streaming.batches import start_stream
@@ -80,7 +80,12 @@ def _held_versions(table: DataFrame, arrived: DataFrame) -> DataFrame:
     can_tie = (day.isNull() & F.lit(bool(undated))) | (day.between(str(first), str(last)) if first else F.lit(False))
     others = table.where(~can_tie.eqNullSafe(True)).drop("title", "authors", "abstract")
     candidates = table.where(can_tie).unionByName(others, allowMissingColumns=True)
-    return candidates.join(broadcast_if_small(arrived.select("doi")), "doi", "left_semi")
+    return candidates.join(broadcast_if_small(arrived.select("doi").distinct()), "doi", "left_semi")
+
+
+def _contribution(versions: DataFrame, sign: int) -> DataFrame:
+    matches = with_real_dates(versions.where(F.col("score").isNotNull()))
+    return matches.select("creation_date", F.lit(sign).alias("n_works"), (sign * F.col("score")).alias("score_sum"))
 
 
 def stream_latest_series(
@@ -103,21 +108,15 @@ def stream_latest_series(
     table = KeyedTable(works.sparkSession, path, f"{_VERSION_SCHEMA}, score bigint", "doi")
     series = latest_series_table(works.sparkSession, output)
 
-    def contribution(versions: DataFrame, sign: int) -> DataFrame:
-        matches = with_real_dates(versions.where(F.col("score").isNotNull()))
-        return matches.select("creation_date", F.lit(sign).alias("n_works"), (sign * F.col("score")).alias("score_sum"))
-
     def take_in(batch: DataFrame, batch_name: str) -> None:
         if table.latest_tag() == batch_name:
             return
         scored = score_sentiment(batch, lexicon).withColumn("score", F.when(F.col("matches"), F.col("score")))
-        arrived = staged(current_works(scored.select(*_VERSION, "score")))
-        identified, unidentified = arrived.where(has_doi()), arrived.where(~has_doi())
-        held = staged(_held_versions(table.read(), identified))
-        contenders = identified.withColumn("is_new", F.lit(True)).unionByName(held, allowMissingColumns=True)
-        winners = latest_versions(contenders)
-        changes = contribution(winners, 1).union(contribution(unidentified, 1)).union(contribution(held, -1))
-        add_totals(series, changes, ["creation_date"], batch_name)
-        table.upsert(winners.where("is_new").drop("is_new"), batch_name)
+        arrived = scored.select(*_VERSION, "score", F.lit(True).alias("is_new"))
+        with cached(arrived), cached(_held_versions(table.read(), arrived.where(has_doi()))) as held:
+            winners = latest_versions(arrived.unionByName(held, allowMissingColumns=True))
+            changes = _contribution(winners.union(arrived.where(~has_doi())), 1).union(_contribution(held, -1))
+            add_totals(series, changes, ["creation_date"], batch_name)
+            table.upsert(winners.where("is_new").drop("is_new"), batch_name)
 
     return start_stream(mark_matches(works, keyword, start, end), take_in, checkpoint, every)

@@ -10,19 +10,26 @@ from papertone import schemas
 from papertone.session import SHUFFLE_PARTITIONS, settings
 from papertone.sources.data_folder import read_table, table_path
 from papertone.storage import files
-from papertone.storage.scratch import temporary_folder
+from papertone.storage.commits import append_once
 from papertone.streaming.batches import read_folder_stream
 
 
-def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int = 3) -> DataFrame:
+def replay_table(spark: SparkSession, data_dir: str, name: str, landing: str, batches: int = 3) -> DataFrame:
     """A table's unchanged rows as a stream of about so many batches.
 
-    A stream takes whole files, so a table with too few of them is first cut up in the working space.
+    A stream takes whole files, so a table with too few of them is cut up below `landing`. That happens once:
+    a restart reads the same pieces. Any other table is read where it is.
     """
-    table, folder = read_table(spark, data_dir, name), table_path(data_dir, name)
-    if files.count(spark, folder, "*.parquet") < batches:
-        folder, pieces = temporary_folder(spark, "replay"), batches * max(2, table.rdd.getNumPartitions())
-        table.write.option("maxRecordsPerFile", ceil(table.count() / pieces)).parquet(folder)
+    folder, cut_up = table_path(data_dir, name), f"{landing}/{name}"
+    if files.exists(spark, cut_up) or files.count(spark, folder, "*.parquet") < batches:
+        table = read_table(spark, data_dir, name)
+        per_file = ceil(table.count() / (batches * max(2, table.rdd.getNumPartitions())))
+
+        def write_pieces(rows: DataFrame, path: str) -> None:
+            rows.write.option("maxRecordsPerFile", per_file).parquet(path)
+
+        append_once(table, cut_up, "pieces", write_pieces)
+        folder = cut_up
     files_per_batch = ceil(files.count(spark, folder, "*.parquet") / batches)
     return read_folder_stream(spark, folder, schemas.TABLES[name], files_per_batch)
 

@@ -91,6 +91,10 @@ def run_sql(data_dir, statement):
         return connection.sql(statement).to_arrow_table()
 
 
+def sql_rows(data_dir, statement):
+    return [tuple(row.values()) for row in run_sql(data_dir, statement).to_pylist()]
+
+
 def _ordered(table):
     def key(row):
         return [(value is None, value) for value, field in zip(row, table.schema) if field.type != pa.float64()]

@@ -68,7 +68,8 @@ def test_a_named_query_takes_its_arguments_from_the_command_line(spark, paperton
 
 
 @pytest.mark.parametrize(
-    "arguments", ["no_such_query {}", "word_cloud {} --set colour=red", "sentiment_series {} --set end=2020-01-01"]
+    "arguments",
+    ["no_such_query {}", "word_cloud {}/absent", "word_cloud {} --set colour=red", "sort_series {} --set end=2020"],
 )
 def test_unusable_arguments_end_with_status_2(papertone, samples, arguments):
     with pytest.raises(SystemExit, match="2"):

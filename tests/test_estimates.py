@@ -2,16 +2,14 @@
 
 import math
 import statistics
-from collections import defaultdict
 
 import pytest
 
 from papertone.operators.estimates import estimated_cloud
-from papertone.plans import estimates, words_sql
-from papertone.plans.shared_sql import matches, scored, texts
+from papertone.plans import estimates, estimates_sql, words_sql
 from papertone.session import settings
 from papertone.sources.store import append_parquet, sample_store
-from tests.helpers import bag, rows, run_sql, stop_words, store, work
+from tests.helpers import bag, rows, sql_rows, stop_words, store, work
 from tests.odd_tables import OddTables, write_data_folder
 
 
@@ -23,12 +21,8 @@ def data_dir(request, spark, samples, tmp_path_factory):
     return write_data_folder(tmp_path_factory.mktemp(request.param), tables)
 
 
-def exact(data_dir, statement):
-    return [tuple(row.values()) for row in run_sql(data_dir, statement).to_pylist()]
-
-
 def test_the_estimated_cloud(spark, data_dir):
-    counts = {word: frequency for word, frequency, _ in exact(data_dir, words_sql.WORD_WEIGHTS)}
+    counts = {word: frequency for word, frequency, _ in sql_rows(data_dir, words_sql.WORD_WEIGHTS)}
     for error in (1e-4, 1e-3):
         cloud = rows(estimates.approx_word_cloud(spark, data_dir, error=error))
         allowed, shown = math.ceil(error * sum(counts.values())), {word: n for word, n, _, _ in cloud}
@@ -46,23 +40,16 @@ def test_the_estimated_cloud_is_full_even_if_no_word_stands_out(spark):
 
 
 def test_distinct_counts(spark, data_dir):
-    periods = defaultdict(lambda: ([], set()))
-    for day, doi, words in exact(data_dir, f"WITH {texts()} SELECT day, doi, words FROM texts WHERE day IS NOT NULL"):
-        for period in (str(day)[:7], str(day)[:4], "all"):
-            periods[period][0].append(doi)
-            periods[period][1].update(words)
-
-    found = rows(estimates.approx_distinct_counts(spark, data_dir))
-    assert sorted(row[:2] for row in found) == sorted((period, len(dois)) for period, (dois, _) in periods.items())
-    for period, _, n_dois, n_words in found:
-        dois, words = periods[period]
-        for estimate, true in ((n_dois, len(set(filter(None, dois)))), (n_words, len(words))):
+    found = sorted(rows(estimates.approx_distinct_counts(spark, data_dir)))
+    exact = sorted(sql_rows(data_dir, estimates_sql.EXACT_DISTINCT_COUNTS))
+    assert [row[:2] for row in found] == [row[:2] for row in exact]
+    for estimated, counted in zip(found, exact):
+        for estimate, true in zip(estimated[2:], counted[2:]):
             assert abs(estimate - true) <= (max(2, 0.05 * true) if true else 0)
 
 
 def test_score_quantiles(spark, data_dir):
-    statement = "SELECT date_trunc('month', day)::DATE, list(score) FROM scored WHERE day IS NOT NULL AND words <> []"
-    months = dict(exact(data_dir, f"WITH {scored()} {statement} GROUP BY ALL"))
+    months = dict(sql_rows(data_dir, estimates_sql.SCORES_BY_MONTH))
     found = sorted(rows(estimates.approx_score_quantiles(spark, data_dir)))
     assert [row[:3] for row in found] == [(m, p, len(months[m])) for m in sorted(months) for p in (5, 25, 50, 75, 95)]
     assert found == sorted(found, key=lambda row: (row[0], row[3]))
@@ -73,8 +60,7 @@ def test_score_quantiles(spark, data_dir):
 
 
 def test_the_sampled_series(spark, data_dir):
-    statement = f"SELECT year(day), list(score) FROM scored WHERE {matches(end='2024-06-30')} GROUP BY ALL"
-    years = dict(exact(data_dir, f"WITH {scored()} {statement}"))
+    years = dict(sql_rows(data_dir, estimates_sql.MATCHING_SCORES_BY_YEAR))
     found = sorted(rows(estimates.sampled_sentiment_series(spark, data_dir)))
     assert [year for year, _, _ in found] == [2021, 2022, 2023, 2024]
     for year, n_sampled, sentiment in found:
@@ -99,10 +85,10 @@ def test_exact_copies_are_sampled_independently(spark, folder):
 
 
 def test_the_doi_summary_misses_no_stored_doi_and_few_new_ones(spark, data_dir):
-    stored = {doi for (doi,) in exact(data_dir, "SELECT doi FROM stored_works")}
-    landed = dict(exact(data_dir, "SELECT doi, count(*) FROM landed_records WHERE doi <> '' GROUP BY doi"))
+    landed = sql_rows(data_dir, estimates_sql.LANDED_DOIS_IN_STORE)
+    stored = {doi for doi, _, is_stored in landed if is_stored}
     found = rows(estimates.approx_known_dois(spark, data_dir))
-    assert sorted(row[:2] for row in found) == sorted(landed.items())
+    assert sorted(row[:2] for row in found) == sorted(row[:2] for row in landed)
     assert all(maybe_stored for doi, _, maybe_stored in found if doi in stored)
     new = [maybe_stored for doi, _, maybe_stored in found if doi not in stored]
     assert sum(new) <= 0.01 * len(new) + 2

@@ -136,3 +136,20 @@ def data_dir(request, spark, samples, tmp_path_factory):
 @pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
 def test_query_gives_what_sql_states(spark, data_dir, query):
     assert_same_table(query(spark, data_dir), run_sql(data_dir, EXPECTED[query]))
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        ingest.dump_ingest,
+        ingest.ingest_rejects,
+        ingest.mixed_folder_import,
+        store.work_version_history,
+        streams.stream_daily_ingest,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_a_second_run_on_the_same_output_adds_nothing(spark, samples, folder, query):
+    data_dir = f"{samples}/sf0.001"
+    query(spark, data_dir, output=folder("out"))
+    assert_same_table(query(spark, data_dir, output=folder("out")), run_sql(data_dir, EXPECTED[query]))

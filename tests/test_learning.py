@@ -15,18 +15,10 @@ from papertone.learning.pretrained import sentences, series_by_sentences
 from papertone.learning.topics import content_words, learn_topics
 from papertone.operators import lookups
 from papertone.operators.filters import dated_works
-from papertone.plans import learned
-from papertone.plans.shared_sql import LATEST, NO_STOP_WORD, matches, texts
-from tests.helpers import assert_same_table, day, frame, rows, run_sql, stop_words, store, values, work
+from papertone.plans import learned, learned_sql
+from tests.helpers import assert_same_table, day, frame, rows, run_sql, sql_rows, stop_words, store, values, work
 from tests.odd_tables import OddTables, write_data_folder
 
-LABELLED = f"""
-WITH {LATEST}, {texts("latest")},
-labelled AS (
-    SELECT * FROM texts
-    LEFT JOIN (SELECT doi, nullif(sign(sum(label)), 0)::INT AS label FROM sentiment_labels GROUP BY doi) USING (doi)
-)"""
-
 
 @pytest.fixture(scope="module", params=["sample", "odd", "empty"])
 def data_dir(request, spark, samples, tmp_path_factory):
@@ -38,9 +30,7 @@ def data_dir(request, spark, samples, tmp_path_factory):
 
 def test_the_classifier_covers_every_work_and_is_right_on_most_newer_ones(spark, data_dir, folder):
     result = learned.sentiment_classifier(spark, data_dir, output=folder("out"))
-    split = "CASE WHEN label IS NULL THEN 'unlabelled' WHEN day >= '2023-07-01' THEN 'test' ELSE 'train' END"
-    expected = run_sql(data_dir, f"{LABELLED} SELECT doi, {split} AS split, label FROM labelled WHERE words <> []")
-    assert_same_table(result.select("doi", "split", "label"), expected)
+    assert_same_table(result.select("doi", "split", "label"), run_sql(data_dir, learned_sql.SPLITS_AND_LABELS))
 
     found = result.collect()
     assert all(0 <= row.p_positive <= 1 and row.predicted == (1 if row.p_positive >= 0.5 else -1) for row in found)
@@ -70,9 +60,7 @@ def test_with_one_kind_of_label_every_work_gets_even_odds(spark, folder):
 
 def test_the_learned_series_follows_the_readers(spark, data_dir):
     result = learned.learned_sentiment_series(spark, data_dir)
-    months = "date_trunc('month', day)::DATE AS creation_month, count(*) AS n_works, avg(label) AS label_mean"
-    expected = f"{LABELLED} SELECT {months} FROM labelled WHERE {matches(end='2024-06-30')} GROUP BY ALL"
-    assert_same_table(result.drop("sentiment"), run_sql(data_dir, expected))
+    assert_same_table(result.drop("sentiment"), run_sql(data_dir, learned_sql.MONTHLY_LABEL_MEANS))
     pairs = rows(result, "sentiment", "label_mean")
     assert all(-1 <= sentiment <= 1 for sentiment, _ in pairs)
     if len(pairs) > 30:
@@ -85,8 +73,7 @@ def shared_words_per_pair(groups):
 
 
 def test_works_of_one_topic_share_more_words_than_others(spark, data_dir, folder):
-    statement = f"SELECT doi, list(word) AS kept FROM occurrences JOIN texts USING (id) WHERE {NO_STOP_WORD} GROUP BY 1"
-    kept = {row["doi"]: row["kept"] for row in run_sql(data_dir, f"{LABELLED} {statement}").to_pylist()}
+    kept = dict(sql_rows(data_dir, learned_sql.CONTENT_WORDS))
     found = rows(learned.abstract_topics(spark, data_dir, output=folder("out")))
     assert sorted(row[:2] for row in found) == sorted((doi, len(words)) for doi, words in kept.items())
     assert all(0 <= topic < 12 for *_, topic in found)

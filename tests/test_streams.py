@@ -184,6 +184,6 @@ def test_a_running_stream_takes_back_a_version_whose_successor_does_not_match(sp
 
 def test_a_replayed_table_comes_whole_and_in_several_batches(spark, data_dir, tables, folder):
     sizes = []
-    replayed = replay_table(spark, data_dir, "stored_works")
+    replayed = replay_table(spark, data_dir, "stored_works", folder("landing"))
     start_stream(replayed, lambda batch, _: sizes.append(batch.count()), folder("checkpoint"), None).awaitTermination()
     assert (len(sizes), sum(sizes)) == (3, len(tables["stored_works"]))
