@@ -6,7 +6,9 @@ normalized, so 'Climate-driven' holds the word 'climate' and 'microclimate' does
 
 import unicodedata
 from collections.abc import Sequence
+from functools import reduce
 from itertools import groupby
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,6 +37,14 @@ def keyword_words(keyword: str | None) -> list[str]:
     return found
 
 
+def may_mention(text: Column, candidates: Sequence[str]) -> Column:
+    """False if a text surely has none of a few words. A substring test costs far less than splitting the text."""
+    if len(candidates) == 1:
+        return F.lower(text).contains(candidates[0])
+    # The array of one binds the lower-cased text, so that it is made once for all the tests.
+    return F.exists(F.array(F.lower(text)), lambda lower: reduce(or_, map(lower.contains, candidates), F.lit(False)))
+
+
 def _padded(text: Column) -> Column:
     return F.concat(F.lit(" "), text, F.lit(" "))
 

@@ -10,7 +10,7 @@ from papertone.functions.dates import Day, parse_day
 from papertone.operators.clouds import word_frequencies
 from papertone.operators.tokens import each_word, tokenize, without_words
 from papertone.operators.versions import current_works, latest_versions
-from papertone.storage.sizes import broadcast_if_small
+from papertone.storage.sizes import as_filter
 from papertone.storage.tables import VersionedTable
 
 
@@ -45,7 +45,7 @@ class WordCounts:
         if day is None or day <= counted:
             return
         later = works.where((F.col("update_date") > counted) & (F.col("update_date") <= day))
-        delivered_again = broadcast_if_small(later.where(has_doi()).select("doi").distinct())
+        delivered_again = as_filter(later.where(has_doi()).select("doi"))
         replaced = latest_versions(_known_by(works, counted)).join(delivered_again, "doi", "left_semi")
         added = current_works(later).select("abstract", F.lit(1).alias("frequency"))
         signed = added.union(replaced.select("abstract", F.lit(-1)))

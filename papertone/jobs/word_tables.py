@@ -12,11 +12,11 @@ from papertone.operators.breakdowns import sentiment_by_word
 from papertone.operators.filters import dated_works
 from papertone.operators.versions import latest_versions
 from papertone.operators.vocabulary import word_positions
-from papertone.session import SHUFFLE_PARTITIONS
+from papertone.session import parallel_tasks
 from papertone.storage.tables import VersionedTable
 
-# Several buckets to a shuffle partition keep the writing tasks about equally busy.
-BUCKETS_PER_PARTITION = 4
+# Several buckets to a task keep the writing tasks about equally busy.
+BUCKETS_PER_TASK = 4
 
 
 def _bucket(word: Column, buckets: int) -> Column:
@@ -40,7 +40,7 @@ class WordTable:
 
     def publish(self, rows: DataFrame, buckets: int | None = None) -> None:
         """Replace the table. Rebalancing spreads the bucket of a very common word over many tasks."""
-        buckets = buckets or BUCKETS_PER_PARTITION * int(self.spark.conf.get(SHUFFLE_PARTITIONS))
+        buckets = buckets or BUCKETS_PER_TASK * parallel_tasks(self.spark)
         dealt = rows.withColumn("bucket", _bucket(F.col("word"), buckets)).hint("rebalance", "bucket")
         with self._table.next_version(str(buckets)) as version:
             dealt.sortWithinPartitions("bucket", "word").write.partitionBy("bucket").parquet(version.folder)

@@ -12,7 +12,7 @@ from papertone.functions.columns import computed_once
 from papertone.operators.clouds import word_weights
 from papertone.operators.lookups import SkewedRows
 from papertone.operators.ranking import top_per_group
-from papertone.operators.tokens import each_word, stop_word_test, tokenize
+from papertone.operators.tokens import each_word, inline_words, tokenize
 from papertone.session import run_together
 from papertone.storage.scratch import staged
 
@@ -22,8 +22,8 @@ MIN_SHARE = 1e-4
 
 def content_words(works: DataFrame, stop_words: DataFrame) -> DataFrame:
     """For works with distinct DOIs: the abstract's `words` without stop words. Works with none left give no row."""
-    if is_stop_word := stop_word_test(stop_words):
-        kept = F.filter("words", lambda word: ~is_stop_word(word))
+    if stop_list := inline_words(stop_words):
+        kept = F.filter("words", lambda word: ~stop_list.has(word))
         return tokenize(works).select("doi", computed_once(kept).alias("words")).where(F.size("words") > 0)
     occurrences = staged(each_word(tokenize(works), "doi"))
     marked = SkewedRows(occurrences, "word").join(stop_words.distinct().withColumn("listed", F.lit(True)), "left")

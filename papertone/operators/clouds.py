@@ -10,7 +10,7 @@ from papertone.functions.dates import Day
 from papertone.functions.text import consecutive_pairs, has_phrase, keyword_words
 from papertone.operators.filters import dated_works, is_created_between
 from papertone.operators.ranking import top, top_per_group
-from papertone.operators.tokens import ABSTRACT, count_words, each_word, stop_word_test, tokenize, without_words
+from papertone.operators.tokens import ABSTRACT, count_words, each_word, inline_words, tokenize, without_words
 from papertone.storage.scratch import staged
 
 CLOUD_SIZE = 100
@@ -83,9 +83,9 @@ def phrase_cloud(works: DataFrame, stop_words: DataFrame, k: int = CLOUD_SIZE) -
     def count_pairs(tokenized: DataFrame) -> DataFrame:
         return count_words(tokenized.select(computed_once(consecutive_pairs("words")).alias("words")))
 
-    if is_stop_word := stop_word_test(stop_words):
+    if stop_list := inline_words(stop_words):
         # Most pairs have a stop word. Blanking those words first means that their pairs are never built.
-        blanked = F.transform("words", lambda word: F.when(~is_stop_word(word), word))
+        blanked = F.transform("words", lambda word: F.when(~stop_list.has(word), word))
         pairs = count_pairs(tokenize(works).select(computed_once(blanked).alias("words")))
     else:
         pairs = count_pairs(tokenize(works))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from papertone.functions.dates import Day, parse_day, parse_range, real_date
-from papertone.functions.text import count_phrase, has_phrase, keyword_words
+from papertone.functions.text import count_phrase, has_phrase, keyword_words, may_mention
 from papertone.operators.tokens import ABSTRACT, text_of, tokenize
 
 
@@ -45,10 +45,6 @@ def filter_created(works: DataFrame, start: Day, end: Day) -> DataFrame:
     return dated_works(works.where(F.col("creation_date").between(first, last)))
 
 
-def _may_mention(text: Column, phrase: Sequence[str]) -> Column:
-    return F.lower(text).contains(max(phrase, key=len))
-
-
 def filter_keyword(works: DataFrame, keyword: str, text_cols: Sequence[str] = ABSTRACT) -> DataFrame:
     """Keep works whose text has the keyword's words one after another, and add their `words`.
 
@@ -56,7 +52,7 @@ def filter_keyword(works: DataFrame, keyword: str, text_cols: Sequence[str] = AB
     only the few texts that pass it are split.
     """
     phrase = keyword_words(keyword)
-    candidates = works.where(_may_mention(text_of(text_cols), phrase))
+    candidates = works.where(may_mention(text_of(text_cols), [max(phrase, key=len)]))
     return tokenize(candidates, text_cols).where(has_phrase("words", phrase))
 
 
@@ -70,7 +66,7 @@ def matching_works(
 def mark_matches(works: DataFrame, keyword: str, start: Day, end: Day) -> DataFrame:
     """Keep all works, and add whether each `matches` a chart. Those that cannot match get no `words`."""
     phrase, abstract = keyword_words(keyword), F.col("abstract")
-    candidate = F.when(is_created_between(start, end) & _may_mention(abstract, phrase), abstract)
+    candidate = F.when(is_created_between(start, end) & may_mention(abstract, [max(phrase, key=len)]), abstract)
     split = tokenize(works.withColumn("candidate", candidate), ["candidate"]).drop("candidate")
     return split.withColumn("matches", has_phrase("words", phrase))
 

@@ -1,7 +1,6 @@
 """Looking keys up in another table. Its size is measured first, and there is a way for every size."""
 
 import json
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -19,33 +18,55 @@ MAX_INLINE_ROW_BYTES = 4_000
 HOT_SHARE = 1e-4
 
 
-def inline_lookup(table: DataFrame, key: str, value: str, many: bool = False) -> Callable[[Column], Column] | None:
-    """A function from a string key to its value or null, for use inside array expressions; None for a large table.
+@dataclass(frozen=True)
+class InlineLookup:
+    """A small table that travels in the plan, so that array expressions can look its keys up.
 
-    Joining would mean exploding each text and shuffling it together again. A small table can travel in the plan
-    instead. Spark searches a map from front to back, so the entries are dealt by hash into many tiny maps.
-    With `many`, a key can have several rows, and gives the array of their values.
+    Joining would mean exploding each text and shuffling it together again. Spark searches a map from front to
+    back, so the entries are dealt by hash into an array of tiny maps.
+    """
+
+    keys: list[str]
+    maps: Column
+
+    def get(self, key: Column) -> Column:
+        """The value of a key, or null."""
+        return F.try_element_at(F.get(self.maps, F.pmod(F.hash(key), F.lit(_n_maps(len(self.keys))))), key)
+
+    def has(self, key: Column) -> Column:
+        """Whether the table has a key."""
+        return self.get(key).isNotNull()
+
+    def get_all(self, keys: Column | str) -> Column:
+        """The values of those keys of an array that the table has, in order."""
+        return F.transform(F.filter(keys, self.has), self.get)
+
+
+def _n_maps(n_keys: int) -> int:
+    return n_keys // 2 + 1
+
+
+def inline_lookup(table: DataFrame, key: str, value: str, many: bool = False) -> InlineLookup | None:
+    """A table with string keys as an inline lookup, or None if it is too large for that.
+
+    With `many`, a key can have several rows, and gives the array of their distinct values.
     """
     entry = F.to_json(F.struct(key, value))
     short_entry = F.when(F.octet_length(entry) <= MAX_INLINE_ROW_BYTES, entry)
-    entries = table.select(F.hash(key), short_entry).limit(MAX_INLINE_ROWS + 1).collect()
-    if len(entries) > MAX_INLINE_ROWS or not all(text for _, text in entries):
+    fetched = table.select(F.hash(key), short_entry).limit(MAX_INLINE_ROWS + 1).collect()
+    if len(fetched) > MAX_INLINE_ROWS or not all(text for _, text in fetched):
         return None
-    buckets: list[dict] = [{} for _ in range(len(entries) // 2 + 1)]
-    for key_hash, text in sorted(set(entries)):
-        bucket, row = buckets[key_hash % len(buckets)], json.loads(text)
+    entries = [(key_hash, json.loads(text)) for key_hash, text in sorted(set(fetched))]
+    keys = sorted({row[key] for _, row in entries})
+    maps: list[dict] = [{} for _ in range(_n_maps(len(keys)))]
+    for key_hash, row in entries:
         if many:
-            bucket.setdefault(row[key], []).append(row[value])
+            maps[key_hash % len(maps)].setdefault(row[key], []).append(row[value])
         else:
-            bucket[row[key]] = row[value]
+            maps[key_hash % len(maps)][row[key]] = row[value]
     kind = table.schema[value].dataType
-    maps = F.from_json(F.lit(json.dumps(buckets)), ArrayType(MapType(StringType(), ArrayType(kind) if many else kind)))
-    return lambda wanted: F.try_element_at(F.get(maps, F.pmod(F.hash(wanted), F.lit(len(buckets)))), wanted)
-
-
-def values_found(keys: Column | str, lookup: Callable[[Column], Column]) -> Column:
-    """The values that an inline lookup has for an array of keys, in order."""
-    return F.transform(F.filter(keys, lambda key: lookup(key).isNotNull()), lookup)
+    layout = ArrayType(MapType(StringType(), ArrayType(kind) if many else kind))
+    return InlineLookup(keys, F.from_json(F.lit(json.dumps(maps)), layout))
 
 
 @dataclass

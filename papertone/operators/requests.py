@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from papertone.functions.columns import computed_once
 from papertone.functions.dates import real_date
-from papertone.functions.text import has_phrase, phrases, words
+from papertone.functions.text import has_phrase, may_mention, phrases, words
 from papertone.operators.clouds import CLOUD_SIZE, top_words, word_frequencies
 from papertone.operators.filters import filter_created, with_real_dates
-from papertone.operators.lookups import inline_lookup, values_found
+from papertone.operators.lookups import inline_lookup
 from papertone.operators.scoring import mean_score, score_sentiment
 from papertone.operators.tokens import tokenize
 from papertone.storage.quarantine import as_rejects
@@ -17,6 +17,9 @@ from papertone.storage.quarantine import as_rejects
 SERIES_FLAG = 0
 CLOUD_FLAG = 1
 
+# Up to this many words, searching each text for them all is quicker than splitting it.
+MAX_SEARCHED_WORDS = 8
+
 CHART = ["keyword", "start_date", "end_date"]
 
 
@@ -61,23 +64,31 @@ def chart_totals(works: DataFrame, charts: DataFrame, lexicon: DataFrame) -> Dat
     """
     first, last = charts.agg(F.min("start_date").cast("string"), F.max("end_date").cast("string")).first()
     in_range = filter_created(works, first, last) if first else with_real_dates(works.limit(0))
-    totals = _keyword_totals(tokenize(in_range), charts.select("keyword"), lexicon)
+    totals = _keyword_totals(in_range, charts.select("keyword"), lexicon)
     return charts.join(totals, "keyword").where(F.col("creation_date").between(F.col("start_date"), F.col("end_date")))
 
 
-def _keyword_totals(tokenized: DataFrame, keywords: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Totals per keyword and day. Where the keywords are too many to look up, other phrases are totalled too."""
+def _with_mentions(works: DataFrame, keywords: DataFrame) -> DataFrame:
+    """Add each work's `words` and the keywords it has `mentioned`. Works that mention none may be left out.
+
+    Keywords are found by their first word. If they are too many to look up, all of a work's phrases of the same
+    lengths are listed instead, and the join with the charts picks the keywords out of the totals.
+    """
     by_first_word = keywords.withColumn("word", F.substring_index("keyword", " ", 1))
-    starting_with = inline_lookup(by_first_word, "word", "keyword", many=True)
-    if starting_with:
-        candidates = F.array_distinct(F.flatten(values_found("words", starting_with)))
+    if starting_with := inline_lookup(by_first_word, "word", "keyword", many=True):
+        if len(starting_with.keys) <= MAX_SEARCHED_WORDS:
+            works = works.where(may_mention(F.col("abstract"), starting_with.keys))
+        candidates = F.array_distinct(F.flatten(starting_with.get_all("words")))
         mentioned = F.filter(candidates, lambda keyword: ~keyword.contains(" ") | has_phrase("words", keyword))
     else:
         lengths = keywords.agg(F.collect_set(F.size(F.split("keyword", " ")))).first()[0]
         mentioned = F.array_distinct(F.concat(*(phrases("words", length) for length in lengths)))
-    mentioning = tokenized.withColumn("mentioned", computed_once(mentioned)).where(F.size("mentioned") > 0)
+    return tokenize(works).withColumn("mentioned", computed_once(mentioned))
+
+
+def _keyword_totals(works: DataFrame, keywords: DataFrame, lexicon: DataFrame) -> DataFrame:
     return (
-        score_sentiment(mentioning, lexicon)
+        score_sentiment(_with_mentions(works, keywords).where(F.size("mentioned") > 0), lexicon)
         .select("creation_date", "score", F.explode("mentioned").alias("keyword"))
         .groupBy("keyword", "creation_date")
         .agg(F.count("*").alias("n_works"), F.sum("score").alias("score_sum"))

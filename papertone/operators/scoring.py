@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from papertone.functions.columns import computed_once, is_first, total
-from papertone.operators.lookups import SkewedRows, inline_lookup, values_found
+from papertone.operators.lookups import SkewedRows, inline_lookup
 from papertone.operators.tokens import each_word
 from papertone.storage.scratch import staged
 
@@ -28,6 +28,7 @@ def sentiment_totals(tokenized: DataFrame, lexicon: DataFrame, *keys: Column | s
     occurrences = keyed.select(*keyed.columns[:-1], F.posexplode_outer("words").alias("index", "word"))
     return (
         occurrences.join(lexicon.select("word", "weight"), "word", "left")
+        .where(F.col("weight").isNotNull() | is_first("index"))
         .groupBy(*occurrences.columns[:-2])
         .agg(F.count_if(is_first("index")).alias("n_works"), total("weight").alias("score_sum"))
     )
@@ -36,9 +37,8 @@ def sentiment_totals(tokenized: DataFrame, lexicon: DataFrame, *keys: Column | s
 def score_sentiment(tokenized: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Add each tokenized work's `score`, and `hits`: the non-zero weights that make it up."""
     weighted = lexicon.where(F.col("weight") != 0)
-    weight_of = inline_lookup(weighted, "word", "weight")
-    if weight_of:
-        with_hits = tokenized.withColumn("hits", computed_once(values_found("words", weight_of)))
+    if weights := inline_lookup(weighted, "word", "weight"):
+        with_hits = tokenized.withColumn("hits", computed_once(weights.get_all("words")))
     else:
         with_hits = _hits_by_join(tokenized, weighted)
     score = F.aggregate("hits", F.lit(0).cast("bigint"), lambda so_far, weight: so_far + weight)

@@ -1,13 +1,13 @@
 """Splitting the texts of a table into words."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from papertone.functions.columns import computed_once
 from papertone.functions.text import words
-from papertone.operators.lookups import inline_lookup
+from papertone.operators.lookups import InlineLookup, inline_lookup
 
 ABSTRACT = ("abstract",)
 TITLE_AND_ABSTRACT = ("title", "abstract")
@@ -63,10 +63,9 @@ def count_words(tokenized: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def stop_word_test(stop_words: DataFrame) -> Callable[[Column], Column] | None:
-    """A test for stop words that works inside array expressions; None if the list is too long for that."""
-    listed = inline_lookup(stop_words.select("word", F.lit(True).alias("listed")), "word", "listed")
-    return listed and (lambda word: listed(word).isNotNull())
+def inline_words(listed: DataFrame) -> InlineLookup | None:
+    """A table of words, such as the stop words, for use inside array expressions; None if it is too long."""
+    return inline_lookup(listed.select("word", F.lit(True).alias("is_listed")), "word", "is_listed")
 
 
 def without_words(rows: DataFrame, excluded: DataFrame, col: str = "word") -> DataFrame:

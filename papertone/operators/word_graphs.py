@@ -5,9 +5,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from papertone.operators.lookups import SkewedRows, fits_broadcast
+from papertone.operators.lookups import SkewedRows
 from papertone.operators.tokens import each_word, tokenize, without_words
+from papertone.session import parallel_tasks
 from papertone.storage.scratch import cached, staged
+from papertone.storage.sizes import fits_broadcast
 
 SIDES = ("positive", "negative")
 
@@ -69,7 +71,8 @@ def expand_lexicon(
     """
     # The ids are written down at once, so that a retried task cannot hand them out differently later.
     numbered = tokenize(works).select(F.monotonically_increasing_id(), F.array_distinct("words")).toDF("work", "words")
-    texts = staged(numbered).repartition("work")
+    written = staged(numbered)
+    texts = written.repartition(max(written.rdd.getNumPartitions(), parallel_tasks(works.sparkSession)), "work")
     weight, n_works = F.col("weight"), F.count("*").alias("n_works")
     means = [F.avg(side).alias(side) for side in SIDES]
 

@@ -58,6 +58,11 @@ def settings(spark: SparkSession, overrides: Mapping[str, Any]) -> Iterator[None
                 spark.conf.set(key, value)
 
 
+def parallel_tasks(spark: SparkSession) -> int:
+    """How many tasks can work at the same time after a shuffle."""
+    return min(int(spark.conf.get(SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism)
+
+
 def batched_listing(spark: SparkSession) -> AbstractContextManager:
     """A block in which a table of many small folders is listed by a task per core, and not by one per folder."""
     cores = spark.sparkContext.defaultParallelism

@@ -15,6 +15,6 @@ def fits_broadcast(table: DataFrame) -> bool:
     return table.agg(total(row_bytes)).first()[0] <= MAX_BROADCAST_BYTES
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """The table, marked for broadcasting only if it fits. Otherwise a join with it shuffles."""
-    return F.broadcast(table) if fits_broadcast(table) else table
+def as_filter(keys: DataFrame) -> DataFrame:
+    """Keys for a semi or anti join: broadcast if they fit, and otherwise without repeats, so that none is hot."""
+    return F.broadcast(keys) if fits_broadcast(keys) else keys.distinct()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from papertone.storage import files
 from papertone.storage.commits import attempt, checked_name, finished_attempt, unique_name
-from papertone.storage.sizes import broadcast_if_small
+from papertone.storage.sizes import as_filter
 
 
 @dataclass(frozen=True)
@@ -120,7 +120,7 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The current row of every key."""
         base, *change_sets = [self._table.read(version) for version in self.layers()] or [self._table.read()]
-        return self._overlay(base, self._fold(change_sets)) if change_sets else base
+        return self._overlay(base, change_sets) if change_sets else base
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> None:
         """Make the rows, which have distinct keys, the whole table."""
@@ -135,11 +135,10 @@ class KeyedTable:
             self._publish(rows, "changes", tag)
         else:
             base, *change_sets = map(self._table.read, layers)
-            changes = self._fold([*change_sets, rows])
             if self._table.read(*layers[1:]).count() < self.rewrite_share * base.count():
-                self._publish(changes, "folded", tag)
+                self._publish(self._fold([*change_sets, rows]), "folded", tag)
             else:
-                self.replace(self._overlay(base, changes), tag)
+                self.replace(self._overlay(base, [*change_sets, rows]), tag)
 
     def _publish(self, rows: DataFrame, kind: str, tag: str | None) -> None:
         self._table.publish(rows, f"{kind}-{tag or unique_name()}")
@@ -153,9 +152,10 @@ class KeyedTable:
         newest = (F.max_by(name, "layer").alias(name) for name in change_sets[0].columns if name != self.key)
         return reduce(DataFrame.unionByName, numbered).groupBy(self.key).agg(*newest)
 
-    def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+    def _overlay(self, base: DataFrame, change_sets: list[DataFrame]) -> DataFrame:
         """While the changed keys can be broadcast, the full copy is only scanned."""
-        keys = broadcast_if_small(changes.select(self.key))
+        keys = as_filter(reduce(DataFrame.union, (rows.select(self.key) for rows in change_sets)))
+        changes = self._fold(change_sets)
         if self.merge:
             changes = self.merge(base.join(keys, self.key, "left_semi").unionByName(changes))
         return base.join(keys, self.key, "left_anti").unionByName(changes)

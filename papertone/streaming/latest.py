@@ -19,7 +19,7 @@ from papertone.operators.versions import latest_versions
 from papertone.session import run_together
 from papertone.storage.quarantine import Quarantine, as_rejects
 from papertone.storage.scratch import cached
-from papertone.storage.sizes import broadcast_if_small
+from papertone.storage.sizes import as_filter
 from papertone.storage.tables import KeyedTable, VersionedTable
 from papertone.streaming.batches import start_stream
 from papertone.streaming.charts import SERIES_REFRESH, TOTALS, add_totals
@@ -80,7 +80,7 @@ def _held_versions(table: DataFrame, arrived: DataFrame) -> DataFrame:
     can_tie = (day.isNull() & F.lit(bool(undated))) | (day.between(str(first), str(last)) if first else F.lit(False))
     others = table.where(~can_tie.eqNullSafe(True)).drop("title", "authors", "abstract")
     candidates = table.where(can_tie).unionByName(others, allowMissingColumns=True)
-    return candidates.join(broadcast_if_small(arrived.select("doi").distinct()), "doi", "left_semi")
+    return candidates.join(as_filter(arrived.select("doi")), "doi", "left_semi")
 
 
 def _contribution(versions: DataFrame, sign: int) -> DataFrame:

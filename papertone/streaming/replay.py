@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from papertone import schemas
-from papertone.session import SHUFFLE_PARTITIONS, settings
+from papertone.session import SHUFFLE_PARTITIONS, parallel_tasks, settings
 from papertone.sources.data_folder import read_table, table_path
 from papertone.storage import files
 from papertone.storage.commits import append_once
@@ -40,7 +40,6 @@ def run_to_end(start: Callable[..., StreamingQuery], stream: DataFrame, *argumen
     Spark never merges small partitions of a stream's state, so the job gets no more of them than there are cores.
     """
     spark = stream.sparkSession
-    partitions = min(int(spark.conf.get(SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism)
-    with settings(spark, {SHUFFLE_PARTITIONS: partitions}):
+    with settings(spark, {SHUFFLE_PARTITIONS: parallel_tasks(spark)}):
         query = start(stream, *arguments, every=None)
     query.awaitTermination()

@@ -1,5 +1,7 @@
 """Every query whose result SQL can state, against DuckDB: on the samples, on very odd tables and on empty ones."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from papertone.plans import (
@@ -133,9 +135,23 @@ def data_dir(request, spark, samples, tmp_path_factory):
     return write_data_folder(tmp_path_factory.mktemp(request.param), tables)
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    """Runs the selected queries a few at a time, since on small tables each one keeps only one core busy."""
+
+    def compare(query):
+        assert_same_table(query(spark.newSession(), data_dir), run_sql(data_dir, EXPECTED[query]))
+
+    tests = (test for test in request.session.items if "comparisons" in test.fixturenames)
+    selected = dict.fromkeys(test.callspec.params["query"] for test in tests)
+    pool = ThreadPoolExecutor(4)
+    yield {query: pool.submit(compare, query) for query in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
-def test_query_gives_what_sql_states(spark, data_dir, query):
-    assert_same_table(query(spark, data_dir), run_sql(data_dir, EXPECTED[query]))
+def test_query_gives_what_sql_states(comparisons, query):
+    comparisons[query].result()
 
 
 @pytest.mark.parametrize(
