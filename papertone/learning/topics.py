@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, CountVectorizer, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from papertone.functions.columns import computed_once
@@ -42,8 +42,10 @@ def _topic_learner(n_topics: int, n_features: int, iterations: int, seed: int) -
 
 
 def _topic_clouds(assigned: DataFrame, k: int) -> DataFrame:
+    """Words are ranked by their count times the topic's share of it, so that words common to all topics sink."""
     counts = each_word(assigned, "topic").groupBy("topic", "word").agg(F.count("*").alias("frequency"))
-    return word_weights(top_per_group(counts, ["topic"], [F.desc("frequency"), "word"], k))
+    shares = counts.withColumn("share", F.col("frequency") / F.sum("frequency").over(Window.partitionBy("word")))
+    return word_weights(top_per_group(shares, ["topic"], [(F.col("frequency") * F.col("share")).desc(), "word"], k))
 
 
 def learn_topics(

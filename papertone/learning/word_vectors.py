@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from papertone.functions.columns import computed_once
 from papertone.operators.ranking import top_per_group
-from papertone.operators.tokens import tokenize, without_words
+from papertone.operators.tokens import thinned_vocabulary, tokenize, without_words
 from papertone.storage.scratch import staged
 
 # One dimension for each bit of a word's hash.
@@ -45,8 +45,9 @@ def _sum_company(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def learn_word_vectors(works: DataFrame, stop_words: DataFrame, min_works: int = 5) -> DataFrame:
     """`(word, n_works, vector)` for every word outside the stop list that is in at least `min_works` abstracts."""
-    texts = tokenize(works).select(computed_once(F.array_distinct("words")).alias("words")).where(F.size("words") > 1)
-    partial_sums = texts.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word))).mapInArrow(
+    texts = tokenize(works).select(computed_once(thinned_vocabulary(stop_words)).alias("words"))
+    hashed = texts.where(F.size("words") > 1).withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
+    partial_sums = hashed.mapInArrow(
         _sum_company, ", ".join(["word string", "n_works bigint", *(f"{axis} double" for axis in AXES)])
     )
     by_axis = F.array(*map(F.sum, AXES)).alias("sums")

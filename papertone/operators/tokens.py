@@ -68,6 +68,15 @@ def inline_words(listed: DataFrame) -> InlineLookup | None:
     return inline_lookup(listed.select("word", F.lit(True).alias("is_listed")), "word", "is_listed")
 
 
+def thinned_vocabulary(stop_words: DataFrame) -> Column:
+    """A work's distinct `words`, less the stop words if their list can be inlined.
+
+    That spares later steps a third of their rows. They still have to apply `without_words` to their result.
+    """
+    distinct, stop_list = F.array_distinct("words"), inline_words(stop_words)
+    return F.filter(distinct, lambda word: ~stop_list.has(word)) if stop_list else distinct
+
+
 def without_words(rows: DataFrame, excluded: DataFrame, col: str = "word") -> DataFrame:
     """Leave out rows whose `col` is a `word` of another table, such as the stop words.
 

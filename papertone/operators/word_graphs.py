@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from papertone.operators.lookups import SkewedRows
-from papertone.operators.tokens import each_word, tokenize, without_words
+from papertone.operators.tokens import each_word, thinned_vocabulary, tokenize, without_words
 from papertone.session import parallel_tasks
 from papertone.storage.scratch import cached, staged
 from papertone.storage.sizes import fits_broadcast
@@ -70,8 +70,8 @@ def expand_lexicon(
     work takes the mean of its words, and then every other word takes the mean of its works.
     """
     # The ids are written down at once, so that a retried task cannot hand them out differently later.
-    numbered = tokenize(works).select(F.monotonically_increasing_id(), F.array_distinct("words")).toDF("work", "words")
-    written = staged(numbered)
+    numbered = tokenize(works).select(F.monotonically_increasing_id(), thinned_vocabulary(stop_words))
+    written = staged(numbered.toDF("work", "words"))
     texts = written.repartition(max(written.rdd.getNumPartitions(), parallel_tasks(works.sparkSession)), "work")
     weight, n_works = F.col("weight"), F.count("*").alias("n_works")
     means = [F.avg(side).alias(side) for side in SIDES]

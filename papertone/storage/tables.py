@@ -122,6 +122,10 @@ class KeyedTable:
         base, *change_sets = [self._table.read(version) for version in self.layers()] or [self._table.read()]
         return self._overlay(base, change_sets) if change_sets else base
 
+    def last_written(self) -> DataFrame:
+        """The rows of the last write, without reading the others. They include all that were last upserted."""
+        return self._table.read()
+
     def replace(self, rows: DataFrame, tag: str | None = None) -> None:
         """Make the rows, which have distinct keys, the whole table."""
         self._publish(rows, "full", tag)

@@ -12,13 +12,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from papertone import schemas
 from papertone.functions.columns import has_doi
-from papertone.functions.dates import Day
-from papertone.operators.filters import mark_matches, with_real_dates
-from papertone.operators.scoring import score_sentiment
+from papertone.functions.dates import Day, parse_range
+from papertone.functions.text import keyword_words
+from papertone.operators.filters import mark_matches, matching_works, with_real_dates
+from papertone.operators.scoring import score_sentiment, sentiment_totals
 from papertone.operators.versions import latest_versions
 from papertone.session import run_together
 from papertone.storage.quarantine import Quarantine, as_rejects
-from papertone.storage.scratch import cached
 from papertone.storage.sizes import as_filter
 from papertone.storage.tables import KeyedTable, VersionedTable
 from papertone.streaming.batches import start_stream
@@ -26,6 +26,7 @@ from papertone.streaming.charts import SERIES_REFRESH, TOTALS, add_totals
 
 _VERSION = (*schemas.WORK_COLUMNS, "update_date")
 _VERSION_SCHEMA = f"{schemas.WORK_AS_TEXT}, update_date date"
+_SCORED_VERSIONS = f"{_VERSION_SCHEMA}, score bigint, batch string, replaced_date string, replaced_score bigint"
 
 
 def _merge_deliveries(deliveries: DataFrame) -> DataFrame:
@@ -83,9 +84,21 @@ def _held_versions(table: DataFrame, arrived: DataFrame) -> DataFrame:
     return candidates.join(as_filter(arrived.select("doi")), "doi", "left_semi")
 
 
-def _contribution(versions: DataFrame, sign: int) -> DataFrame:
-    matches = with_real_dates(versions.where(F.col("score").isNotNull()))
-    return matches.select("creation_date", F.lit(sign).alias("n_works"), (sign * F.col("score")).alias("score_sum"))
+def _new_winners(arrived: DataFrame, held: DataFrame, batch_name: str) -> DataFrame:
+    """The arrived versions that are now the latest, each with the day and the score of the one it replaces."""
+    contenders = arrived.select(*_VERSION, "score", F.lit(batch_name).alias("batch"))
+    contenders = contenders.unionByName(held.select(*_VERSION, "score"), allowMissingColumns=True)
+    is_held = F.col("batch").isNull()
+    replaced_date = F.max(F.when(is_held, F.col("creation_date"))).alias("replaced_date")
+    replaced_score = F.max(F.when(is_held, F.col("score"))).alias("replaced_score")
+    return latest_versions(contenders, replaced_date, replaced_score).where(~is_held)
+
+
+def _series_changes(winners: DataFrame) -> DataFrame:
+    """What new winners add to the series, and what they take back."""
+    both = F.stack(F.lit(2), "creation_date", "score", F.lit(1), "replaced_date", -F.col("replaced_score"), F.lit(-1))
+    changes = winners.select(both.alias("creation_date", "score_sum", "n_works"))
+    return with_real_dates(changes.where(F.col("score_sum").isNotNull()))
 
 
 def stream_latest_series(
@@ -101,22 +114,23 @@ def stream_latest_series(
 ) -> StreamingQuery:
     """Keep a keyword's series current, with each DOI counted in its latest version only.
 
-    The table at `path` holds every DOI's latest version, with its score if it matches. Each batch takes back the
-    scores of the held versions of its DOIs, and adds those of the winners. The series is published before that
-    table changes, so a repeated batch still finds the old versions.
+    The table at `path` holds every DOI's latest version, with its score if it matches. A batch first writes its
+    winners there, together with what they replace. The series is then changed from those written rows, so a stop
+    between the two steps loses nothing.
     """
-    table = KeyedTable(works.sparkSession, path, f"{_VERSION_SCHEMA}, score bigint", "doi")
+    keyword_words(keyword)
+    parse_range(start, end)
+    table = KeyedTable(works.sparkSession, path, _SCORED_VERSIONS, "doi")
     series = latest_series_table(works.sparkSession, output)
 
     def take_in(batch: DataFrame, batch_name: str) -> None:
-        if table.latest_tag() == batch_name:
-            return
-        scored = score_sentiment(batch, lexicon).withColumn("score", F.when(F.col("matches"), F.col("score")))
-        arrived = scored.select(*_VERSION, "score", F.lit(True).alias("is_new"))
-        with cached(arrived), cached(_held_versions(table.read(), arrived.where(has_doi()))) as held:
-            winners = latest_versions(arrived.unionByName(held, allowMissingColumns=True))
-            changes = _contribution(winners.union(arrived.where(~has_doi())), 1).union(_contribution(held, -1))
-            add_totals(series, changes, ["creation_date"], batch_name)
-            table.upsert(winners.where("is_new").drop("is_new"), batch_name)
-
-    return start_stream(mark_matches(works, keyword, start, end), take_in, checkpoint, every)
+        identified, others = batch.where(has_doi()), batch.where(~has_doi())
+        if table.latest_tag() != batch_name:
+            scored = score_sentiment(mark_matches(identified, keyword, start, end), lexicon)
+            arrived = scored.withColumn("score", F.when(F.col("matches"), F.col("score")))
+            table.upsert(_new_winners(arrived, _held_versions(table.read(), identified), batch_name), batch_name)
+        changes = _series_changes(table.last_written().where(F.col("batch") == batch_name))
+        always_counted = sentiment_totals(matching_works(others, keyword, start, end), lexicon, "creation_date")
+        add_totals(series, changes.unionByName(always_counted), ["creation_date"], batch_name)
+
+    return start_stream(works, take_in, checkpoint, every)
