@@ -1,9 +1,10 @@
-"""Readers' verdicts on abstracts, and the lexicon that they imply."""
+"""Readers' verdicts on abstracts, the lexicon that they imply, and how well a given lexicon agrees with them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from papertone.operators.filters import with_real_dates
+from papertone.operators.scoring import mean_score, score_sentiment
 from papertone.operators.tokens import TALLY, each_distinct_word, tokenize, with_tally, without_words
 from papertone.operators.versions import latest_versions
 from papertone.storage.scratch import staged
@@ -34,3 +35,16 @@ def learn_lexicon(labelled: DataFrame, stop_words: DataFrame, min_works: int = 5
     share_of_negative = (negative + 1) / (F.col("all.n_negative") + 2)
     weight = F.log(share_of_positive / share_of_negative)
     return without_words(common, stop_words).select("word", positive, negative, weight.alias("weight"))
+
+
+def lexicon_agreement(labelled: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Per verdict: how many labelled works the lexicon scores with the same sign, at 0 and with the other sign."""
+    scored = score_sentiment(tokenize(labelled.where(F.col("label").isNotNull())), lexicon)
+    leaning = F.col("score") * F.col("label")
+    return scored.groupBy("label").agg(
+        F.count("*").alias("n_works"),
+        F.count_if(leaning > 0).alias("n_agreeing"),
+        F.count_if(leaning == 0).alias("n_undecided"),
+        F.count_if(leaning < 0).alias("n_opposed"),
+        mean_score(F.sum("score"), F.count("*")).alias("sentiment"),
+    )

@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from papertone.functions.columns import computed_once
 from papertone.functions.dates import real_date
 from papertone.functions.text import has_phrase, may_mention, phrases, words
-from papertone.operators.clouds import CLOUD_SIZE, top_words, word_frequencies
+from papertone.operators.clouds import CLOUD_SIZE, top_words
 from papertone.operators.filters import filter_created, with_real_dates
 from papertone.operators.lookups import inline_lookup
 from papertone.operators.scoring import mean_score, score_sentiment
-from papertone.operators.tokens import tokenize
+from papertone.operators.tokens import tokenize, without_words
 from papertone.storage.quarantine import as_rejects
+from papertone.storage.scratch import staged
 
 # The flags with which the front end asks for a sentiment series and for the word cloud.
 SERIES_FLAG = 0
@@ -56,64 +57,82 @@ def series_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def chart_totals(works: DataFrame, charts: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """`n_works` and `score_sum` for each row of `charts` and each day of its range that has matches.
-
-    Works are totalled per keyword and day before they meet the charts, so a keyword that a thousand pages ask
-    for is counted once.
-    """
-    first, last = charts.agg(F.min("start_date").cast("string"), F.max("end_date").cast("string")).first()
-    in_range = filter_created(works, first, last) if first else with_real_dates(works.limit(0))
-    totals = _keyword_totals(in_range, charts.select("keyword"), lexicon)
-    return charts.join(totals, "keyword").where(F.col("creation_date").between(F.col("start_date"), F.col("end_date")))
-
-
-def _with_mentions(works: DataFrame, keywords: DataFrame) -> DataFrame:
-    """Add each work's `words` and the keywords it has `mentioned`. Works that mention none may be left out.
+def _keyword_finder(charts: DataFrame) -> tuple[Column, Column]:
+    """A cheap test that rules out works without any of the charts' keywords, and the keywords in a work's `words`.
 
     Keywords are found by their first word. If they are too many to look up, all of a work's phrases of the same
     lengths are listed instead, and the join with the charts picks the keywords out of the totals.
     """
-    by_first_word = keywords.withColumn("word", F.substring_index("keyword", " ", 1))
-    if starting_with := inline_lookup(by_first_word, "word", "keyword", many=True):
-        if len(starting_with.keys) <= MAX_SEARCHED_WORDS:
-            works = works.where(may_mention(F.col("abstract"), starting_with.keys))
-        candidates = F.array_distinct(F.flatten(starting_with.get_all("words")))
-        mentioned = F.filter(candidates, lambda keyword: ~keyword.contains(" ") | has_phrase("words", keyword))
-    else:
+    keywords = charts.select("keyword", F.substring_index("keyword", " ", 1).alias("word"))
+    starting_with = inline_lookup(keywords, "word", "keyword", many=True)
+    if starting_with is None:
         lengths = keywords.agg(F.collect_set(F.size(F.split("keyword", " ")))).first()[0]
-        mentioned = F.array_distinct(F.concat(*(phrases("words", length) for length in lengths)))
-    return tokenize(works).withColumn("mentioned", computed_once(mentioned))
-
-
-def _keyword_totals(works: DataFrame, keywords: DataFrame, lexicon: DataFrame) -> DataFrame:
+        return F.lit(True), F.array_distinct(F.concat(*(phrases("words", length) for length in lengths)))
+    is_few = len(starting_with.keys) <= MAX_SEARCHED_WORDS
+    candidates = F.array_distinct(F.flatten(starting_with.get_all("words")))
     return (
-        score_sentiment(_with_mentions(works, keywords).where(F.size("mentioned") > 0), lexicon)
-        .select("creation_date", "score", F.explode("mentioned").alias("keyword"))
-        .groupBy("keyword", "creation_date")
-        .agg(F.count("*").alias("n_works"), F.sum("score").alias("score_sum"))
+        may_mention(F.col("abstract"), starting_with.keys) if is_few else F.lit(True),
+        F.filter(candidates, lambda keyword: ~keyword.contains(" ") | has_phrase("words", keyword)),
     )
 
 
+def _daily_totals(scored: DataFrame) -> DataFrame:
+    """`n_works` and `score_sum` per day and element of `keywords`."""
+    mentions = scored.select("creation_date", "score", F.explode("keywords").alias("keyword"))
+    totals = (F.count("*").alias("n_works"), F.sum("score").alias("score_sum"))
+    return mentions.groupBy("keyword", "creation_date").agg(*totals)
+
+
+def _days_of_charts(charts: DataFrame, totals: DataFrame) -> DataFrame:
+    """Works are totalled before they meet the charts, so a keyword that a thousand pages ask for is counted once."""
+    return charts.join(totals, "keyword").where(F.col("creation_date").between(F.col("start_date"), F.col("end_date")))
+
+
+def chart_totals(works: DataFrame, charts: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """`n_works` and `score_sum` for each row of `charts` and each day of its range that has matches."""
+    first, last = charts.agg(F.min("start_date").cast("string"), F.max("end_date").cast("string")).first()
+    in_range = filter_created(works, first, last) if first else with_real_dates(works.where(F.lit(False)))
+    is_candidate, mentioned = _keyword_finder(charts)
+    searched = tokenize(in_range.where(is_candidate)).withColumn("keywords", computed_once(mentioned))
+    return _days_of_charts(charts, _daily_totals(score_sentiment(searched.where(F.size("keywords") > 0), lexicon)))
+
+
+def _chart_totals_and_frequencies(works: DataFrame, charts: DataFrame, lexicon: DataFrame) -> list[DataFrame]:
+    """The result of `chart_totals` and every word's frequency from one pass. The words are totalled under no day."""
+    _, mentioned = _keyword_finder(charts)
+    day = F.col("creation_date")
+    for_charts = F.struct(day, F.when(day.isNotNull(), mentioned).alias("keywords"))
+    for_cloud = F.struct(F.lit(None).cast("date").alias("creation_date"), F.col("words").alias("keywords"))
+    scored = score_sentiment(tokenize(with_real_dates(works)), lexicon)
+    totals = staged(_daily_totals(scored.select("score", F.inline(F.array(for_charts, for_cloud)))))
+    frequencies = totals.where(day.isNull()).select("keyword", "n_works").toDF("word", "frequency")
+    return [_days_of_charts(charts, totals), frequencies]
+
+
 def series_answers(requests: DataFrame, works: DataFrame, lexicon: DataFrame) -> DataFrame:
     """The series of every valid request for one: a row per `request_id` and day with matches."""
     totals = chart_totals(works, series_requests(requests), lexicon)
     return totals.select("request_id", "creation_date", "n_works", mean_score().alias("sentiment"))
 
 
-def answer_lines(
-    requests: DataFrame, works: DataFrame, lexicon: DataFrame, stop_words: DataFrame, k: int = CLOUD_SIZE
-) -> DataFrame:
-    """Answer both kinds of request as numbered `(label, value)` lines: days and sentiment, or words and counts."""
-    series = series_answers(requests, works, lexicon).select(
+def _series_lines(totals: DataFrame) -> DataFrame:
+    return totals.select(
         "request_id",
         F.row_number().over(Window.partitionBy("request_id").orderBy("creation_date")).alias("line_no"),
         F.col("creation_date").cast("string").alias("label"),
-        F.col("sentiment").alias("value"),
+        mean_score().alias("value"),
     )
-    wanting_cloud = requests.where(F.col("flag") == CLOUD_FLAG)
+
+
+def answer_lines(
+    requests: DataFrame, works: DataFrame, lexicon: DataFrame, stop_words: DataFrame, k: int = CLOUD_SIZE
+) -> DataFrame:
+    """Answer both kinds of request as numbered `(label, value)` lines: days and sentiment, or words and counts."""
+    charts, wanting_cloud = series_requests(requests), requests.where(F.col("flag") == CLOUD_FLAG)
     if wanting_cloud.isEmpty():
-        return series
+        return _series_lines(chart_totals(works, charts, lexicon))
+    totals, frequencies = _chart_totals_and_frequencies(works, charts, lexicon)
     line = F.struct("position", "word", "frequency").cast("struct<line_no: int, label: string, value: double>")
-    cloud = top_words(word_frequencies(works, stop_words), k).agg(F.collect_list(line)).scalar()
-    return series.unionByName(wanting_cloud.withColumn("cloud", cloud).select("request_id", F.inline("cloud")))
+    cloud = top_words(without_words(frequencies, stop_words), k).agg(F.collect_list(line)).scalar()
+    cloud_lines = wanting_cloud.withColumn("cloud", cloud).select("request_id", F.inline("cloud"))
+    return _series_lines(totals).unionByName(cloud_lines)

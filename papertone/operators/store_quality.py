@@ -86,3 +86,17 @@ def leftover_markup(works: DataFrame) -> DataFrame:
     ]
     found = works.select(F.inline(F.array(*finds))).where(F.size("words") > 0)
     return count_words(found, "field", "kind").toDF("field", "kind", "name", "n_occurrences", "n_works")
+
+
+def doi_spellings(works: DataFrame) -> DataFrame:
+    """The DOIs that the store spells in several ways, which differ only in case or outer spaces.
+
+    Versions are matched on the DOI as written, so each spelling counts as a work of its own.
+    """
+    spellings = works.where(has_doi()).groupBy("doi").agg(F.count("*").alias("n_rows"))
+    groups = spellings.groupBy(F.lower(F.trim("doi")).alias("plain_doi")).agg(
+        F.count("*").alias("n_spellings"),
+        F.sum("n_rows").alias("n_rows"),
+        F.min_by("doi", F.struct(-F.col("n_rows"), "doi")).alias("usual_spelling"),
+    )
+    return groups.where(F.col("n_spellings") > 1)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from papertone.functions.dates import Day
 from papertone.learning.classifier import SentimentModel, rated_series, train_and_classify
-from papertone.learning.labels import labelled_works, learn_lexicon
+from papertone.learning.labels import labelled_works, learn_lexicon, lexicon_agreement
 from papertone.learning.pretrained import OnnxClassifier, series_by_sentences
 from papertone.learning.topics import learn_topics
 from papertone.learning.word_vectors import learn_word_vectors, suggest_keywords
@@ -50,6 +50,11 @@ def learned_lexicon(spark: SparkSession, data_dir: str, *, output: str | None =
     return publish_table(lexicon, output or new_folder(spark, "lexicon"))
 
 
+def lexicon_against_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the lexicon's score has the sign that readers gave, and so how far its charts can be trusted."""
+    return lexicon_agreement(_labelled(spark, data_dir), read_table(spark, data_dir, "lexicon"))
+
+
 def abstract_topics(spark: SparkSession, data_dir: str, *, n_topics: int = 12, output: str | None = None) -> DataFrame:
     """Learn the corpus's themes, assign each current work to one, and write each theme's word cloud."""
     latest = latest_versions(read_table(spark, data_dir, "stored_works"))

@@ -1,6 +1,6 @@
 """What the learned queries must give whatever their models learn, in DuckDB's SQL."""
 
-from papertone.plans.shared_sql import LATEST, NO_STOP_WORD, matches, texts
+from papertone.plans.shared_sql import LATEST, MEAN_SCORE, NO_STOP_WORD, matches, scored, texts
 
 LEARNED_WEIGHTS = f"""
 WITH {LATEST},
@@ -39,3 +39,11 @@ FROM labelled WHERE {matches(end="2024-06-30")} GROUP BY ALL"""
 CONTENT_WORDS = f"""
 WITH {LATEST}, {texts("latest")}
 SELECT doi, list(word) AS words FROM occurrences JOIN texts USING (id) WHERE {NO_STOP_WORD} GROUP BY doi"""
+
+LEXICON_AGREEMENT = f"""
+WITH {LATEST}, {scored("latest")}
+SELECT label, count(*) AS n_works, count(*) FILTER (sign(score) = label) AS n_agreeing,
+    count(*) FILTER (score = 0) AS n_undecided, count(*) FILTER (sign(score) = -label) AS n_opposed,
+    {MEAN_SCORE} AS sentiment
+FROM scored JOIN (SELECT doi, sign(sum(label))::INT AS label FROM sentiment_labels GROUP BY doi) USING (doi)
+WHERE label <> 0 GROUP BY label"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from papertone.functions.dates import Day
 from papertone.jobs.service import read_answers, serve_requests
-from papertone.jobs.word_tables import build_word_days
+from papertone.jobs.word_tables import build_word_days, look_up_series
 from papertone.operators import breakdowns, filters, scoring, series
 from papertone.operators.tokens import TITLE_AND_ABSTRACT, tokenize
 from papertone.operators.versions import current_works, latest_versions
@@ -129,6 +129,21 @@ def word_day_sentiment(spark: SparkSession, data_dir: str, *, output: str | None
     return build_word_days(_all_texts(spark, data_dir), _lexicon(spark, data_dir), output).read()
 
 
+def precomputed_sentiment_series(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    keyword: str = KEYWORD,
+    start: Day = START,
+    end: Day = YEAR_END,
+    output: str | None = None,
+) -> DataFrame:
+    """Write the daily sentiment of every word, and look one keyword's series up in it without reading a text."""
+    output = output or new_folder(spark, "word-days")
+    word_days = build_word_days(_all_texts(spark, data_dir), _lexicon(spark, data_dir), output)
+    return look_up_series(word_days, keyword, start, end)
+
+
 def sentiment_moving_mean(
     spark: SparkSession,
     data_dir: str,

@@ -64,3 +64,8 @@ def arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 def leftover_markup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tags and entities that cleaning left in stored titles and abstracts."""
     return store_quality.leftover_markup(read_spread(spark, data_dir, "stored_works"))
+
+
+def doi_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The DOIs that are stored in several spellings, and that therefore count as several works."""
+    return store_quality.doi_spellings(_works(spark, data_dir))

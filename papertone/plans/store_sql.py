@@ -100,3 +100,8 @@ FROM (
     FROM fields UNION ALL
     SELECT id, field, 'entity', unnest(regexp_extract_all(text, '&(#?[A-Za-z0-9]+);', 1)) FROM fields
 ) GROUP BY ALL"""
+
+DOI_SPELLINGS = """
+SELECT lower(trim(doi, ' ')) AS plain_doi, count(*) AS n_spellings, sum(n)::BIGINT AS n_rows,
+    first(doi ORDER BY n DESC, doi) AS usual_spelling
+FROM (SELECT doi, count(*) AS n FROM stored_works WHERE doi <> '' GROUP BY doi) GROUP BY 1 HAVING count(*) > 1"""

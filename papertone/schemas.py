@@ -22,6 +22,7 @@ _TEXTS = "doi string, title string, authors string, abstract string"
 WORK = f"{_TEXTS}, creation_date date"
 WORK_AS_TEXT = f"{_TEXTS}, creation_date string"
 
+STORE_COLUMNS = (*WORK_COLUMNS, "update_date", "source_file")
 _DELIVERY = "update_date date, source_file string"
 STORE = f"{WORK_AS_TEXT}, {_DELIVERY}"
 TYPED_STORE = f"{WORK}, {_DELIVERY}"

@@ -6,15 +6,33 @@ from pyspark.sql.types import StructType
 
 from papertone import schemas
 from papertone.operators.versions import current_works
+from papertone.sources.dumps import read_parquet_per_source
+from papertone.sources.mixed_folder import union_feeds
+from papertone.storage import files
 from papertone.storage.commits import append_once
 from papertone.storage.tables import VersionedTable
 
 
-def read_store(spark: SparkSession, path: str, latest_only: bool = False) -> DataFrame:
-    """Scan a store, or a compacted or imported copy of one. `latest_only` leaves out older versions of a DOI."""
+def _scan(spark: SparkSession, path: str) -> DataFrame:
     # If the copy has month folders, Spark adds their `creation_month` to these columns.
-    typed = VersionedTable(spark, path, schemas.TYPED_STORE)
-    works = typed.read() if typed.latest_tag() else spark.read.schema(schemas.STORE).parquet(path)
+    typed_copy = VersionedTable(spark, path, schemas.TYPED_STORE)
+    if typed_copy.latest_tag():
+        return typed_copy.read()
+    if files.count(spark, path, "*.csv"):
+        return union_feeds(spark, path).select(*schemas.STORE_COLUMNS)
+    if files.count(spark, path, "file=*"):
+        outputs = read_parquet_per_source(spark, path).withColumn("update_date", F.lit(None).cast("date"))
+        return outputs.select(*schemas.STORE_COLUMNS)
+    return spark.read.schema(schemas.STORE).parquet(path)
+
+
+def read_store(spark: SparkSession, path: str, latest_only: bool = False) -> DataFrame:
+    """Scan the works in a folder. With `latest_only`, older versions of a DOI are left out.
+
+    The folder can be a store, a store with the daily feed's CSV files in it, the per-file outputs of a dump, or a
+    compacted or imported copy. Only in a plain store is `creation_date` text; the operators take both forms.
+    """
+    works = _scan(spark, path)
     return current_works(works) if latest_only else works
 
 
@@ -24,7 +42,7 @@ def read_store_with_origin(spark: SparkSession, path: str) -> DataFrame:
 
 
 def sample_store(spark: SparkSession, path: str, fraction: float, seed: int = 0) -> DataFrame:
-    """Each row of a store, independently, with the given probability.
+    """Each row of a Parquet store, independently, with the given probability.
 
     The draw hashes the row's place in its file. Exact copies are therefore drawn apart, and the same files give
     the same sample on a cluster of any size.

@@ -67,7 +67,8 @@ def stream_sentiment_series(
     table = series_table(works.sparkSession, output)
 
     def publish(series: DataFrame, batch_name: str) -> None:
-        publish_once(table, label_polarity(series).coalesce(1).sortWithinPartitions("creation_date"), batch_name)
+        # One row per day of the range makes one small file, in date order.
+        publish_once(table, label_polarity(series).repartition(1).sortWithinPartitions("creation_date"), batch_name)
 
     # With the lexicon broadcast only daily totals are shuffled, and a few partitions are plenty for those.
     is_small = fits_broadcast(lexicon)

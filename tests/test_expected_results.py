@@ -74,6 +74,7 @@ EXPECTED = {
     store.feed_overlap: store_sql.SHARED_DOIS,
     store.arrival_lag: store_sql.ARRIVAL_LAGS,
     store.leftover_markup: store_sql.MARKUP_FINDS,
+    store.doi_spellings: store_sql.DOI_SPELLINGS,
     sentiment.keyword_sentiment_chart: sentiment_sql.SENTIMENT_CHART,
     sentiment.answer_requests: sentiment_sql.ANSWER_LINES,
     sentiment.filter_created: sentiment_sql.WORKS_IN_RANGE,
@@ -87,6 +88,7 @@ EXPECTED = {
     sentiment.sentiment_by_grain: sentiment_sql.SERIES_BY_GRAIN,
     sentiment.sentiment_series_latest: sentiment_sql.SERIES_OF_CURRENT_WORKS,
     sentiment.word_day_sentiment: sentiment_sql.WORD_DAYS,
+    sentiment.precomputed_sentiment_series: sentiment_sql.DAILY_SERIES,
     sentiment.sentiment_moving_mean: sentiment_sql.MOVING_MEAN,
     sentiment.keywords_against_corpus: sentiment_sql.KEYWORD_SHARES,
     sentiment.sentiment_restated: sentiment_sql.RESTATED_DAYS,
@@ -124,6 +126,7 @@ EXPECTED = {
     graphs.lexicon_expansion: graphs_sql.SPREAD_WEIGHTS,
     graphs.coauthor_groups: graphs_sql.AUTHOR_GROUPS,
     learned.learned_lexicon: learned_sql.LEARNED_WEIGHTS,
+    learned.lexicon_against_labels: learned_sql.LEXICON_AGREEMENT,
 }
 
 

@@ -64,7 +64,7 @@ def test_a_dump_folder_gives_one_output_per_readable_file(spark, folder):
         ("moved.json", "no_items"),
         ("zero.json", "bad_json"),
     ]
-    assert read_dump(spark, source).count() == 3
+    assert read_dump(spark, source).count() == read_store(spark, folder("out")).count() == 3
 
 
 def test_a_dump_rerun_replaces_only_the_outputs_of_readable_files(spark, folder):
@@ -156,7 +156,9 @@ def test_a_mixed_folder_reads_as_one_table(spark, folder):
     same = (None, "a", "", " Solo", 'a "q",\nb', day("2022-01-01"))
     assert sorted(rows(imported)) == [("csv", "day 1+.csv", *same), ("parquet", "old 1.parquet", *same)]
     assert values(Quarantine(spark, folder("held")).rejects(), "content") == ["a,b,c,d,e,", "x,y,z"]
-    assert union_feeds(spark, mixed).count() == read_store(spark, folder("out")).count() == 2
+    assert bag(union_feeds(spark, mixed)) == bag(imported)
+    assert bag(read_store(spark, mixed)) == bag(read_store(spark, folder("out")))
+    assert read_store(spark, mixed).count() == 2
 
 
 def test_a_restart_appends_no_feed_twice(spark, folder):

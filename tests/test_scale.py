@@ -10,7 +10,7 @@ from papertone.operators import components, lookups
 from papertone.operators.ranking import top_per_group
 from papertone.plans import graphs, ingest, records, sentiment, store, streams, words
 from papertone.session import settings
-from papertone.storage import sizes
+from papertone.storage import files, sizes
 from tests.helpers import assert_same_table, bag, frame, physical_plan, rows, run_sql
 from tests.odd_tables import OddTables, write_data_folder
 from tests.test_expected_results import EXPECTED
@@ -50,6 +50,25 @@ def test_results_are_the_same_when_no_lookup_is_small(spark, data_dir, nothing_i
     assert_same_table(query(spark, data_dir), run_sql(data_dir, EXPECTED[query]))
 
 
+@pytest.mark.parametrize(
+    "query",
+    [graphs.central_words, graphs.lexicon_expansion, graphs.coauthor_groups, store.store_compact],
+    ids=lambda query: query.__name__,
+)
+def test_results_are_the_same_when_executors_lose_all_they_hold_between_steps(spark, data_dir, monkeypatch, query):
+    environment, make_folder = spark._jvm.org.apache.spark.SparkEnv.get(), files.make_temporary_folder
+
+    def lose_everything():
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for cached_id in list(spark._jsc.getPersistentRDDs().keySet()):
+            environment.blockManager().master().removeRdd(cached_id, True)
+
+    monkeypatch.setattr(files, "make_temporary_folder", lambda *where: (lose_everything(), make_folder(*where)))
+    result = query(spark, data_dir)
+    lose_everything()
+    assert_same_table(result, run_sql(data_dir, EXPECTED[query]))
+
+
 def test_the_rows_of_a_hot_key_are_not_gathered_in_one_task(spark, nothing_is_small):
     facts = spark.range(3000, numPartitions=6).select(F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0).alias("id"))
     joined = lookups.SkewedRows(facts, "id").join(spark.range(2000).withColumn("found", F.lit(True)), "left")

@@ -8,6 +8,7 @@ from papertone import schemas
 from papertone.functions.text import keyword_words
 from papertone.jobs.service import read_answers, serve_requests
 from papertone.operators.filters import filter_keyword, search_works
+from papertone.operators.requests import answer_lines
 from papertone.operators.scoring import score_sentiment
 from papertone.operators.series import sentiment_chart, sentiment_series
 from papertone.operators.tokens import TITLE_AND_ABSTRACT, tokenize
@@ -87,6 +88,14 @@ def test_the_end_of_a_very_long_abstract_counts(spark):
     assert rows(sentiment_series(works, "data", "2022-01-01", "2022-01-01", lexicon(spark)), "sentiment") == [(3.0,)]
 
 
+@pytest.mark.parametrize("n_others", [0, 20])
+def test_requests_for_few_and_for_many_keywords_get_the_same_lines(spark, n_others):
+    keywords = ["great data", "data", *(f"unheard{n}" for n in range(n_others))]
+    asked = [(n, datetime(2024, 9, 1), 0, keyword, "2021-07-01", "2021-07-01") for n, keyword in enumerate(keywords)]
+    lines = answer_lines(frame(spark, schemas.REQUESTS, asked), store(spark, *WORKS), lexicon(spark), stop_words(spark))
+    assert sorted(rows(lines)) == [(0, 1, "2021-07-01", 5.0), (1, 1, "2021-07-01", 1.5)]
+
+
 def test_the_service_answers_valid_requests_and_gives_reasons_for_the_rest(spark, folder):
     asked = [
         (0, "DATA", "2021-07-02", "2021-07-03"),
