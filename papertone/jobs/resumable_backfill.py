@@ -46,6 +46,8 @@ class ResumableBackfill:
         """
         last = next(self._entries.history(), None)
         if last and not files.exists(self.spark, f"{last.folder}/_LOADED"):
+            if not self._entries.read(last).join(checked, "response_id", "left_anti").isEmpty():
+                raise ValueError("the stopped run cannot be completed, because some of its pages are not in the input")
             self._load(checked, last)
         links = cursor_links(checked)
         if until is not None:

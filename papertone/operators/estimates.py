@@ -15,9 +15,12 @@ from papertone.operators.tokens import each_word, tokenize, without_words
 from papertone.session import settings
 from papertone.storage.scratch import staged
 
-# The tasks' word sketches are merged in this many groups first, so that no task has to read them all.
+# The tasks' sketches are merged in this many groups first, so that no task has to read them all.
 MERGE_GROUPS = 256
 
+# A frequent-items sketch of n words is off by at most this many n-ths of all occurrences.
+ERROR_TIMES_SIZE = 3.5
+
 # 2^14 registers give distinct counts with a standard error of 0.8%.
 HLL_PRECISION = 14
 
@@ -25,18 +28,19 @@ HLL_PRECISION = 14
 _SKETCHES_IN_MEMORY = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": 4096}
 
 
+def _in_merge_groups(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("group", F.spark_partition_id() % MERGE_GROUPS)
+
+
 def estimated_cloud(works: DataFrame, stop_words: DataFrame, k: int = CLOUD_SIZE, error: float = 1e-4) -> DataFrame:
     """The word cloud from frequent-items sketches. Counts are off by at most `error` times all occurrences.
 
     A sketch reports only words that stand out from its error. If fewer than `k` do, the words are counted.
     """
-    tracked = max(k, int(3.5 / error))
+    tracked = max(k, int(ERROR_TIMES_SIZE / error))
     occurrences = without_words(each_word(tokenize(works)), stop_words)
-    sketches = (
-        occurrences.withColumn("group", F.spark_partition_id() % MERGE_GROUPS)
-        .groupBy("group")
-        .agg(F.expr(f"approx_top_k_accumulate(word, {tracked})").alias("sketch"))
-    )
+    accumulated = F.expr(f"approx_top_k_accumulate(word, {tracked})").alias("sketch")
+    sketches = _in_merge_groups(occurrences).groupBy("group").agg(accumulated)
     # Merging no sketches at all is an error. With a grouping there is then simply no row.
     combined = F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch")
     merged = sketches.groupBy(F.lit("all")).agg(combined)
@@ -47,12 +51,12 @@ def estimated_cloud(works: DataFrame, stop_words: DataFrame, k: int = CLOUD_SIZE
 def distinct_counts(works: DataFrame) -> DataFrame:
     """Estimated numbers of distinct DOIs and words per creation month, per year and for 'all'.
 
-    The texts are read once, into one HyperLogLog sketch per month. Longer periods are unions of those.
+    The texts are read once, into HyperLogLog sketches by month. Longer periods are unions of those.
     """
     rows = tokenize(dated_works(works)).select(month_text(F.col("creation_date")).alias("month"), "doi", "words")
     occurrences = rows.select("month", "doi", F.posexplode_outer("words").alias("index", "word"))
     starts_work = is_first("index")
-    months = occurrences.groupBy("month").agg(
+    months = _in_merge_groups(occurrences).groupBy("month", "group").agg(
         F.count_if(starts_work).alias("n_rows"),
         F.hll_sketch_agg(F.when(starts_work & has_doi(), F.col("doi")), HLL_PRECISION).alias("dois"),
         F.hll_sketch_agg("word", HLL_PRECISION).alias("words"),

@@ -14,7 +14,7 @@ from papertone.storage.sizes import fits_broadcast
 SIDES = ("positive", "negative")
 
 # Planning slows down as iterations pile up, so the values are written out after this many.
-ITERATIONS_PER_PLAN = 5
+ITERATIONS_PER_PLAN = 2
 
 
 def _iterate(links: DataFrame, values: DataFrame, step: Callable[[DataFrame], DataFrame], iterations: int) -> DataFrame:

@@ -1,13 +1,16 @@
 """What all streams share: reading a folder, starting a query, and making each batch count once."""
 
+import json
 from collections.abc import Callable, Sequence
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from papertone.session import SHUFFLE_PARTITIONS, settings
-from papertone.storage.tables import VersionedTable
+from papertone.storage import files
+from papertone.storage.tables import KeyedTable, VersionedTable
 
 # Copies of one response are first thinned out in this many lanes, so that no task has to read them all.
 COPY_LANES = 64
@@ -24,6 +27,15 @@ def without_copies(responses: DataFrame, key: Sequence[str] = ("response_id",))
     return in_lanes.dropDuplicates([*key, "lane"]).drop("lane").dropDuplicates(list(key))
 
 
+def _pin_arguments(spark: SparkSession, checkpoint: str, arguments: Sequence[object]) -> None:
+    folder, digest = f"{checkpoint}/arguments", sha256(json.dumps(arguments, default=str).encode()).hexdigest()
+    pinned = files.names(spark, folder, "*")
+    if not pinned:
+        files.touch(spark, f"{folder}/{digest}")
+    elif digest not in pinned:
+        raise ValueError(f"the stream at {checkpoint} was started with other arguments than {arguments}")
+
+
 def start_stream(
     stream: DataFrame,
     handle: Callable[[DataFrame, str], object],
@@ -31,12 +43,15 @@ def start_stream(
     every: str | None,
     mode: str = "append",
     state_partitions: int | None = None,
+    arguments: Sequence[object] = (),
 ) -> StreamingQuery:
     """Call `handle` with each batch and a name that is the same whenever that batch is run again.
 
     Batches start at the interval `every`. With None, the stream takes in what is there and stops.
-    `state_partitions` suits a state that stays small however large the cluster is.
+    `state_partitions` suits a state that stays small however large the cluster is. `arguments` are those on
+    which the state depends: a restart with other ones would mix two results, and is refused.
     """
+    _pin_arguments(stream.sparkSession, checkpoint, arguments)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
@@ -48,9 +63,20 @@ def start_stream(
         return writer.trigger(**trigger).start()
 
 
+def has_batch(table: VersionedTable | KeyedTable, batch_name: str) -> bool:
+    """Whether a batch was written to a table just before a stop.
+
+    A table that another stream has written is refused: with a new checkpoint, every row would be counted again.
+    """
+    last = table.latest_tag()
+    if last and last.rpartition("-")[0] != batch_name.rpartition("-")[0]:
+        raise ValueError(f"the table at {table.path} belongs to a stream with another checkpoint")
+    return last == batch_name
+
+
 def publish_once(table: VersionedTable, rows: DataFrame, batch_name: str) -> None:
     """Publish a batch's result, unless that was done just before a stop."""
-    if table.latest_tag() != batch_name:
+    if not has_batch(table, batch_name):
         table.publish(rows, batch_name)
     else:
         # Spark saves a stream's state only for a batch that was computed.

@@ -2,6 +2,7 @@
 
 Works arrive by harvest day but are charted by creation day, up to decades earlier. These streams therefore have
 no watermark and drop nothing as late. Each refresh publishes the whole result as a new version of a table.
+The lexicon and the stop words must not change while a stream's checkpoint is in use.
 """
 
 from collections.abc import Sequence
@@ -18,7 +19,7 @@ from papertone.operators.series import label_polarity, sentiment_series
 from papertone.operators.tokens import ABSTRACT, each_word, tokenize, without_words
 from papertone.storage.sizes import fits_broadcast
 from papertone.storage.tables import VersionedTable
-from papertone.streaming.batches import publish_once, start_stream
+from papertone.streaming.batches import has_batch, publish_once, start_stream
 
 # How often an open page asks for a fresh series and for a fresh cloud.
 SERIES_REFRESH = "10 minutes"
@@ -46,7 +47,7 @@ def open_charts_table(spark: SparkSession, path: str) -> VersionedTable:
 
 def add_totals(table: VersionedTable, changes: DataFrame, keys: Sequence[str], batch_name: str) -> None:
     """Add a batch's `n_works` and `score_sum`, which may be negative, to a published series, once."""
-    if table.latest_tag() == batch_name:
+    if has_batch(table, batch_name):
         return
     both = changes.unionByName(table.read().drop("sentiment"))
     totals = both.groupBy(*keys).agg(F.sum("n_works").alias("n_works"), F.sum("score_sum").alias("score_sum"))
@@ -73,7 +74,8 @@ def stream_sentiment_series(
     # With the lexicon broadcast only daily totals are shuffled, and a few partitions are plenty for those.
     is_small = fits_broadcast(lexicon)
     running = sentiment_series(works, keyword, start, end, F.broadcast(lexicon) if is_small else lexicon)
-    return start_stream(running, publish, checkpoint, every, "complete", state_partitions=4 if is_small else None)
+    partitions = 4 if is_small else None
+    return start_stream(running, publish, checkpoint, every, "complete", partitions, (keyword, start, end))
 
 
 def stream_word_frequencies(
@@ -98,7 +100,7 @@ def stream_word_frequencies(
         publish_once(table, as_cloud(newest, k), batch_name)
 
     running = each_word(tokenize(works, text_cols)).groupBy("word").agg(F.count("*").alias("frequency"))
-    return start_stream(running, publish, checkpoint, every, mode="update")
+    return start_stream(running, publish, checkpoint, every, mode="update", arguments=(k, text_cols))
 
 
 def stream_charts(

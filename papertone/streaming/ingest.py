@@ -1,6 +1,5 @@
 """Streams over landed API responses: the daily load, a live series straight from it, and a harvest monitor."""
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +33,14 @@ def harvest_counts_table(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, f"feed string, fetch_date date, fetch_hour int, {counts}")
 
 
+def _new_pages(responses: DataFrame) -> DataFrame:
+    return without_copies(with_rejects(parse_responses(responses)))
+
+
+def _delivery(checked: DataFrame, feed: str) -> Delivery:
+    return Delivery(feed, page_works(checked, feed), response_rejects(checked, feed))
+
+
 def stream_ingest(
     responses: DataFrame,
     store: str,
@@ -41,21 +48,18 @@ def stream_ingest(
     checkpoint: str,
     feed: str = "daily",
     every: str | None = LANDING_POLL,
-    also: Callable[[DataFrame, str], None] | None = None,
 ) -> StreamingQuery:
     """Flatten the newly landed pages of a paged feed and append their works to the store, exactly once.
 
-    Every page counts, whatever its place in the paging. Unreadable responses and items without a DOI are quarantined.
-    `also` is called with each batch's works and the batch's name.
+    Every page counts, whatever its place in the paging. Unreadable responses and items without a DOI are
+    quarantined.
     """
 
     def load(batch: DataFrame, batch_name: str) -> None:
-        with cached(batch) as checked:
-            delivery = Delivery(feed, page_works(checked, feed), response_rejects(checked, feed))
-            further = [partial(also, delivery.works, batch_name)] if also else []
-            run_together(batch.sparkSession, partial(delivery.append_to, store, quarantine, batch_name), *further)
+        with cached(batch):
+            _delivery(batch, feed).append_to(store, quarantine, batch_name)
 
-    return start_stream(without_copies(with_rejects(parse_responses(responses))), load, checkpoint, every)
+    return start_stream(_new_pages(responses), load, checkpoint, every)
 
 
 def stream_ingest_with_series(
@@ -69,15 +73,20 @@ def stream_ingest_with_series(
     every: str | None = SERIES_REFRESH,
 ) -> StreamingQuery:
     """Load daily pages and keep a keyword's monthly series current in the same batches, so that both agree."""
-    keyword_words(keyword)
-    table = monthly_series_table(responses.sparkSession, output)
-
-    def refresh(works: DataFrame, batch_name: str) -> None:
-        matches = filter_keyword(works.where(F.col("creation_date").isNotNull()), keyword)
-        totals = sentiment_totals(matches, lexicon, period_start("month").alias("creation_month"))
-        add_totals(table, totals, ["creation_month"], batch_name)
+    spark = responses.sparkSession
+    table, month = monthly_series_table(spark, output), period_start("month").alias("creation_month")
 
-    return stream_ingest(responses, store, quarantine, checkpoint, every=every, also=refresh)
+    def load(batch: DataFrame, batch_name: str) -> None:
+        with cached(batch):
+            delivery = _delivery(batch, "daily")
+            matches = filter_keyword(delivery.works.where(F.col("creation_date").isNotNull()), keyword)
+            run_together(
+                spark,
+                partial(delivery.append_to, store, quarantine, batch_name),
+                partial(add_totals, table, sentiment_totals(matches, lexicon, month), ["creation_month"], batch_name),
+            )
+
+    return start_stream(_new_pages(responses), load, checkpoint, every, arguments=keyword_words(keyword))
 
 
 def _outcomes(responses: DataFrame, feed: str) -> DataFrame:

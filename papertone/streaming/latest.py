@@ -21,7 +21,7 @@ from papertone.session import run_together
 from papertone.storage.quarantine import Quarantine, as_rejects
 from papertone.storage.sizes import as_filter
 from papertone.storage.tables import KeyedTable, VersionedTable
-from papertone.streaming.batches import start_stream
+from papertone.streaming.batches import has_batch, start_stream
 from papertone.streaming.charts import SERIES_REFRESH, TOTALS, add_totals
 
 _VERSION = (*schemas.WORK_COLUMNS, "update_date")
@@ -54,7 +54,7 @@ def stream_latest_versions(
     table = _latest_table(spark, path)
 
     def upsert(batch: DataFrame, batch_name: str) -> None:
-        if table.latest_tag() != batch_name:
+        if not has_batch(table, batch_name):
             table.upsert(_merge_deliveries(batch.select(*_VERSION, F.lit(1).alias("n_deliveries"))), batch_name)
 
     def take_in(batch: DataFrame, batch_name: str) -> None:
@@ -118,14 +118,13 @@ def stream_latest_series(
     winners there, together with what they replace. The series is then changed from those written rows, so a stop
     between the two steps loses nothing.
     """
-    keyword_words(keyword)
-    parse_range(start, end)
+    chart = (keyword_words(keyword), *parse_range(start, end))
     table = KeyedTable(works.sparkSession, path, _SCORED_VERSIONS, "doi")
     series = latest_series_table(works.sparkSession, output)
 
     def take_in(batch: DataFrame, batch_name: str) -> None:
         identified, others = batch.where(has_doi()), batch.where(~has_doi())
-        if table.latest_tag() != batch_name:
+        if not has_batch(table, batch_name):
             scored = score_sentiment(mark_matches(identified, keyword, start, end), lexicon)
             arrived = scored.withColumn("score", F.when(F.col("matches"), F.col("score")))
             table.upsert(_new_winners(arrived, _held_versions(table.read(), identified), batch_name), batch_name)
@@ -133,4 +132,4 @@ def stream_latest_series(
         always_counted = sentiment_totals(matching_works(others, keyword, start, end), lexicon, "creation_date")
         add_totals(series, changes.unionByName(always_counted), ["creation_date"], batch_name)
 
-    return start_stream(works, take_in, checkpoint, every)
+    return start_stream(works, take_in, checkpoint, every, arguments=chart)

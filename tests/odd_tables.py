@@ -45,14 +45,16 @@ class OddTables:
         phrase = self.pick(["", "neural network", "climate change", "climate"])
         return self.pick([None, "", "?!", *[" ".join([*self.some(lambda: self.pick(WORDS), 25), phrase])] * 9])
 
+    def author(self):
+        return self.pick([None, *[{"given": self.pick(NAMES), "family": self.pick(NAMES)}] * 9])
+
     def record(self):
-        author = lambda: self.pick([None, *[{"given": self.pick(NAMES), "family": self.pick(NAMES)}] * 9])
         moment = self.pick(TIMES).format(self.pick(["2022-03-15", "2021-07-01", "2022-02-30"]))
         created = {"date_time": self.pick([None, moment, moment, moment]), "date_parts": self.pick(PARTS)}
         return {
             "doi": self.pick(DOIS),
             "title": self.pick([None, self.some(self.text, 2)]),
-            "author": self.pick([None, self.some(author, 3)]),
+            "author": self.pick([None, self.some(self.author, 3)]),
             "abstract": self.pick([None, "", *[self.pick(MARKUP).format(self.text())] * 6]),
             "created": self.pick([None, *[created] * 6]),
         }
@@ -78,7 +80,10 @@ class OddTables:
         names = ["a.json", "007.json", "7.json", ".json", "a.json.json", "é 気=%2F*[x].json", "_x.json", "b.JSON"]
         names += ["old/a.json", "a.json.bak", f"{'long' * 70}.json", *(f"{n}.json" for n in range(10, 25))]
         odd = [*NO_PAGES, "{}", '{"items": null}', '{"items": []}', '{"items": []}', '[{"items": [{"DOI": "x"}]}]']
-        whole = lambda: json.dumps({"items": self.some(self.item, 6)}, indent=self.pick([None, 2]))
+
+        def whole():
+            return json.dumps({"items": self.some(self.item, 6)}, indent=self.pick([None, 2]))
+
         return [(name, self.pick([self.pick(odd), whole(), whole()])) for name in names if self.random.random() < 0.9]
 
     def responses(self, positions, message):
@@ -97,7 +102,10 @@ class OddTables:
 
     def cursor_pages(self):
         cursors = ["*", "b", "", "a", "c"]
-        message = lambda step: {"next-cursor": self.pick([None, "gone", *cursors, *cursors[step + 1 : step + 2] * 14])}
+
+        def message(step):
+            return {"next-cursor": self.pick([None, "gone", *cursors, *cursors[step + 1 : step + 2] * 14])}
+
         return self.responses(cursors, message)
 
     def offset_pages(self):

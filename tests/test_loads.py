@@ -137,7 +137,10 @@ def test_the_daily_load_writes_headerless_csv_from_a_first_day_on(spark, folder)
 
 def test_any_text_survives_csv_with_either_reader(spark, folder):
     draw = random.Random(1)
-    text = lambda: "".join(draw.choices("a \"\\,\n\r\t#'é\x00🌍", k=draw.randint(0, 5)))
+
+    def text():
+        return "".join(draw.choices("a \"\\,\n\r\t#'é\x00🌍", k=draw.randint(0, 5)))
+
     texts = [work(text(), text(), title=text(), authors=text()) for _ in range(2000)]
     works = typed_works(store(spark, *texts, work(abstract='long "text"\n' * 100_000), work("", created=None)))
     append_csv(works, folder("csv"), files=1)
@@ -203,3 +206,10 @@ def test_a_backfill_stopped_between_any_two_writes_ends_in_the_same_store(spark,
         backfill.run(responses, until="2024-08-01 00:00:00")
     backfill.run(responses)
     assert values(read_store(spark, backfill.store), "doi") == ["a", "b", "c", "d"]
+
+
+def test_a_stopped_backfill_is_not_completed_without_its_pages(spark, backfill):
+    with stop_at_call(loads, "append_parquet", 1), pytest.raises(Stop):
+        backfill.run(checked(spark, CURSOR_RESPONSES))
+    with pytest.raises(ValueError, match="not in the input"):
+        backfill.run(checked(spark, CURSOR_RESPONSES[-1:]))

@@ -165,6 +165,21 @@ def test_a_word_enters_the_cloud_with_the_count_it_gathered_outside(spark, folde
     assert clouds == [("a", 3), ("b", 4)]
 
 
+def test_a_restart_that_would_mix_two_results_is_refused(spark, folder):
+    append_parquet(store(spark, work(abstract="good climate")), folder("store"))
+
+    def follow(keyword, checkpoint):
+        works = read_folder_stream(spark, folder("store"), schemas.STORE)
+        chart = (keyword, *CHART[1:], lexicon(spark))
+        run_to_end(charts.stream_sentiment_series, works, *chart, folder("out"), folder(checkpoint))
+
+    follow("climate", "first")
+    with pytest.raises(ValueError, match="other arguments"):
+        follow("energy", "first")
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        follow("climate", "second")
+
+
 def test_a_running_stream_takes_back_a_version_whose_successor_does_not_match(spark, folder):
     append_parquet(store(spark), folder("store"))
     works = read_folder_stream(spark, folder("store"), schemas.STORE)
