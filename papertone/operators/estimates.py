@@ -9,9 +9,10 @@ from papertone.functions.columns import has_doi, is_first
 from papertone.functions.dates import Day, month_text, parse_range
 from papertone.operators.clouds import CLOUD_SIZE, as_cloud, word_cloud
 from papertone.operators.filters import dated_works, matching_works
+from papertone.operators.lookups import SkewedRows
 from papertone.operators.scoring import mean_score, score_sentiment, sentiment_totals
 from papertone.operators.series import period_start
-from papertone.operators.tokens import each_word, tokenize, without_words
+from papertone.operators.tokens import each_word, tokenize
 from papertone.session import settings
 from papertone.storage.scratch import staged
 
@@ -38,7 +39,8 @@ def estimated_cloud(works: DataFrame, stop_words: DataFrame, k: int = CLOUD_SIZE
     A sketch reports only words that stand out from its error. If fewer than `k` do, the words are counted.
     """
     tracked = max(k, int(ERROR_TIMES_SIZE / error))
-    occurrences = without_words(each_word(tokenize(works)), stop_words)
+    listed = stop_words.select("word", F.lit(True).alias("is_listed")).distinct()
+    occurrences = SkewedRows(each_word(tokenize(works)), "word").join(listed, "left").where(F.col("is_listed").isNull())
     accumulated = F.expr(f"approx_top_k_accumulate(word, {tracked})").alias("sketch")
     sketches = _in_merge_groups(occurrences).groupBy("group").agg(accumulated)
     # Merging no sketches at all is an error. With a grouping there is then simply no row.

@@ -80,10 +80,13 @@ class SkewedRows:
         """An inner or left join in which no task receives a hot key's rows.
 
         A small lookup is broadcast. Of a large one, only the entries of hot keys are, and the other rows are
-        shuffled. A loop can pass `small` from one earlier call of `fits_broadcast`.
+        shuffled. A stream's hot keys cannot be counted beforehand, so its batches are simply joined.
+        A loop can pass `small` from one earlier call of `fits_broadcast`.
         """
         if fits_broadcast(lookup) if small is None else small:
             return self.rows.join(F.broadcast(lookup), self.key, how)
+        if self.rows.isStreaming:
+            return self.rows.join(lookup, self.key, how)
         hot = F.broadcast(self._hot_keys)
         hot_entries = F.broadcast(lookup.join(hot, self.key, "left_semi"))
         hot_rows = self.rows.join(hot, self.key, "left_semi").join(hot_entries, self.key, how)

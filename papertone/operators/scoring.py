@@ -21,13 +21,14 @@ def mean_score(score_sum: Column | str = "score_sum", n_works: Column | str = "n
 def sentiment_totals(tokenized: DataFrame, lexicon: DataFrame, *keys: Column | str) -> DataFrame:
     """`n_works` and `score_sum` per group of tokenized works, for a table or a stream.
 
-    The weights are summed straight into the groups, so only partial totals are shuffled. Spark broadcasts the
-    lexicon if it finds it small enough.
+    The weights are summed straight into the groups, so with a lexicon that fits a broadcast, only partial
+    totals are shuffled.
     """
     keyed = tokenized.select(*keys, "words")
     occurrences = keyed.select(*keyed.columns[:-1], F.posexplode_outer("words").alias("index", "word"))
     return (
-        occurrences.join(lexicon.select("word", "weight"), "word", "left")
+        SkewedRows(occurrences, "word")
+        .join(lexicon.select("word", "weight"), "left")
         .where(F.col("weight").isNotNull() | is_first("index"))
         .groupBy(*occurrences.columns[:-2])
         .agg(F.count_if(is_first("index")).alias("n_works"), total("weight").alias("score_sum"))

@@ -15,10 +15,14 @@ from papertone.storage.tables import KeyedTable, VersionedTable
 # Copies of one response are first thinned out in this many lanes, so that no task has to read them all.
 COPY_LANES = 64
 
+# By default Spark passes over a file that is a week older than the newest one it has seen.
+ANY_FILE_AGE = "36500d"
+
 
 def read_folder_stream(spark: SparkSession, folder: str, schema: str, files_per_batch: int = 1000) -> DataFrame:
     """The Parquet files of a folder as a stream, in batches of a bounded number of files."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
+    return reader.parquet(folder)
 
 
 def without_copies(responses: DataFrame, key: Sequence[str] = ("response_id",)) -> DataFrame:

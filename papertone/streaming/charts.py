@@ -72,9 +72,8 @@ def stream_sentiment_series(
         publish_once(table, label_polarity(series).repartition(1).sortWithinPartitions("creation_date"), batch_name)
 
     # With the lexicon broadcast only daily totals are shuffled, and a few partitions are plenty for those.
-    is_small = fits_broadcast(lexicon)
-    running = sentiment_series(works, keyword, start, end, F.broadcast(lexicon) if is_small else lexicon)
-    partitions = 4 if is_small else None
+    partitions = 4 if fits_broadcast(lexicon) else None
+    running = sentiment_series(works, keyword, start, end, lexicon)
     return start_stream(running, publish, checkpoint, every, "complete", partitions, (keyword, start, end))
 
 

@@ -42,6 +42,7 @@ def nothing_is_small(spark, monkeypatch):
         graphs.lexicon_expansion,
         graphs.coauthor_groups,
         ingest.backfill_ingest,
+        streams.stream_sentiment_series,
         streams.stream_sentiment_latest,
     ],
     ids=lambda query: query.__name__,

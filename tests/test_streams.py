@@ -1,5 +1,6 @@
 """Streams that are stopped at the worst moments still end with the batch result."""
 
+import os
 from contextlib import nullcontext
 from functools import partial
 from pathlib import Path
@@ -165,6 +166,16 @@ def test_a_word_enters_the_cloud_with_the_count_it_gathered_outside(spark, folde
     assert clouds == [("a", 3), ("b", 4)]
 
 
+def test_a_file_that_was_written_long_before_it_landed_is_read(spark, folder):
+    for name in ("recent", "old"):
+        write_file(folder(f"store/{name}.parquet"), schemas.STORE, [work(abstract="word")])
+        if name == "old":
+            os.utime(folder("store/old.parquet"), (1e9, 1e9))
+        works = read_folder_stream(spark, folder("store"), schemas.STORE)
+        run_to_end(charts.stream_word_frequencies, works, stop_words(spark), folder("out"), folder("checkpoint"))
+    assert rows(charts.cloud_table(spark, folder("out")).read(), "frequency") == [(2,)]
+
+
 def test_a_restart_that_would_mix_two_results_is_refused(spark, folder):
     append_parquet(store(spark, work(abstract="good climate")), folder("store"))
 
