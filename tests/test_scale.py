@@ -7,9 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from papertone.operators import components, lookups
+from papertone.operators.estimates import estimated_cloud
 from papertone.operators.ranking import top_per_group
 from papertone.plans import graphs, ingest, records, sentiment, store, streams, words
 from papertone.session import settings
+from papertone.sources.data_folder import read_table
 from papertone.storage import files, sizes
 from tests.helpers import assert_same_table, bag, frame, physical_plan, rows, run_sql
 from tests.odd_tables import OddTables, write_data_folder
@@ -77,6 +79,11 @@ def test_the_rows_of_a_hot_key_are_not_gathered_in_one_task(spark, nothing_is_sm
     assert (joined.count(), joined.where("found").count(), len(tasks)) == (3000, 2333, 6)
 
 
+def test_the_estimated_cloud_takes_a_stop_list_of_any_length(spark, data_dir, nothing_is_small):
+    works, stop_words = (read_table(spark, data_dir, name) for name in ("stored_works", "stop_words"))
+    assert rows(estimated_cloud(works, stop_words, k=2)) == rows(words.word_cloud(spark, data_dir, k=2))
+
+
 def test_groups_are_also_cut_in_lanes_when_k_is_large(spark):
     numbers = spark.range(5000).withColumn("group", F.col("id") % 2)
     first = top_per_group(numbers, ["group"], ["id"], 1500)
