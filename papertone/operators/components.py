@@ -18,7 +18,7 @@ from papertone.storage.scratch import staged
 EDGES_PER_SLICE = 1_000_000
 
 
-def _roots(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray:
+def smallest_roots(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray:
     """The smallest node of each node's component, for edges between nodes numbered from 0."""
     root = np.arange(n_nodes)
     while (apart := root[a] != root[b]).any():
@@ -50,31 +50,33 @@ def _local_roots(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Re
         rank[codes] = np.concatenate([edges["rank_a"].to_numpy(), edges["rank_b"].to_numpy()])
         by_rank = np.argsort(rank)
         number = np.argsort(by_rank)
-        root = by_rank[_roots(*np.split(number[codes], 2), len(nodes))[number]]
+        root = by_rank[smallest_roots(*np.split(number[codes], 2), len(nodes))[number]]
         yield pa.record_batch([nodes, nodes.take(root)], ["node", "root"])
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """`(node, component)` for the nodes of undirected edges `(a, b)` between strings, however long the chains.
+    """`(node, component)` for the nodes of undirected edges `(a, b)` between strings or integers.
 
     Each task merges the nodes that its own edges connect. A node that several tasks saw ties their roots
     together, and those ties are the edges of the next, much smaller graph. A node is shuffled once per slice
     however many edges it has, so hubs make no hot keys. Roots are chosen by a fresh hash in each iteration, which
-    keeps the expected number of iterations logarithmic even on a path.
+    keeps the expected number of iterations logarithmic even on a path. The edges are counted first, so they should
+    come from a table.
     """
-    levels = []
+    kind, n_edges, levels = edges.schema["a"].dataType.simpleString(), edges.count(), []
     for iteration in count():
         rank = partial(F.xxhash64, F.lit(iteration))
-        # Sorting makes a retried task cut the same slices.
-        ranked = edges.sortWithinPartitions("a", "b").withColumns({"rank_a": rank("a"), "rank_b": rank("b")})
-        local = ranked.mapInArrow(partial(_local_roots, size=EDGES_PER_SLICE), "node string, root string")
+        # Full slices merge the most nodes. Sorting makes a retried task cut the same slices.
+        filled = edges.coalesce(n_edges // EDGES_PER_SLICE + 1).sortWithinPartitions("a", "b")
+        ranked = filled.withColumns({"rank_a": rank("a"), "rank_b": rank("b")})
+        local = ranked.mapInArrow(partial(_local_roots, size=EDGES_PER_SLICE), f"node {kind}, root {kind}")
         parent = F.first("root").over(Window.partitionBy("node").orderBy(rank("root"), "root"))
         level = staged(local.withColumn("parent", parent))
         levels.append(level.select("node", "parent").distinct())
         ties = level.where(F.col("root") != F.col("parent")).select("root", "parent").toDF("a", "b")
-        if ties.isEmpty():
+        edges, n_edges = ties.distinct(), ties.count()
+        if not n_edges:
             break
-        edges = ties.distinct()
 
     components = levels.pop().toDF("node", "component")
     for level in reversed(levels):
