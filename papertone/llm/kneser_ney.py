@@ -8,7 +8,7 @@ backing off, and every context its backoff, so the log probability of a text is
 occur in it. The sum can be split in any way: frequent entries are looked up in a broadcast, and the rest by a join.
 
 A model finds even noise likely once it has counted it. So a corpus that is to judge itself is *cross-fitted*: each
-language gets a model for either half of its texts, and a text is scored by the one that has seen no copy of it.
+language gets a model for either half of its texts, and a text is scored by the model of the other half.
 """
 
 from collections.abc import Iterator
@@ -96,11 +96,6 @@ def _oldest(gram: Column, n_bytes: Column | int) -> Column:
     return gram.bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), 8 * F.lit(n_bytes)) - 1)
 
 
-def half_of(text: Column | str) -> Column:
-    """0 or 1, and the same for all copies of a text."""
-    return F.pmod(F.xxhash64(whole_text(text)), F.lit(2))
-
-
 def _adjusted_counts(texts: DataFrame, order: int) -> DataFrame:
     """`(language, n, gram, occurrences, count)` for all n-grams up to `order` of the rows `(language, text)`.
 
@@ -223,10 +218,13 @@ class LanguageModel:
 
     @classmethod
     def train(cls, docs: DataFrame, order: int = 5, cross_fit: bool = False) -> "LanguageModel":
-        """Count all documents `(lang, text)`. A null text is empty, and a null language is one of its own."""
+        """Count all documents `(lang, text)`. A null text is empty, and a null language is one of its own.
+
+        With `cross_fit`, the documents that are counted or scored also need a `half`, which is 0 or 1.
+        """
         if not 2 <= order <= MAX_ORDER:
             raise ValueError(f"the order must be between 2 and {MAX_ORDER}")
-        language = F.xxhash64("lang", half_of("text") * int(cross_fit))
+        language = F.xxhash64("lang", F.col("half").cast("int")) if cross_fit else F.xxhash64("lang")
         texts = docs.select(language.alias("language"), whole_text("text").alias("text"))
         entries = _collapsed_weights(staged(_adjusted_counts(texts, order)), order).select(
             *("language", "n", "is_context", "gram"),
@@ -261,8 +259,9 @@ class LanguageModel:
         def look_up(texts: pa.Array, languages: pa.Array) -> pa.Array:
             return _look_up(texts, languages, *frequent.value, order, not rare_tiers)
 
-        found = look_up("text", F.xxhash64("lang", (1 - half_of("text")) * int(self.is_cross_fitted))).alias("found")
-        texts = docs.select(F.struct(*kept).alias("kept"), "lang", whole_text("text").alias("text"))
+        language = F.xxhash64("lang", 1 - F.col("half").cast("int")) if self.is_cross_fitted else F.xxhash64("lang")
+        texts = docs.select(F.struct(*kept).alias("kept"), language.alias("language"), whole_text("text").alias("text"))
+        found = look_up("text", "language").alias("found")
         scored = texts.select("kept", (F.octet_length("text") + 1).alias("n"), found)
         total = F.col("found.sum")
         if rare_tiers:

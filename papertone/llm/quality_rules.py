@@ -11,9 +11,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from papertone.functions.columns import computed_once
 from papertone.llm.arrays import Ragged, text_slices
 from papertone.llm.frames import document_key, filter_by_key, whole_text
-from papertone.llm.kneser_ney import LanguageModel, half_of
+from papertone.llm.kneser_ney import LanguageModel
 from papertone.llm.words import find_runs, in_repeated_windows, is_word_byte, repeats
 from papertone.operators.lookups import SkewedRows
 from papertone.storage.scratch import staged
@@ -31,14 +32,16 @@ class QualityRules:
     """The limits of the rules.
 
     A language's band reaches `fence` interquartile ranges of log perplexity beyond its quartiles. The range counts
-    as at least `min_range`, so that a few texts, or many near copies of one, do not reject all others.
+    as at least `min_range`, so by default nothing within a factor of two of the quartiles is rejected, however
+    uniform a language's texts are.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     order: int = 5
     fence: float = 3.0
-    min_range: float = 0.05
+    min_range: float = 0.25
+    max_symbol_share: float = 0.02
 
 
 def _statistics(texts: Ragged) -> np.ndarray:
@@ -72,6 +75,16 @@ def text_statistics(text: Column | str) -> Column:
     return measure(whole_text(text))
 
 
+def _half(rules: QualityRules) -> Column:
+    """The half of its language in which a text is counted, so that no text is vouched for by its own kind.
+
+    All copies of a text lie in one half. So do all texts full of symbols: such junk is common enough to be learned.
+    """
+    text = whole_text("text")
+    n_symbols = F.regexp_count(text, F.lit(f"[{SYMBOLS.decode()}]"))
+    return F.when(n_symbols > rules.max_symbol_share * F.octet_length(text), 0).otherwise(F.pmod(F.hash(text), 2))
+
+
 def _bands(scored: DataFrame, rules: QualityRules) -> DataFrame:
     """`(band, lower, upper)` from all rows `(band, perplexity, text_hash)`. The copies of a text count once."""
     distinct = scored.select("band", "text_hash", F.floor(F.log("perplexity") * BINS_PER_NAT).alias("bin")).distinct()
@@ -83,9 +96,10 @@ def _bands(scored: DataFrame, rules: QualityRules) -> DataFrame:
 
 
 def _verdicts(docs: DataFrame, rules: QualityRules, model: LanguageModel | None, bands: DataFrame | None) -> DataFrame:
+    docs = docs.select("doc_id", "lang", "text", computed_once(_half(rules)).alias("half"))
     model = model or LanguageModel.train(docs, rules.order, cross_fit=True)
     # The two models of a cross-fitted language differ a little, so each gets a band of its own.
-    band = F.xxhash64("lang", half_of("text")) if model.is_cross_fitted and bands is None else F.xxhash64("lang")
+    band = F.xxhash64("lang", "half") if model.is_cross_fitted and bands is None else F.xxhash64("lang")
     keys = (document_key("lang", "text").alias("key"), F.xxhash64("text").alias("text_hash"), band.alias("band"))
     scored = staged(model.with_perplexity(docs, "doc_id", "lang", *keys, text_statistics("text").alias("statistics")))
     n_words, n_repeated = F.col("statistics.n_words"), F.col("statistics.n_repeat_words")
