@@ -8,6 +8,7 @@ two jobs at a time.
 import re
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -17,12 +18,17 @@ from papertone.storage import files
 
 MARKER = "_COMMITTED"
 
-Writer = Callable[[DataFrame, str], None]
 
+@dataclass(frozen=True)
+class FileLayout:
+    """How a load is written: by `write` to files that match `pattern`, which `rename` gives their final names."""
 
-def write_parquet(rows: DataFrame, folder: str) -> None:
-    """The default way to write a load."""
-    rows.write.parquet(folder)
+    write: Callable[[DataFrame, str], None]
+    pattern: str = "part-*"
+    rename: Callable[[str], str] = str
+
+
+PARQUET = FileLayout(lambda rows, folder: rows.write.parquet(folder))
 
 
 def unique_name() -> str:
@@ -51,7 +57,7 @@ def finished_attempt(spark: SparkSession, write_folder: str) -> str | None:
     return next((folder for folder in folders if files.exists(spark, f"{folder}/{MARKER}")), None)
 
 
-def append_once(rows: DataFrame, path: str, load: str | None = None, write: Writer = write_parquet) -> int:
+def append_once(rows: DataFrame, path: str, load: str | None = None, layout: FileLayout = PARQUET) -> int:
     """Add the rows to a plain folder of files, unless a load of this name is there already.
 
     The files are written below `_loads`, which readers ignore, and then moved up. A restart moves whatever is
@@ -59,19 +65,19 @@ def append_once(rows: DataFrame, path: str, load: str | None = None, write: Writ
     Returns the number of rows that this call wrote.
     """
     spark, seen = rows.sparkSession, Observation()
-    if load and finish_append(spark, path, load):
+    if load and finish_append(spark, path, load, layout):
         return 0
     with attempt(spark, _load_folder(path, load or unique_name())) as folder:
-        write(rows.observe(seen, F.count("*").alias("rows")), folder)
-    files.move_all(spark, folder, "part-*", path)
+        layout.write(rows.observe(seen, F.count("*").alias("rows")), folder)
+    files.move_all(spark, folder, layout.pattern, path, layout.rename)
     return seen.get["rows"]
 
 
-def finish_append(spark: SparkSession, path: str, load: str) -> bool:
+def finish_append(spark: SparkSession, path: str, load: str, layout: FileLayout = PARQUET) -> bool:
     """Whether a load has been written to a folder. If so, any of its files that a stop left behind are moved up."""
     folder = finished_attempt(spark, _load_folder(path, load))
     if folder:
-        files.move_all(spark, folder, "part-*", path)
+        files.move_all(spark, folder, layout.pattern, path, layout.rename)
     return folder is not None
 
 

@@ -1,8 +1,11 @@
 """The few file operations that the DataFrame API lacks, on any file system that Hadoop knows."""
 
 import re
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 # A move is a copy on object stores, so a large load is moved by several threads.
@@ -19,9 +22,13 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def literal(path: str) -> str:
+    """A glob pattern that matches just this path."""
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
+
+
 def _matches(spark: SparkSession, folder: str, pattern: str):
-    literal = re.sub(r"([*?\[\]{}\\])", r"\\\1", folder)
-    file_system, location = _resolve(spark, f"{literal}/{pattern}")
+    file_system, location = _resolve(spark, f"{literal(folder)}/{pattern}")
     return file_system.globStatus(location) or []
 
 
@@ -38,8 +45,13 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The names in a folder that match a glob pattern, sorted; none if the folder does not exist."""
-    return sorted(status.getPath().getName() for status in _matches(spark, folder, pattern))
+    """The paths within a folder that match a glob pattern, sorted; none if the folder does not exist.
+
+    They come from the JVM as one text, since a call for each would take seconds in a large folder.
+    """
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(_matches(spark, folder, pattern) or None)
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0") if paths else ""
+    return sorted("/".join(path.split("/")[-1 - pattern.count("/") :]) for path in joined.split("\0") if path)
 
 
 def count(spark: SparkSession, folder: str, pattern: str) -> int:
@@ -47,10 +59,10 @@ def count(spark: SparkSession, folder: str, pattern: str) -> int:
     return len(_matches(spark, folder, pattern))
 
 
-def empty_files(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The names of the files of zero bytes in a folder that match a glob pattern."""
-    statuses = _matches(spark, folder, pattern)
-    return [status.getPath().getName() for status in statuses if status.getLen() == 0 and status.isFile()]
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
@@ -60,11 +72,11 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def move_all(spark: SparkSession, folder: str, pattern: str, target: str) -> None:
-    """Move a folder's files that match a glob pattern into another folder, keeping their names."""
+def move_all(spark: SparkSession, folder: str, pattern: str, target: str, rename: Callable[[str], str]) -> None:
+    """Move a folder's files that match a glob pattern into another folder, under the names that `rename` gives."""
     found = names(spark, folder, pattern)
     with ThreadPoolExecutor(min(len(found) // FILES_PER_THREAD + 1, MAX_THREADS)) as pool:
-        list(pool.map(lambda name: move(spark, f"{folder}/{name}", f"{target}/{name}"), found))
+        list(pool.map(lambda name: move(spark, f"{folder}/{name}", f"{target}/{rename(name)}"), found))
 
 
 def touch(spark: SparkSession, path: str) -> None:
@@ -73,6 +85,25 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file, over an earlier one if there is any."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.create(location, True)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """A small file's text; None if it is missing or cannot be read, as while it is being written."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.exists(location):
+        return None
+    try:
+        with closing(file_system.open(location)) as stream:
+            return bytes(stream.readAllBytes()).decode(errors="replace")
+    except Py4JJavaError:
+        return None
+
+
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
     """Create a new folder that goes away when the application ends. An existing path is refused."""
     file_system, location = _resolve(spark, path)

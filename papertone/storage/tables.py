@@ -13,6 +13,12 @@ from papertone.storage import files
 from papertone.storage.commits import attempt, checked_name, finished_attempt, unique_name
 from papertone.storage.sizes import as_filter
 
+# A small file names the newest versions, so that finding them costs the same however many there are. It is
+# rewritten before each write begins, and counts only if it has its last line.
+RECENT = "_recent"
+N_RECENT = 64
+LAST_LINE = "end"
+
 
 @dataclass(frozen=True)
 class Version:
@@ -23,6 +29,10 @@ class Version:
     folder: str
 
 
+def _number(name: str) -> int:
+    return int(name.partition("-")[0][1:])
+
+
 @dataclass(frozen=True)
 class VersionedTable:
     """A table that each write replaces as a whole. Earlier versions stay readable.
@@ -36,10 +46,24 @@ class VersionedTable:
 
     def history(self) -> Iterator[Version]:
         """The finished versions, newest first. Each is looked at only when it is asked for."""
-        for name in reversed(files.names(self.spark, self.path, "v[0-9]*-*")):
+        for name in self._names():
             if folder := finished_attempt(self.spark, f"{self.path}/{name}"):
-                number, _, tag = name.partition("-")
-                yield Version(int(number[1:]), tag, folder)
+                yield Version(_number(name), name.partition("-")[2], folder)
+
+    def _names(self) -> Iterator[str]:
+        """The folders of all versions that were begun, newest first. They are listed only beyond the recent ones."""
+        *recent, last_line = (files.read_text(self.spark, f"{self.path}/{RECENT}") or "").split("\n")
+        recent = recent if last_line == LAST_LINE else []
+        yield from recent
+        yield from sorted(set(self._listed()) - set(recent), reverse=True)
+
+    def _listed(self) -> list[str]:
+        return files.names(self.spark, self.path, "v[0-9]*-*")
+
+    def expired(self, keep: int) -> list[str]:
+        """The folders that a retention job can remove if the newest `keep` versions are to stay readable."""
+        oldest = min((version.number for version in islice(self.history(), max(keep, 1))), default=0)
+        return [f"{self.path}/{name}" for name in self._listed() if _number(name) < oldest]
 
     def current(self) -> Version:
         """The current version, for readers that cannot do without one."""
@@ -62,7 +86,10 @@ class VersionedTable:
     def next_version(self, tag: str = "snapshot") -> Iterator[Version]:
         """Give a version to write and check. It becomes the current one if the block ends without an error."""
         number = next((version.number for version in self.history()), 0) + 1
-        with attempt(self.spark, f"{self.path}/v{number:010d}-{checked_name(tag)}") as folder:
+        name = f"v{number:010d}-{checked_name(tag)}"
+        recent = dict.fromkeys([name, *islice(self._names(), N_RECENT - 1), LAST_LINE])
+        files.write_text(self.spark, f"{self.path}/{RECENT}", "\n".join(recent))
+        with attempt(self.spark, f"{self.path}/{name}") as folder:
             yield Version(number, tag, folder)
 
     def publish(self, rows: DataFrame, tag: str = "snapshot") -> Version:

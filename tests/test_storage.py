@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from papertone.session import run_together, settings
-from papertone.storage import files
+from papertone.storage import files, tables
 from papertone.storage.commits import append_once
 from papertone.storage.scratch import new_folder, staged
 from papertone.storage.tables import KeyedTable, VersionedTable
@@ -46,6 +46,26 @@ def test_a_failed_write_leaves_the_current_version(spark, folder):
     assert (values(table.read(), "id"), values(table.read(first), "id")) == ([0, 1, 2], [0, 1])
 
 
+def test_the_current_version_is_found_without_listing_the_others(spark, folder, monkeypatch):
+    monkeypatch.setattr(tables, "N_RECENT", 3)
+    table = VersionedTable(spark, folder("t"))
+
+    def write(tag):
+        with table.next_version(tag):
+            pass
+
+    for number in range(5):
+        write(f"old-{number}")
+    with stop_at_call(VersionedTable, "_listed", 1):
+        write("new")
+        assert (table.latest_tag(), table.current().number) == ("new", 6)
+    assert [Path(path).name for path in table.expired(keep=4)] == ["v0000000001-old-0", "v0000000002-old-1"]
+
+    # The note of the recent versions is deliberately cut off, as by a stop while it is written.
+    files.write_text(spark, folder(f"t/{tables.RECENT}"), "v00")
+    assert [version.number for version in table.history()] == [6, 5, 4, 3, 2, 1]
+
+
 def test_upserts_write_only_changes_until_those_are_a_good_share_of_the_table(spark, folder):
     schema, expected = "key string, value int", {f"old {n}": 0 for n in range(30)}
     table = KeyedTable(spark, folder("t"), schema, "key", max_change_sets=2)
