@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from papertone import schemas
@@ -10,6 +10,8 @@ from papertone.functions.columns import has_doi, total
 from papertone.functions.dates import month_text
 from papertone.operators.filters import with_real_dates
 from papertone.session import batched_listing, run_together
+from papertone.sources.mixed_folder import MixedFolder
+from papertone.sources.store import scan_folder
 from papertone.storage.scratch import staged
 from papertone.storage.tables import VersionedTable
 
@@ -37,11 +39,12 @@ def _monthly_totals(compacted: DataFrame) -> DataFrame:
     )
 
 
-def compact_store(works: DataFrame, path: str) -> DataFrame:
+def compact_store(works: DataFrame, path: str, source: MixedFolder | None = None) -> DataFrame:
     """Rewrite all rows into a folder per creation month, and return each month's totals as read back.
 
     Rebalancing gives small months one file and splits a bulk registration over many tasks. The new table
-    replaces the last one only once its totals match the input's. `read_store` can read it.
+    replaces the last one only once its totals match the input's. `read_store` can read it. If the rows were
+    read from `path` itself, `source` is that reading.
     """
     spark = works.sparkSession
     month = F.coalesce(month_text(F.col("creation_date")), F.lit(UNKNOWN_MONTH))
@@ -55,4 +58,12 @@ def compact_store(works: DataFrame, path: str) -> DataFrame:
         found = months.agg(*(total(name).alias(name) for name in CONTROL_TOTALS)).first()
         if found != expected:
             raise TotalsMismatch(f"wrote {found}, but the input has {expected}")
+        if source:
+            source.note_absorbed(draft)
     return months.select("creation_month", "n_rows", "n_dois", "n_batches", "abstract_chars", "first_day", "last_day")
+
+
+def compact_folder(spark: SparkSession, store: str, output: str, quarantine: str | None = None) -> DataFrame:
+    """Compact a store into another folder, or into itself: readers then skip the files that the copy has absorbed."""
+    folder = MixedFolder(spark, store)
+    return compact_store(scan_folder(folder, quarantine), output, folder if folder.is_at(output) else None)

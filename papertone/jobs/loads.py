@@ -17,7 +17,7 @@ from papertone.session import run_together
 from papertone.sources import dumps, pages
 from papertone.sources.csv_files import append_csv
 from papertone.sources.json_bodies import explode_items
-from papertone.sources.mixed_folder import MIXED_WORKS, csv_rejects, read_mixed_folder, union_formats
+from papertone.sources.mixed_folder import MIXED_WORKS, MixedFolder, csv_rejects, union_formats
 from papertone.sources.store import append_parquet
 from papertone.storage.quarantine import Quarantine, as_rejects
 from papertone.storage.scratch import staged
@@ -109,7 +109,11 @@ def backfill_delivery(responses: DataFrame, start: Day = BACKFILL_START, end: Da
 def daily_delivery(responses: DataFrame, since: Day | None = None) -> Delivery:
     """What the offset runs deliver, from a first update day on or for all days."""
     parsed = checked_responses(responses if since is None else filter_updated(responses, since))
-    extents = staged(run_extents(parsed))
+    return runs_delivery(parsed, staged(run_extents(parsed)))
+
+
+def runs_delivery(parsed: DataFrame, extents: DataFrame) -> Delivery:
+    """What offset runs deliver, given their checked responses and how far each reaches."""
     ended_early = extents.where(~F.col("complete")).select(
         F.lit("daily").alias("feed"),
         F.col("run_id").alias("harvest_id"),
@@ -178,6 +182,29 @@ def load_all_feeds(
     return dict(zip(deliveries, run_together(files.sparkSession, *(partial(append, feed) for feed in deliveries))))
 
 
+def load_shared_folder(
+    files: DataFrame,
+    cursor_responses: DataFrame,
+    offset_responses: DataFrame,
+    folder: str,
+    quarantine: str,
+    load: str,
+    backfill_start: Day = BACKFILL_START,
+    backfill_end: Day | None = None,
+) -> dict[str, LoadReport]:
+    """Load each feed in its own layout into one folder: per-file outputs, appended Parquet and appended CSV.
+
+    Earlier files stay as they are, and a restart under the same `load` adds nothing twice.
+    """
+    days, places = (backfill_start, backfill_end), (folder, quarantine)
+    actions = {
+        "dump": partial(load_dump_files, files, *places),
+        "backfill": partial(load_backfill, cursor_responses, *days, *places, f"{load}-backfill"),
+        "daily": partial(load_daily, offset_responses, None, *places, f"{load}-daily"),
+    }
+    return dict(zip(actions, run_together(files.sparkSession, *actions.values())))
+
+
 def quarantine_raw_input(
     files: DataFrame, cursor_responses: DataFrame, offset_responses: DataFrame, quarantine: str, load: str | None = None
 ) -> int:
@@ -212,4 +239,7 @@ def import_both_formats(parquet_rows: DataFrame, csv_records: DataFrame, output:
 
 def import_mixed_folder(spark: SparkSession, folder: str, output: str, quarantine: str) -> DataFrame:
     """Import a folder in which Parquet and headerless CSV files lie side by side."""
-    return import_both_formats(*read_mixed_folder(spark, folder), output, quarantine)
+    source = MixedFolder(spark, folder)
+    if source.is_at(output):
+        raise ValueError("a folder cannot be imported into itself; compact it instead")
+    return import_both_formats(*source.by_format(), output, quarantine)

@@ -1,6 +1,7 @@
 """Each reader and writer on its own. A writer's query returns what it wrote, as read back."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from papertone.operators.normalize import normalize_backfill, normalize_dump
 from papertone.sources import csv_files, dumps, mixed_folder, store
@@ -9,9 +10,11 @@ from papertone.storage.scratch import new_folder
 
 
 def read_dump(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The items of all readable dump files, decoded but not cleaned."""
+    """The items of all readable dump files, decoded but not cleaned, with their lists as JSON."""
     items = dumps.dump_items(dumps.parse_dump_files(read_table(spark, data_dir, "dump_files")))
-    return items.select("source_file", "item_no", "doi", "abstract", "created.date_time")
+    lists = {"title": "title", "author": "author", "date_parts": "created.date_parts"}
+    as_json = (F.to_json(column, {"ignoreNullFields": "false"}).alias(name) for name, column in lists.items())
+    return items.select("source_file", "item_no", "doi", "abstract", "created.date_time", *as_json)
 
 
 def read_store(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,9 @@ from papertone.plans import feeds_sql as feeds
 from papertone.plans.shared_sql import real_date
 
 RAW_DUMP_ITEMS = f"""
-SELECT source_file, item_no, doi, abstract, created.date_time FROM {feeds.records(feeds.dump_files())}"""
+SELECT source_file, item_no, doi, abstract, created.date_time, to_json(title)::VARCHAR AS title,
+    to_json(author)::VARCHAR AS author, to_json(created.date_parts)::VARCHAR AS date_parts
+FROM {feeds.records(feeds.dump_files())}"""
 
 STORED_WORKS = "SELECT * FROM stored_works"
 

@@ -17,7 +17,7 @@ from urllib.parse import urlencode
 from urllib.request import Request, urlopen
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -115,10 +115,14 @@ def day_slices(spark: SparkSession, start: Day, end: Day, narrow_by: Sequence[st
     return calendar(spark, start, end, "update_date").withColumn("narrow_by", F.explode_outer(filters))
 
 
+def pass_id(occasion: Column) -> Column:
+    """A 62-bit id for one pass through a slice. Its responses count up from there, so ids need no coordination."""
+    return F.shiftrightunsigned(F.xxhash64(occasion, "update_date", "narrow_by"), 2)
+
+
 def _with_pass_id(slices: DataFrame, name: str) -> DataFrame:
-    """Give each slice a random 62-bit id. Its responses count up from there, so ids need no coordination."""
-    drawn = F.xxhash64(F.lit(unique_name()), "update_date", "narrow_by")
-    return slices.withColumn(name, F.shiftrightunsigned(drawn, 2))
+    """Slices that do not bring their id get a new one."""
+    return slices if name in slices.columns else slices.withColumn(name, pass_id(F.lit(unique_name())))
 
 
 def _ask(requests: DataFrame, answer: Callable[[dict], Iterable[dict]], schema: str, connections: int) -> DataFrame:

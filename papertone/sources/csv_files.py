@@ -1,16 +1,21 @@
 """Headerless five-column CSV, as the daily feed writes it.
 
 Fields that hold a comma, quote, backslash or line feed are in double quotes, where a backslash escapes a quote
-or a backslash. Both readers return the five texts, `source_file`, and `malformed`: the raw record if it does
-not have exactly five fields.
+or a backslash. The format has no room for the harvest day, so that begins the file's name: `2024-07-01_....csv`.
+The readers return the five texts, `source_file`, `update_date`, and `malformed`: the raw record if it does not have
+exactly five fields.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from papertone import schemas
 from papertone.functions.columns import computed_once, file_name
-from papertone.storage.commits import append_once
+from papertone.functions.dates import real_date
+from papertone.storage.commits import FileLayout, append_once
 
 # Possessive quantifiers keep the matching linear and off the stack, however long a field is.
 _QUOTED = r'"(?:[^"\\]++|\\.)*+"'
@@ -19,29 +24,63 @@ _FIELD = rf"(?s)\G({_QUOTED}|[^,]*+),"
 
 
 def _write(works: DataFrame, folder: str) -> None:
-    works.write.csv(folder, lineSep="\n", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    """Readers drop a byte order mark that begins a file, so the rare DOIs that begin with one are put in quotes."""
+    options = {"lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    has_mark, seen = F.col("doi").startswith("\ufeff").eqNullSafe(True), Observation()
+    plain = works.observe(seen, F.count_if(has_mark).alias("marked")).where(~has_mark)
+    plain.write.partitionBy("day").csv(folder, **options)
+    if seen.get["marked"]:
+        works.where(has_mark).write.partitionBy("day").csv(folder, "append", quoteAll=True, **options)
+
+
+def _day(rows: DataFrame) -> Column:
+    day = F.col("update_date") if "update_date" in rows.columns else F.lit(None)
+    return F.coalesce(day.cast("string"), F.lit("undated")).alias("day")
+
+
+def _named_by_day(write: Callable[[DataFrame, str], None], load: str | None) -> FileLayout:
+    """Files that were written to a folder per `day` become `DAY_LOAD_part-....csv`."""
+
+    def rename(written: str) -> str:
+        day, part = written.removeprefix("day=").split("/")
+        return "_".join(filter(None, (day, load, part.rpartition(".")[0]))) + ".csv"
+
+    return FileLayout(write, "day=*/part-*", rename)
 
 
 def append_csv(works: DataFrame, path: str, load: str | None = None, files: int | None = None) -> int:
     """Append works to a folder, once per load, and return how many were written.
 
-    Quotes, line breaks, outer spaces and empty texts survive. Each task writes one file unless `files` asks
-    for a fixed number, which suits small batches only.
+    Quotes, line breaks, outer spaces and empty texts survive. Each task writes one file per `update_date`. `files`
+    asks for a fixed number of tasks, which suits small batches only.
     """
-    flat = works.select(*schemas.TEXT_COLUMNS, F.col("creation_date").cast("string"))
-    return append_once(flat.repartition(files) if files else flat, path, load, _write)
+    flat = works.select(*schemas.TEXT_COLUMNS, F.col("creation_date").cast("string"), _day(works))
+    return append_once(flat.repartition(files) if files else flat, path, load, _named_by_day(_write, load))
+
+
+def unpack_csv_bodies(files: DataFrame, path: str, load: str) -> None:
+    """Put the records of CSV files that are held in a table as `(update_date, body)` in a folder, unchanged."""
+    texts = files.where(F.col("body") != "").select(F.regexp_replace("body", r"\n\z", "").alias("value"), _day(files))
+    append_once(texts, path, load, _named_by_day(lambda rows, folder: rows.write.partitionBy("day").text(folder), load))
 
 
 def read_csv_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The records of the `*.csv` files in a folder."""
+    """The records of the `*.csv` files below a folder."""
+    return csv_records(spark.read, path)
+
+
+def csv_records(reader: DataFrameReader | DataStreamReader, path: str | list[str]) -> DataFrame:
+    """The records of the `*.csv` files at or below the paths, as a table or as a stream."""
     records = (
-        spark.read.schema(f"{schemas.WORK_AS_TEXT}, malformed string")
-        .options(pathGlobFilter="*.csv", multiLine=True, lineSep="\n", columnNameOfCorruptRecord="malformed")
+        reader.schema(f"{schemas.WORK_AS_TEXT}, malformed string")
+        .options(pathGlobFilter="*.csv", recursiveFileLookup=True)
+        .options(multiLine=True, lineSep="\n", columnNameOfCorruptRecord="malformed")
         .csv(path)
     )
     # Spark counts a record's fields against the columns that are read, so all of them are always read.
     record = computed_once(F.struct(*records.columns)).alias("record")
-    return records.select(file_name().alias("source_file"), record).select("source_file", "record.*")
+    day = real_date(F.substring_index("source_file", "_", 1)).alias("update_date")
+    return records.select(file_name().alias("source_file"), record).select("source_file", day, "record.*")
 
 
 def _unquoted(field: Column) -> Column:

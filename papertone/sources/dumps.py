@@ -1,31 +1,42 @@
 """The dump feed: a folder of files that each hold `{"items": [...]}`, and one Parquet output for each."""
 
+from collections.abc import Iterator
+from functools import partial
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from papertone import schemas
+from papertone.operators.filters import with_real_dates
 from papertone.session import batched_listing
 from papertone.sources.json_bodies import explode_items, with_document
-from papertone.storage.files import empty_files, qualified
+from papertone.storage.files import names, qualified
 from papertone.storage.quarantine import WHOLE
+from papertone.storage.task_files import is_file, open_file
 
 SUFFIX = ".json"
-OUTPUTS = f"source_file string, load_no int, {schemas.WORK}"
+OUTPUTS = f"source_file string, load_no int, {schemas.WORK_AS_TEXT}"
+
+
+def _read_directly(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    for name in (name for batch in batches for name in batch["file_name"].to_pylist()):
+        if is_file(f"{folder}/{name}"):
+            with open_file(f"{folder}/{name}") as file:
+                yield pa.record_batch({"file_name": [name], "content": [file.read()]})
 
 
 def read_dump_files(spark: SparkSession, folder: str) -> DataFrame:
     """A folder's JSON files as their path within it, `file_name`, and their `body`, which is null unless UTF-8."""
     found = spark.read.format("binaryFile").options(pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True).load(folder)
-    with_content = found.select(
-        F.substr("path", F.lit(len(qualified(spark, folder)) + 2)).alias("file_name"),
-        F.try_validate_utf8(F.col("content").cast("string")).alias("body"),
-    )
-    # Spark gives no row for a file of zero bytes, but a download that wrote nothing should not go unnoticed.
-    empty = empty_files(spark, folder, f"*{SUFFIX}")
-    if not empty:
-        return with_content
-    return with_content.union(spark.createDataFrame(pa.table({"file_name": empty, "body": [""] * len(empty)})))
+    root = qualified(spark, folder)
+    scanned = found.select(F.substr("path", F.lit(len(root) + 2)).alias("file_name"), "content")
+    # Spark's scans pass over files of zero bytes and names that begin with '_' or '.', so tasks open those themselves.
+    listed = spark.createDataFrame(pa.table({"file_name": pa.array(names(spark, folder, f"*{SUFFIX}"), pa.string())}))
+    passed_over = listed.join(scanned.select("file_name"), "file_name", "left_anti")
+    spread = passed_over.repartition(spark.sparkContext.defaultParallelism)
+    contents = scanned.union(spread.mapInArrow(partial(_read_directly, folder=root), scanned.schema))
+    return contents.select("file_name", F.try_validate_utf8(F.col("content").cast("string")).alias("body"))
 
 
 def parse_dump_files(files: DataFrame, item_type: str = schemas.ITEM) -> DataFrame:
@@ -36,7 +47,7 @@ def parse_dump_files(files: DataFrame, item_type: str = schemas.ITEM) -> DataFra
     name = F.col("file_name")
     dumps = files.where(name.endswith(SUFFIX) & ~name.contains("/"))
     items = F.col("document.items")
-    return with_document(dumps, F.col("body"), f"struct<items: array<{item_type}>>").select(
+    return with_document(dumps, F.col("body"), f"items: array<{item_type}>").select(
         "file_name",
         F.left(name, F.length(name) - len(SUFFIX)).alias("source_file"),
         F.when(~F.col("is_json"), "bad_json").when(items.isNull(), "no_items").alias("failure"),
@@ -77,18 +88,25 @@ def write_parquet_per_source(works: DataFrame, path: str) -> None:
     """Write one output per `source_file`, named after it, replacing those outputs and no others.
 
     A file's works are already together in the task that parsed it, so nothing is shuffled. A row whose doi is
-    null stands for a file without items: it replaces the earlier output, and is left out on reading.
+    null stands for a file without items: it replaces the earlier output, and is left out on reading. The date is
+    written as text, as in the rest of a store, which the outputs can therefore be part of.
     """
     (
         works.withColumn("file", _output_name(F.col("source_file")))
+        .withColumn("creation_date", F.col("creation_date").cast("string"))
         .write.partitionBy("file")
         .option("partitionOverwriteMode", "dynamic")
         .parquet(path, mode="overwrite")
     )
 
 
+def is_output() -> Column:
+    """True for rows that were read from a per-file output."""
+    return F.col("_metadata.file_path").rlike("/file=[^/]*/[^/]*$")
+
+
 def read_parquet_per_source(spark: SparkSession, path: str) -> DataFrame:
     """The works of all per-file outputs."""
     with batched_listing(spark):
         outputs = spark.read.schema(OUTPUTS).option("recursiveFileLookup", True).parquet(path)
-    return outputs.where(F.col("doi").isNotNull())
+    return with_real_dates(outputs.where(is_output() & F.col("doi").isNotNull()))

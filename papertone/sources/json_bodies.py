@@ -8,26 +8,31 @@ from papertone.functions.columns import computed_once
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 
+# An arbitrary key, which no body has.
+_SEAL = "seal_5d1c0b7e93a44f62"
+_SEAL_OBJECT = f'{{"{_SEAL}":true}}'
 
-def _parse(body: Column, document_type: str) -> Column:
-    # from_json stops after the first value and ignores what follows. Inside an envelope, trailing text is an error.
-    envelope = F.concat(F.lit('{"documents":['), body, F.lit('],"closed":true}'))
-    return F.from_json(envelope, f"documents array<{document_type}>, closed boolean, corrupt string", _STRICT)
 
+def _parse(body: Column, element_type: str) -> Column:
+    # from_json stops after the first value and ignores what follows. So the body is parsed inside a list, where the
+    # seal comes second only if the body is exactly one value.
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":['), body, F.lit(f",{_SEAL_OBJECT}]}}"))
+    return F.from_json(envelope, f"{_SEAL} array<{element_type}>, corrupt string", _STRICT)
 
-def _is_one_document(parsed: Column) -> Column:
-    return F.coalesce(parsed.corrupt.isNull() & parsed.closed & (F.size(parsed.documents) == 1), F.lit(False))
 
+def _second_element(parsed: Column) -> Column:
+    return F.when(parsed.corrupt.isNull(), F.get(parsed[_SEAL], 1))
 
-def with_document(rows: DataFrame, body: Column, document_type: str) -> DataFrame:
-    """Add `is_json`, whether the whole body is valid JSON, and `document`, its value if so."""
+
+def with_document(rows: DataFrame, body: Column, fields: str) -> DataFrame:
+    """Add `is_json`, whether the whole body is valid JSON, and `document`, its given fields if so."""
     parsed = F.col("parsed")
     # Valid JSON of another shape, such as a bare list, fails the typed parse. Only failures are read again.
-    is_other_json = F.exists(F.array(_parse(body, "string")), _is_one_document)
+    is_other_json = F.exists(F.array(_parse(body, "string")), lambda raw: _second_element(raw).eqNullSafe(_SEAL_OBJECT))
     return (
-        rows.withColumn("parsed", computed_once(_parse(body, document_type)))
-        .withColumn("is_json", F.when(_is_one_document(parsed), True).otherwise(is_other_json))
-        .withColumn("document", F.when(F.col("is_json"), F.get(parsed.documents, 0)))
+        rows.withColumn("parsed", computed_once(_parse(body, f"struct<{fields}, {_SEAL}: boolean>")))
+        .withColumn("is_json", F.when(_second_element(parsed)[_SEAL], True).otherwise(is_other_json))
+        .withColumn("document", F.when(F.col("is_json"), F.get(parsed[_SEAL], 0)))
         .drop("parsed")
     )
 

@@ -1,45 +1,52 @@
-"""A folder in which the feeds have left Parquet and headerless CSV files side by side."""
+"""The one folder that all feeds share.
 
-from pyspark.sql import DataFrame, SparkSession
+It can hold, side by side, appended Parquet files, the dump's per-file outputs, the daily feed's CSV files, and a
+typed copy that compaction or an import has published there. Each is read with its own schema.
+"""
+
+import logging
+from dataclasses import dataclass
+from functools import cached_property
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from papertone import schemas
 from papertone.functions.columns import file_name, or_empty
 from papertone.functions.dates import real_date
-from papertone.sources.csv_files import read_csv_folder
-from papertone.storage.quarantine import WHOLE
-
-MIXED_WORKS = f"file_format string, source_file string, update_date date, {schemas.WORK}"
-
+from papertone.session import batched_listing
+from papertone.sources.csv_files import csv_records
+from papertone.sources.dumps import is_output
+from papertone.storage import files
+from papertone.storage.quarantine import WHOLE, Quarantine
+from papertone.storage.tables import Version, VersionedTable
 
-def read_mixed_folder(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """The folder's Parquet rows and its CSV records. Rows that name no batch are named after their file."""
-    parquet_rows = spark.read.schema(schemas.STORE).option("pathGlobFilter", "*.parquet").parquet(path)
-    return (
-        parquet_rows.withColumn("source_file", F.coalesce("source_file", file_name())),
-        read_csv_folder(spark, path).withColumn("update_date", F.lit(None).cast("date")),
-    )
+logger = logging.getLogger(__name__)
 
+MIXED_WORKS = f"file_format string, source_file string, update_date date, {schemas.WORK}"
 
-def typed_works(rows: DataFrame, *keep: str) -> DataFrame:
-    """The five work columns as they read from either format: '' for null texts, and the date as a date."""
-    texts = (or_empty(name).alias(name) for name in schemas.TEXT_COLUMNS)
-    return rows.select(*keep, *texts, real_date(F.col("creation_date")).alias("creation_date"))
+# Beside a copy: the paths of the folder's other files whose rows it holds, and that readers therefore skip.
+ABSORBED = "_absorbed/files"
 
 
-def union_formats(parquet_rows: DataFrame, csv_records: DataFrame) -> DataFrame:
-    """All Parquet rows and all well-formed CSV records as one typed table. Repeats stay."""
+def parquet_rows(reader: DataFrameReader | DataStreamReader, path: str | list[str]) -> DataFrame:
+    """The works in the Parquet files at or below the paths. Rows that name no batch are named after their file."""
+    reader = reader.schema(schemas.STORE).options(pathGlobFilter="*.parquet", recursiveFileLookup=True)
+    works = reader.load(path, "parquet").where(F.col("doi").isNotNull() | ~is_output())
+    return works.withColumn("source_file", F.coalesce("source_file", file_name()))
 
-    def tagged(rows: DataFrame, file_format: str) -> DataFrame:
-        rows = rows.withColumn("file_format", F.lit(file_format))
-        return typed_works(rows, "file_format", "source_file", "update_date")
 
-    return tagged(parquet_rows, "parquet").unionByName(tagged(csv_records.where(F.col("malformed").isNull()), "csv"))
+def well_formed(records: DataFrame) -> DataFrame:
+    """The CSV records with exactly five fields, in the store's columns. As in a typed copy, no text is null."""
+    texts = {name: or_empty(name) for name in schemas.TEXT_COLUMNS}
+    return records.where(F.col("malformed").isNull()).withColumns(texts).select(*schemas.STORE_COLUMNS)
 
 
-def csv_rejects(csv_records: DataFrame) -> DataFrame:
+def csv_rejects(records: DataFrame) -> DataFrame:
     """The CSV records without exactly five fields, in the quarantine's layout."""
-    return csv_records.where(F.col("malformed").isNotNull()).select(
+    return records.where(F.col("malformed").isNotNull()).select(
         F.lit("daily").alias("feed"),
         F.col("source_file").alias("origin"),
         F.lit(WHOLE).alias("item_no"),
@@ -48,6 +55,101 @@ def csv_rejects(csv_records: DataFrame) -> DataFrame:
     )
 
 
-def union_feeds(spark: SparkSession, path: str) -> DataFrame:
-    """Read a mixed folder as one typed works table."""
-    return union_formats(*read_mixed_folder(spark, path))
+@dataclass
+class MixedFolder:
+    """What lies in a folder at the time it is first asked."""
+
+    spark: SparkSession
+    path: str
+
+    @cached_property
+    def copy(self) -> Version | None:
+        """The current typed copy, if there is one."""
+        return next(VersionedTable(self.spark, self.path).history(), None)
+
+    def is_at(self, path: str) -> bool:
+        """Whether a path names this folder."""
+        return files.qualified(self.spark, path) == files.qualified(self.spark, self.path)
+
+    def is_plain(self) -> bool:
+        """Whether the folder holds appended Parquet files and nothing else, or is one such file."""
+        return files.count(self.spark, self.path, "[!_.]*") == files.count(self.spark, self.path, "[!_.]*.parquet")
+
+    @cached_property
+    def _loose_files(self) -> list[str]:
+        """The paths within the folder of all files of works outside the copies."""
+        reader = self.spark.read.options(pathGlobFilter="*.{parquet,csv}", recursiveFileLookup=True)
+        with batched_listing(self.spark):
+            paths = reader.load(self.path, "binaryFile").select("path")
+        within = paths.select(F.substr("path", F.lit(len(files.qualified(self.spark, self.path)) + 2)).alias("file"))
+        return within.where(~F.col("file").rlike(r"^v\d+-[^/]*/")).toArrow()["file"].to_pylist()
+
+    @cached_property
+    def unabsorbed_files(self) -> list[str]:
+        """The files of works whose rows the copy lacks, as paths for a reader."""
+        absorbed = []
+        if self.copy and files.exists(self.spark, noted := f"{self.copy.folder}/{ABSORBED}"):
+            absorbed = self.spark.read.schema("file string").parquet(noted).toArrow()["file"].to_pylist()
+        return [files.literal(f"{self.path}/{name}") for name in sorted(set(self._loose_files) - set(absorbed))]
+
+    def note_absorbed(self, draft: Version) -> None:
+        """Note that a copy which is about to be published in this folder holds all that was read from it."""
+        listed = pa.table({"file": pa.array(self._loose_files, pa.string())})
+        self.spark.createDataFrame(listed).write.parquet(f"{draft.folder}/{ABSORBED}")
+
+    def copied_rows(self) -> DataFrame:
+        """The rows of the copy. If that has month folders, Spark adds their `creation_month` to the columns."""
+        return VersionedTable(self.spark, self.path, schemas.TYPED_STORE).read(self.copy)
+
+    def parquet_rows(self) -> DataFrame:
+        """The rows of the Parquet files that the copy lacks."""
+        with batched_listing(self.spark):
+            return parquet_rows(self.spark.read, [path for path in self.unabsorbed_files if path.endswith(".parquet")])
+
+    def csv_records(self) -> DataFrame:
+        """The records of the CSV files that the copy lacks, malformed ones included."""
+        with batched_listing(self.spark):
+            return csv_records(self.spark.read, [path for path in self.unabsorbed_files if path.endswith(".csv")])
+
+    def by_format(self) -> tuple[DataFrame, DataFrame]:
+        """All Parquet rows, those of the copy included, and all CSV records."""
+        rows = self.parquet_rows()
+        if self.copy:
+            rows = rows.unionByName(with_text_dates(self.copied_rows()).select(*schemas.STORE_COLUMNS))
+        return rows, self.csv_records()
+
+
+def with_text_dates(works: DataFrame) -> DataFrame:
+    """The works with `creation_date` as text, as appended files have it."""
+    return works.withColumn("creation_date", F.col("creation_date").cast("string"))
+
+
+def report_malformed(records: DataFrame, quarantine: str | None) -> None:
+    """Put malformed CSV records in a quarantine or, without one, warn of their number."""
+    if quarantine:
+        Quarantine(records.sparkSession, quarantine).add(csv_rejects(records))
+    elif n_malformed := csv_rejects(records).count():
+        logger.warning("%d CSV records do not have five fields and are left out", n_malformed)
+
+
+def typed_works(rows: DataFrame, *keep: str) -> DataFrame:
+    """The five work columns as they read from either format: '' for null texts, and the date as a date."""
+    texts = (or_empty(name).alias(name) for name in schemas.TEXT_COLUMNS)
+    return rows.select(*keep, *texts, real_date(F.col("creation_date")).alias("creation_date"))
+
+
+def union_formats(rows: DataFrame, records: DataFrame) -> DataFrame:
+    """All Parquet rows and all well-formed CSV records as one typed table. Repeats stay."""
+
+    def tagged(works: DataFrame, file_format: str) -> DataFrame:
+        works = works.withColumn("file_format", F.lit(file_format))
+        return typed_works(works, "file_format", "source_file", "update_date")
+
+    return tagged(rows, "parquet").unionByName(tagged(well_formed(records), "csv"))
+
+
+def union_feeds(spark: SparkSession, path: str, quarantine: str | None = None) -> DataFrame:
+    """Read a mixed folder as one typed works table. Malformed CSV records are reported."""
+    rows, records = MixedFolder(spark, path).by_format()
+    report_malformed(records, quarantine)
+    return union_formats(rows, records)

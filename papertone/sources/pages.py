@@ -25,9 +25,9 @@ def is_page() -> Column:
 def parse_responses(responses: DataFrame, item_type: str = schemas.ITEM, body_col: str = "body") -> DataFrame:
     """Add `failure` ('http_error', 'bad_json' or null), `items`, `n_items`, `next_cursor` and `total_results`."""
     answered = F.col("http_status").eqNullSafe(200)
-    page_type = f"struct<message: struct<items: array<{item_type}>, `next-cursor`: string, `total-results`: bigint>>"
+    fields = f"message: struct<items: array<{item_type}>, `next-cursor`: string, `total-results`: bigint>"
     message = F.col("document.message")
-    parsed = with_document(responses, F.when(answered, F.col(body_col)), page_type)
+    parsed = with_document(responses, F.when(answered, F.col(body_col)), fields)
     return parsed.select(
         *responses.columns,
         F.when(~answered, "http_error").when(~F.col("is_json"), "bad_json").alias("failure"),

@@ -5,34 +5,38 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from papertone import schemas
+from papertone.functions.dates import month_text
 from papertone.operators.versions import current_works
-from papertone.sources.dumps import read_parquet_per_source
-from papertone.sources.mixed_folder import union_feeds
-from papertone.storage import files
+from papertone.sources.mixed_folder import MixedFolder, report_malformed, well_formed, with_text_dates
 from papertone.storage.commits import append_once
-from papertone.storage.tables import VersionedTable
 
 
-def _scan(spark: SparkSession, path: str) -> DataFrame:
-    # If the copy has month folders, Spark adds their `creation_month` to these columns.
-    typed_copy = VersionedTable(spark, path, schemas.TYPED_STORE)
-    if typed_copy.latest_tag():
-        return typed_copy.read()
-    if files.count(spark, path, "*.csv"):
-        return union_feeds(spark, path).select(*schemas.STORE_COLUMNS)
-    if files.count(spark, path, "file=*"):
-        outputs = read_parquet_per_source(spark, path).withColumn("update_date", F.lit(None).cast("date"))
-        return outputs.select(*schemas.STORE_COLUMNS)
-    return spark.read.schema(schemas.STORE).parquet(path)
+def scan_folder(folder: MixedFolder, quarantine: str | None = None) -> DataFrame:
+    """Every row of a folder once, whatever its layouts.
+
+    Beside other files `creation_date` stays text, so that bounds on it reach their Parquet scan. They also get a
+    `creation_month` where a copy has one, so that its month folders are still pruned.
+    """
+    if folder.copy and not folder.unabsorbed_files:
+        return folder.copied_rows()
+    report_malformed(records := folder.csv_records(), quarantine)
+    works = folder.parquet_rows().unionByName(well_formed(records))
+    if not folder.copy:
+        return works
+    copied = with_text_dates(folder.copied_rows())
+    return copied.union(works.withColumn("creation_month", month_text(F.col("creation_date"))).select(*copied.columns))
 
 
-def read_store(spark: SparkSession, path: str, latest_only: bool = False) -> DataFrame:
+def read_store(spark: SparkSession, path: str, latest_only: bool = False, quarantine: str | None = None) -> DataFrame:
     """Scan the works in a folder. With `latest_only`, older versions of a DOI are left out.
 
-    The folder can be a store, a store with the daily feed's CSV files in it, the per-file outputs of a dump, or a
-    compacted or imported copy. Only in a plain store is `creation_date` text; the operators take both forms.
+    The folder can hold any mix of appended Parquet, the daily feed's CSV, the per-file outputs of a dump, and a
+    compacted or imported copy. Only in a copy on its own is `creation_date` a date; the operators take both forms.
+    Malformed CSV records go to the `quarantine`, and without one their number is logged as a warning.
     """
-    works = _scan(spark, path)
+    folder = MixedFolder(spark, path)
+    plain = spark.read.schema(schemas.STORE).option("recursiveFileLookup", True)
+    works = plain.parquet(path) if folder.is_plain() else scan_folder(folder, quarantine)
     return current_works(works) if latest_only else works
 
 

@@ -9,8 +9,11 @@ import pytest
 
 from papertone import schemas
 from papertone.jobs import loads
+from papertone.jobs.compaction import compact_folder, compact_store
 from papertone.jobs.loads import LoadReport
 from papertone.jobs.resumable_backfill import ResumableBackfill
+from papertone.operators.filters import filter_created
+from papertone.session import settings
 from papertone.sources.csv_files import append_csv, read_csv_folder, split_csv_bodies
 from papertone.sources.dumps import read_dump, read_parquet_per_source
 from papertone.sources.mixed_folder import typed_works, union_feeds
@@ -25,6 +28,7 @@ from tests.helpers import (
     frame,
     item,
     page,
+    physical_plan,
     response,
     rows,
     stop_at_call,
@@ -83,6 +87,7 @@ def test_a_body_is_valid_exactly_when_it_is_one_strict_json_value(spark):
     valid = ["{}", " {}\n", "[]", "7", "null", '"text"', '{"a": 1, "a": 2}', '{"message": ["not a page"]}']
     # Damaged on purpose, in ways that a lenient parser lets through.
     invalid = [None, "", " ", "{} x", "{}{}", "{},{}", "{}}", "{}]"]
+    invalid += ['{"message": {"items": [{"DOI": "z"}]}}],"x":[1', '{},null],"x":[1']
     invalid += ["{'a': 1}", '{"a": NaN}', '{"a": 1,}', '{"a": "\n"}']
     bodies = valid + invalid + [page(["a", "b"])[:length] for length in range(1, 330, 7)]
     responses = frame(spark, schemas.CURSOR_RESPONSES, [response(n, 1, "*", body) for n, body in enumerate(bodies)])
@@ -160,10 +165,58 @@ def test_a_mixed_folder_reads_as_one_table(spark, folder):
     assert sorted(rows(imported)) == [("csv", "day 1+.csv", *same), ("parquet", "old 1.parquet", *same)]
     assert values(Quarantine(spark, folder("held")).rejects(), "content") == ["a,b,c,d,e,", "x,y,z"]
     assert bag(union_feeds(spark, mixed)) == bag(imported)
-    assert bag(read_store(spark, mixed)) == bag(read_store(spark, folder("out")))
+    assert bag(typed_works(read_store(spark, mixed))) == bag(typed_works(read_store(spark, folder("out"))))
     assert read_store(spark, mixed).count() == 2
 
 
+def test_every_layout_of_one_folder_is_read_once_also_after_compacting_it_in_place(spark, folder):
+    shared, held = folder("shared by all"), folder("held")
+    compact_store(store(spark, work("copied")), shared)
+    dumps = write_folder(folder("in"), {"a.json": dump("dumped"), "none.json": dump()})
+    backfill = [response(1, 1, "*", page([item("twice", "old")]), updated="2022-03-01")]
+    daily = [response(1, 1, 0, page([item("twice", "revised")]), updated="2024-07-01")]
+    loads.load_dump_folder(spark, dumps, shared, held)
+    loads.load_backfill(frame(spark, schemas.CURSOR_RESPONSES, backfill), "2022-01-01", None, shared, held)
+    loads.load_daily(frame(spark, schemas.OFFSET_RESPONSES, daily), None, shared, held)
+
+    expected = [("copied", None), ("dumped", None), ("twice", day("2022-03-01")), ("twice", day("2024-07-01"))]
+    assert bag(union_feeds(spark, shared), "doi", "update_date") == Counter(expected)
+    assert bag(loads.import_mixed_folder(spark, shared, folder("out"), held), "doi", "update_date") == Counter(expected)
+    for late in ("late", "later"):
+        assert bag(read_store(spark, shared), "doi", "update_date") == Counter(expected)
+        compact_folder(spark, shared, shared)
+        assert bag(read_store(spark, shared), "doi", "update_date") == Counter(expected)
+        append_parquet(store(spark, work(late)), shared)
+        expected.append((late, None))
+    assert filter_created(read_store(spark, shared), "2022-01-01", "2022-01-01").count() == 6
+    assert rows(read_store(spark, shared, latest_only=True).where("doi = 'twice'"), "abstract") == [("revised",)]
+
+
+def test_csv_files_neither_stop_date_bounds_nor_lose_records_silently(spark, folder, caplog):
+    mixed = write_folder(folder("in"), {"1.csv": b"a,,,,2022-01-01\nx,y,z\n"})
+    append_parquet(store(spark, work("b"), work("c", created="2023-01-01")), mixed)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        in_range = filter_created(read_store(spark, mixed), "2022-01-01", "2022-12-31")
+        (scan,) = (line for line in physical_plan(in_range).splitlines() if "FileScan parquet" in line)
+    assert "LessThanOrEqual(creation_date,2022-12-31)" in scan and values(in_range, "doi") == ["a", "b"]
+    assert "1 CSV records do not have five fields" in caplog.text
+    for _ in range(2):
+        read_store(spark, mixed, quarantine=folder("held"))
+    assert values(Quarantine(spark, folder("held")).rejects(), "content") == ["x,y,z"]
+
+
+def test_dump_files_with_names_that_spark_hides_are_loaded(spark, folder):
+    contents = {"_u.json": dump("u"), ".v.json": dump("v"), "_cut.json": b"{", "folder.json/w.json": dump("skipped")}
+    source = write_folder(folder("in"), contents)
+    assert loads.load_dump_folder(spark, source, folder("out"), folder("held")) == LoadReport(2, 1)
+    assert sorted(rows(read_store(spark, folder("out")), "source_file", "doi")) == [(".v", "v"), ("_u", "u")]
+
+
+def test_a_doi_that_begins_with_a_byte_order_mark_survives_csv(spark, folder):
+    assert append_csv(store(spark, work("\ufeffa"), work("b")), folder("csv")) == 2
+    assert values(read_csv_folder(spark, folder("csv")), "doi") == ["b", "\ufeffa"]
+
+
 def test_a_restart_appends_no_feed_twice(spark, folder):
     feeds = (
         frame(spark, schemas.FILES, [("1.json", dump("h").decode())]),
