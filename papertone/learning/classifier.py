@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,25 +18,18 @@ from papertone.storage.scratch import staged
 
 logger = logging.getLogger(__name__)
 
-# The model has one coefficient per word. Only words in this share of the examples compete for one, so neither
-# the model nor the list of candidates grows with the corpus.
-MAX_FEATURES = 1 << 18
-MIN_SHARE = 1e-5
+# Every word is hashed to one of so many coefficients, so the model does not grow with the corpus.
+N_FEATURES = 1 << 18
 
 
-def _fit(examples: DataFrame, min_works: int, iterations: int) -> list[Transformer]:
+def _fit(examples: DataFrame, iterations: int) -> list[Transformer]:
     """The elastic net keeps the few telling words and drops the rest."""
     n_examples, n_positive = examples.agg(F.count("*"), F.count_if(F.col("target") > 0)).first()
     if n_positive in (0, n_examples):
         return []
-    least = max(min_works, MIN_SHARE * n_examples)
-    counter = CountVectorizer(inputCol="words", outputCol="features", binary=True, minDF=least, vocabSize=MAX_FEATURES)
-    vocabulary = counter.fit(examples)
-    features = vocabulary.transform(examples).select("features", "target")
-    if features.first().features.size == 0:
-        return []
+    hashing = HashingTF(inputCol="words", outputCol="features", binary=True, numFeatures=N_FEATURES)
     regression = LogisticRegression(labelCol="target", regParam=0.03, elasticNetParam=0.5, maxIter=iterations)
-    return [vocabulary, regression.fit(features)]
+    return [hashing, regression.fit(hashing.transform(examples).select("features", "target"))]
 
 
 @dataclass(frozen=True)
@@ -46,11 +39,11 @@ class SentimentModel:
     stages: PipelineModel
 
     @classmethod
-    def train(cls, labelled: DataFrame, path: str, min_works: int = 5, iterations: int = 12) -> "SentimentModel":
+    def train(cls, labelled: DataFrame, path: str, iterations: int = 12) -> "SentimentModel":
         """Learn from `abstract` and `label`, save the model to the new folder `path`, and return it as saved."""
         examples = tokenize(labelled.where(F.col("label").isNotNull()))
         examples = staged(examples.select("words", (F.col("label") > 0).cast("double").alias("target")))
-        PipelineModel(_fit(examples, min_works, iterations)).save(path)
+        PipelineModel(_fit(examples, iterations)).save(path)
         return cls.load(path)
 
     @classmethod

@@ -2,43 +2,38 @@
 
 from functools import partial
 
-from pyspark.ml import Pipeline
+import numpy as np
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, VectorAssembler
+from pyspark.ml.feature import ElementwiseProduct, HashingTF, VectorAssembler
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from papertone.functions.columns import computed_once
 from papertone.operators.clouds import word_weights
-from papertone.operators.lookups import SkewedRows
 from papertone.operators.ranking import top_per_group
-from papertone.operators.tokens import each_word, inline_words, tokenize
+from papertone.operators.tokens import content_words, each_word
 from papertone.session import run_together
 from papertone.storage.scratch import staged
 
-# Only words in this share of the works compete to be features, so the candidates do not grow with the corpus.
-MIN_SHARE = 1e-4
+# A word in few works says little about which works belong together. One in so many has a quarter of its weight.
+DAMPED_WORKS = 4
 
 
-def content_words(works: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """For works with distinct DOIs: the abstract's `words` without stop words. Works with none left give no row."""
-    if stop_list := inline_words(stop_words):
-        kept = F.filter("words", lambda word: ~stop_list.has(word))
-        return tokenize(works).select("doi", computed_once(kept).alias("words")).where(F.size("words") > 0)
-    occurrences = staged(each_word(tokenize(works), "doi"))
-    marked = SkewedRows(occurrences, "word").join(stop_words.distinct().withColumn("listed", F.lit(True)), "left")
-    return marked.where(F.col("listed").isNull()).groupBy("doi").agg(F.collect_list("word").alias("words"))
-
-
-def _topic_learner(n_topics: int, n_features: int, iterations: int, seed: int) -> Pipeline:
-    return Pipeline(
-        stages=[
-            CountVectorizer(inputCol="words", outputCol="counts", vocabSize=n_features, minDF=MIN_SHARE),
-            IDF(inputCol="counts", outputCol="tf_idf", minDocFreq=3),
-            VectorAssembler(inputCols=["tf_idf", "floor"], outputCol="features"),
-            KMeans(k=n_topics, distanceMeasure="cosine", maxIter=iterations, seed=seed, predictionCol="topic"),
-        ]
-    )
+def _fit(texts: DataFrame, n_topics: int, n_features: int, iterations: int, seed: int) -> PipelineModel:
+    hashing = HashingTF(inputCol="words", outputCol="counts", numFeatures=n_features)
+    summary = hashing.transform(texts).select(Summarizer.metrics("count", "numNonZeros").summary(F.col("counts")))
+    n_texts, with_feature = summary.first()[0]
+    n_works = with_feature.toArray()
+    weights = np.log((n_texts + 1) / (n_works + 1)) * (n_works / (n_works + DAMPED_WORKS)) ** 2
+    stages = [
+        hashing,
+        ElementwiseProduct(scalingVec=Vectors.dense(weights), inputCol="counts", outputCol="tf_idf"),
+        VectorAssembler(inputCols=["tf_idf", "floor"], outputCol="features"),
+        KMeans(k=n_topics, distanceMeasure="cosine", maxIter=iterations, seed=seed, predictionCol="topic"),
+    ]
+    return Pipeline(stages=stages).fit(texts)
 
 
 def _topic_clouds(assigned: DataFrame, k: int) -> DataFrame:
@@ -53,21 +48,22 @@ def learn_topics(
     stop_words: DataFrame,
     output: str,
     n_topics: int = 12,
-    n_features: int = 8192,
+    n_features: int = 1 << 15,
     iterations: int = 10,
     cloud_size: int = 30,
     seed: int = 1,
 ) -> DataFrame:
     """Assign each work with a distinct DOI to a `topic`, numbered from 0.
 
-    The new folder `output` gets the `model` and `clouds`, each topic's leading words with their weights.
+    Every word outside the stop list counts, hashed to one of `n_features`. The new folder `output` gets the `model`
+    and `clouds`, each topic's leading words with their weights.
     """
     # A vector of zeros has no direction, so every work gets one small constant feature.
-    texts = staged(content_words(works, stop_words)).withColumn("floor", F.lit(1e-3))
+    texts = staged(content_words(works, stop_words, "doi")).withColumn("floor", F.lit(1e-3))
     columns = ("doi", F.size("words").cast("bigint").alias("n_words"), "topic")
     if texts.isEmpty():
         return texts.withColumn("topic", F.lit(0)).select(*columns)
-    model = _topic_learner(n_topics, n_features, iterations, seed).fit(texts)
+    model = _fit(texts, n_topics, n_features, iterations, seed)
     assigned = model.transform(texts)
     write_clouds = partial(_topic_clouds(assigned, cloud_size).write.parquet, f"{output}/clouds")
     run_together(works.sparkSession, partial(model.save, f"{output}/model"), write_clouds)

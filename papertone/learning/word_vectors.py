@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from papertone.functions.columns import computed_once
 from papertone.operators.ranking import top_per_group
-from papertone.operators.tokens import thinned_vocabulary, tokenize, without_words
+from papertone.operators.tokens import content_words
 from papertone.storage.scratch import staged
 
 # One dimension for each bit of a word's hash.
@@ -26,6 +26,9 @@ AXES = [f"axis_{index}" for index in range(64)]
 # The keywords that one pass over the vocabulary serves. Further keywords take further passes.
 KEYWORDS_PER_PASS = 1_000
 
+# The vector of a word in few abstracts is mostly chance. Its cosines are shrunk as if so many more had said nothing.
+SILENT_WORKS = 5
+
 SUGGESTIONS = "keyword string, related_word string, similarity double, n_works bigint"
 
 
@@ -43,16 +46,15 @@ def _sum_company(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([words.dictionary, np.bincount(word), *sums], ["word", "n_works", *AXES])
 
 
-def learn_word_vectors(works: DataFrame, stop_words: DataFrame, min_works: int = 5) -> DataFrame:
-    """`(word, n_works, vector)` for every word outside the stop list that is in at least `min_works` abstracts."""
-    texts = tokenize(works).select(computed_once(thinned_vocabulary(stop_words)).alias("words"))
+def learn_word_vectors(works: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """`(word, n_works, vector)` for every word outside the stop list that shares an abstract with another."""
+    texts = content_words(works, stop_words).select(computed_once(F.array_distinct("words")).alias("words"))
     hashed = texts.where(F.size("words") > 1).withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
     partial_sums = hashed.mapInArrow(
         _sum_company, ", ".join(["word string", "n_works bigint", *(f"{axis} double" for axis in AXES)])
     )
     by_axis = F.array(*map(F.sum, AXES)).alias("sums")
-    summed = partial_sums.groupBy("word").agg(F.sum("n_works").alias("n_works"), by_axis)
-    sums = staged(without_words(summed.where(F.col("n_works") >= min_works), stop_words))
+    sums = staged(partial_sums.groupBy("word").agg(F.sum("n_works").alias("n_works"), by_axis))
     means = ", ".join(f"sum(sums[{axis}]) / sum(n_works)" for axis in range(len(AXES)))
     centre = sums.agg(F.expr(f"array({means})")).scalar()
     vector = F.zip_with("sums", "centre", lambda own, common: own / F.col("n_works") - common)
@@ -70,7 +72,8 @@ def _closest(
     for unsorted in batches:
         batch = unsorted.sort_by("word")
         vectors = _unit(batch["vector"].flatten().to_numpy().reshape(-1, len(AXES)))
-        for keyword, similarity in zip(keywords, np.round(wanted @ vectors.T, 6)):
+        trust = batch["n_works"].to_numpy() / (batch["n_works"].to_numpy() + SILENT_WORKS)
+        for keyword, similarity in zip(keywords, np.round(wanted @ vectors.T * trust, 6)):
             is_own = pc.is_in(batch["word"], pa.array(keyword.split(" "))).to_numpy(zero_copy_only=False)
             order = np.argsort(-similarity, kind="stable")
             best = order[~is_own[order]][:k]
@@ -82,7 +85,8 @@ def _closest(
 def suggest_keywords(keywords: DataFrame, vectors: DataFrame, k: int = 10) -> DataFrame:
     """The `k` words closest by cosine to each `keyword`, whose words are joined by spaces.
 
-    A phrase is the sum of its words. A keyword none of whose words has a vector gets no rows.
+    A phrase is the sum of its words. Every word can be suggested, but the `similarity` of a rare one is shrunk
+    towards 0. A keyword none of whose words has a vector gets no rows.
     """
     parts = keywords.select("keyword").distinct().withColumn("word", F.explode(F.split("keyword", " ")))
     known = parts.join(vectors, "word").groupBy("keyword").agg(F.collect_list("vector").alias("vectors"))

@@ -10,7 +10,7 @@ from papertone.functions.dates import Day
 from papertone.functions.text import consecutive_pairs, has_phrase, keyword_words
 from papertone.operators.filters import dated_works, is_created_between
 from papertone.operators.ranking import top, top_per_group
-from papertone.operators.tokens import ABSTRACT, count_words, each_word, inline_words, tokenize, without_words
+from papertone.operators.tokens import ABSTRACT, blank_words, count_words, each_word, tokenize, without_words
 from papertone.storage.scratch import staged
 
 CLOUD_SIZE = 100
@@ -79,17 +79,7 @@ def clouds_by_year(works: DataFrame, stop_words: DataFrame, k: int = CLOUD_SIZE)
 
 def phrase_cloud(works: DataFrame, stop_words: DataFrame, k: int = CLOUD_SIZE) -> DataFrame:
     """The cloud of pairs of consecutive words, neither of which is a stop word."""
-
-    def count_pairs(tokenized: DataFrame) -> DataFrame:
-        return count_words(tokenized.select(computed_once(consecutive_pairs("words")).alias("words")))
-
-    if stop_list := inline_words(stop_words):
-        # Most pairs have a stop word. Blanking those words first means that their pairs are never built.
-        blanked = F.transform("words", lambda word: F.when(~stop_list.has(word), word))
-        pairs = count_pairs(tokenize(works).select(computed_once(blanked).alias("words")))
-    else:
-        pairs = count_pairs(tokenize(works))
-        for end in (1, -1):
-            halved = pairs.withColumn("half", F.substring_index("word", " ", end))
-            pairs = without_words(halved, stop_words, "half").drop("half")
+    # Most pairs have a stop word. Blanking those words first means that their pairs are never built.
+    blanked = blank_words(tokenize(works), stop_words)
+    pairs = count_words(blanked.select(computed_once(consecutive_pairs("words")).alias("words")))
     return as_cloud(pairs, k).withColumnRenamed("word", "phrase")

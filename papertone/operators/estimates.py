@@ -1,13 +1,15 @@
 """Estimates from summaries of a fixed size, for when exact answers shuffle too much."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from papertone.functions.columns import has_doi, is_first
 from papertone.functions.dates import Day, month_text, parse_range
-from papertone.operators.clouds import CLOUD_SIZE, as_cloud, word_cloud
+from papertone.operators.clouds import CLOUD_SIZE, as_cloud
 from papertone.operators.filters import dated_works, matching_works
 from papertone.operators.lookups import SkewedRows
 from papertone.operators.scoring import mean_score, score_sentiment, sentiment_totals
@@ -33,10 +35,19 @@ def _in_merge_groups(rows: DataFrame) -> DataFrame:
     return rows.withColumn("group", F.spark_partition_id() % MERGE_GROUPS)
 
 
+def _first_words(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """A task's `k` first distinct words in byte order."""
+    first = pa.array([], pa.string())
+    for batch in batches:
+        first = pa.concat_arrays([first, batch["word"].cast(pa.string())]).unique().sort()[:k]
+    yield pa.record_batch([first], ["word"])
+
+
 def estimated_cloud(works: DataFrame, stop_words: DataFrame, k: int = CLOUD_SIZE, error: float = 1e-4) -> DataFrame:
     """The word cloud from frequent-items sketches. Counts are off by at most `error` times all occurrences.
 
-    A sketch reports only words that stand out from its error. If fewer than `k` do, the words are counted.
+    A sketch reports only words that stand out from its error. If fewer than `k` do, any others are as good within
+    that error, so the free places go to the first words in byte order, and only those are counted.
     """
     tracked = max(k, int(ERROR_TIMES_SIZE / error))
     listed = stop_words.select("word", F.lit(True).alias("is_listed")).distinct()
@@ -47,7 +58,12 @@ def estimated_cloud(works: DataFrame, stop_words: DataFrame, k: int = CLOUD_SIZE
     combined = F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch")
     merged = sketches.groupBy(F.lit("all")).agg(combined)
     leading = staged(merged.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {k})")).alias("word", "frequency")))
-    return as_cloud(leading, k) if leading.count() == k else word_cloud(works, stop_words, k)
+    if not (n_free := k - leading.count()):
+        return as_cloud(leading, k)
+    of_tasks = occurrences.select("word").mapInArrow(partial(_first_words, k=k), "word string")
+    fillers = staged(of_tasks.distinct().join(F.broadcast(leading), "word", "left_anti").orderBy("word").limit(n_free))
+    counted = occurrences.join(F.broadcast(fillers), "word").groupBy("word").agg(F.count("*").alias("frequency"))
+    return as_cloud(leading.union(counted), k)
 
 
 def distinct_counts(works: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from papertone.functions.columns import computed_once
 from papertone.functions.text import words
-from papertone.operators.lookups import InlineLookup, inline_lookup
+from papertone.operators.lookups import InlineLookup, SkewedRows, inline_lookup
+from papertone.storage.scratch import staged
 
 ABSTRACT = ("abstract",)
 TITLE_AND_ABSTRACT = ("title", "abstract")
@@ -68,13 +69,23 @@ def inline_words(listed: DataFrame) -> InlineLookup | None:
     return inline_lookup(listed.select("word", F.lit(True).alias("is_listed")), "word", "is_listed")
 
 
-def thinned_vocabulary(stop_words: DataFrame) -> Column:
-    """A work's distinct `words`, less the stop words if their list can be inlined.
+def blank_words(tokenized: DataFrame, listed: DataFrame, *keep: str) -> DataFrame:
+    """The columns to keep, and `words` with null in place of those that a table of any length lists."""
+    if lookup := inline_words(listed):
+        blanked = F.transform("words", lambda word: F.when(~lookup.has(word), word))
+        return tokenized.select(*keep, computed_once(blanked).alias("words"))
+    # The ids are written down at once, so that a retried task cannot hand them out differently later.
+    numbered = staged(tokenized.select(*keep, "words", F.monotonically_increasing_id().alias("work")))
+    held = SkewedRows(each_distinct_word(numbered, "work"), "word").join(listed.select("word").distinct())
+    marked = numbered.join(held.groupBy("work").agg(F.collect_list("word").alias("held")), "work", "left")
+    blanked = F.transform("words", lambda word: F.when(~F.array_contains("held", word).eqNullSafe(True), word))
+    return marked.select(*keep, computed_once(blanked).alias("words"))
 
-    That spares later steps a third of their rows. They still have to apply `without_words` to their result.
-    """
-    distinct, stop_list = F.array_distinct("words"), inline_words(stop_words)
-    return F.filter(distinct, lambda word: ~stop_list.has(word)) if stop_list else distinct
+
+def content_words(works: DataFrame, stop_words: DataFrame, *keep: str) -> DataFrame:
+    """The columns to keep, and the abstract's `words` without stop words. Works with none left give no row."""
+    kept = blank_words(tokenize(works), stop_words, *keep).withColumn("words", computed_once(F.array_compact("words")))
+    return kept.where(F.size("words") > 0)
 
 
 def without_words(rows: DataFrame, excluded: DataFrame, col: str = "word") -> DataFrame:

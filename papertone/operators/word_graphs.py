@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from papertone.operators.lookups import SkewedRows
-from papertone.operators.tokens import each_word, thinned_vocabulary, tokenize, without_words
+from papertone.operators.tokens import blank_words, content_words, each_word, tokenize
 from papertone.session import parallel_tasks
 from papertone.storage.scratch import cached, staged
 from papertone.storage.sizes import fits_broadcast
@@ -35,11 +35,11 @@ def neighbour_links(works: DataFrame, stop_words: DataFrame) -> DataFrame:
     """`(word, neighbour, weight)` in both directions for different words that follow each other in an abstract."""
     n_pairs = F.size("words") - 1
     pairs = F.arrays_zip(F.slice("words", 1, n_pairs).alias("a"), F.slice("words", 2, n_pairs).alias("b"))
-    consecutive = tokenize(works).where(n_pairs > 0).select(F.inline(pairs)).where(F.col("a") != F.col("b"))
+    blanked = blank_words(tokenize(works), stop_words)
+    consecutive = blanked.where(n_pairs > 0).select(F.inline(pairs)).where(F.col("a") != F.col("b"))
     undirected = consecutive.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     counted = undirected.groupBy("a", "b").agg(F.count("*").alias("weight"))
-    kept = without_words(without_words(counted, stop_words, "a"), stop_words, "b")
-    return kept.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("word", "neighbour"), "weight")
+    return counted.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("word", "neighbour"), "weight")
 
 
 def word_centrality(works: DataFrame, stop_words: DataFrame, iterations: int = 10, damping: float = 0.85) -> DataFrame:
@@ -70,7 +70,7 @@ def expand_lexicon(
     work takes the mean of its words, and then every other word takes the mean of its works.
     """
     # The ids are written down at once, so that a retried task cannot hand them out differently later.
-    numbered = tokenize(works).select(F.monotonically_increasing_id(), thinned_vocabulary(stop_words))
+    numbered = content_words(works, stop_words).select(F.monotonically_increasing_id(), F.array_distinct("words"))
     written = staged(numbered.toDF("work", "words"))
     texts = written.repartition(max(written.rdd.getNumPartitions(), parallel_tasks(works.sparkSession)), "work")
     weight, n_works = F.col("weight"), F.count("*").alias("n_works")
@@ -79,7 +79,7 @@ def expand_lexicon(
     def with_known_values(words: DataFrame) -> DataFrame:
         known = {"positive": F.greatest(weight, F.lit(0)), "negative": F.greatest(-weight, F.lit(0))}
         values = {side: F.when(weight.isNull(), F.col(side)).otherwise(known[side]) for side in SIDES}
-        return without_words(words, stop_words).join(lexicon, "word", "left").withColumns(values)
+        return words.join(lexicon, "word", "left").withColumns(values)
 
     def step(linked: DataFrame) -> DataFrame:
         # The texts are partitioned by work, so neither this mean nor the join shuffles.

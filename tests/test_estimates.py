@@ -36,7 +36,9 @@ def test_the_estimated_cloud(spark, data_dir):
 
 def test_the_estimated_cloud_is_full_even_if_no_word_stands_out(spark):
     flat = store(spark, work(abstract=" ".join(f"w{n}" for n in range(5000))))
-    assert estimated_cloud(flat, stop_words(spark), error=0.01).count() == 100
+    filled = estimated_cloud(flat.union(store(spark, work(abstract="zz " * 500))), stop_words(spark, "w0"), error=0.01)
+    first_words = sorted(f"w{n}" for n in range(1, 5000))[:99]
+    assert rows(filled, "word") == [(word,) for word in ("zz", *first_words)]
 
 
 def test_distinct_counts(spark, data_dir):

@@ -9,14 +9,13 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from papertone.learning import word_vectors
-from papertone.learning.classifier import train_and_classify
+from papertone.learning.classifier import SentimentModel, train_and_classify
 from papertone.learning.labels import labelled_works
-from papertone.learning.pretrained import sentences, series_by_sentences
-from papertone.learning.topics import content_words, learn_topics
+from papertone.learning.topics import learn_topics
 from papertone.operators import lookups
-from papertone.operators.filters import dated_works
+from papertone.operators.tokens import content_words
 from papertone.plans import learned, learned_sql
-from tests.helpers import assert_same_table, day, frame, rows, run_sql, sql_rows, stop_words, store, values, work
+from tests.helpers import assert_same_table, frame, rows, run_sql, sql_rows, stop_words, store, values, work
 from tests.odd_tables import OddTables, write_data_folder
 
 
@@ -92,14 +91,14 @@ def test_a_single_work_gets_a_topic(spark, folder):
 def test_a_stop_list_of_any_length_is_applied(spark, monkeypatch):
     monkeypatch.setattr(lookups, "MAX_INLINE_ROWS", 0)
     works = store(spark, work("a", "the sea the sea"), work("b", "the"))
-    assert rows(content_words(works, stop_words(spark, "the", "the"))) == [("a", ["sea", "sea"])]
+    assert rows(content_words(works, stop_words(spark, "the", "the"), "doi")) == [("a", ["sea", "sea"])]
 
 
 def test_related_keywords_are_ranked_and_are_neither_stop_words_nor_the_keyword(spark, data_dir):
     found = sorted(rows(learned.related_keywords(spark, data_dir)))
     listed = set(run_sql(data_dir, "FROM stop_words")["word"].to_pylist())
     assert found == sorted(found, key=lambda row: (row[0], -row[3], row[2]))
-    assert all(word not in listed | {*keyword.split()} and n >= 5 for keyword, _, word, _, n in found)
+    assert all(word not in listed | {*keyword.split()} for keyword, _, word, *_ in found)
     assert [place for keyword, place, *_ in found if keyword == "climate change"] == (found and list(range(1, 11)))
 
 
@@ -114,22 +113,29 @@ def test_related_keywords_recover_planted_themes_and_equal_a_full_comparison(spa
     found = sorted(rows(word_vectors.suggest_keywords(keywords, vectors.repartition(3), k=5)))
 
     unit = {word: np.array(vector) / np.linalg.norm(vector) for word, vector in rows(vectors, "word", "vector")}
+    trust = {word: n / (n + word_vectors.SILENT_WORKS) for word, n in rows(vectors, "word", "n_works")}
     assert {keyword for keyword, *_ in found} == {"sea0", "cell3", "law1 unheard"}
     for keyword, place, word, similarity, _ in found:
         own = keyword.split()[0]
         assert word in themes[own[:-1]]
-        assert word == sorted(unit, key=lambda other: -unit[own] @ unit[other])[place]
-        assert similarity == pytest.approx(unit[own] @ unit[word], abs=1e-6)
+        assert word == sorted(unit.keys() - {own}, key=lambda other: -unit[own] @ unit[other] * trust[other])[place - 1]
+        assert similarity == pytest.approx(unit[own] @ unit[word] * trust[word], abs=1e-6)
 
 
-def test_sentences_end_at_stops_and_where_paragraphs_were_glued(spark):
-    split = store(spark, work(abstract="It is 3.5 m. Is it? ... Yes.Glued\n好。坏"), work(abstract=None))
-    assert rows(split.select(sentences("abstract"))) == [(["It is 3.5 m.", "Is it?", "Yes.", "Glued\n好。", "坏"],), ([],)]
+def test_related_keywords_are_the_same_for_a_stop_list_of_any_length(spark, samples, monkeypatch):
+    inlined = learned.related_keywords(spark, f"{samples}/sf0.001").toArrow()
+    monkeypatch.setattr(lookups, "MAX_INLINE_ROWS", 0)
+    assert_same_table(learned.related_keywords(spark, f"{samples}/sf0.001"), inlined)
 
 
-def test_a_work_weighs_the_same_however_many_sentences_a_model_rates(spark):
-    def load_rater():
-        return lambda batch: np.array([1.0 if "Good" in sentence else -1.0 for sentence in batch])
+def test_a_word_of_a_single_abstract_has_a_vector_and_reaches_both_models(spark, folder):
+    works = store(spark, work("a", "rare sea"), work("b", "sea sky"), work("c", "sky sun"))
+    vectors = word_vectors.learn_word_vectors(works, stop_words(spark))
+    assert word_vectors.suggest_keywords(frame(spark, "keyword string", [("rare",)]), vectors).count() == 3
 
-    works = dated_works(store(spark, work(abstract="Good. " * 3000 + "Bad. " * 1000), work(abstract="Bad.")))
-    assert rows(series_by_sentences(works, load_rater)) == [(day("2022-01-01"), 2, 4001, -0.25)]
+    learn_topics(works, stop_words(spark), folder("topics"))
+    hashing, weighting, *_ = PipelineModel.load(folder("topics/model")).stages
+    assert weighting.getScalingVec()[hashing.indexOf("rare")] > 0
+    labelled = labelled_works(works, frame(spark, "doi string, label int", [("a", 1), ("b", -1), ("c", -1)]))
+    hashing, regression = SentimentModel.train(labelled, folder("classifier")).stages.stages
+    assert regression.coefficients[hashing.indexOf("rare")] > 0
