@@ -1,43 +1,22 @@
-"""A compact summary of the stored DOIs, with which surely new works can skip the merge.
+"""A compact summary of the stored DOIs, with which surely new works can skip the merge."""
 
-It is a blocked Bloom filter kept as a table: each DOI sets a few bits of one 64-bit block. Building it is a
-grouping and asking it is a join, so it never has to fit in one machine's memory.
-"""
-
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from papertone.functions.columns import has_doi
+from papertone.operators.membership import KEYS_PER_BLOCK, bloom_blocks, with_membership
 from papertone.storage.tables import VersionedTable
 
-# With these, about 0.4% of new DOIs are taken for stored ones.
-DOIS_PER_BLOCK = 4
-BITS_PER_DOI = 6
-
 
 def _summary(spark: SparkSession, path: str) -> VersionedTable:
     """Each version is tagged with its number of blocks."""
     return VersionedTable(spark, path, "block bigint, bits bigint")
 
 
-def _block(n_blocks: int) -> Column:
-    return F.pmod(F.xxhash64("doi"), F.lit(n_blocks)).alias("block")
-
-
-def _bits() -> Column:
-    draws = F.xxhash64(F.lit("bits"), "doi")
-    places = (F.shiftright(draws, 6 * index).bitwiseAND(63).cast("int") for index in range(BITS_PER_DOI))
-    bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
-    return reduce(lambda left, right: left.bitwiseOR(right), bits)
-
-
 def save_doi_summary(works: DataFrame, path: str) -> None:
-    """Summarize the store's DOIs, at sixteen bits of filter per row."""
-    n_blocks = works.count() // DOIS_PER_BLOCK + 1
-    blocks = works.where(has_doi()).groupBy(_block(n_blocks)).agg(F.bit_or(_bits()).alias("bits"))
-    _summary(works.sparkSession, path).publish(blocks, str(n_blocks))
+    """Summarize the store's DOIs in a Bloom filter, at sixteen bits per row."""
+    n_blocks = works.count() // KEYS_PER_BLOCK + 1
+    _summary(works.sparkSession, path).publish(bloom_blocks(works.where(has_doi()), "doi", n_blocks), str(n_blocks))
 
 
 def screen_dois(records: DataFrame, path: str) -> DataFrame:
@@ -45,6 +24,4 @@ def screen_dois(records: DataFrame, path: str) -> DataFrame:
     summary = _summary(records.sparkSession, path)
     version = summary.current()
     incoming = records.where(has_doi()).groupBy("doi").agg(F.count("*").alias("n_records"))
-    probed = incoming.select("*", _block(int(version.tag))).join(summary.read(version), "block", "left")
-    wanted = _bits()
-    return probed.select("doi", "n_records", F.col("bits").bitwiseAND(wanted).eqNullSafe(wanted).alias("maybe_stored"))
+    return with_membership(incoming, "doi", summary.read(version), int(version.tag), "maybe_stored")

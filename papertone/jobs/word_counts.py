@@ -2,21 +2,41 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from papertone.functions.columns import has_doi, total
 from papertone.functions.dates import Day, parse_day
 from papertone.operators.clouds import word_frequencies
+from papertone.operators.lookups import SkewedRows
 from papertone.operators.tokens import each_word, tokenize, without_words
-from papertone.operators.versions import current_works, latest_versions
-from papertone.storage.sizes import as_filter
+from papertone.operators.versions import current_works, latest_versions, versions_of
+from papertone.storage.scratch import staged
 from papertone.storage.tables import VersionedTable
 
+# Beside each version: the parts of the store that it has counted, with their numbers of rows.
+COUNTED = "_counted/parts"
+PARTS = "part string, n_rows bigint"
+
+
+def _part() -> Column:
+    """Names the rows of one file, batch and harvest day. Files never change, so rows arrive only in new parts."""
+    return F.md5(F.to_json(F.struct(F.input_file_name(), "source_file", "update_date"))).alias("part")
+
+
+def _parts(works: DataFrame) -> DataFrame:
+    return staged(works.select(_part()).groupBy("part").agg(F.count("*").alias("n_rows")))
+
+
+def _known_by(works: DataFrame, day: Day | None) -> DataFrame:
+    if day is None:
+        return works
+    return works.where(F.col("update_date").isNull() | (F.col("update_date") <= str(parse_day(day))))
+
 
 @dataclass(frozen=True)
 class WordCounts:
-    """The table. Each version is tagged with the last harvest day that it includes."""
+    """The table. Each version notes which parts of the store it includes. The stop words must stay the same."""
 
     spark: SparkSession
     path: str
@@ -29,33 +49,43 @@ class WordCounts:
         """The current counts."""
         return self._table.read()
 
-    def build(self, works: DataFrame, stop_words: DataFrame, through: Day) -> None:
-        """Count the works as they stood after a harvest day. Dump rows, which have no such day, are included."""
-        day = str(parse_day(through))
-        self._table.publish(word_frequencies(current_works(_known_by(works, day)), stop_words), day)
+    def build(self, works: DataFrame, stop_words: DataFrame, through: Day | None = None) -> None:
+        """Count all works, or those harvested up to a day. Dump rows, which have no such day, are included."""
+        known = _known_by(works, through)
+        self._publish(word_frequencies(current_works(known), stop_words), _parts(known))
 
     def refresh(self, works: DataFrame, stop_words: DataFrame, through: Day | None = None) -> None:
-        """Take in later harvest days, up to `through` or all. A day must be complete before it is taken in.
+        """Make the table what `build` would, in whatever order and however late the rows have arrived.
 
-        The words of new versions are added and those of the versions they replace are taken back. Only those
-        texts are split. Words that fall to 0 are removed, and with no later day nothing happens.
+        For each DOI with a new row, the words of its latest version are added, and those of the latest among its
+        counted rows are taken back. Only those texts are split. Words that fall to 0 are removed, and without new
+        rows nothing is written. If counted parts are gone, as after a compaction, everything is counted again.
         """
-        counted = self._table.current().tag
-        day = str(parse_day(through)) if through else works.agg(F.max("update_date").cast("string")).first()[0]
-        if day is None or day <= counted:
-            return
-        later = works.where((F.col("update_date") > counted) & (F.col("update_date") <= day))
-        delivered_again = as_filter(later.where(has_doi()).select("doi"))
-        replaced = latest_versions(_known_by(works, counted)).join(delivered_again, "doi", "left_semi")
-        added = current_works(later).select("abstract", F.lit(1).alias("frequency"))
-        signed = added.union(replaced.select("abstract", F.lit(-1)))
-        changes = each_word(tokenize(signed), "frequency")
-        merged = self.read().unionByName(changes).groupBy("word").agg(F.sum("frequency").alias("frequency"))
-        self._table.publish(without_words(merged.where(F.col("frequency") > 0), stop_words), day)
-
-
-def _known_by(works: DataFrame, day: str) -> DataFrame:
-    return works.where(F.col("update_date").isNull() | (F.col("update_date") <= day))
+        known = _known_by(works, through)
+        counted = self.spark.read.schema(PARTS).parquet(f"{self._table.current().folder}/{COUNTED}")
+        parts = _parts(known)
+        if not counted.subtract(parts).isEmpty():
+            self._publish(word_frequencies(current_works(known), stop_words), parts)
+        elif not parts.subtract(counted).isEmpty():
+            merged = self.read().unionByName(_changes(known, counted)).groupBy("word")
+            counts = merged.agg(F.sum("frequency").alias("frequency")).where(F.col("frequency") > 0)
+            self._publish(without_words(counts, stop_words), parts)
+
+    def _publish(self, counts: DataFrame, parts: DataFrame) -> None:
+        with self._table.next_version() as version:
+            counts.write.parquet(version.folder)
+            parts.write.parquet(f"{version.folder}/{COUNTED}")
+
+
+def _changes(works: DataFrame, counted: DataFrame) -> DataFrame:
+    """`(word, frequency)` with 1 for each occurrence that the new rows bring, and -1 for each that they replace."""
+    flags = counted.select("part", F.lit(True).alias("is_counted"))
+    marked = SkewedRows(works.select("*", _part()), "part").join(flags, "left").drop("part")
+    new = marked.where(F.col("is_counted").isNull())
+    touched = staged(versions_of(marked, new))
+    added = latest_versions(touched).unionByName(new.where(~has_doi())).select("abstract", F.lit(1).alias("frequency"))
+    taken_back = latest_versions(touched.where("is_counted")).select("abstract", F.lit(-1))
+    return each_word(tokenize(added.union(taken_back)), "frequency")
 
 
 def count_changes(before: DataFrame, after: DataFrame) -> DataFrame:

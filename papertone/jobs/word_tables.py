@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from papertone.functions.columns import total
 from papertone.functions.dates import Day, parse_range
 from papertone.functions.text import keyword_words
 from papertone.operators.breakdowns import sentiment_by_word
@@ -18,11 +19,19 @@ from papertone.storage.tables import VersionedTable
 # Several buckets to a task keep the writing tasks about equally busy.
 BUCKETS_PER_TASK = 4
 
+# However few cores there are, a bucket holds the words of at most about this much text.
+TEXT_BYTES_PER_BUCKET = 1 << 30
+
 
 def _bucket(word: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(word), F.lit(buckets)).cast("int")
 
 
+def _n_buckets(works: DataFrame) -> int:
+    text_bytes = works.agg(total(F.octet_length("abstract"))).first()[0]
+    return max(text_bytes // TEXT_BYTES_PER_BUCKET + 1, BUCKETS_PER_TASK * parallel_tasks(works.sparkSession))
+
+
 @dataclass(frozen=True)
 class WordTable:
     """A table with a folder per hash bucket of `word`, and files sorted by word.
@@ -38,9 +47,12 @@ class WordTable:
     def _table(self) -> VersionedTable:
         return VersionedTable(self.spark, self.path, f"{self.schema}, bucket int")
 
-    def publish(self, rows: DataFrame, buckets: int | None = None) -> None:
+    def exists(self) -> bool:
+        """Whether the table has been published."""
+        return self._table.latest_tag() is not None
+
+    def publish(self, rows: DataFrame, buckets: int) -> None:
         """Replace the table. Rebalancing spreads the bucket of a very common word over many tasks."""
-        buckets = buckets or BUCKETS_PER_TASK * parallel_tasks(self.spark)
         dealt = rows.withColumn("bucket", _bucket(F.col("word"), buckets)).hint("rebalance", "bucket")
         with self._table.next_version(str(buckets)) as version:
             dealt.sortWithinPartitions("bucket", "word").write.partitionBy("bucket").parquet(version.folder)
@@ -64,7 +76,7 @@ def word_index_table(spark: SparkSession, path: str) -> WordTable:
 def build_word_index(works: DataFrame, path: str) -> WordTable:
     """Index the abstract of each DOI's latest version."""
     index = word_index_table(works.sparkSession, path)
-    index.publish(word_positions(latest_versions(works)))
+    index.publish(word_positions(latest_versions(works)), _n_buckets(works))
     return index
 
 
@@ -90,7 +102,7 @@ def word_days_table(spark: SparkSession, path: str) -> WordTable:
 def build_word_days(works: DataFrame, lexicon: DataFrame, path: str) -> WordTable:
     """Work out every word's daily series, so that a request for one word becomes a lookup."""
     table = word_days_table(works.sparkSession, path)
-    table.publish(sentiment_by_word(dated_works(works), lexicon, "creation_date"))
+    table.publish(sentiment_by_word(dated_works(works), lexicon, "creation_date"), _n_buckets(works))
     return table
 
 

@@ -11,12 +11,16 @@ from pyspark.sql.types import ArrayType, MapType, StringType
 from papertone.storage.scratch import staged
 from papertone.storage.sizes import fits_broadcast
 
+# A table travels in the plan only up to these sizes, which make 5 MB in all.
 MAX_INLINE_ROWS = 20_000
-MAX_INLINE_ROW_BYTES = 4_000
+MAX_INLINE_ROW_BYTES = 250
 
 # A key is hot if it holds this share of the rows, so at most 1 / HOT_SHARE keys can be.
 HOT_SHARE = 1e-4
 
+# A stream's rows are dealt over so many copies of a lookup that is too large to broadcast.
+STREAM_LANES = 16
+
 
 @dataclass(frozen=True)
 class InlineLookup:
@@ -39,7 +43,7 @@ class InlineLookup:
 
     def get_all(self, keys: Column | str) -> Column:
         """The values of those keys of an array that the table has, in order."""
-        return F.transform(F.filter(keys, self.has), self.get)
+        return F.array_compact(F.transform(keys, self.get))
 
 
 def _n_maps(n_keys: int) -> int:
@@ -80,13 +84,15 @@ class SkewedRows:
         """An inner or left join in which no task receives a hot key's rows.
 
         A small lookup is broadcast. Of a large one, only the entries of hot keys are, and the other rows are
-        shuffled. A stream's hot keys cannot be counted beforehand, so its batches are simply joined.
+        shuffled. A stream's hot keys cannot be counted beforehand, so all its keys are split over lanes.
         A loop can pass `small` from one earlier call of `fits_broadcast`.
         """
         if fits_broadcast(lookup) if small is None else small:
             return self.rows.join(F.broadcast(lookup), self.key, how)
         if self.rows.isStreaming:
-            return self.rows.join(lookup, self.key, how)
+            copies = lookup.withColumn("lane", F.explode(F.lit(list(range(STREAM_LANES)))))
+            dealt = self.rows.withColumn("lane", F.spark_partition_id() % STREAM_LANES)
+            return dealt.join(copies, [self.key, "lane"], how).drop("lane")
         hot = F.broadcast(self._hot_keys)
         hot_entries = F.broadcast(lookup.join(hot, self.key, "left_semi"))
         hot_rows = self.rows.join(hot, self.key, "left_semi").join(hot_entries, self.key, how)

@@ -101,10 +101,11 @@ def _chart_totals_and_frequencies(works: DataFrame, charts: DataFrame, lexicon:
     """The result of `chart_totals` and every word's frequency from one pass. The words are totalled under no day."""
     _, mentioned = _keyword_finder(charts)
     day = F.col("creation_date")
-    for_charts = F.struct(day, F.when(day.isNotNull(), mentioned).alias("keywords"))
+    keywords = computed_once(F.when(day.isNotNull(), mentioned))
+    searched = tokenize(with_real_dates(works)).withColumn("keywords", keywords)
+    scored = score_sentiment(searched, lexicon, only=F.array_size("keywords") > 0)
     for_cloud = F.struct(F.lit(None).cast("date").alias("creation_date"), F.col("words").alias("keywords"))
-    scored = score_sentiment(tokenize(with_real_dates(works)), lexicon)
-    totals = staged(_daily_totals(scored.select("score", F.inline(F.array(for_charts, for_cloud)))))
+    totals = staged(_daily_totals(scored.select("score", F.inline(F.array(F.struct(day, "keywords"), for_cloud)))))
     frequencies = totals.where(day.isNull()).select("keyword", "n_works").toDF("word", "frequency")
     return [_days_of_charts(charts, totals), frequencies]
 
@@ -136,3 +137,17 @@ def answer_lines(
     cloud = top_words(without_words(frequencies, stop_words), k).agg(F.collect_list(line)).scalar()
     cloud_lines = wanting_cloud.withColumn("cloud", cloud).select("request_id", F.inline("cloud"))
     return _series_lines(totals).unionByName(cloud_lines)
+
+
+def replies(
+    requests: DataFrame, works: DataFrame, lexicon: DataFrame, stop_words: DataFrame, k: int = CLOUD_SIZE
+) -> DataFrame:
+    """The lines of `answer_lines` with the `outcome` 'answered', and a line 0 for every request that has none.
+
+    That line's outcome is 'empty' for a valid request and 'rejected' for any other.
+    """
+    unanswered = F.when(_problem().isNull(), "empty").otherwise("rejected")
+    lines = answer_lines(requests, works, lexicon, stop_words, k)
+    joined = requests.select("request_id", unanswered.alias("unanswered")).join(lines, "request_id", "left")
+    outcome = F.when(F.col("line_no").isNull(), F.col("unanswered")).otherwise("answered").alias("outcome")
+    return joined.select("request_id", F.coalesce("line_no", F.lit(0)).alias("line_no"), outcome, "label", "value")

@@ -35,21 +35,26 @@ def sentiment_totals(tokenized: DataFrame, lexicon: DataFrame, *keys: Column | s
     )
 
 
-def score_sentiment(tokenized: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Add each tokenized work's `score`, and `hits`: the non-zero weights that make it up."""
+def score_sentiment(tokenized: DataFrame, lexicon: DataFrame, only: Column | None = None) -> DataFrame:
+    """Add each tokenized work's `score`, and `hits`: the non-zero weights that make it up.
+
+    With `only`, the words of works that do not meet that condition are not looked up, and those score 0.
+    """
     weighted = lexicon.where(F.col("weight") != 0)
+    scored_words = F.col("words") if only is None else F.when(only, F.col("words")).otherwise(F.array())
     if weights := inline_lookup(weighted, "word", "weight"):
-        with_hits = tokenized.withColumn("hits", computed_once(weights.get_all("words")))
+        with_hits = tokenized.withColumn("hits", computed_once(weights.get_all(scored_words)))
     else:
-        with_hits = _hits_by_join(tokenized, weighted)
+        with_hits = _hits_by_join(tokenized, scored_words, weighted)
     score = F.aggregate("hits", F.lit(0).cast("bigint"), lambda so_far, weight: so_far + weight)
     return with_hits.withColumn("score", score)
 
 
-def _hits_by_join(tokenized: DataFrame, lexicon: DataFrame) -> DataFrame:
+def _hits_by_join(tokenized: DataFrame, scored_words: Column, lexicon: DataFrame) -> DataFrame:
     """The way for a lexicon of any size. Texts are identified by their hash, which a retried task repeats."""
-    keyed = tokenized.withColumn("text_key", F.sha2(F.array_join("words", " "), 256))
-    occurrences = staged(each_word(keyed.select("text_key", "words").dropDuplicates(["text_key"]), "text_key"))
+    keyed = tokenized.withColumn("text_key", F.sha2(F.array_join(scored_words, " "), 256))
+    texts = keyed.select("text_key", scored_words.alias("words")).dropDuplicates(["text_key"])
+    occurrences = staged(each_word(texts, "text_key"))
     weights = SkewedRows(occurrences, "word").join(lexicon)
     hits = staged(weights.groupBy("text_key").agg(F.to_json(F.collect_list("weight")).alias("hits")))
     with_hits = SkewedRows(keyed, "text_key").join(hits, "left")

@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from papertone.functions.columns import has_doi
+from papertone.operators.membership import narrowed_to
+from papertone.storage.scratch import staged
 
 CONTENT = ("title", "authors", "abstract", "creation_date")
 
@@ -28,6 +30,20 @@ def current_works(works: DataFrame) -> DataFrame:
     return latest_versions(works).unionByName(works.where(~has_doi()))
 
 
+def counted_current_works(works: DataFrame) -> DataFrame:
+    """The rows of `current_works`, each with `n_deliveries`: the number of rows that it stands for."""
+    unidentified = works.where(~has_doi()).withColumn("n_deliveries", F.lit(1).cast("bigint"))
+    return latest_versions(works, F.count("*").alias("n_deliveries")).unionByName(unidentified)
+
+
+def versions_of(works: DataFrame, matches: DataFrame) -> DataFrame:
+    """All rows of the DOIs that have a matching row, and perhaps of a few others.
+
+    No other DOI can have a matching latest version, so choosing versions among these rows shuffles few texts.
+    """
+    return narrowed_to(works, staged(matches.where(has_doi()).select("doi")))
+
+
 def version_history(works: DataFrame) -> DataFrame:
     """One row per DOI and stretch of deliveries with equal content, with its dates and what changed.
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from papertone.functions.columns import computed_once
 from papertone.functions.text import words
+from papertone.operators.clouds import CLOUD_SIZE, word_cloud
 from papertone.operators.filters import filter_created
 from papertone.operators.ranking import top
 from papertone.operators.tokens import (
@@ -104,15 +105,16 @@ def _count_pairs(batches: Iterator[pa.RecordBatch], chosen: list[str]) -> Iterat
     yield pa.record_batch([names.take(a), names.take(b), *counts], ["word_a", "word_b", *_PAIR_COUNTS])
 
 
-def word_pairs(works: DataFrame, cloud: DataFrame) -> DataFrame:
-    """For each two words of a cloud that share a work: the works with each, with both, and their lift.
+def word_pairs(works: DataFrame, stop_words: DataFrame, k: int = CLOUD_SIZE) -> DataFrame:
+    """For each two of the cloud's `k` words that share a work: the works with each, with both, and their lift.
 
     No work's pairs are ever listed. Each task multiplies its works-by-words matrix of zeros and ones with
-    itself, and only those small products are shuffled and summed.
+    itself, and only those small products are shuffled and summed. The result has up to `k * (k - 1) / 2` rows, so
+    a `k` above `MAX_PAIRED_WORDS` is refused before anything is read.
     """
-    chosen = sorted(row.word for row in cloud.select("word").limit(MAX_PAIRED_WORDS + 1).collect())
-    if len(chosen) > MAX_PAIRED_WORDS:
+    if k > MAX_PAIRED_WORDS:
         raise ValueError(f"a cloud of at most {MAX_PAIRED_WORDS} words can be paired")
+    chosen = sorted(row.word for row in word_cloud(works, stop_words, k).select("word").collect())
     in_cloud = F.array_intersect("words", F.split(F.lit(" ".join(chosen)), " "))
     found = tokenize(works).where(F.size("words") > 0).select(in_cloud.alias("found"))
     schema = ", ".join(["word_a string", "word_b string", *(f"{name} bigint" for name in _PAIR_COUNTS)])

@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from papertone.functions.columns import has_doi
 from papertone.functions.dates import Day
 from papertone.jobs.service import read_answers, serve_requests
-from papertone.jobs.word_tables import build_word_days, look_up_series
+from papertone.jobs.word_tables import build_word_days, look_up_series, word_days_table
 from papertone.operators import breakdowns, filters, scoring, series
 from papertone.operators.tokens import TITLE_AND_ABSTRACT, tokenize
-from papertone.operators.versions import current_works, latest_versions
+from papertone.operators.versions import latest_versions, versions_of
 from papertone.plans.defaults import KEYWORD, START, STORE_END, YEAR_END
 from papertone.sources.data_folder import read_spread, read_table
 from papertone.storage.scratch import new_folder
@@ -119,7 +120,9 @@ def sentiment_series_latest(
     spark: SparkSession, data_dir: str, *, keyword: str = "neural network", start: Day = START, end: Day = STORE_END
 ) -> DataFrame:
     """A phrase's daily sentiment over titles and abstracts, counting each work once, in its latest version."""
-    current, lexicon = current_works(_works(spark, data_dir)), _lexicon(spark, data_dir)
+    works, lexicon = _works(spark, data_dir), _lexicon(spark, data_dir)
+    matches = filters.matching_works(works, keyword, start, end, TITLE_AND_ABSTRACT)
+    current = latest_versions(versions_of(works, matches)).unionByName(works.where(~has_doi()))
     return series.sentiment_series(current, keyword, start, end, lexicon, text_cols=TITLE_AND_ABSTRACT)
 
 
@@ -138,9 +141,10 @@ def precomputed_sentiment_series(
     end: Day = YEAR_END,
     output: str | None = None,
 ) -> DataFrame:
-    """Write the daily sentiment of every word, and look one keyword's series up in it without reading a text."""
-    output = output or new_folder(spark, "word-days")
-    word_days = build_word_days(_all_texts(spark, data_dir), _lexicon(spark, data_dir), output)
+    """Look a keyword's series up in the table of `word_day_sentiment`, which is built only if `output` lacks it."""
+    word_days = word_days_table(spark, output or new_folder(spark, "word-days"))
+    if not word_days.exists():
+        word_day_sentiment(spark, data_dir, output=word_days.path)
     return look_up_series(word_days, keyword, start, end)
 
 
@@ -187,7 +191,9 @@ def extreme_works(
     spark: SparkSession, data_dir: str, *, keyword: str = KEYWORD, start: Day = START, end: Day = YEAR_END, k: int = 3
 ) -> DataFrame:
     """Each month's most positive and most negative works on a keyword, in their latest versions."""
-    matches = filters.matching_works(latest_versions(_works(spark, data_dir)), keyword, start, end)
+    works = _works(spark, data_dir)
+    latest = latest_versions(versions_of(works, filters.matching_works(works, keyword, start, end)))
+    matches = filters.matching_works(latest, keyword, start, end)
     return breakdowns.extremes_per_month(matches, _lexicon(spark, data_dir), k)
 
 
@@ -215,5 +221,6 @@ def registrant_sentiment(
 
 def author_sentiment(spark: SparkSession, data_dir: str, *, keyword: str = KEYWORD) -> DataFrame:
     """For each author who writes on a keyword, the number and sentiment of those works in their latest versions."""
-    matches = filters.filter_keyword(latest_versions(_works(spark, data_dir)), keyword)
-    return breakdowns.sentiment_by_author(matches, _lexicon(spark, data_dir))
+    works = _works(spark, data_dir)
+    latest = latest_versions(versions_of(works, filters.filter_keyword(works, keyword)))
+    return breakdowns.sentiment_by_author(filters.filter_keyword(latest, keyword), _lexicon(spark, data_dir))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from papertone.functions.dates import Day
 from papertone.jobs.word_counts import WordCounts, count_changes
-from papertone.jobs.word_tables import build_word_index, search_index
+from papertone.jobs.word_tables import build_word_index, search_index, word_index_table
 from papertone.operators import clouds, tokens, vocabulary
 from papertone.operators.clouds import CLOUD_SIZE
 from papertone.plans.defaults import KEYWORD, START, YEAR_END
@@ -72,8 +72,10 @@ def word_index(spark: SparkSession, data_dir: str, *, output: str | None = None)
 def indexed_phrase_search(
     spark: SparkSession, data_dir: str, *, keyword: str = "climate change", output: str | None = None
 ) -> DataFrame:
-    """Build the word index, and find the current works that mention a phrase from the index alone."""
-    index = build_word_index(read_table(spark, data_dir, "stored_works"), output or new_folder(spark, "word-index"))
+    """Find the current works that mention a phrase from the word index, which is built only if `output` lacks it."""
+    index = word_index_table(spark, output or new_folder(spark, "word-index"))
+    if not index.exists():
+        word_index(spark, data_dir, output=index.path)
     return search_index(index, keyword)
 
 
@@ -102,8 +104,7 @@ def phrase_cloud(spark: SparkSession, data_dir: str, *, k: int = CLOUD_SIZE) ->
 
 def cloud_word_pairs(spark: SparkSession, data_dir: str, *, k: int = CLOUD_SIZE) -> DataFrame:
     """Which words of the cloud appear in the same works more often than chance would have it."""
-    works, stop_words = _corpus(spark, data_dir)
-    return vocabulary.word_pairs(works, clouds.word_cloud(works, stop_words, k))
+    return vocabulary.word_pairs(*_corpus(spark, data_dir), k)
 
 
 def stop_word_candidates(spark: SparkSession, data_dir: str, *, min_percent: int = 5) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from papertone.operators import components, lookups
 from papertone.operators.estimates import estimated_cloud
 from papertone.operators.ranking import top_per_group
+from papertone.operators.versions import versions_of
 from papertone.plans import graphs, ingest, records, sentiment, store, streams, words
 from papertone.session import settings
 from papertone.sources.data_folder import read_table
@@ -38,6 +39,9 @@ def nothing_is_small(spark, monkeypatch):
         sentiment.keyword_sentiment_chart,
         sentiment.score_works,
         sentiment.answer_requests,
+        sentiment.sentiment_series_latest,
+        sentiment.extreme_works,
+        words.word_counts_refresh,
         words.word_cloud,
         words.phrase_cloud,
         graphs.central_words,
@@ -84,6 +88,15 @@ def test_the_estimated_cloud_takes_a_stop_list_of_any_length(spark, data_dir, no
     assert rows(estimated_cloud(works, stop_words, k=2)) == rows(words.word_cloud(spark, data_dir, k=2))
 
 
+@pytest.mark.parametrize("max_bytes", [0, 1 << 20])
+def test_only_the_versions_of_matching_works_reach_the_shuffle(spark, monkeypatch, max_bytes):
+    monkeypatch.setattr(sizes, "MAX_BROADCAST_BYTES", max_bytes)
+    works = spark.range(20_000).selectExpr("string(id % 10000) AS doi", "id")
+    narrowed = versions_of(works, works.where("id < 100"))
+    assert narrowed.where("id % 10000 < 100").count() == 200 and narrowed.count() < 400
+    assert "SortMergeJoin" not in physical_plan(narrowed)
+
+
 def test_groups_are_also_cut_in_lanes_when_k_is_large(spark):
     numbers = spark.range(5000).withColumn("group", F.col("id") % 2)
     first = top_per_group(numbers, ["group"], ["id"], 1500)

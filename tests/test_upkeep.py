@@ -11,9 +11,13 @@ from papertone.jobs.word_counts import WordCounts
 from papertone.jobs.word_tables import build_word_days, build_word_index, look_up_series, search_index
 from papertone.operators.series import sentiment_series
 from papertone.operators.versions import version_history
+from papertone.plans.sentiment import precomputed_sentiment_series
+from papertone.plans.words import indexed_phrase_search
+from papertone.sources.csv_files import append_csv
 from papertone.sources.store import append_parquet, read_store
 from papertone.storage import files
 from papertone.storage.quarantine import Quarantine
+from papertone.storage.tables import VersionedTable
 from tests.helpers import Stop, bag, day, frame, lexicon, physical_plan, rows, stop_words, store, values, work
 
 
@@ -103,6 +107,36 @@ def test_refreshed_word_counts_take_back_replaced_versions_once(spark, folder):
         assert dict(rows(counts.read())) == {"new": 2, "shared": 2}
 
 
+def test_refreshed_word_counts_equal_a_recount_however_late_rows_arrive(spark, folder):
+    counts, stop, path = WordCounts(spark, folder("t")), stop_words(spark), folder("store")
+    arrivals = [
+        ([work("b", "sea", updated="2024-01-02"), work("c", "dumped sea")], {"sea": 3, "dumped": 1}),
+        ([work("a", "older"), work("b", "bay", updated="2024-01-02")], {"sea": 2, "dumped": 1, "bay": 1}),
+        ([work("c", "sky", updated="2024-01-03"), work(None, "sky")], {"sea": 1, "bay": 1, "sky": 2}),
+    ]
+    append_parquet(store(spark, work("a", "sea", updated="2024-01-02")), path)
+    counts.build(read_store(spark, path), stop)
+    for late_rows, recount in arrivals:
+        append_parquet(store(spark, *late_rows), path)
+        counts.refresh(read_store(spark, path), stop)
+        assert dict(rows(counts.read())) == recount
+    counts.refresh(read_store(spark, path), stop)
+    assert VersionedTable(spark, folder("t")).current().number == 4
+
+    compaction.compact_folder(spark, path, path)
+    counts.refresh(read_store(spark, path), stop)
+    append_csv(store(spark, work("a", "sky", updated="2024-01-04")), path)
+    counts.refresh(read_store(spark, path), stop)
+    assert dict(rows(counts.read())) == {"bay": 1, "sky": 3}
+
+
+@pytest.mark.parametrize("query", [precomputed_sentiment_series, indexed_phrase_search])
+def test_a_second_lookup_writes_nothing_and_needs_no_text(spark, samples, folder, query):
+    first = bag(query(spark, f"{samples}/sf0.001", output=folder("t")))
+    assert bag(query(spark, folder("no such data"), output=folder("t"))) == first
+    assert first and VersionedTable(spark, folder("t")).current().number == 1
+
+
 def test_the_index_keeps_all_positions_and_finds_phrases_in_one_bucket_per_word(spark, folder):
     works = store(spark, work("a", "to be or not to be"), work("b", "be to"), work("c", "to be"), work(None, "to be"))
     index = build_word_index(works.union(store(spark, work("c", "replaced", updated="2024-01-01"))), folder("t"))
