@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from papertone import schemas
 from papertone.functions.columns import total
 from papertone.functions.dates import Day
 from papertone.jobs import loads
@@ -12,6 +13,7 @@ from papertone.operators.filters import matching_works
 from papertone.operators.normalize import FEEDS
 from papertone.operators.scoring import mean_score, sentiment_totals
 from papertone.operators.tokens import tokenize
+from papertone.operators.versions import counted_current_works
 from papertone.plans.defaults import BACKFILL_END, DAILY_END, KEYWORD, START
 from papertone.sources import dumps, pages
 from papertone.sources.csv_files import read_csv_folder, split_csv_bodies
@@ -21,6 +23,7 @@ from papertone.sources.store import read_store, read_store_with_origin
 from papertone.storage.quarantine import Quarantine
 from papertone.storage.scratch import new_folder
 from papertone.storage.tables import publish_table
+from papertone.streaming.replay import land_shared_folder
 
 
 def dump_ingest(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -103,6 +106,23 @@ def unwrap_api_pages(spark: SparkSession, data_dir: str, *, output: str | None =
     )
 
 
+def feeds_to_shared_folder(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, load: str = "feeds"
+) -> DataFrame:
+    """Run all three loads into the folder of the earlier Parquet and CSV files, and read each work's current version.
+
+    The data folder is only read, so its stored works and CSV files are first laid out below `output`.
+    """
+    output = output or new_folder(spark, "shared")
+    folder, quarantine = f"{output}/works", f"{output}/quarantine"
+    land_shared_folder(spark, data_dir, folder)
+    _, *responses = read_raw_feeds(spark, data_dir)
+    files = read_spread(spark, data_dir, "dump_files")
+    loads.load_shared_folder(files, *responses, folder, quarantine, load, START, BACKFILL_END)
+    current = counted_current_works(typed_works(read_store(spark, folder, quarantine=quarantine), "update_date"))
+    return current.select(*schemas.WORK_COLUMNS, "update_date", "n_deliveries")
+
+
 def _load_feeds(spark: SparkSession, data_dir: str, output: str | None, load: str) -> str:
     output = output or new_folder(spark, "feeds")
     store = f"{output}/store"

@@ -92,3 +92,20 @@ counts AS (
     ))
     WHERE {NO_STOP_WORD} GROUP BY word
 ) {cloud("counts")}"""
+
+CURRENT_WORKS_OF_SHARED_FOLDER = f"""
+WITH delivered AS (
+    SELECT * EXCLUDE (file_format, source_file) FROM ({MIXED_WORKS})
+    UNION ALL BY NAME SELECT * EXCLUDE (source_file) FROM ({DUMP_WORKS})
+    UNION ALL BY NAME SELECT * EXCLUDE (harvest_id) FROM ({BACKFILL_WORKS})
+    UNION ALL BY NAME FROM (
+        WITH RECURSIVE {feeds.OFFSET_WALK}
+        SELECT update_date, {feeds.work_columns("daily")} FROM {feeds.records("visited")} WHERE doi IS NOT NULL
+    )
+)
+SELECT doi, title, authors, abstract, creation_date, update_date,
+    if(doi = '', 1, count(*) OVER (PARTITION BY doi)) AS n_deliveries
+FROM delivered
+QUALIFY doi = '' OR row_number() OVER (
+    PARTITION BY doi ORDER BY update_date DESC NULLS LAST, title, authors, abstract, creation_date NULLS FIRST
+) = 1"""

@@ -6,25 +6,29 @@ The folder `output` holds a stream's tables and its checkpoint, so a second call
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from papertone.functions.dates import Day
 from papertone.operators.clouds import CLOUD_SIZE
+from papertone.operators.series import sort_series
 from papertone.operators.tokens import ABSTRACT, TITLE_AND_ABSTRACT
-from papertone.plans.defaults import KEYWORD, START, YEAR_END
+from papertone.plans.defaults import DAILY_END, KEYWORD, START, YEAR_END
+from papertone.session import run_together
 from papertone.sources.data_folder import read_spread, read_table
 from papertone.sources.mixed_folder import typed_works
 from papertone.sources.store import read_store_with_origin
 from papertone.storage.scratch import new_folder
 from papertone.streaming import charts, ingest, latest, service
-from papertone.streaming.replay import replay_table, run_to_end
+from papertone.streaming.replay import Replay, land_shared_folder
+from papertone.streaming.shared_folder import read_store_stream, stream_csv_rejects
 
 
 class _Folders:
-    """The folders of one stream."""
+    """The folders of one stream, and the replay that feeds it."""
 
     def __init__(self, spark: SparkSession, output: str | None):
         root = output or new_folder(spark, "stream")
-        self.landing = f"{root}/landing"
+        self.replay = Replay(spark, f"{root}/landing")
         self.works = f"{root}/works"
         self.result = f"{root}/result"
         self.quarantine = f"{root}/quarantine"
@@ -33,8 +37,8 @@ class _Folders:
 
 def _ingested(spark: SparkSession, data_dir: str, table: str, feed: str, output: str | None) -> DataFrame:
     at = _Folders(spark, output)
-    responses = replay_table(spark, data_dir, table, at.landing)
-    run_to_end(ingest.stream_ingest, responses, at.works, at.quarantine, at.checkpoint, feed)
+    responses = at.replay.table(data_dir, table)
+    at.replay.run(ingest.stream_ingest, responses, at.works, at.quarantine, at.checkpoint, feed)
     return typed_works(read_store_with_origin(spark, at.works), "response_id", "item_no", "update_date")
 
 
@@ -53,17 +57,17 @@ def stream_pages_to_sentiment(
 ) -> DataFrame:
     """Go from landing daily pages straight to a live monthly series for a keyword."""
     at, lexicon = _Folders(spark, output), read_table(spark, data_dir, "lexicon")
-    responses = replay_table(spark, data_dir, "offset_pages", at.landing)
+    responses = at.replay.table(data_dir, "offset_pages")
     folders = (at.works, at.quarantine, at.result, at.checkpoint)
-    run_to_end(ingest.stream_ingest_with_series, responses, keyword, lexicon, *folders)
+    at.replay.run(ingest.stream_ingest_with_series, responses, keyword, lexicon, *folders)
     return ingest.monthly_series_table(spark, at.result).read().drop("score_sum")
 
 
 def stream_harvest_counts(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Monitor the running harvests: responses, failures and delivered records per feed and hour."""
     at = _Folders(spark, output)
-    responses = (replay_table(spark, data_dir, table, at.landing) for table in ("cursor_pages", "offset_pages"))
-    run_to_end(ingest.stream_response_counts, *responses, at.result, at.checkpoint)
+    responses = (at.replay.table(data_dir, table) for table in ("cursor_pages", "offset_pages"))
+    at.replay.run(ingest.stream_response_counts, *responses, at.result, at.checkpoint)
     return ingest.harvest_counts_table(spark, at.result).read()
 
 
@@ -78,15 +82,15 @@ def stream_sentiment_series(
 ) -> DataFrame:
     """Keep a keyword's chart current as works are appended to the store."""
     at, lexicon = _Folders(spark, output), read_table(spark, data_dir, "lexicon")
-    works = replay_table(spark, data_dir, "stored_works", at.landing)
-    run_to_end(charts.stream_sentiment_series, works, keyword, start, end, lexicon, at.result, at.checkpoint)
+    works = at.replay.table(data_dir, "stored_works")
+    at.replay.run(charts.stream_sentiment_series, works, keyword, start, end, lexicon, at.result, at.checkpoint)
     return charts.series_table(spark, at.result).read()
 
 
 def _live_cloud(spark: SparkSession, data_dir: str, k: int, texts: tuple[str, ...], output: str | None) -> DataFrame:
     at, stop_words = _Folders(spark, output), read_table(spark, data_dir, "stop_words")
-    works = replay_table(spark, data_dir, "stored_works", at.landing)
-    run_to_end(charts.stream_word_frequencies, works, stop_words, at.result, at.checkpoint, k, texts)
+    works = at.replay.table(data_dir, "stored_works")
+    at.replay.run(charts.stream_word_frequencies, works, stop_words, at.result, at.checkpoint, k, texts)
     return charts.cloud_table(spark, at.result).read()
 
 
@@ -104,20 +108,48 @@ def stream_word_frequencies(
     return _live_cloud(spark, data_dir, k, TITLE_AND_ABSTRACT, output)
 
 
+def stream_mixed_folder_charts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    keyword: str = KEYWORD,
+    start: Day = START,
+    end: Day = DAILY_END,
+    output: str | None = None,
+) -> DataFrame:
+    """Keep a keyword's chart and the word cloud current over the folder in which the feeds leave Parquet and CSV."""
+    at = _Folders(spark, output)
+    lexicon, stop_words = (read_table(spark, data_dir, table) for table in ("lexicon", "stop_words"))
+    land_shared_folder(spark, data_dir, at.works, at.replay.batches)
+    per_batch = (at.replay.files_per_batch(at.works, pattern) for pattern in ("*.parquet", "*.csv"))
+    works, series, cloud = read_store_stream(spark, at.works, *per_batch), f"{at.result}/series", f"{at.result}/cloud"
+    chart = (keyword, start, end, lexicon)
+    running = (
+        at.replay.start(charts.stream_sentiment_series, works, *chart, series, f"{at.checkpoint}/series"),
+        at.replay.start(charts.stream_word_frequencies, works, stop_words, cloud, f"{at.checkpoint}/cloud"),
+        at.replay.start(stream_csv_rejects, spark, at.works, at.quarantine, f"{at.checkpoint}/rejects"),
+    )
+    run_together(spark, *(stream.awaitTermination for stream in running))
+    days, words = sort_series(charts.series_table(spark, series).read()), charts.cloud_table(spark, cloud).read()
+    both = days.select(F.lit("sentiment"), "position", F.col("creation_date").cast("string"), "n_works", "sentiment")
+    both = both.union(words.select(F.lit("cloud"), "position", "word", "frequency", "weight"))
+    return both.toDF("chart", "position", "label", "n", "value")
+
+
 def stream_open_charts(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Keep the charts of all open requests current from one stream of works."""
     at = _Folders(spark, output)
     requests, lexicon = (read_table(spark, data_dir, table) for table in ("chart_requests", "lexicon"))
-    works = replay_table(spark, data_dir, "stored_works", at.landing)
-    run_to_end(charts.stream_charts, works, requests, lexicon, at.result, at.checkpoint)
+    works = at.replay.table(data_dir, "stored_works")
+    at.replay.run(charts.stream_charts, works, requests, lexicon, at.result, at.checkpoint)
     return charts.open_charts_table(spark, at.result).read().drop("score_sum")
 
 
 def stream_latest_works(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Keep a table of each DOI's current version by upserting the stream of deliveries."""
     at = _Folders(spark, output)
-    works = replay_table(spark, data_dir, "stored_works", at.landing)
-    run_to_end(latest.stream_latest_versions, works, at.works, at.quarantine, at.checkpoint)
+    works = at.replay.table(data_dir, "stored_works")
+    at.replay.run(latest.stream_latest_versions, works, at.works, at.quarantine, at.checkpoint)
     return latest.read_latest_works(spark, at.works)
 
 
@@ -132,15 +164,25 @@ def stream_sentiment_latest(
 ) -> DataFrame:
     """Keep a keyword's series current while new versions of works replace what the old ones contributed."""
     at, lexicon = _Folders(spark, output), read_table(spark, data_dir, "lexicon")
-    works = replay_table(spark, data_dir, "stored_works", at.landing)
-    run_to_end(latest.stream_latest_series, works, keyword, start, end, lexicon, at.works, at.result, at.checkpoint)
+    works = at.replay.table(data_dir, "stored_works")
+    at.replay.run(latest.stream_latest_series, works, keyword, start, end, lexicon, at.works, at.result, at.checkpoint)
     return latest.latest_series_table(spark, at.result).read().drop("score_sum")
 
 
 def stream_answer_requests(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Run the sentiment service continuously: answer each request from the store as it arrives."""
     at, lexicon = _Folders(spark, output), read_table(spark, data_dir, "lexicon")
-    requests = replay_table(spark, data_dir, "chart_requests", at.landing)
+    requests = at.replay.table(data_dir, "chart_requests")
     read_works = partial(read_spread, spark, data_dir, "stored_works")
-    run_to_end(service.stream_answers, requests, read_works, lexicon, at.result, at.quarantine, at.checkpoint)
+    at.replay.run(service.stream_answers, requests, read_works, lexicon, at.result, at.quarantine, at.checkpoint)
     return service.read_series_answers(spark, at.result)
+
+
+def stream_request_service(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Run the whole service continuously: answer series and cloud requests as they arrive, each with an outcome."""
+    at = _Folders(spark, output)
+    word_lists = (read_table(spark, data_dir, table) for table in ("lexicon", "stop_words"))
+    requests = at.replay.table(data_dir, "chart_requests")
+    read_works = partial(read_spread, spark, data_dir, "stored_works")
+    at.replay.run(service.stream_replies, requests, read_works, *word_lists, at.result, at.quarantine, at.checkpoint)
+    return service.read_replies(spark, at.result)

@@ -1,6 +1,8 @@
 """What the streams must have published once they have read everything, in DuckDB's SQL."""
 
 from papertone.plans import feeds_sql as feeds
+from papertone.plans.ingest_sql import MIXED_WORKS
+from papertone.plans.sentiment_sql import ANSWER_LINES
 from papertone.plans.shared_sql import (
     LATEST,
     MEAN_SCORE,
@@ -56,3 +58,19 @@ SERIES_OF_LATEST_ABSTRACTS = f"""
 WITH {LATEST}, {scored("current_works")}
 SELECT day AS creation_date, count(*) AS n_works, {MEAN_SCORE} AS sentiment
 FROM scored WHERE {matches()} GROUP BY day"""
+
+CHARTS_OF_MIXED_WORKS = f"""
+WITH {scored(f"({MIXED_WORKS})")},
+counts AS (SELECT word, count(*) AS frequency FROM occurrences WHERE {NO_STOP_WORD} GROUP BY word)
+SELECT 'sentiment' AS chart, row_number() OVER (ORDER BY day)::INT AS position, day::VARCHAR AS label, count(*) AS n,
+    {MEAN_SCORE} AS value
+FROM scored WHERE {matches(end="2024-09-30")} GROUP BY day
+UNION ALL SELECT 'cloud', position, word, frequency, weight FROM ({cloud("counts")})"""
+
+REPLIES_WITH_OUTCOMES = f"""
+WITH {scored()}, {VALID_SERIES_REQUESTS}
+SELECT request_id, coalesce(line_no, 0) AS line_no,
+    CASE WHEN line_no IS NOT NULL THEN 'answered'
+        WHEN flag = 1 OR request_id IN (SELECT request_id FROM valid) THEN 'empty' ELSE 'rejected' END AS outcome,
+    label, value
+FROM chart_requests LEFT JOIN ({ANSWER_LINES}) USING (request_id)"""

@@ -1,34 +1,61 @@
 """What all streams share: reading a folder, starting a query, and making each batch count once."""
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from hashlib import sha256
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from papertone.session import SHUFFLE_PARTITIONS, settings
 from papertone.storage import files
 from papertone.storage.tables import KeyedTable, VersionedTable
 
-# Copies of one response are first thinned out in this many lanes, so that no task has to read them all.
-COPY_LANES = 64
+# A batch takes files of at most this size in all, or one file that is larger.
+MAX_BATCH_BYTES = 64 << 30
 
 # By default Spark passes over a file that is a week older than the newest one it has seen.
 ANY_FILE_AGE = "36500d"
 
+# A task remembers so many ids to drop their copies. Those that it misses are dropped after the shuffle.
+MAX_REMEMBERED_IDS = 1 << 20
 
-def read_folder_stream(spark: SparkSession, folder: str, schema: str, files_per_batch: int = 1000) -> DataFrame:
-    """The Parquet files of a folder as a stream, in batches of a bounded number of files."""
-    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
-    return reader.parquet(folder)
+
+def bounded_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of files of any age, whose batches are bounded by bytes, or else by a number of files."""
+    bound = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": MAX_BATCH_BYTES}
+    return spark.readStream.options(maxFileAge=ANY_FILE_AGE, **bound)
+
+
+def read_folder_stream(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+    """The Parquet files of a folder as a stream of bounded batches."""
+    return bounded_reader(spark, files_per_batch).schema(schema).parquet(folder)
+
+
+def _is_first_in_task(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    seen = np.empty(0, np.int64)
+    for batch in batches:
+        ids, firsts = np.unique(batch.to_numpy(), return_index=True)
+        is_new, is_first = ~np.isin(ids, seen, assume_unique=True), np.zeros(len(batch), bool)
+        is_first[firsts[is_new]] = True
+        seen = np.append(seen, ids[is_new])[-MAX_REMEMBERED_IDS:]
+        yield pa.array(is_first)
+
+
+def thinned(responses: DataFrame) -> DataFrame:
+    """One feed's responses without the copies that a task has just read, so that no id is hot in a later shuffle.
+
+    Only the ids pass through Python, and nothing is shuffled or kept as state.
+    """
+    return responses.where(F.arrow_udf(_is_first_in_task, "boolean").asNondeterministic()("response_id"))
 
 
 def without_copies(responses: DataFrame, key: Sequence[str] = ("response_id",)) -> DataFrame:
     """Each response once. There is no watermark, because a copy can land weeks late; the state holds only ids."""
-    in_lanes = responses.withColumn("lane", F.spark_partition_id() % COPY_LANES)
-    return in_lanes.dropDuplicates([*key, "lane"]).drop("lane").dropDuplicates(list(key))
+    return responses.dropDuplicates(list(key))
 
 
 def _pin_arguments(spark: SparkSession, checkpoint: str, arguments: Sequence[object]) -> None:

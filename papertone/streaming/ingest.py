@@ -16,7 +16,7 @@ from papertone.session import run_together
 from papertone.sources.pages import DOI_ONLY, is_page, parse_responses, response_rejects, with_rejects
 from papertone.storage.scratch import cached
 from papertone.storage.tables import VersionedTable
-from papertone.streaming.batches import publish_once, start_stream, without_copies
+from papertone.streaming.batches import publish_once, start_stream, thinned, without_copies
 from papertone.streaming.charts import SERIES_REFRESH, TOTALS, add_totals
 
 LANDING_POLL = "1 minute"
@@ -34,7 +34,7 @@ def harvest_counts_table(spark: SparkSession, path: str) -> VersionedTable:
 
 
 def _new_pages(responses: DataFrame) -> DataFrame:
-    return without_copies(with_rejects(parse_responses(responses)))
+    return without_copies(with_rejects(parse_responses(thinned(responses))))
 
 
 def _delivery(checked: DataFrame, feed: str) -> Delivery:
@@ -90,7 +90,7 @@ def stream_ingest_with_series(
 
 
 def _outcomes(responses: DataFrame, feed: str) -> DataFrame:
-    return parse_responses(responses, DOI_ONLY).select(
+    return parse_responses(thinned(responses), DOI_ONLY).select(
         F.lit(feed).alias("feed"),
         "response_id",
         F.to_date("fetched_at").alias("fetch_date"),

@@ -1,6 +1,7 @@
-"""Feeding a finished table through a stream, to build that stream's state and results from history."""
+"""Feeding finished tables through a stream, to build that stream's state and results from history."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,38 +9,65 @@ from pyspark.sql.streaming import StreamingQuery
 
 from papertone import schemas
 from papertone.session import SHUFFLE_PARTITIONS, parallel_tasks, settings
+from papertone.sources.csv_files import unpack_csv_bodies
 from papertone.sources.data_folder import read_table, table_path
 from papertone.storage import files
-from papertone.storage.commits import append_once
-from papertone.streaming.batches import read_folder_stream
+from papertone.storage.commits import FileLayout, append_once
+from papertone.streaming.batches import MAX_BATCH_BYTES, read_folder_stream
 
+# A stream keeps its number of state partitions for good, so there is one for at most this much of its history.
+BYTES_PER_STATE_PARTITION = 8 << 30
 
-def replay_table(spark: SparkSession, data_dir: str, name: str, landing: str, batches: int = 3) -> DataFrame:
-    """A table's unchanged rows as a stream of about so many batches.
 
-    A stream takes whole files, so a table with too few of them is cut up below `landing`. That happens once:
-    a restart reads the same pieces. Any other table is read where it is.
-    """
-    folder, cut_up = table_path(data_dir, name), f"{landing}/{name}"
-    if files.exists(spark, cut_up) or files.count(spark, folder, "*.parquet") < batches:
-        table = read_table(spark, data_dir, name)
-        per_file = ceil(table.count() / (batches * max(2, table.rdd.getNumPartitions())))
+def land_in_pieces(table: DataFrame, folder: str, batches: int) -> None:
+    """Put a table's unchanged rows in a folder, once, in enough files for so many batches."""
+    per_file = ceil(table.count() / (batches * max(2, table.rdd.getNumPartitions())))
+    pieces = FileLayout(lambda rows, path: rows.write.option("maxRecordsPerFile", per_file).parquet(path))
+    append_once(table, folder, "pieces", pieces)
 
-        def write_pieces(rows: DataFrame, path: str) -> None:
-            rows.write.option("maxRecordsPerFile", per_file).parquet(path)
 
-        append_once(table, cut_up, "pieces", write_pieces)
-        folder = cut_up
-    files_per_batch = ceil(files.count(spark, folder, "*.parquet") / batches)
-    return read_folder_stream(spark, folder, schemas.TABLES[name], files_per_batch)
+def land_shared_folder(spark: SparkSession, data_dir: str, folder: str, batches: int = 1) -> None:
+    """Lay out a data folder's stored works and CSV files as the one folder that the feeds share. This happens once."""
+    land_in_pieces(read_table(spark, data_dir, "stored_works"), folder, batches)
+    unpack_csv_bodies(read_table(spark, data_dir, "csv_batches"), folder, "earlier")
 
 
-def run_to_end(start: Callable[..., StreamingQuery], stream: DataFrame, *arguments: object) -> None:
-    """Start a streaming job with its arguments, and wait until it has taken in everything that is there.
+@dataclass
+class Replay:
+    """One replay, in at least `batches` batches. It sizes them, and the streams' state, by the bytes of its input."""
 
-    Spark never merges small partitions of a stream's state, so the job gets no more of them than there are cores.
-    """
-    spark = stream.sparkSession
-    with settings(spark, {SHUFFLE_PARTITIONS: parallel_tasks(spark)}):
-        query = start(stream, *arguments, every=None)
-    query.awaitTermination()
+    spark: SparkSession
+    landing: str
+    batches: int = 3
+    n_bytes: int = 0
+
+    def files_per_batch(self, folder: str, pattern: str) -> int:
+        """How many of a folder's files of one kind make a batch."""
+        size = files.size(self.spark, folder)
+        self.n_bytes = max(self.n_bytes, size)
+        n_batches = max(self.batches, ceil(size / MAX_BATCH_BYTES))
+        return max(ceil(files.count(self.spark, folder, pattern) / n_batches), 1)
+
+    def table(self, data_dir: str, name: str) -> DataFrame:
+        """A table's unchanged rows as a stream.
+
+        A stream takes whole files, so a table with too few of them is cut up below `landing`. That happens once:
+        a restart reads the same pieces. Any other table is read where it is.
+        """
+        folder, cut_up = table_path(data_dir, name), f"{self.landing}/{name}"
+        if files.exists(self.spark, cut_up) or files.count(self.spark, folder, "*.parquet") < self.batches:
+            land_in_pieces(read_table(self.spark, data_dir, name), folder := cut_up, self.batches)
+        return read_folder_stream(self.spark, folder, schemas.TABLES[name], self.files_per_batch(folder, "*.parquet"))
+
+    def start(self, start: Callable[..., StreamingQuery], *arguments: object) -> StreamingQuery:
+        """Start a streaming job with its arguments, to take in everything that is there and stop.
+
+        Spark never merges small partitions of a stream's state, so a small input gets no more than there are cores.
+        """
+        partitions = max(parallel_tasks(self.spark), ceil(self.n_bytes / BYTES_PER_STATE_PARTITION))
+        with settings(self.spark, {SHUFFLE_PARTITIONS: partitions}):
+            return start(*arguments, every=None)
+
+    def run(self, start: Callable[..., StreamingQuery], *arguments: object) -> None:
+        """Start a streaming job, and wait until it has stopped."""
+        self.start(start, *arguments).awaitTermination()

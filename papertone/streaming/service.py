@@ -1,4 +1,4 @@
-"""The sentiment service as a stream: each request is answered from the store as it arrives."""
+"""The analytics service as a stream: each request is answered from the store as it arrives."""
 
 from collections.abc import Callable
 from functools import partial
@@ -6,13 +6,33 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from papertone.operators.requests import request_rejects, series_answers
+from papertone.operators.requests import replies, request_rejects, series_answers
 from papertone.session import run_together
 from papertone.storage.commits import append_once
 from papertone.storage.quarantine import Quarantine
 from papertone.streaming.batches import start_stream
 
 SERIES_ANSWERS = "request_id bigint, creation_date date, n_works bigint, sentiment double"
+REPLIES = "request_id bigint, line_no int, outcome string, label string, value double"
+
+REQUEST_POLL = "5 seconds"
+
+
+def _serve(
+    requests: DataFrame,
+    answer: Callable[[DataFrame], DataFrame],
+    output: str,
+    quarantine: str,
+    checkpoint: str,
+    every: str | None,
+) -> StreamingQuery:
+    spark = requests.sparkSession
+
+    def serve(batch: DataFrame, batch_name: str) -> None:
+        reject = partial(Quarantine(spark, quarantine).add, request_rejects(batch), batch_name)
+        run_together(spark, lambda: append_once(answer(batch), output, batch_name), reject)
+
+    return start_stream(requests, serve, checkpoint, every)
 
 
 def stream_answers(
@@ -22,23 +42,38 @@ def stream_answers(
     answers: str,
     quarantine: str,
     checkpoint: str,
-    every: str | None = "5 seconds",
+    every: str | None = REQUEST_POLL,
 ) -> StreamingQuery:
     """Append the series of each valid request to `answers`, exactly once, and quarantine invalid requests.
 
     `read_works` is called for every batch, so that answers include the works stored since the stream began.
     All requests of a batch share one pass over them.
     """
-    spark = requests.sparkSession
+    places = (answers, quarantine, checkpoint)
+    return _serve(requests, lambda batch: series_answers(batch, read_works(), lexicon), *places, every)
 
-    def answer(batch: DataFrame, batch_name: str) -> None:
-        append_once(series_answers(batch, read_works(), lexicon), answers, batch_name)
 
-    def serve(batch: DataFrame, batch_name: str) -> None:
-        reject = partial(Quarantine(spark, quarantine).add, request_rejects(batch), batch_name)
-        run_together(spark, partial(answer, batch, batch_name), reject)
+def stream_replies(
+    requests: DataFrame,
+    read_works: Callable[[], DataFrame],
+    lexicon: DataFrame,
+    stop_words: DataFrame,
+    output: str,
+    quarantine: str,
+    checkpoint: str,
+    every: str | None = REQUEST_POLL,
+) -> StreamingQuery:
+    """Reply to every request, for a series or for the cloud, in the batch in which it arrives, exactly once.
 
-    return start_stream(requests, serve, checkpoint, every)
+    Invalid requests are also quarantined with their reason. The works are read as for `stream_answers`.
+    """
+    places = (output, quarantine, checkpoint)
+    return _serve(requests, lambda batch: replies(batch, read_works(), lexicon, stop_words), *places, every)
+
+
+def read_replies(spark: SparkSession, output: str) -> DataFrame:
+    """All replies written so far."""
+    return spark.read.schema(REPLIES).parquet(output)
 
 
 def read_series_answers(spark: SparkSession, answers: str) -> DataFrame:

@@ -40,6 +40,7 @@ EXPECTED = {
     ingest.unwrap_api_pages: ingest_sql.RAW_PAGE_ITEMS,
     ingest.feeds_to_sentiment_chart: ingest_sql.SERIES_OF_FEEDS,
     ingest.feeds_to_word_cloud: ingest_sql.CLOUD_AFTER_FEEDS,
+    ingest.feeds_to_shared_folder: ingest_sql.CURRENT_WORKS_OF_SHARED_FOLDER,
     harvests.cursor_harvest_audit: harvests_sql.CURSOR_ENDINGS,
     harvests.offset_harvest_audit: harvests_sql.OFFSET_RUNS,
     harvests.daily_catch_up_days: harvests_sql.CATCH_UP_DAYS,
@@ -122,6 +123,8 @@ EXPECTED = {
     streams.stream_open_charts: streams_sql.OPEN_CHARTS,
     streams.stream_answer_requests: streams_sql.SERIES_BY_REQUEST,
     streams.stream_harvest_counts: streams_sql.HOURLY_RESPONSE_COUNTS,
+    streams.stream_mixed_folder_charts: streams_sql.CHARTS_OF_MIXED_WORKS,
+    streams.stream_request_service: streams_sql.REPLIES_WITH_OUTCOMES,
     graphs.central_words: graphs_sql.WORD_CENTRALITY,
     graphs.lexicon_expansion: graphs_sql.SPREAD_WEIGHTS,
     graphs.coauthor_groups: graphs_sql.AUTHOR_GROUPS,
@@ -161,6 +164,7 @@ def test_query_gives_what_sql_states(comparisons, query):
     "query",
     [
         ingest.dump_ingest,
+        ingest.feeds_to_shared_folder,
         ingest.ingest_rejects,
         ingest.mixed_folder_import,
         store.work_version_history,

@@ -9,22 +9,30 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from papertone import schemas
+from papertone.jobs.compaction import compact_folder
 from papertone.plans import ingest_sql, sentiment_sql, streams_sql, words_sql
 from papertone.session import RECOMMENDED_SETTINGS, settings
+from papertone.sources.csv_files import append_csv
 from papertone.sources.data_folder import read_table
+from papertone.sources.dumps import write_parquet_per_source
 from papertone.sources.mixed_folder import typed_works
 from papertone.sources.store import append_parquet, read_store_with_origin
 from papertone.storage import files
 from papertone.storage.quarantine import Quarantine
-from papertone.streaming import charts, ingest, latest, service
-from papertone.streaming.batches import read_folder_stream, start_stream
-from papertone.streaming.replay import replay_table, run_to_end
+from papertone.streaming import batches, charts, ingest, latest, replay, service
+from papertone.streaming.batches import read_folder_stream, start_stream, thinned
+from papertone.streaming.replay import Replay
+from papertone.streaming.shared_folder import read_store_stream, stream_csv_rejects
 from tests.helpers import assert_same_table, lexicon, rows, run_sql, stop_at_call, stop_words, store, work, write_file
 from tests.odd_tables import OddTables, write_data_folder
 
 CHART = ("climate", "2021-07-01", "2023-12-31")
 
 
+def run_to_end(start, *arguments):
+    start(*arguments, every=None).awaitTermination()
+
+
 @pytest.fixture(scope="module")
 def tables():
     return OddTables(seed=2).tables()
@@ -156,6 +164,70 @@ def test_each_request_is_answered_once(spark, data_dir, folder, run_with_stops):
     assert len(rejected) == len(set(rejected)) > 0
 
 
+def test_every_request_of_either_kind_gets_one_reply(spark, data_dir, folder, run_with_stops):
+    start = partial(
+        service.stream_replies,
+        read_works=partial(read_table, spark, data_dir, "stored_works"),
+        lexicon=read_table(spark, data_dir, "lexicon"),
+        stop_words=read_table(spark, data_dir, "stop_words"),
+        output=folder("out"),
+        quarantine=folder("held"),
+    )
+    run_with_stops(start, ["chart_requests"], writes_per_batch=2)
+    replies = service.read_replies(spark, folder("out"))
+    assert_same_table(replies, run_sql(data_dir, streams_sql.REPLIES_WITH_OUTCOMES))
+    assert Quarantine(spark, folder("held")).rejects().count() == replies.where("outcome = 'rejected'").count() > 0
+
+
+def test_files_of_every_layout_that_land_between_restarts_are_counted_once(spark, folder):
+    def catch_up():
+        works = read_store_stream(spark, folder("store"))
+        run_to_end(charts.stream_word_frequencies, works, stop_words(spark), folder("out"), folder("cloud"))
+        run_to_end(stream_csv_rejects, spark, folder("store"), folder("held"), folder("rejects"))
+        return dict(rows(charts.cloud_table(spark, folder("out")).read(), "word", "frequency"))
+
+    append_parquet(store(spark, work(abstract="appended word")), folder("store"))
+    assert catch_up() == {"appended": 1, "word": 1}
+    append_csv(store(spark, work(abstract='daily,\n"word"')), folder("store"))
+    write_parquet_per_source(store(spark, work(abstract="dumped word")), folder("store"))
+    Path(folder("store/short.csv")).write_text("three,fields,word\n")
+    assert catch_up() == catch_up() == {"appended": 1, "daily": 1, "dumped": 1, "word": 3}
+    assert rows(Quarantine(spark, folder("held")).rejects(), "content") == [("three,fields,word",)]
+
+    compact_folder(spark, folder("store"), folder("store"))
+    with pytest.raises(ValueError, match="cannot follow"):
+        catch_up()
+
+
+def test_copies_are_thinned_inside_each_task_and_pages_need_one_stateful_step(spark, tables, folder):
+    copies = spark.range(30_000, numPartitions=2).selectExpr("id % 3 AS response_id")
+    assert thinned(copies).count() == 6
+    write_file(folder("pages/1.parquet"), schemas.OFFSET_RESPONSES, tables["offset_pages"])
+    pages = read_folder_stream(spark, folder("pages"), schemas.OFFSET_RESPONSES)
+    stream = ingest.stream_ingest(pages, folder("store"), folder("held"), folder("checkpoint"), every=None)
+    stream.awaitTermination()
+    assert len(stream.lastProgress["stateOperators"]) == 1
+
+
+def test_batches_and_state_are_sized_by_bytes(spark, folder, monkeypatch):
+    for number in range(6):
+        write_file(folder(f"data/stored_works.parquet/{number}.parquet"), schemas.STORE, [work()])
+    file_bytes = Path(folder("data/stored_works.parquet/0.parquet")).stat().st_size
+    monkeypatch.setattr(batches, "MAX_BATCH_BYTES", 3 * file_bytes)
+    monkeypatch.setattr(replay, "MAX_BATCH_BYTES", file_bytes)
+    monkeypatch.setattr(replay, "BYTES_PER_STATE_PARTITION", file_bytes / 2)
+    seen = []
+
+    def note(batch, _):
+        seen.append((batch.count(), int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+
+    live = read_folder_stream(spark, folder("data/stored_works.parquet"), schemas.STORE)
+    run_to_end(start_stream, live, note, folder("live"))
+    replayed = Replay(spark, folder("landing"))
+    replayed.run(start_stream, replayed.table(folder("data"), "stored_works"), note, folder("replayed"))
+    assert seen == [(3, 8)] * 2 + [(1, 12)] * 6
+
+
 def test_a_word_enters_the_cloud_with_the_count_it_gathered_outside(spark, folder):
     clouds = []
     for text in ("a a a b b", "b b"):
@@ -210,6 +282,6 @@ def test_a_running_stream_takes_back_a_version_whose_successor_does_not_match(sp
 
 def test_a_replayed_table_comes_whole_and_in_several_batches(spark, data_dir, tables, folder):
     sizes = []
-    replayed = replay_table(spark, data_dir, "stored_works", folder("landing"))
+    replayed = Replay(spark, folder("landing")).table(data_dir, "stored_works")
     start_stream(replayed, lambda batch, _: sizes.append(batch.count()), folder("checkpoint"), None).awaitTermination()
     assert (len(sizes), sum(sizes)) == (3, len(tables["stored_works"]))
