@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from papertone import schemas
 from papertone.jobs import loads
-from papertone.jobs.compaction import compact_store
+from papertone.jobs.compaction import compact_folder
+from papertone.jobs.daily_feed import DailyFeed, days_on_offer
 from papertone.jobs.harvest import HARVESTERS, harvest_days
 from papertone.jobs.resumable_backfill import ResumableBackfill
 from papertone.jobs.service import serve_requests
@@ -25,8 +27,9 @@ from papertone.sources.dumps import read_dump_files
 from papertone.sources.store import read_store
 from papertone.sources.word_lists import read_lexicon, read_stop_words
 from papertone.storage.tables import VersionedTable
-from papertone.streaming import charts, ingest
+from papertone.streaming import charts, ingest, service
 from papertone.streaming.batches import read_folder_stream
+from papertone.streaming.shared_folder import read_store_stream, stream_csv_rejects
 
 Arguments = argparse.Namespace
 
@@ -72,6 +75,13 @@ def harvest(spark: SparkSession, args: Arguments) -> str:
     return f"{harvest_days(spark, api, args.paging, *days, args.landing, args.narrow_by, args.load)} responses landed"
 
 
+def daily(spark: SparkSession, args: Arguments) -> list[loads.LoadReport]:
+    """Fetch all works updated since the last complete day, and append them to the store as CSV."""
+    api = WorksApi(HttpTransport(args.url), connections=args.connections)
+    offer, state = days_on_offer(spark, args.since, args.narrow_by), f"{args.store}/_daily"
+    return DailyFeed(spark, api, offer, args.store, state, args.quarantine).load(datetime.now(UTC))
+
+
 def load_dump(spark: SparkSession, args: Arguments) -> loads.LoadReport:
     """Turn each JSON dump file of a folder into a Parquet output of its own."""
     return loads.load_dump_folder(spark, args.folder, args.output, args.quarantine)
@@ -108,8 +118,8 @@ def import_folder(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def compact(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Write a copy of the store that is laid out by creation month."""
-    return compact_store(read_store(spark, args.store), args.output).orderBy("creation_month")
+    """Write a copy of the store that is laid out by creation month, to another folder or into the store itself."""
+    return compact_folder(spark, args.store, args.output).orderBy("creation_month")
 
 
 def chart(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -145,7 +155,7 @@ def follow_landing(spark: SparkSession, args: Arguments) -> StreamingQuery:
 
 def follow_chart(spark: SparkSession, args: Arguments) -> StreamingQuery:
     """Keep a keyword's chart current as the store grows."""
-    works, lexicon = read_folder_stream(spark, args.store, schemas.STORE), read_lexicon(spark, args.lexicon)
+    works, lexicon = read_store_stream(spark, args.store), read_lexicon(spark, args.lexicon)
     every = _interval(args, charts.SERIES_REFRESH)
     return charts.stream_sentiment_series(
         works, args.keyword, args.start, args.end, lexicon, args.output, args.checkpoint, every
@@ -154,11 +164,25 @@ def follow_chart(spark: SparkSession, args: Arguments) -> StreamingQuery:
 
 def follow_cloud(spark: SparkSession, args: Arguments) -> StreamingQuery:
     """Keep the word cloud current as the store grows."""
-    works, stop_words = read_folder_stream(spark, args.store, schemas.STORE), read_stop_words(spark, args.stop_words)
+    works, stop_words = read_store_stream(spark, args.store), read_stop_words(spark, args.stop_words)
     every = _interval(args, charts.CLOUD_REFRESH)
     return charts.stream_word_frequencies(works, stop_words, args.output, args.checkpoint, args.size, every=every)
 
 
+def follow_rejects(spark: SparkSession, args: Arguments) -> StreamingQuery:
+    """Keep quarantining the store's CSV records that do not have five fields, which the live charts leave out."""
+    every = _interval(args, charts.SERIES_REFRESH)
+    return stream_csv_rejects(spark, args.store, args.quarantine, args.checkpoint, every)
+
+
+def serve(spark: SparkSession, args: Arguments) -> StreamingQuery:
+    """Keep replying to the requests for charts and for the word cloud that land in a folder."""
+    requests, works = read_folder_stream(spark, args.requests, schemas.REQUESTS), partial(read_store, spark, args.store)
+    word_lists = read_lexicon(spark, args.lexicon), read_stop_words(spark, args.stop_words)
+    every = _interval(args, service.REQUEST_POLL)
+    return service.stream_replies(requests, works, *word_lists, args.answers, args.quarantine, args.checkpoint, every)
+
+
 def show(spark: SparkSession, args: Arguments) -> DataFrame:
     """Show the current version of a chart, a cloud or another table that is published whole."""
     return VersionedTable(spark, args.folder).read()
@@ -190,6 +214,7 @@ _RESULT = "--show --save"
 _STREAM = "--checkpoint --every --once"
 _COMMANDS: dict[Callable[[SparkSession, Arguments], object], str] = {
     harvest: "paging url landing --since --until --narrow-by --connections --load",
+    daily: "url store --quarantine --since --narrow-by --connections",
     load_dump: "folder output --quarantine",
     append_dump: "folder store --quarantine --load",
     load_backfill: "landing store --quarantine --since --until --load",
@@ -203,6 +228,8 @@ _COMMANDS: dict[Callable[[SparkSession, Arguments], object], str] = {
     follow_landing: f"landing store --quarantine {_STREAM}",
     follow_chart: f"store keyword start end output --lexicon {_STREAM}",
     follow_cloud: f"store output --stop-words --size {_STREAM}",
+    follow_rejects: f"store --quarantine {_STREAM}",
+    serve: f"store requests answers --quarantine --lexicon --stop-words {_STREAM}",
     show: f"folder {_RESULT}",
     run: f"query data_dir --set {_RESULT}",
 }

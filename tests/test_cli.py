@@ -49,15 +49,19 @@ def test_from_three_feeds_to_a_chart_and_a_cloud(spark, papertone, folder):
     assert papertone("answer @store @requests @answers --quarantine @held").startswith("4 answer lines written, 1 ")
 
 
-def test_from_the_api_to_live_results(papertone, monkeypatch):
+def test_from_the_api_to_live_results(spark, papertone, folder, monkeypatch):
     body = page(["a", "b"], total=2)
     monkeypatch.setattr(cli, "HttpTransport", lambda url: lambda parameters: (200, body))
     assert papertone("harvest offset https://works.invalid @landing") == "1 responses landed\n"
     papertone("follow-landing @landing @store --quarantine @held --checkpoint @c1 --once")
+    assert "records_added=2" in papertone("daily https://works.invalid @store --quarantine @held")
     papertone("follow-chart @store data 2022-01-01 2022-01-01 @series --checkpoint @c2 --once")
     papertone("follow-cloud @store @cloud --checkpoint @c3 --once")
-    assert "|2022-01-01|2|2.0|positive|" in papertone("show @series").replace(" ", "")
-    assert "|good|2|" in papertone("show @cloud").replace(" ", "")
+    assert "|2022-01-01|4|2.0|positive|" in papertone("show @series").replace(" ", "")
+    assert "|good|4|" in papertone("show @cloud").replace(" ", "")
+    write_file(folder("requests/1.parquet"), schemas.REQUESTS, [(1, datetime(2024, 9, 1), 1)])
+    papertone("serve @store @requests @replies --quarantine @held --checkpoint @c4 --once")
+    assert sorted(rows(spark.read.parquet(folder("replies")), "label", "value")) == [("data", 4), ("good", 4)]
 
 
 def test_a_named_query_takes_its_arguments_from_the_command_line(spark, papertone, samples, folder):

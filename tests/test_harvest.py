@@ -3,17 +3,21 @@
 import io
 import re
 from collections import Counter
+from datetime import date, datetime
 from urllib.error import HTTPError
 
 import pytest
 from pyspark import TaskContext
 
 from papertone import schemas
+from papertone.jobs.daily_feed import DailyFeed, days_on_offer
 from papertone.jobs.harvest import harvest_days
 from papertone.jobs.loads import LoadReport, load_backfill
 from papertone.sources import api
 from papertone.sources.pages import unwrap_api_pages
-from tests.helpers import page, rows, values
+from papertone.sources.store import read_store
+from papertone.storage.tables import VersionedTable
+from tests.helpers import Stop, page, rows, stop_at_call, values
 
 
 def by_cursor(pages, failures=0):
@@ -93,6 +97,35 @@ def test_a_restarted_harvest_asks_only_for_the_days_that_did_not_land(spark, fol
     assert load_backfill(landed, "2024-07-01", None, folder("store"), folder("held")) == LoadReport(3, 0, 0)
 
 
+@pytest.fixture
+def daily_feed(spark, folder):
+    """Each day has one work, named after it. The second page of 3 July never comes."""
+    template = page(["DAY"], total=12345)
+
+    def transport(parameters):
+        day = parameters["filter"][-10:]
+        body = template.replace("DAY", day).replace("12345", "21" if day == "2024-07-03" else "1")
+        return (500, "") if parameters["offset"] else (200, body)
+
+    source = api.WorksApi(transport, attempts=1, keep_going=True)
+    return DailyFeed(spark, source, days_on_offer(spark), folder("store"), folder("state"), folder("held"))
+
+
+def test_the_daily_job_catches_up_from_the_last_complete_day_and_can_be_repeated(spark, daily_feed):
+    reports = [daily_feed.load(datetime(2024, 7, day, 12)) for day in (1, 1, 3, 1)]
+    assert reports == [[LoadReport(1, 0, 0)], [], [LoadReport(3, 1, 1)], []]
+    assert daily_feed.last_complete_day() == date(2024, 7, 2)
+    stored = sorted(rows(read_store(spark, daily_feed.store), "doi", "update_date"))
+    assert stored == [(f"2024-07-0{day}", date(2024, 7, day)) for day in (1, 1, 2, 3)]
+
+
+def test_a_daily_load_that_stops_before_its_journal_entry_is_completed_by_the_next(spark, daily_feed):
+    with stop_at_call(VersionedTable, "publish", 2), pytest.raises(Stop):
+        daily_feed.load(datetime(2024, 7, 1, 12))
+    assert [report.records_added for report in daily_feed.load(datetime(2024, 7, 1, 13))] == [0, 0]
+    assert (read_store(spark, daily_feed.store).count(), daily_feed.last_complete_day()) == (1, date(2024, 7, 1))
+
+
 def test_the_http_transport_reports_answers_refusals_and_timeouts(monkeypatch):
     asked = []
 
