@@ -56,7 +56,8 @@ class Overlaps:
         lacks = np.ones((len(sets), np.count_nonzero(is_usual)), bool)
         lacks[owners[held], (np.cumsum(is_usual) - 1)[shingles[held]]] = False
         lackers, lacked = np.nonzero(lacks)
-        owners, shingles = np.append(owners[~held], lackers), np.append(shingles[~held], np.flatnonzero(is_usual)[lacked])
+        owners = np.append(owners[~held], lackers)
+        shingles = np.append(shingles[~held], np.flatnonzero(is_usual)[lacked])
         self._differences = self._index(owners, shingles, len(sets))
         self._differing = self._index(shingles, owners, len(counts))
 
@@ -157,8 +158,8 @@ def _expand(docs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     connected = staged(with_component(sizes, _group_links(groups, threshold)))
     totals = (F.count("*").alias("n_rows"), F.sum("n_rows").alias("n_members"), F.sum("load").alias("full_load"))
     neighbourhoods = connected.groupBy("component").agg(*totals).where(F.col("n_members") > 1)
-    placed = join_groups(connected, neighbourhoods, "component", "node").select("node", "n_rows", "component", "full_load")
-    placed = staged(placed.toDF("group", "n_rows", "neighbourhood", "full_load"))
+    placed = join_groups(connected, neighbourhoods, "component", "node").drop("load", "n_members")
+    placed = staged(placed.withColumnsRenamed({"node": "group", "component": "neighbourhood"}))
     members = sets.select("node", "group", "n_rows", "first.key", load.alias("load"), F.col("node").alias("component"))
     members = staged(join_groups(members, placed, "group", "node").drop("group"))
     wanted = filter_by_key(docs.select("doc_id", "text"), document_key("text"), members.select("key"), "left_semi")
@@ -265,4 +266,5 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     if tied_keys.isEmpty():
         return kept
     tied = filter_by_key(docs, key, tied_keys, "left_semi").select(key.alias("key"), F.struct("*").alias("row"))
-    return kept.union(tied.groupBy("key").agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")).select("row.*"))
+    chosen = tied.groupBy("key").agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
+    return kept.union(chosen.select("row.*"))

@@ -97,7 +97,8 @@ def read_licenses(spark: SparkSession, folder: str) -> DataFrame:
     license_id = F.regexp_replace(file_name(), r"\.txt$", "")
     categories = F.create_map(*(F.lit(part) for name, (category, _) in LICENSES.items() for part in (name, category)))
     category = F.try_element_at(categories, F.regexp_replace(license_id, "-(only|or-later)$", ""))
-    return spark.read.text(folder, wholetext=True).select(license_id, category, "value").toDF("license", "category", "text")
+    texts = spark.read.text(folder, wholetext=True)
+    return texts.select(license_id, category, "value").toDF("license", "category", "text")
 
 
 def license_digests(known: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ and the tasks' states are averaged after each pass. The model has a fixed number
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -23,6 +24,9 @@ from papertone.storage.scratch import cached
 MAX_BITS = 24
 EXAMPLES_PER_SHARD = 8192
 
+N_STATE_PARTS = 256
+STATE_PARTS = "part long, values binary"
+
 # Words of up to so many bytes have the same shape as far as their length goes.
 SHAPE_LENGTHS = (1, 3, 5, 9, 20)
 
@@ -52,8 +56,8 @@ class Features:
         words = find_words(ascii_lower(texts))
         streams = (words.hashes, _shapes(texts, words))
         grams = [windows(stream, n) for stream in streams for n in range(1, self.order + 1)]
-        marked = np.concatenate([part.owners.view(np.uint64) << self.bits | part.values >> 64 - self.bits for part in grams])
-        marked.sort()
+        keys = [(part.owners.view(np.uint64) << self.bits) | (part.values >> (64 - self.bits)) for part in grams]
+        marked = np.sort(np.concatenate(keys))
         runs = run_offsets(marked)
         owners, slots = np.divmod(marked[runs[:-1]].view(np.int64), 1 << self.bits)
         shares = np.diff(runs) / sum(part.lengths for part in grams)[owners]
@@ -109,7 +113,24 @@ def _one_pass(
             ftrl.update(state, slots[row], values[row], label)
         n_examples += batch.num_rows
     if n_examples:
-        yield pa.record_batch({"state": [(n_examples * state).astype(np.float32).tobytes()]})
+        parts = np.array_split((n_examples * state).astype(np.float32).ravel(), N_STATE_PARTS)
+        yield pa.record_batch({"part": range(N_STATE_PARTS), "values": [part.tobytes() for part in parts]})
+
+
+def _add_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sums = defaultdict(float)
+    for batch in batches:
+        values = Ragged.from_arrow(batch["values"], np.float32)
+        for row, part in enumerate(batch["part"].to_pylist()):
+            sums[part] += values[row].astype(np.float64)
+    for part, summed in sums.items():
+        yield pa.record_batch({"part": [part], "values": [summed.astype(np.float32).tobytes()]})
+
+
+def _summed(states: DataFrame) -> np.ndarray:
+    """The sum of the shards' states. Tasks add them up part by part, and only one state is collected."""
+    parts = sorted(states.repartition("part").mapInArrow(_add_parts, STATE_PARTS).collect())
+    return np.frombuffer(b"".join(values for _, values in parts), np.float32).astype(np.float64)
 
 
 @dataclass(frozen=True)
@@ -135,9 +156,7 @@ class QualityModel:
             with cached(shards.sortWithinPartitions(F.xxhash64("text", "label"))) as shuffled:
                 for _ in range(ftrl.passes):
                     learn = partial(_one_pass, start=context.broadcast(state), features=features, ftrl=ftrl)
-                    states = shuffled.mapInArrow(learn, "state binary").rdd
-                    summed = states.map(lambda row: np.frombuffer(row.state, np.float32).astype(float)).treeReduce(np.add)
-                    state = summed.reshape(state.shape) / n_examples
+                    state = _summed(shuffled.mapInArrow(learn, STATE_PARTS)).reshape(state.shape) / n_examples
         return cls(features, ftrl.weights(*state.T).astype(np.float32))
 
     def save(self, spark: SparkSession, path: str) -> None:

@@ -43,7 +43,8 @@ def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFram
     """Pack documents into sequences of 1,024 byte-level BPE tokens that each mirror their mixture of sources."""
     tokenizer = DocumentTokenizer.load(docs.sparkSession, tokenizer_file("byte_bpe_50k.json", tokenizer_dir), end_id=0)
     pieces = pack_mixture(docs, tokenizer, length=1024).withColumn("ids_crc32", F.crc32("ids"))
-    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "source", "ids")
+    in_document = ("doc_id", "start", "length", "ids_crc32", "doc_tokens")
+    return pieces.select(*in_document, "sequence_id", "offset", "source", "ids")
 
 
 def perplexity_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -130,7 +130,8 @@ def _blob_findings(versions: DataFrame, addresses: DataFrame, ledger: str, rules
     """Bring the ledger up to date, and give `(blob, n_rows, findings)` for the blobs in which the rules find any."""
     if not rules or len({rule.kind for rule in rules}) < len(rules):
         raise ValueError("there must be rules, and each of another kind")
-    blobs = staged(addresses.groupBy("blob").agg(F.min(F.xxhash64("path")).alias("holder"), F.count("*").alias("n_rows")))
+    holder = F.min(F.xxhash64("path")).alias("holder")
+    blobs = staged(addresses.groupBy("blob").agg(holder, F.count("*").alias("n_rows")))
     _update_ledger(versions, blobs, ledger, rules)
     recorded = read_ledger(versions.sparkSession, ledger).select("blob", F.inline("findings"))
     rank = F.array_position(F.lit([rule.version for rule in rules]), F.col("rule_version")).cast("int")

@@ -41,7 +41,9 @@ DOCUMENT = np.dtype([("id", "<i8"), ("has_id", "?"), ("digest", "<i8"), ("size",
 CELLS, CROWDS, DOCUMENTS = range(3)
 MESSAGES = "shard long, slice long, kind long, packed binary"
 
-PREFIXES = "doc_id long, key struct<id: long, digest: long>, size long, content binary, skipped long, prefix array<long>"
+PREFIXES = (
+    "doc_id long, key struct<id: long, digest: long>, size long, content binary, skipped long, prefix array<long>"
+)
 
 
 def prefix_length(size: np.ndarray, threshold: Fraction) -> np.ndarray:
@@ -101,14 +103,16 @@ def _answer(messages: pa.Table) -> pa.Table:
     answers = np.empty(len(shared.values), ANSWER)
     answers["code"], answers["doc"], answers["rank"] = shared.values["code"], shared.values["doc"], ranks[ranks > 0]
     answered = asked.drop_columns("packed").append_column("packed", Ragged(answers, shared.offsets).to_arrow())
-    return pa.concat_tables([answered.filter(shared.lengths > 0), messages.filter(pc.not_equal(messages["kind"], CELLS))])
+    notes = messages.filter(pc.not_equal(messages["kind"], CELLS))
+    return pa.concat_tables([answered.filter(shared.lengths > 0), notes])
 
 
 def _assemble(messages: pa.Table, threshold: Fraction) -> pa.Table:
     """The prefixes of one slice's documents, from the shards' answers and its own notes."""
     answered, crowds, described = (messages.filter(pc.equal(messages["kind"], k)) for k in (CELLS, CROWDS, DOCUMENTS))
     answered = answered.sort_by("shard")
-    answers, documents = Ragged.from_arrow(answered["packed"], ANSWER), Ragged.from_arrow(described["packed"], DOCUMENT)[0]
+    answers = Ragged.from_arrow(answered["packed"], ANSWER)
+    documents = Ragged.from_arrow(described["packed"], DOCUMENT).values
     cells = np.repeat(answered["shard"].to_numpy(), answers.lengths) << 32 | answers.values["code"]
     # Every crowd is answered, in the order in which its members were noted.
     copies = np.maximum(answers.values["doc"].astype(np.int64) - SLICE_ROWS, 1)

@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 
 from papertone.llm.arrays import Ragged, batch_slices, slice_bounds
 from papertone.llm.frames import whole_text
-from papertone.llm.task_files import create_file, open_file, unused_folder
 from papertone.llm.tokenization import ENCODING_SLICE_BYTES, TOKEN_ID, DocumentTokenizer
 from papertone.storage import files
 from papertone.storage.scratch import staged
+from papertone.storage.task_files import create_file, open_file, unused_folder
 
 MAGIC = b"TOKBITS1"
 TRAILER = "<QQQII8s"

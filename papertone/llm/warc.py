@@ -22,9 +22,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from papertone.functions.columns import or_empty
 from papertone.llm.arrays import SLICE_BYTES, SLICE_ROWS, batch_slices
 from papertone.llm.frames import join_groups, whole_text
-from papertone.llm.task_files import create_file, open_file, unused_folder
 from papertone.storage import files
 from papertone.storage.scratch import staged
+from papertone.storage.task_files import create_file, open_file, unused_folder
 
 # The first bytes of a Zstandard frame, of the sixteen kinds of skippable frames, and of a dictionary's frame.
 FRAME_MAGIC = b"\x28\xb5\x2f\xfd"

@@ -15,11 +15,12 @@ def scanned(spark, texts, known=None):
 
 
 def commented(text, width):
-    return "\n".join(textwrap.fill(part, width, initial_indent=" * ", subsequent_indent=" * ") for part in text.split("\n"))
+    return textwrap.indent("\n".join(textwrap.fill(part, width) for part in text.split("\n")), " * ")
 
 
 def test_every_known_text_is_recognized_at_every_width_inside_a_comment(spark):
-    cases = [(name, commented(text, width)) for name, text in (FULL_TEXTS | HEADERS).items() for width in range(50, 100)]
+    known = FULL_TEXTS | HEADERS
+    cases = [(name, commented(text, width)) for name, text in known.items() for width in range(47, 100)]
     assert [whole for whole, *_ in scanned(spark, [text for _, text in cases])] == [name for name, _ in cases]
 
 

@@ -12,13 +12,15 @@ from papertone.llm import quality_classifier
 from papertone.llm.quality_classifier import Ftrl, QualityModel, classify_quality, keep_by_classifier
 from tests.llm.corpus import bag, documents, odd_documents, prose
 
+PHRASES = [(1, "now we click"), (1, "now we click"), (0, "casino bonus spins"), (0, "click we now")]
+
 
 def examples(spark, seeds):
     """Prose, and made-up junk that differs from it only in its words or only in their order."""
     rows = []
     for seed in seeds:
         words = prose(seed, 80).split()
-        label, phrase = [(1, "now we click"), (1, "now we click"), (0, "casino bonus spins"), (0, "click we now")][seed % 4]
+        label, phrase = PHRASES[seed % 4]
         rows.append((" ".join(f"{word} {phrase}" if at % 8 == 0 else word for at, word in enumerate(words)), label))
     return spark.createDataFrame(rows, "text string, label int")
 

@@ -13,7 +13,7 @@ PLAIN_RULES = (
     ("access", "AKIA[A-Z0-9]+", 0, 16),
     ("hex", "[0-9a-f]+", 0, 32),
 )
-FRAGMENTS = ["Password", "token", "API_key", "secret", "=", ": ", '"', " ", "\n", "AKIA", "EXAMPLE0", "abcdef01" * 2, "é😀", "ſ"]
+FRAGMENTS = ["Password", "token", "API_key", "secret", ": ", "AKIA", "EXAMPLE0", "abcdef01" * 2, "é😀", *'=" \nſ']
 
 
 def plain_findings(text):
@@ -52,7 +52,8 @@ def test_published_formats_are_found(spark, folder):
     }
     settings = {"bearer": "Authorization: Bearer {} end", "url_password": "at https://user:{}@example.org"}
     texts = [settings.get(kind, "é {} end").format(secret) for kind, secret in secrets.items()]
-    found = scan_secrets(documents(spark, numbered(texts)), folder("ledger"), ["text"]).select("text", F.inline("findings"))
+    found = scan_secrets(documents(spark, numbered(texts)), folder("ledger"), ["text"])
+    found = found.select("text", F.inline("findings"))
     assert bag((row.kind, row.text[row.secret_start : row.end]) for row in found.collect()) == bag(secrets.items())
 
 

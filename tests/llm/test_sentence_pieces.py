@@ -18,6 +18,9 @@ from tests.llm.corpus import documents, odd_documents
 MODEL = "piece_bpe_32k.model"
 FRAGMENTS = [*" \n\t\r\xa0　.;-=aelé1語😀\x00", "  ", "    ", "the", "ing", "\r\n"]
 
+# Control ids, bytes and spaces are drawn more often than other pieces.
+ANY_ID = st.integers(0, 300) | st.sampled_from([0, 1, 2, 35, 28705]) | st.integers(0, 31_999)
+
 
 @pytest.fixture(scope="module")
 def library():
@@ -44,7 +47,7 @@ def test_passes_and_the_heap_merge_as_the_library_does(library, codec, monkeypat
 
 
 @settings(deadline=None, database=None, max_examples=400)
-@given(st.lists(st.lists(st.integers(0, 300) | st.sampled_from([0, 1, 2, 35, 28705]) | st.integers(0, 31_999)), min_size=1))
+@given(st.lists(st.lists(ANY_ID), min_size=1))
 def test_any_ids_decode_as_in_the_library(library, codec, rows):
     ids = Ragged.from_arrow(pa.array([np.array(row, TOKEN_ID).tobytes() for row in rows]), TOKEN_ID)
     assert codec.decode(ids).to_pylist() == [library.decode(row) for row in rows]

@@ -12,12 +12,19 @@ from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
 from papertone.llm.arrays import Ragged
-from papertone.llm.task_files import open_file
-from papertone.llm.token_store import TokenFile, pack_bits, read_manifest, read_token_store, unpack_bits, write_token_store
+from papertone.llm.token_store import (
+    TokenFile,
+    pack_bits,
+    read_manifest,
+    read_token_store,
+    unpack_bits,
+    write_token_store,
+)
 from papertone.llm.tokenization import TOKEN_ID, DocumentTokenizer, tokenizer_file
+from papertone.storage.task_files import open_file
 from tests.llm.corpus import bag, documents, numbered, odd_documents, prose
 
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0 　́.'saAΣéà1", "  ", "'ll", "the", "<|endoftext|>", "😀"]
+FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0 　́.,!?)'saAΣéà1", "  ", "'ll", "the", "<|endoftext|>", "😀"]
 
 
 def ids_of(row):

@@ -24,7 +24,8 @@ def pages(spark, rows):
 
 
 def record(block=b"hello", version="WARC/1.0", **changes):
-    fields = FIELDS | {"Content-Length": len(block)} | {name.replace("_", "-"): value for name, value in changes.items()}
+    fields = FIELDS | {"Content-Length": len(block)}
+    fields |= {name.replace("_", "-"): value for name, value in changes.items()}
     lines = [version, *(f"{name}: {value}" for name, value in fields.items() if value is not None)]
     return "\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
@@ -38,7 +39,8 @@ def test_pages_come_back_with_large_repeated_payloads_stored_once(spark, folder)
     rows = [(number, f"http://example.org/{number}", prose(number, 300)) for number in range(1, 200)]
     rows += [(1000 + number, "http://example.org/same", common) for number in range(150)]
     rows += [(2000 + number, None, html) for number, html in enumerate([on_limit, below_limit, None, ""] * 2)]
-    rows += [(None, "", common), (1149, None, common), (-3, "http://example.org/a b\r\nWARC-Type: é", "\r\n\r\nWARC/1.1")]
+    rows += [(None, "", common), (1149, None, common)]
+    rows += [(-3, "http://example.org/a b\r\nWARC-Type: é", "\r\n\r\nWARC/1.1")]
     rows += [(3000, None, prose(1, 500_000)), (None, None, None)]
     written = write_warc(pages(spark, rows), folder("web archives"), file_bytes=100_000).collect()
     assert len(written) > 1 and sum(file.n_pages for file in written) == len(rows)
@@ -56,13 +58,14 @@ def test_pages_come_back_with_large_repeated_payloads_stored_once(spark, folder)
 
 
 def test_each_record_is_a_frame_that_needs_only_the_leading_dictionary(spark, folder):
-    write_warc(pages(spark, [(number, "http://example.org/", prose(number, 300)) for number in range(200)]), folder("w"))
+    write_warc(pages(spark, [(seed, "http://example.org/", prose(seed, 300)) for seed in range(200)]), folder("w"))
     last = read_warc(spark, folder("w")).orderBy("offset").tail(1)[0]
     archive = Path(last.file.removeprefix("file:")).read_bytes()
     assert archive[:4] == DICTIONARY_MAGIC
     dictionary = zstandard.decompress(archive[8 : 8 + int.from_bytes(archive[4:8], "little")])
     decompressor = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary))
-    assert decompressor.decompress(archive[last.offset : last.offset + last.frame_bytes]).endswith(last.payload + b"\r\n\r\n")
+    frame = archive[last.offset : last.offset + last.frame_bytes]
+    assert decompressor.decompress(frame).endswith(last.payload + b"\r\n\r\n")
 
 
 def test_dictionaries_can_be_plain_compressed_or_absent(spark, tmp_path):
@@ -73,7 +76,8 @@ def test_dictionaries_can_be_plain_compressed_or_absent(spark, tmp_path):
         frames = map(zstandard.ZstdCompressor(dict_data=dictionary if content else None).compress, records)
         body = skippable(b"\x50\x2a\x4d\x18", b"an extension").join(frames)
         (tmp_path / f"{name}.warc.zst").write_bytes((skippable(DICTIONARY_MAGIC, content) if content else b"") + body)
-    assert bag(read_warc(spark, str(tmp_path)).select("payload")) == {(prose(seed, 100).encode(),): 3 for seed in range(50)}
+    payloads = read_warc(spark, str(tmp_path)).select("payload")
+    assert bag(payloads) == {(prose(seed, 100).encode(),): 3 for seed in range(50)}
 
 
 def test_damage_fails_the_read_or_is_reported_while_the_other_records_are_kept(spark, tmp_path):
