@@ -38,8 +38,8 @@ from papertone.storage.scratch import staged
 MEMBER_LOAD = 512
 BLOCK_LOAD = 1 << 19
 
-# Without counts of links, small blocks are first compared along a chain, which connects most of a large family.
-CHAINED_BLOCK_LOAD = 1 << 16
+# Without counts of links, a first pass over small blocks connects most of a large family.
+FIRST_BLOCK_LOAD = 1 << 16
 
 
 class Overlaps:
@@ -160,8 +160,8 @@ def _expand(docs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     neighbourhoods = connected.groupBy("component").agg(*totals).where(F.col("n_members") > 1)
     placed = join_groups(connected, neighbourhoods, "component", "node").drop("load", "n_members")
     placed = staged(placed.withColumnsRenamed({"node": "group", "component": "neighbourhood"}))
-    members = sets.select("node", "group", "n_rows", "first.key", load.alias("load"), F.col("node").alias("component"))
-    members = staged(join_groups(members, placed, "group", "node").drop("group"))
+    members = sets.select("node", "group", "n_rows", "commonness", "first.key", load.alias("load"))
+    members = staged(join_groups(members, placed, "group", "node").withColumn("component", F.col("node")).drop("group"))
     wanted = filter_by_key(docs.select("doc_id", "text"), document_key("text"), members.select("key"), "left_semi")
     texts = wanted.select(document_key("text").alias("key"), whole_text("text").alias("text")).dropDuplicates(["key"])
     return staged(members.join(texts, "key").drop("key"))
@@ -185,19 +185,24 @@ def _all_links(members: DataFrame, verifier: Verifier) -> DataFrame:
 def _connecting_links(members: DataFrame, verifier: Verifier) -> DataFrame:
     """Enough links to connect all that every link would, at linear cost for a huge family of near copies.
 
-    Each block first meets only the next one. Where that leaves a neighbourhood in several components, the members
-    outside the largest then meet all members. Those within it need not meet each other.
+    Each block first meets only itself and its neighbourhood's centre: the member with the commonest shingles, which
+    is the likeliest original. Where that leaves a neighbourhood in several components, the members outside the
+    largest then meet all members. Those within it need not meet each other.
     """
-    n_blocks = F.ceil(F.col("full_load") / CHAINED_BLOCK_LOAD)
-    block = F.pmod(F.xxhash64("node"), n_blocks)
-    tiles = F.sequence(F.greatest(block - 1, F.lit(0)), F.greatest(F.least(block, n_blocks - 2), F.lit(0)))
-    load = 2 * members.agg(total("load")).first()[0]
-    near = verifier.links(members.withColumn("link", F.explode(tiles)), F.col("link"), F.lit(True), F.lit(True), load)
-
-    unfinished = members.where(n_blocks > 2).drop("component")
-    if unfinished.isEmpty():
-        return near
-    known = staged(with_component(unfinished, _forest(near)))
+    n_blocks, always = F.ceil(F.col("full_load") / FIRST_BLOCK_LOAD), F.lit(True)
+    dealt = members.withColumn("block", F.pmod(F.xxhash64("node"), n_blocks))
+    load, is_any_split = members.agg(total("load"), F.bool_or(n_blocks > 1)).first()
+    if not is_any_split:
+        return verifier.links(dealt, F.col("block"), always, always, load)
+
+    large = dealt.where(n_blocks > 1)
+    centre = F.max(F.struct("commonness", "n_rows", "node", "component", "text")).alias("centre")
+    centres = staged(large.groupBy("neighbourhood").agg(centre, F.max(n_blocks).alias("n_rows")))
+    guests = join_groups(large.select("neighbourhood", "block").distinct(), centres, "neighbourhood", "block")
+    with_centres = dealt.unionByName(guests.select("neighbourhood", "block", "centre.*"), allowMissingColumns=True)
+    near = verifier.links(with_centres, F.col("block"), always, always, load)
+
+    known = staged(with_component(large.drop("component"), _forest(near)))
     parts = known.groupBy("neighbourhood", "component").agg(F.sum("load").alias("load"), F.count("*").alias("n_rows"))
     largest = F.max(F.struct("load", "component")).alias("main")
     split = parts.groupBy("neighbourhood").agg(largest, F.sum("n_rows").alias("n_rows"), F.count("*").alias("n_parts"))
@@ -221,7 +226,7 @@ def _join(docs: DataFrame, width: int, threshold: float, count_links: bool) -> D
     profiles = staged(shingle_prefixes(docs, width, ratio))
     itself = F.struct(F.col("doc_id").isNull().alias("is_unnamed"), "doc_id", "key")
     candidates, alone = profiles.where(F.size("prefix") > 0), profiles.where(F.size("prefix") == 0)
-    sets = candidates.groupBy("content", "size", "skipped", "prefix")
+    sets = candidates.groupBy("content", "size", "commonness", "skipped", "prefix")
     sets = sets.agg(F.min(itself).alias("first"), F.count("*").alias("n_rows"))
     sets = staged(sets.withColumns({"node": F.monotonically_increasing_id(), "group": F.xxhash64("size", "prefix")}))
 

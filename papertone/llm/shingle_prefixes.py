@@ -42,7 +42,8 @@ CELLS, CROWDS, DOCUMENTS = range(3)
 MESSAGES = "shard long, slice long, kind long, packed binary"
 
 PREFIXES = (
-    "doc_id long, key struct<id: long, digest: long>, size long, content binary, skipped long, prefix array<long>"
+    "doc_id long, key struct<id: long, digest: long>, size long, content binary, commonness double, "
+    "skipped long, prefix array<long>"
 )
 
 
@@ -131,6 +132,7 @@ def _assemble(messages: pa.Table, threshold: Fraction) -> pa.Table:
             "key": pa.StructArray.from_arrays([ids, documents["digest"].copy()], ["id", "digest"]),
             "size": sizes,
             "content": Ragged(documents["content"].ravel(), 2 * np.arange(len(documents) + 1)).to_arrow(),
+            "commonness": np.bincount(docs, ranks, len(documents)) / np.maximum(sizes, 1),
             "skipped": sizes - n_shared,
             "prefix": prefixes.to_lists(),
         }
@@ -140,8 +142,9 @@ def _assemble(messages: pa.Table, threshold: Fraction) -> pa.Table:
 def shingle_prefixes(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """A row with the columns of `PREFIXES` for every document `(doc_id, text)`.
 
-    `content` names its set, which has `size` shingles. `prefix` lists the cells of its prefix from position
-    `skipped` on; those before belong to it alone. A document with an empty `prefix` is similar to no other.
+    `content` names its set, which has `size` shingles of the mean rank `commonness`. `prefix` lists the cells of its
+    prefix from position `skipped` on; those before belong to it alone. A document with an empty `prefix` is similar
+    to no other.
     """
     n_bytes = docs.agg(total(F.octet_length("text"))).first()[0]
     n_shards = max(n_bytes // TEXT_BYTES_PER_SHARD, 2 * shuffle_partitions(docs.sparkSession))

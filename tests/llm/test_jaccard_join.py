@@ -46,7 +46,7 @@ def tiny_parts(monkeypatch):
     """Many slices, shards and tiles for few documents."""
     monkeypatch.setattr(shingle_prefixes, "TEXT_BYTES_PER_SLICE", 20_000)
     monkeypatch.setattr(joins, "BLOCK_LOAD", 30_000)
-    monkeypatch.setattr(joins, "CHAINED_BLOCK_LOAD", 3_000)
+    monkeypatch.setattr(joins, "FIRST_BLOCK_LOAD", 3_000)
 
 
 @pytest.mark.parametrize(("width", "threshold"), [(3, 0.9), (5, 0.8), (1, 0.5)])
@@ -61,6 +61,19 @@ def test_classes_are_the_same_without_counting_links(spark, tiny_parts):
     assert bag(found) == bag(row[:3] for row in brute_force(rows, 3, 0.9))
 
 
+def test_copies_that_link_only_with_their_original_are_never_compared_across_blocks(spark, tiny_parts, monkeypatch):
+    original, n_left = prose(0, 120).split(), []
+
+    def copy(number):
+        places = {5 + number % 50, 60 + number % 47}
+        return " ".join(f"edit{number}" if place in places else word for place, word in enumerate(original))
+
+    monkeypatch.setattr(joins, "_across_blocks", lambda members, *_: n_left.append(members.count()) or no_links)
+    no_links = spark.createDataFrame([], "node long, root long, n_links long")
+    found = jaccard_join(documents(spark, numbered([*map(copy, range(300)), " ".join(original)])), 3, 0.9, False)
+    assert (bag(found.select("component_id")), n_left) == ({(0,): 301}, [0])
+
+
 def test_odd_rows_and_a_similarity_on_the_threshold(spark):
     words = [f"w{number}" for number in range(12)]
     rows = odd_documents() + [(size, " ".join(words[:size]), "en", "s") for size in (12, 11, 10)]
