@@ -65,6 +65,12 @@ class Ragged:
         values = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]].view(dtype)
         return cls(values, (offsets - offsets[0]) // values.itemsize)
 
+    @classmethod
+    def stacked(cls, parts: list["Ragged"]) -> "Ragged":
+        """The rows of all parts, one part after the other."""
+        lengths = np.concatenate([part.lengths for part in parts])
+        return cls(np.concatenate([part.values for part in parts]), offsets_of(lengths))
+
     def to_arrow(self, kind: pa.DataType | None = None) -> pa.Array:
         """The bytes of each row, as a binary column unless another type is given."""
         values = np.ascontiguousarray(self.values).view(np.uint8)

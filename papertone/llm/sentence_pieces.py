@@ -14,13 +14,12 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from papertone.functions.columns import computed_once
 from papertone.llm.arrays import Ragged, offsets_of, run_offsets, slice_bounds, text_slices
 from papertone.llm.frames import PerWorker, whole_text
-from papertone.llm.tokenization import ASCII_SPACES, ENCODING_SLICE_BYTES, TOKEN_ID, WordCache
+from papertone.llm.tokenization import ASCII_SPACES, ENCODING_SLICE_BYTES, PUNCTUATION, TOKEN_ID, WordCache
 
 # The sign for a space, the kinds of pieces and the number of the BPE algorithm in a model file.
 SPACE_SIGN = "\u2581"
@@ -78,7 +77,8 @@ class ModelSettings:
         }
         if unmet := [what for what, is_met in requirements.items() if not is_met]:
             raise ValueError(f"the model must {' and '.join(unmet)}")
-        return cls(trainer.get(41, 1), trainer.get(42, 2), bool(normalizer.get(3, 1)), trainer.get(44, " ⁇ ".encode()))
+        unknown_text = trainer.get(44, " ⁇ ".encode())
+        return cls(trainer.get(41, 1), trainer.get(42, 2), bool(normalizer.get(3, 1)), unknown_text)
 
 
 class MergeTable:
@@ -188,8 +188,11 @@ class PieceCodec:
         self._opens_word = np.zeros(len(surfaces), bool)
         self._opens_word[[number for text, (number, _) in scored.items() if text[0] == " "]] = True
         self._table = MergeTable(scored, len(surfaces))
-        inside_pieces = {right for text in scored for left, right in pairwise(text) if not left.isspace()}
-        self.words = WordCache(self._encode_words, "".join(set(ASCII_SPACES) - inside_pieces))
+        # No merge crosses a cut between two characters that are neighbours in no piece.
+        neighbours = {pair for text in scored for pair in pairwise(text)}
+        spaces = set(ASCII_SPACES) - {right for left, right in neighbours if not left.isspace()}
+        marks = set(PUNCTUATION) - {right for left, right in neighbours if left.isalpha()}
+        self.words = WordCache(self._encode_words, spaces | marks)
 
     def _encode_words(self, words: list[str]) -> Ragged:
         characters = np.frombuffer("".join(words).encode("utf-32-le"), "<u4")
@@ -260,7 +263,7 @@ def encode_pieces(
         return pa.concat_arrays([words.encode(part).framed(*frame).to_arrow() for part in parts])
 
     spaced = F.concat(F.lit(" " * settings.adds_space), F.replace(whole_text(text_col), F.lit(SPACE_SIGN), F.lit(" ")))
-    return docs.withColumn(output, computed_once(encode(F.when(F.col(text_col) != "", spaced))))
+    return docs.withColumn(output, encode(F.when(F.col(text_col) != "", spaced)))
 
 
 def decode_pieces(docs: DataFrame, model: PieceModel, ids_col: str = "ids", output: str = "decoded") -> DataFrame:

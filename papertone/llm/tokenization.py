@@ -4,12 +4,15 @@ A column of ids is binary: little-endian unsigned 32-bit integers, which `numpy.
 """
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from itertools import batched
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.typing import DTypeLike
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -17,20 +20,24 @@ from tokenizers import Tokenizer
 
 from papertone.llm.arrays import Ragged, text_slices
 from papertone.llm.frames import PerWorker, whole_text
+from papertone.llm.words import hash_spans
 
 TOKEN_ID = np.dtype("<u4")
 ASCII_SPACES = " \t\n\v\f\r"
+PUNCTUATION = '!"),.:;?'
 
 # The more text a slice holds, the fewer of its words are distinct.
 ENCODING_SLICE_BYTES = 4 << 20
+WORDS_PER_CALL = 8192
 
-# A worker forgets its words once they take this much memory. Python needs about so many bytes for an empty entry.
-MAX_CACHE_BYTES = 128 << 20
-BYTES_PER_ENTRY = 120
+# A worker forgets its words once they take this much memory, with so many bytes for each one's hash and place.
+MAX_CACHE_BYTES = 80 << 20
+BYTES_PER_ENTRY = 20
 
 # A tokenizer is given single words only if that leaves the ids of these texts unchanged.
 PROBES = (
     "It's 12345 words,  two   spaces.\nA line.\n\n\tAnd (more)!\r\n x  ",
+    'a.com, b,c self.get("d"); e:f? g!h',
     " é\u00a0 \u3000 e \u0301ΟΔΟΣ 日本語 ?\n",
 )
 
@@ -54,46 +61,67 @@ def _space_endings() -> np.ndarray:
     return endings
 
 
+def _byte_table(characters: Iterable[str]) -> np.ndarray:
+    return np.isin(np.arange(256), [ord(character) for character in characters])
+
+
 class WordCache:
-    """Encodes texts by cutting them where white space begins and remembering the ids of the parts.
+    """Encodes texts by cutting them into words and remembering the ids of those, in a few flat arrays.
 
-    `encode_words` must give a text the ids of its parts, for cuts before any of `cut_before` that follows
-    something other than white space. With no such characters, texts are encoded whole.
+    A text is cut before those of `ASCII_SPACES` and `PUNCTUATION` that are in `cut_before`: before white space that
+    follows anything else, and before punctuation that follows an ASCII letter. `encode_words` must give every text
+    the ids of its parts.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], Ragged], cut_before: str):
+    def __init__(self, encode_words: Callable[[list[str]], Ragged], cut_before: set[str]):
         self._encode_words = encode_words
-        self._may_cut = np.isin(np.arange(256), list(cut_before.encode()))
-        self._ends_space = _space_endings()
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
+        self._is_space, self._is_mark = (_byte_table(cut_before & set(kind)) for kind in (ASCII_SPACES, PUNCTUATION))
+        self._is_letter, self._ends_space = _byte_table(ascii_letters), _space_endings()
+        self._forget()
+
+    def _forget(self) -> None:
+        """Keep only the empty word, under the largest hash, so that every search ends at an entry."""
+        self._hashes, self._rows = np.array([np.iinfo(np.uint64).max], np.uint64), np.zeros(1, np.int32)
+        self._words, self._ids = pa.array([b""]), Ragged(np.empty(0, TOKEN_ID), np.zeros(2, np.int64))
 
     def encode(self, texts: Ragged) -> Ragged:
         """The ids of texts that are given as UTF-8 bytes."""
         cuts = self._cuts(texts)
         words = Ragged(texts.values, cuts).to_arrow().dictionary_encode()
-        distinct = words.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-        ids = self._look_up(distinct).take(words.indices.to_numpy())
+        rows = self._rows_of(words.dictionary)
+        ids = self._ids.take(rows).take(words.indices.to_numpy())
         return Ragged(ids.values, ids.offsets[np.searchsorted(cuts, texts.offsets)])
 
     def _cuts(self, texts: Ragged) -> np.ndarray:
         data = texts.values
-        spaces = np.flatnonzero(data <= 0x20)
-        follows_space = self._ends_space[data.take(spaces - 2, mode="clip"), data.take(spaces - 1, mode="clip")]
+        places = np.flatnonzero(data < ord("A"))
+        second_last, last, byte = (data.take(places - back, mode="clip") for back in (2, 1, 0))
+        ends_word = self._is_space[byte] & ~self._ends_space[second_last, last]
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[spaces[self._may_cut[data[spaces]] & ~follows_space]] = True
+        is_cut[places[ends_word | (self._is_mark[byte] & self._is_letter[last])]] = True
         is_cut[texts.offsets] = True
         return np.flatnonzero(is_cut)
 
-    def _look_up(self, words: list[str]) -> Ragged:
-        if self._known_bytes > MAX_CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        known = self._known
-        if new := [word for word in words if word not in known]:
-            ids = self._encode_words(new).astype(TOKEN_ID)
-            known.update(zip(new, ids.to_arrow().to_numpy(zero_copy_only=False).tolist(), strict=True))
-            self._known_bytes += BYTES_PER_ENTRY * len(new) + sum(map(len, new)) + ids.values.nbytes
-        return Ragged.from_arrow(pa.array([known[word] for word in words], pa.large_binary()), TOKEN_ID)
+    def _rows_of(self, words: pa.Array) -> np.ndarray:
+        """Where distinct words stand in the cache, which takes in the new ones. Hashes find them, and bytes decide."""
+        if BYTES_PER_ENTRY * len(self._words) + self._words.nbytes + self._ids.values.nbytes > MAX_CACHE_BYTES:
+            self._forget()
+        spelled = Ragged.from_arrow(words)
+        hashes = hash_spans(spelled.values, spelled.offsets[:-1], spelled.offsets[1:])
+        order = np.argsort(hashes)
+        words, hashes = words.take(order), hashes[order]
+        at = np.searchsorted(self._hashes, hashes)
+        rows = self._rows[at]
+        if len(new := np.flatnonzero(pc.not_equal(self._words.take(rows), words))):
+            rows[new], added = len(self._words) + np.arange(len(new)), words.take(new)
+            batches = batched(added.cast(pa.string()).to_numpy(zero_copy_only=False), WORDS_PER_CALL)
+            self._ids = Ragged.stacked([self._ids, *(self._encode_words(list(b)).astype(TOKEN_ID) for b in batches)])
+            self._words = pa.concat_arrays([self._words, added])
+            self._hashes = np.insert(self._hashes, at[new], hashes[new])
+            self._rows = np.insert(self._rows, at[new], rows[new])
+        in_given_order = np.empty_like(rows)
+        in_given_order[order] = rows
+        return in_given_order
 
 
 def _load(definition: str, special_strings_as_text: bool) -> WordCache:
@@ -110,9 +138,11 @@ def _load(definition: str, special_strings_as_text: bool) -> WordCache:
         return Ragged(ids.values.to_numpy(), ids.offsets.to_numpy())
 
     probes = [*PROBES, *(f"a  {token.content}  b" for token in tokenizer.get_added_tokens_decoder().values())]
-    by_words = WordCache(encode, ASCII_SPACES)
-    agrees = np.array_equal(by_words.encode(Ragged.from_arrow(pa.array(probes))).values, encode(probes).values)
-    return by_words if agrees else WordCache(encode, "")
+    for cut_before in (ASCII_SPACES + PUNCTUATION, ASCII_SPACES, " "):
+        cache = WordCache(encode, set(cut_before))
+        if np.array_equal(cache.encode(Ragged.from_arrow(pa.array(probes))).values, encode(probes).values):
+            return cache
+    return WordCache(encode, set())
 
 
 @dataclass(frozen=True)
