@@ -20,13 +20,15 @@ from pyspark.sql import functions as F
 from papertone.functions.columns import computed_once, or_empty, total
 from papertone.llm.arrays import Ragged, batch_slices, offsets_of, ranges
 from papertone.llm.frames import shuffle_partitions
-from papertone.llm.tokenization import TOKEN_ID, DocumentTokenizer, token_count
+from papertone.llm.tokenization import ENCODING_SLICE_BYTES, TOKEN_ID, DocumentTokenizer, token_count
 from papertone.storage.scratch import staged
 
 # Shares become integer weights that add up to about this much, so that a weight times a remainder fits 63 bits.
 WEIGHT_SCALE = 1 << 30
 
-# A source with a smaller share than one in so many waits in a common queue, unless it has a target of its own.
+# A source without a target waits in a common queue if its turns would be shorter than this, or if its share is
+# smaller than one in so many.
+MIN_TURN_TOKENS = 8
 MAX_NATURAL_QUEUES = 1024
 
 TOKENS_PER_BUCKET = 8 << 20
@@ -105,7 +107,7 @@ def _cut(
     batches: Iterator[pa.RecordBatch], robin: RoundRobin, length: int, window_tokens: int, dtype: np.dtype
 ) -> Iterator[pa.RecordBatch]:
     """Cut each document, whose place in its queue is known, at the ends of its turns and of sequences."""
-    for batch in batch_slices(batches, "ids", 8 << 20):
+    for batch in batch_slices(batches, "ids", ENCODING_SLICE_BYTES):
         ids = Ragged.from_arrow(batch["ids"], dtype)
         queue, first = batch["queue"].to_numpy(), batch["position"].to_numpy()
         end = first + ids.lengths
@@ -145,12 +147,13 @@ def _cut(
         )
 
 
-def _queues(tokens: DataFrame, targets: Mapping[str, float]) -> list[tuple[int, int, int | None]]:
+def _queues(tokens: DataFrame, targets: Mapping[str, float], window_tokens: int) -> list[tuple[int, int, int | None]]:
     """Each queue's weight, size and source hash, heaviest first. The common queue of rare sources has no hash."""
     n_tokens = tokens.agg(total("n_tokens")).first()[0]
     sizes = tokens.groupBy(or_empty("source").alias("source")).agg(F.sum("n_tokens").alias("size"))
     is_named = F.col("source").isin(list(targets))
-    own = sizes.where(is_named | (F.col("size") * MAX_NATURAL_QUEUES >= n_tokens))
+    most = min(window_tokens // MIN_TURN_TOKENS, MAX_NATURAL_QUEUES)
+    own = sizes.where(is_named | (F.col("size") * most >= n_tokens))
     queues = own.select(F.when(is_named, F.col("source")), "size", F.xxhash64("source")).collect()
     if n_rare := n_tokens - sum(size for _, size, _ in queues):
         queues.append((None, n_rare, None))
@@ -211,7 +214,8 @@ def pack_mixture(
         computed_once(tokenizer.token_ids("text", narrow)).alias("ids"),
     )
     tokens = staged(encoded.withColumn("n_tokens", token_count("ids", narrow)))
-    if not (queues := _queues(tokens, targets)):
+    window_tokens = length * sequences_per_window
+    if not (queues := _queues(tokens, targets, window_tokens)):
         return docs.sparkSession.createDataFrame([], PIECES)
 
     weights, sizes, keys = map(list, zip(*queues, strict=True))
@@ -219,7 +223,7 @@ def pack_mixture(
     listed = F.array_position(F.lit(keys).cast("array<long>"), F.xxhash64(or_empty("source")))
     queue = F.when(listed > 0, listed - 1).otherwise(keys.index(None) if None in keys else 0)
     placed = _with_positions(tokens.withColumn("queue", queue), robin.n_tokens)
-    cut = partial(_cut, robin=robin, length=length, window_tokens=length * sequences_per_window, dtype=narrow)
+    cut = partial(_cut, robin=robin, length=length, window_tokens=window_tokens, dtype=narrow)
     return placed.select("doc_id", "source", "queue", "position", "ids").mapInArrow(cut, PIECES)
 
 
