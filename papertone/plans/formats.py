@@ -48,5 +48,5 @@ def append_parquet(spark: SparkSession, data_dir: str, *, output: str | None = N
 def append_csv(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Export the stored works as headerless CSV."""
     output = output or new_folder(spark, "csv")
-    csv_files.append_csv(read_spread(spark, data_dir, "stored_works"), output)
+    csv_files.append_csv(read_spread(spark, data_dir, "stored_works").drop("update_date"), output)
     return mixed_folder.typed_works(csv_files.read_csv_folder(spark, output))

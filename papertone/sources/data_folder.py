@@ -21,12 +21,12 @@ def read_raw_feeds(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Share a scan among all cores if it has so few splits that most of them would idle.
+    """Share a scan among all cores if it has so few splits that half of them would idle.
 
     Splitting texts and parsing JSON cost far more than reading them. A large table is left as it is.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
