@@ -22,7 +22,7 @@ DAMPED_WORKS = 4
 
 
 def _fit(texts: DataFrame, n_topics: int, n_features: int, iterations: int, seed: int) -> PipelineModel:
-    hashing = HashingTF(inputCol="words", outputCol="counts", numFeatures=n_features)
+    hashing = HashingTF(inputCol="words", outputCol="counts", numFeatures=n_features, binary=True)
     summary = hashing.transform(texts).select(Summarizer.metrics("count", "numNonZeros").summary(F.col("counts")))
     n_texts, with_feature = summary.first()[0]
     n_works = with_feature.toArray()
@@ -31,7 +31,8 @@ def _fit(texts: DataFrame, n_topics: int, n_features: int, iterations: int, seed
         hashing,
         ElementwiseProduct(scalingVec=Vectors.dense(weights), inputCol="counts", outputCol="tf_idf"),
         VectorAssembler(inputCols=["tf_idf", "floor"], outputCol="features"),
-        KMeans(k=n_topics, distanceMeasure="cosine", maxIter=iterations, seed=seed, predictionCol="topic"),
+        # Abstracts are all about equally far apart, so a search for distant seeds would just find the odd ones.
+        KMeans(k=n_topics, distanceMeasure="cosine", initMode="random", maxIter=iterations, seed=seed),
     ]
     return Pipeline(stages=stages).fit(texts)
 
@@ -64,7 +65,7 @@ def learn_topics(
     if texts.isEmpty():
         return texts.withColumn("topic", F.lit(0)).select(*columns)
     model = _fit(texts, n_topics, n_features, iterations, seed)
-    assigned = model.transform(texts)
+    assigned = model.transform(texts).withColumnRenamed("prediction", "topic")
     write_clouds = partial(_topic_clouds(assigned, cloud_size).write.parquet, f"{output}/clouds")
     run_together(works.sparkSession, partial(model.save, f"{output}/model"), write_clouds)
     return assigned.select(*columns)
