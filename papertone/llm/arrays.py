@@ -9,7 +9,7 @@ import pyarrow as pa
 from numpy.typing import DTypeLike
 
 # A task works on about this much text at a time, whatever the size of Spark's batches.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 SLICE_ROWS = 1 << 14
 
 
@@ -132,8 +132,15 @@ def slice_bounds(lengths: np.ndarray, size: int = SLICE_BYTES) -> Iterator[tuple
     return pairwise(run_offsets(offsets_of(lengths)[:-1] // size + np.arange(len(lengths)) // SLICE_ROWS).tolist())
 
 
-def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[Ragged]:
+def _release_freed_memory() -> None:
+    """Python workers live through many jobs, and what their two allocators hold back would add up."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def text_slices(texts: pa.Array | pa.ChunkedArray, size: int = SLICE_BYTES) -> Iterator[Ragged]:
     """The UTF-8 bytes of a column of texts, a bounded number of whole texts at a time."""
+    _release_freed_memory()
     for start, end in slice_bounds(Ragged.from_arrow(texts).lengths, size):
         yield Ragged.from_arrow(texts[start:end])
 
@@ -141,5 +148,6 @@ def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[Ragged]:
 def batch_slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that hold about `size` bytes in a string or binary column."""
     for batch in batches:
+        _release_freed_memory()
         for start, end in slice_bounds(Ragged.from_arrow(batch[column]).lengths, size):
             yield batch[start:end]

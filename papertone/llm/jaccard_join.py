@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from papertone.functions.columns import total
-from papertone.llm.arrays import Ragged, offsets_of, run_offsets
+from papertone.llm.arrays import Ragged, offsets_of, run_offsets, text_slices
 from papertone.llm.frames import (
     document_key,
     filter_by_key,
@@ -95,7 +95,7 @@ class Verifier:
 
     def _verify(self, tiles: pa.Table) -> pa.Table:
         tiles = tiles.sort_by("tile")
-        sets = shingle_sets(Ragged.from_arrow(tiles["text"]), self.width)
+        sets = Ragged.stacked([shingle_sets(texts, self.width) for texts in text_slices(tiles["text"])])
         nodes, *columns = (tiles[name].to_numpy() for name in ("node", "n_rows", "component", "asks", "answers"))
         roots, n_links = nodes.copy(), np.zeros(len(nodes), np.int64)
         for start, end in pairwise(run_offsets(tiles["tile"].to_numpy())):

@@ -30,6 +30,9 @@ from papertone.storage.scratch import staged
 BEGIN, END = 0xFE, 0xFF
 N_OUTCOMES = 255
 
+# An n-gram whose oldest bytes are these is only a padded shorter one, and has no entry.
+TWO_BEGINS = BEGIN * 0x0101
+
 # An n-gram shares 64 bits with the number of its text within a slice.
 MAX_ORDER = 6
 ROW_BITS = 16
@@ -41,7 +44,7 @@ WEIGHT_SCALE = 1 << 20
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 MAX_HELD_COUNTS = 2 << 20
-MAX_BROADCAST_ENTRIES = 4 << 20
+MAX_BROADCAST_ENTRIES = 2 << 20
 
 
 def _grams(texts: pa.Array, languages: np.ndarray, order: int) -> Iterator[tuple[np.int64, np.ndarray, Ragged]]:
@@ -113,7 +116,7 @@ def _adjusted_counts(texts: DataFrame, order: int) -> DataFrame:
     quarters = (F.bit_or(F.when(F.shiftright("before", 6) == quarter, bit).otherwise(0)) for quarter in range(4))
     is_raw = (n == order) | (_oldest(F.col("gram"), 1) == BEGIN)
     count = F.when(is_raw, F.sum("count")).otherwise(sum(map(F.bit_count, quarters)))
-    real = endings.where(_oldest(F.col("gram"), 2) != BEGIN * 0x0101)
+    real = endings.where(_oldest(F.col("gram"), 2) != TWO_BEGINS)
     return real.groupBy("language", "n", "gram").agg(F.sum("count").alias("occurrences"), count.alias("count"))
 
 
@@ -176,33 +179,44 @@ def _sorted_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.record_batch([tiers[order[runs[:-1]]], *arrays], ["tier", "keys", "weights"])
 
 
-def _look_up(texts: pa.Array, languages: pa.Array, keys: np.ndarray, weights: np.ndarray, order: int, is_whole: bool):
+def _entries_used(grams: np.ndarray, language: np.int64, order: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """The keys of all entries within sorted n-grams of the highest order, each with the range of those that use it.
+
+    The newest byte is the highest, so n-grams with the same ending are neighbours, and each ending is hashed once.
+    """
+    bounds = np.arange(len(grams) + 1)
+    for n in range(order, 0, -1):
+        bounds = bounds[run_offsets(grams[bounds[:-1]] >> 8 * (order - n))]
+        endings = grams[bounds[:-1]] >> 8 * (order - n)
+        real = np.flatnonzero(endings & LOW_BYTES[2] != TWO_BEGINS)
+        for is_context in (False, True):
+            keys = _keys(language, n, is_context, endings[real] & LOW_BYTES[n - is_context])
+            yield keys, bounds[real], bounds[real + 1]
+
+
+def _look_up(
+    texts: pa.Array, languages: pa.Array, keys: np.ndarray, weights: np.ndarray, order: int, is_whole: bool
+) -> pa.Array:
     """Each text's sum over the given entries and, unless they are the whole model, the keys that it still lacks."""
-    sums, lacking = np.zeros(len(texts), np.int64), [np.empty((3, 0), np.int64)]
+    sums, lacking = np.zeros(len(texts), np.int64), [np.empty((2, 0), np.int64)]
     for language, rows, grams in _grams(texts, languages.to_numpy(), order):
-        # Sorted with their texts' numbers, equal n-grams are looked up once, and counted once per text.
         marked = np.sort(grams.values << ROW_BITS | grams.owners.view(np.uint64))
-        runs = run_offsets(marked)
-        marked, counts = marked[runs[:-1]], np.diff(runs)
-        users = Ragged((marked & (1 << ROW_BITS) - 1).view(np.int64), run_offsets(marked >> ROW_BITS))
-        distinct = marked[users.offsets[:-1]] >> ROW_BITS
-        log_probabilities = np.zeros(len(distinct), np.int64)
-        for n in range(1, order + 1):
-            endings = distinct >> 8 * (order - n)
-            for is_context in (False, True):
-                wanted = _keys(language, n, is_context, endings & LOW_BYTES[n - is_context])
-                at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-                is_found = keys[at] == wanted
-                log_probabilities += weights[at] * is_found
-                if not is_whole:
-                    n_users = users.lengths[~is_found]
-                    uses = ranges(users.offsets[:-1][~is_found], n_users)
-                    lacking.append([rows[users.values[uses]], np.repeat(wanted[~is_found], n_users), counts[uses]])
-        sums[rows] = np.bincount(users.values, np.repeat(log_probabilities, users.lengths) * counts, len(rows))
-    owners, *needs = np.concatenate(lacking, axis=1)
-    by_text, offsets = np.argsort(owners, kind="stable"), offsets_of(np.bincount(owners, minlength=len(texts)))
-    lists = (Ragged(values[by_text], offsets).to_lists() for values in needs)
-    return pa.StructArray.from_arrays([sums, *lists], ["sum", "keys", "counts"])
+        owners, steps = (marked & (1 << ROW_BITS) - 1).view(np.int64), np.zeros(len(marked) + 1, np.int64)
+        for wanted, starts, ends in _entries_used(marked >> ROW_BITS, language, order):
+            in_order, at = np.argsort(wanted), np.empty(len(wanted), np.int64)
+            at[in_order] = np.minimum(np.searchsorted(keys, wanted[in_order]), len(keys) - 1)
+            is_missing = keys[at] != wanted
+            found = np.where(is_missing, 0, weights[at])
+            steps[starts] += found
+            steps[ends] -= found
+            if not is_whole:
+                n_uses = (ends - starts)[is_missing]
+                users = rows[owners[ranges(starts[is_missing], n_uses)]]
+                lacking.append(np.stack([users, np.repeat(wanted[is_missing], n_uses)]))
+        sums[rows] = np.bincount(owners, np.cumsum(steps[:-1]), len(rows))
+    users, needs = np.concatenate(lacking, axis=1)
+    by_text = Ragged(needs[np.argsort(users, kind="stable")], offsets_of(np.bincount(users, minlength=len(texts))))
+    return pa.StructArray.from_arrays([sums, by_text.to_lists()], ["sum", "keys"])
 
 
 @dataclass(frozen=True)
@@ -255,7 +269,7 @@ class LanguageModel:
         keys, weights, rare_tiers = self._frequent_entries(most)
         frequent, order = docs.sparkSession.sparkContext.broadcast((keys, weights)), self.order
 
-        @F.arrow_udf("sum long, keys array<long>, counts array<long>")
+        @F.arrow_udf("sum long, keys array<long>")
         def look_up(texts: pa.Array, languages: pa.Array) -> pa.Array:
             return _look_up(texts, languages, *frequent.value, order, not rare_tiers)
 
@@ -266,8 +280,8 @@ class LanguageModel:
         total = F.col("found.sum")
         if rare_tiers:
             scored = staged(scored.withColumn("row", F.monotonically_increasing_id()))
-            asked = scored.select("row", F.inline(F.arrays_zip("found.keys", "found.counts")))
+            asked = scored.select("row", F.explode("found.keys").alias("keys"))
             rare = self.arrays.where(F.col("tier").isin(rare_tiers)).select(F.inline(F.arrays_zip("keys", "weights")))
-            rest = asked.join(rare, "keys").groupBy("row").agg(F.sum(F.col("counts") * F.col("weights")).alias("rest"))
+            rest = asked.join(rare, "keys").groupBy("row").agg(F.sum("weights").alias("rest"))
             scored, total = scored.join(rest, "row", "left"), total + F.coalesce("rest", F.lit(0))
         return scored.select("kept.*", (N_OUTCOMES * F.exp(-total / WEIGHT_SCALE / F.col("n"))).alias("perplexity"))
