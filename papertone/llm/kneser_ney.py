@@ -11,19 +11,21 @@ A model finds even noise likely once it has counted it. So a corpus that is to j
 language gets a model for either half of its texts, and a text is scored by the model of the other half.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from papertone.llm.arrays import Ragged, mix, offsets_of, ranges, run_offsets, slice_bounds
+from papertone.llm.arrays import Ragged, batch_slices, mix, offsets_of, ranges, run_offsets, slice_bounds
 from papertone.llm.frames import whole_text
 from papertone.llm.words import LOW_BYTES, eight_bytes
 from papertone.operators.lookups import SkewedRows
+from papertone.operators.membership import KEYS_PER_BLOCK
 from papertone.storage.scratch import staged
 
 # Two bytes that UTF-8 never uses mark the beginning and the end of a text. Every byte but the first can be predicted.
@@ -46,6 +48,11 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 MAX_HELD_COUNTS = 2 << 20
 MAX_BROADCAST_ENTRIES = 2 << 20
 
+# Junk is full of n-grams that the model lacks. A filter spares them the join: each rare key sets the bits of a
+# 64-bit block that these parts of it name. The more keys a block must take, the more others it lets through.
+FILTER_SHIFTS = (34, 40, 46, 52, 58)
+MAX_FILTER_BLOCKS = 2 << 20
+
 
 def _grams(texts: pa.Array, languages: np.ndarray, order: int) -> Iterator[tuple[np.int64, np.ndarray, Ragged]]:
     """Slices of one language, as its hash, their rows, and the n-gram that ends at each byte and at each text's end.
@@ -95,8 +102,12 @@ def _without_oldest(gram: str, n_bytes: Column | int) -> Column:
     return F.call_function("shiftright", F.col(gram), 8 * F.lit(n_bytes))
 
 
+def _bit(place: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), place.cast("int"))
+
+
 def _oldest(gram: Column, n_bytes: Column | int) -> Column:
-    return gram.bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), 8 * F.lit(n_bytes)) - 1)
+    return gram.bitwiseAND(_bit(8 * F.lit(n_bytes)) - 1)
 
 
 def _adjusted_counts(texts: DataFrame, order: int) -> DataFrame:
@@ -112,7 +123,7 @@ def _adjusted_counts(texts: DataFrame, order: int) -> DataFrame:
         {"gram": _without_oldest("longest", order - n), "before": _oldest(_without_oldest("longest", order - n - 1), 1)}
     )
     # The preceding bytes are collected in a set of four times 64 bits, which partial aggregation can merge.
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("before") % 64).cast("int"))
+    bit = _bit(F.col("before") % 64)
     quarters = (F.bit_or(F.when(F.shiftright("before", 6) == quarter, bit).otherwise(0)) for quarter in range(4))
     is_raw = (n == order) | (_oldest(F.col("gram"), 1) == BEGIN)
     count = F.when(is_raw, F.sum("count")).otherwise(sum(map(F.bit_count, quarters)))
@@ -194,29 +205,48 @@ def _entries_used(grams: np.ndarray, language: np.int64, order: int) -> Iterator
             yield keys, bounds[real], bounds[real + 1]
 
 
-def _look_up(
-    texts: pa.Array, languages: pa.Array, keys: np.ndarray, weights: np.ndarray, order: int, is_whole: bool
-) -> pa.Array:
-    """Each text's sum over the given entries and, unless they are the whole model, the keys that it still lacks."""
-    sums, lacking = np.zeros(len(texts), np.int64), [np.empty((2, 0), np.int64)]
-    for language, rows, grams in _grams(texts, languages.to_numpy(), order):
-        marked = np.sort(grams.values << ROW_BITS | grams.owners.view(np.uint64))
-        owners, steps = (marked & (1 << ROW_BITS) - 1).view(np.int64), np.zeros(len(marked) + 1, np.int64)
-        for wanted, starts, ends in _entries_used(marked >> ROW_BITS, language, order):
-            in_order, at = np.argsort(wanted), np.empty(len(wanted), np.int64)
-            at[in_order] = np.minimum(np.searchsorted(keys, wanted[in_order]), len(keys) - 1)
-            is_missing = keys[at] != wanted
-            found = np.where(is_missing, 0, weights[at])
-            steps[starts] += found
-            steps[ends] -= found
-            if not is_whole:
-                n_uses = (ends - starts)[is_missing]
-                users = rows[owners[ranges(starts[is_missing], n_uses)]]
-                lacking.append(np.stack([users, np.repeat(wanted[is_missing], n_uses)]))
-        sums[rows] = np.bincount(owners, np.cumsum(steps[:-1]), len(rows))
-    users, needs = np.concatenate(lacking, axis=1)
-    by_text = Ragged(needs[np.argsort(users, kind="stable")], offsets_of(np.bincount(users, minlength=len(texts))))
-    return pa.StructArray.from_arrays([sums, by_text.to_lists()], ["sum", "keys"])
+@dataclass(frozen=True)
+class Lookup:
+    """What every task knows: the model's frequent entries, and the blocks of a Bloom filter of its other keys."""
+
+    keys: np.ndarray
+    weights: np.ndarray
+    blocks: np.ndarray
+
+    def _may_be_rare(self, keys: np.ndarray) -> np.ndarray:
+        bits = reduce(np.bitwise_or, (1 << (keys >> shift & 63) for shift in FILTER_SHIFTS))
+        return self.blocks[keys % len(self.blocks)] & bits == bits
+
+    def score(self, texts: pa.Array, languages: np.ndarray, order: int) -> list[pa.Array]:
+        """Each text's sum over the frequent entries, and the keys and counts of the rare ones that it may use."""
+        sums, asked = np.zeros(len(texts), np.int64), [np.empty((2, 0), np.int64)]
+        for language, rows, grams in _grams(texts, languages, order):
+            marked = np.sort(grams.values << ROW_BITS | grams.owners.view(np.uint64))
+            owners, steps = (marked & (1 << ROW_BITS) - 1).view(np.int64), np.zeros(len(marked) + 1, np.int64)
+            for wanted, starts, ends in _entries_used(marked >> ROW_BITS, language, order):
+                in_order, at = np.argsort(wanted), np.empty(len(wanted), np.int64)
+                at[in_order] = np.minimum(np.searchsorted(self.keys, wanted[in_order]), len(self.keys) - 1)
+                found, missing = self.weights[at], np.flatnonzero(self.keys[at] != wanted)
+                found[missing] = 0
+                steps[starts] += found
+                steps[ends] -= found
+                rare = missing[self._may_be_rare(wanted[missing])]
+                n_uses = ends[rare] - starts[rare]
+                asked.append(np.stack([np.repeat(wanted[rare], n_uses), rows[owners[ranges(starts[rare], n_uses)]]]))
+            sums[rows] = np.bincount(owners, np.cumsum(steps[:-1]), len(rows))
+        asked = np.concatenate(asked, axis=1)
+        keys, users = asked[:, np.lexsort(asked)]
+        runs = np.union1d(run_offsets(keys), run_offsets(users))
+        offsets = offsets_of(np.bincount(users[runs[:-1]], minlength=len(texts)))
+        return [pa.array(sums), Ragged(keys[runs[:-1]], offsets).to_lists(), Ragged(np.diff(runs), offsets).to_lists()]
+
+
+@dataclass(frozen=True)
+class Measure:
+    """Further counts for each text: their names, and a function that gives them for a slice of texts."""
+
+    names: tuple[str, ...]
+    of: Callable[[Ragged], Iterable[np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -249,39 +279,54 @@ class LanguageModel:
         arrays = staged(named.mapInArrow(_sorted_arrays, "tier int, keys array<long>, weights array<int>"))
         return cls(arrays, order, cross_fit)
 
-    def _frequent_entries(self, most: int) -> tuple[np.ndarray, np.ndarray, list[int]]:
-        """The keys and weights of the highest tiers that have at most so many entries, and the tiers that are left."""
+    def _split(self, most: int) -> tuple[list[np.ndarray], DataFrame | None]:
+        """The arrays of a `Lookup` of the highest tiers that have at most so many entries, and any other entries."""
         sizes = sorted(self.arrays.groupBy("tier").agg(F.sum(F.size("keys"))).collect(), reverse=True)
-        left = [tier for (tier, _), n in zip(sizes, np.cumsum([size for _, size in sizes]), strict=True) if n > most]
-        table = self.arrays.where(~F.col("tier").isin(left)).select("keys", "weights").toArrow()
+        left = dict(entry for entry, n in zip(sizes, accumulate(size for _, size in sizes), strict=True) if n > most)
+        is_rare = F.col("tier").isin(list(left))
+        table = self.arrays.where(~is_rare).select("keys", "weights").toArrow()
         # A last entry without weight keeps the arrays from being empty.
         keys, weights = (np.append(column.combine_chunks().flatten(), np.int32(0)) for column in table.columns)
-        order = np.argsort(keys, kind="stable")
-        return keys[order], weights[order], left
-
-    def with_perplexity(self, docs: DataFrame, *kept: Column | str, most: int = MAX_BROADCAST_ENTRIES) -> DataFrame:
+        order, rare = np.argsort(keys, kind="stable"), None
+        blocks = np.zeros(min(sum(left.values()) // KEYS_PER_BLOCK + 1, MAX_FILTER_BLOCKS), np.int64)
+        if left:
+            rare = self.arrays.where(is_rare).select(F.inline(F.arrays_zip("keys", "weights")))
+            places = (F.shiftright("keys", shift).bitwiseAND(63) for shift in FILTER_SHIFTS)
+            bits = F.bit_or(reduce(lambda bits, bit: bits.bitwiseOR(bit), map(_bit, places)))
+            numbers, values = rare.groupBy(F.pmod("keys", F.lit(len(blocks)))).agg(bits).toArrow().columns
+            blocks[numbers.to_numpy()] = values.to_numpy()
+        return [keys[order], weights[order], blocks], rare
+
+    def with_perplexity(
+        self, docs: DataFrame, *kept: Column | str, measure: Measure | None = None, most: int = MAX_BROADCAST_ENTRIES
+    ) -> DataFrame:
         """The `kept` columns of documents `(lang, text)`, and `perplexity` per byte, the end of the text included.
 
-        At most `most` entries of 12 bytes are broadcast. Each text asks for its other entries in a join, where they
-        are too rare to be hot keys. The result is the same for every `most`. A null text is empty, and all bytes
-        are equally likely in a language that the model lacks.
+        `measure` adds its columns in the same pass. At most `most` entries of 12 bytes are broadcast, with a filter
+        of bounded size. Each text asks for its other entries in a join, so the result is the same for every `most`.
+        A null text is empty, and all bytes are equally likely in a language that the model lacks.
         """
-        keys, weights, rare_tiers = self._frequent_entries(most)
-        frequent, order = docs.sparkSession.sparkContext.broadcast((keys, weights)), self.order
-
-        @F.arrow_udf("sum long, keys array<long>")
-        def look_up(texts: pa.Array, languages: pa.Array) -> pa.Array:
-            return _look_up(texts, languages, *frequent.value, order, not rare_tiers)
+        arrays, rare = self._split(most)
+        shared, order = docs.sparkSession.sparkContext.broadcast(arrays), self.order
+        measure = measure or Measure((), lambda texts: [])
+        measured = "".join(f", {name} long" for name in measure.names)
+
+        @F.arrow_udf(f"sum long, keys array<long>, counts array<long>{measured}")
+        def look_up(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+            lookup = Lookup(*shared.value)
+            for batch in batch_slices((pa.record_batch(list(both), ["text", "language"]) for both in batches), "text"):
+                columns = lookup.score(batch["text"], batch["language"].to_numpy(), order)
+                columns += list(measure.of(Ragged.from_arrow(batch["text"])))
+                yield pa.StructArray.from_arrays(columns, ["sum", "keys", "counts", *measure.names])
 
         language = F.xxhash64("lang", 1 - F.col("half").cast("int")) if self.is_cross_fitted else F.xxhash64("lang")
         texts = docs.select(F.struct(*kept).alias("kept"), language.alias("language"), whole_text("text").alias("text"))
         found = look_up("text", "language").alias("found")
-        scored = texts.select("kept", (F.octet_length("text") + 1).alias("n"), found)
-        total = F.col("found.sum")
-        if rare_tiers:
+        scored, total = texts.select("kept", (F.octet_length("text") + 1).alias("n"), found), F.col("found.sum")
+        if rare is not None:
             scored = staged(scored.withColumn("row", F.monotonically_increasing_id()))
-            asked = scored.select("row", F.explode("found.keys").alias("keys"))
-            rare = self.arrays.where(F.col("tier").isin(rare_tiers)).select(F.inline(F.arrays_zip("keys", "weights")))
-            rest = asked.join(rare, "keys").groupBy("row").agg(F.sum("weights").alias("rest"))
+            asked = scored.select("row", F.inline(F.arrays_zip("found.keys", "found.counts")))
+            rest = asked.join(rare, "keys").groupBy("row").agg(F.sum(F.col("counts") * F.col("weights")).alias("rest"))
             scored, total = scored.join(rest, "row", "left"), total + F.coalesce("rest", F.lit(0))
-        return scored.select("kept.*", (N_OUTCOMES * F.exp(-total / WEIGHT_SCALE / F.col("n"))).alias("perplexity"))
+        perplexity = (N_OUTCOMES * F.exp(-total / WEIGHT_SCALE / F.col("n"))).alias("perplexity")
+        return scored.select("kept.*", *(f"found.{name}" for name in measure.names), perplexity)

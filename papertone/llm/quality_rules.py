@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from papertone.functions.columns import computed_once
 from papertone.llm.arrays import Ragged, text_slices
 from papertone.llm.frames import document_key, filter_by_key, whole_text
-from papertone.llm.kneser_ney import LanguageModel
+from papertone.llm.kneser_ney import LanguageModel, Measure
 from papertone.llm.words import find_runs, in_repeated_windows, is_word_byte, repeats
 from papertone.operators.lookups import SkewedRows
 from papertone.storage.scratch import staged
@@ -101,8 +101,8 @@ def _verdicts(docs: DataFrame, rules: QualityRules, model: LanguageModel | None,
     # The two models of a cross-fitted language differ a little, so each gets a band of its own.
     band = F.xxhash64("lang", "half") if model.is_cross_fitted and bands is None else F.xxhash64("lang")
     keys = (document_key("lang", "text").alias("key"), F.xxhash64("text").alias("text_hash"), band.alias("band"))
-    scored = staged(model.with_perplexity(docs, "doc_id", "lang", *keys, text_statistics("text").alias("statistics")))
-    n_words, n_repeated = F.col("statistics.n_words"), F.col("statistics.n_repeat_words")
+    scored = staged(model.with_perplexity(docs, "doc_id", "lang", *keys, measure=Measure(STATISTICS, _statistics)))
+    n_words, n_repeated = F.col("n_words"), F.col("n_repeat_words")
     base_failed = (n_words < rules.min_words) | (100 * n_repeated > rules.max_repeat_percent * n_words)
     if bands is None:
         limits = staged(_bands(scored.where(~base_failed), rules))
@@ -116,7 +116,7 @@ def _verdicts(docs: DataFrame, rules: QualityRules, model: LanguageModel | None,
         .when(F.col("perplexity") > F.col("upper"), "too_surprising")
     )
     verdict = (base_failed.alias("base_failed"), reason.isNull().alias("kept"), reason.alias("reason"))
-    return banded.select("key", "doc_id", "statistics.*", *verdict, "lang", "perplexity", "lower", "upper")
+    return banded.select("key", "doc_id", *STATISTICS, *verdict, "lang", "perplexity", "lower", "upper")
 
 
 def judge_quality(
