@@ -51,11 +51,15 @@ def _named_by_day(write: Callable[[DataFrame, str], None], load: str | None) ->
 def append_csv(works: DataFrame, path: str, load: str | None = None, files: int | None = None) -> int:
     """Append works to a folder, once per load, and return how many were written.
 
-    Quotes, line breaks, outer spaces and empty texts survive. Each task writes one file per `update_date`. `files`
-    asks for a fixed number of tasks, which suits small batches only.
+    Quotes, line breaks, outer spaces and empty texts survive. Rows with an `update_date` get one file per
+    day, and a heavy day several. `files` asks for a fixed number of tasks, which suits small batches only.
     """
     flat = works.select(*schemas.TEXT_COLUMNS, F.col("creation_date").cast("string"), _day(works))
-    return append_once(flat.repartition(files) if files else flat, path, load, _named_by_day(_write, load))
+    if files:
+        flat = flat.repartition(files)
+    elif "update_date" in works.columns:
+        flat = flat.hint("rebalance", "day")
+    return append_once(flat, path, load, _named_by_day(_write, load))
 
 
 def unpack_csv_bodies(files: DataFrame, path: str, load: str) -> None:
