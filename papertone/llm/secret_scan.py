@@ -6,6 +6,7 @@ path that holds the blob. The ledger keeps positions and never a secret. Everyth
 """
 
 import hashlib
+from codecs import BOM_UTF32_BE
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 
@@ -168,19 +169,24 @@ def scan_secrets(
 
 
 def redacted(text: Column, findings: Column, mark: str = REDACTED) -> Column:
-    """The text with one mark in place of each secret, or of each run of secrets that overlap."""
-    spans = F.array_sort(F.transform(findings, lambda found: found.dropFields("start", "kind")))
+    """The text with one mark in place of each secret, or of each run of secrets that overlap.
 
-    def cover(done: Column, span: Column) -> Column:
-        gap = F.substr(text, (done["end"] + 1).cast("int"), (span["secret_start"] - done["end"]).cast("int"))
-        added = F.when(span["secret_start"] >= done["end"], F.concat(gap, F.lit(mark))).otherwise("")
-        return F.struct(F.concat(done["text"], added).alias("text"), F.greatest(done["end"], span["end"]).alias("end"))
+    With starts and ends sorted apart, clean text lies wherever an end is not after the next start. It is cut from
+    UTF-32, in which a position is found without a scan, so the time is linear however many secrets a text has.
+    """
+    starts = F.array_append(F.sort_array(findings["secret_start"]), F.octet_length(text).cast("long"))
+    ends = F.array_prepend(F.sort_array(findings["end"]), F.lit(0).cast("long"))
+
+    def clean_parts(wide: Column) -> Column:
+        def between(end: Column, start: Column) -> Column:
+            part = F.substr(wide, (4 * end + 1).cast("int"), (4 * (start - end)).cast("int"))
+            # Decoding drops one leading byte order mark, which must not be the text's own.
+            return F.when(end <= start, F.decode(F.concat(F.lit(BOM_UTF32_BE), part), "UTF-32"))
 
-    def finish(done: Column) -> Column:
-        return F.concat(done["text"], F.substr(text, (done["end"] + 1).cast("int")))
+        return F.zip_with(ends, starts, between)
 
-    nothing = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("end"))
-    return F.when(F.size(findings) > 0, F.aggregate(spans, nothing, cover, finish)).otherwise(text)
+    parts = F.flatten(F.transform(F.array(F.encode(text, "UTF-32")), clean_parts))
+    return F.when(F.size(findings) > 0, F.array_join(parts, mark)).otherwise(text)
 
 
 def redact_secrets(

@@ -83,6 +83,8 @@ def test_redaction_removes_every_secret_and_nothing_else(spark, folder):
         f'é token = "{"ab" * 20}", AKIA{"X" * 16}.': 'é token = "[REDACTED]", [REDACTED].',
         f"secret=x{'0' * 40}x!": "secret=[REDACTED]!",
         "0" * 32: "[REDACTED]",
+        f"AKIA{'X' * 16}{'a' * 32}": "[REDACTED][REDACTED]",
+        f"\ufeff😀{'0' * 32}\ufeff😀": "\ufeff😀[REDACTED]\ufeff😀",
     }
     docs = documents(spark, odd_documents() + numbered(redactions))
     cleaned = redact_secrets(docs, folder("ledger"))
@@ -91,5 +93,19 @@ def test_redaction_removes_every_secret_and_nothing_else(spark, folder):
     assert not any(map(plain_findings, redactions.values()))
 
 
+def test_a_long_list_of_checksums_is_redacted_whole(spark, folder):
+    n_lines = 100_000
+    listing = "".join(f"{number:040x} é{number}\n" for number in range(n_lines))
+    (cleaned,) = redact_secrets(documents(spark, numbered([listing])), folder("ledger")).select("text").first()
+    assert cleaned.splitlines() == [f"[REDACTED] é{number}" for number in range(n_lines)]
+
+
+def test_bytes_that_are_not_utf8_do_not_shift_a_redaction(spark, folder):
+    # A deliberately corrupted text: its first byte announces three more that never come.
+    docs = spark.createDataFrame([(1, b"\xf0 a " + b"0" * 32 + b" end")], "doc_id long, text binary")
+    cleaned = redact_secrets(docs.withColumn("text", F.col("text").cast("string")), folder("ledger"))
+    assert bag(cleaned) == bag([(1, "\ufffd a [REDACTED] end")])
+
+
 def test_no_documents_give_no_rows(spark, folder):
     assert scan_secrets(documents(spark, []), folder("ledger")).count() == 0
