@@ -5,8 +5,9 @@ Cauchy-Schwarz inequality, the cosine of two vectors is at most `s1 * s2 * (q1 .
 pass multiplies the codes of every two blocks and notes the vectors that may have a partner there. Only those
 travel to their tiles in full precision, where the pairs that may reach the threshold are recomputed.
 
-No pair leaves a task: tiles report numbers of links and a spanning forest. Blocks are dealt by hash, so a large
-group of copies is spread over all of them. The work is quadratic, as that of any exact search among dense vectors.
+No pair leaves a task: tiles report numbers of links and a spanning forest. Exact copies enter the tiles as one
+vector with their count. Blocks are dealt by hash, so a large group of near copies is spread over all of them. The
+work is quadratic in the distinct vectors, as that of any exact search among dense vectors.
 """
 
 import math
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from papertone.llm.arrays import Ragged
-from papertone.llm.frames import tile_of, with_smallest_reachable
+from papertone.llm.frames import join_groups, tile_of, with_smallest_reachable
 from papertone.operators.components import smallest_roots
 from papertone.storage.scratch import staged
 
@@ -107,14 +108,15 @@ def _screen(tile: pa.Table, threshold: float) -> pa.Table:
 def _confirm(tile: pa.Table, threshold: float) -> pa.Table:
     """For each vector with links in a tile, their number, and one vector that stands for all it is connected with."""
     tile = tile.sort_by("block")
-    nodes, blocks, matrix = tile["node"].to_numpy(), tile["block"].to_numpy(), _matrix(tile["vector"])
+    nodes, blocks, copies = (tile[name].to_numpy() for name in ("node", "block", "n_rows"))
+    matrix = _matrix(tile["vector"])
     squares, n_links, roots = (matrix * matrix).sum(axis=1), np.zeros(len(nodes), np.int64), np.arange(len(nodes))
     for found in possible_pairs(quantize(nodes, matrix), np.count_nonzero(blocks == blocks[0]), threshold):
         rows, columns = found.rows, found.columns
         cosines = matrix[rows] @ matrix[columns].T / np.sqrt(np.outer(squares[rows], squares[columns]))
         linked = found.mask & (cosines >= threshold)
-        n_links[rows] += linked.sum(axis=1)
-        n_links[columns] += linked.sum(axis=0)
+        n_links[rows] += linked @ copies[columns]
+        n_links[columns] += copies[rows] @ linked
         a, b = np.nonzero(linked & (roots[rows, None] != roots[columns]))
         if len(a):
             roots = smallest_roots(roots[rows[a]], roots[columns[b]], len(roots))[roots]
@@ -126,6 +128,28 @@ def _has_direction(vector: Column) -> Column:
     return is_finite & F.exists(vector, lambda value: value != 0)
 
 
+def _links(distinct: DataFrame, threshold: float, block_bytes: int) -> DataFrame:
+    """`(node, n_links, root)` from each tile in which one of the vectors `(node, vector, n_rows)` has links."""
+    sized = distinct.select("node", "vector", "n_rows", F.size("vector").alias("dimension"))
+    n_vectors, n_values = sized.agg(F.count("*"), F.coalesce(F.sum("dimension"), F.lit(0))).first()
+    # Enough tiles for every core, unless the blocks would be smaller than a square.
+    cores = distinct.sparkSession.sparkContext.defaultParallelism
+    n_blocks = max(8 * n_values // block_bytes, min(math.isqrt(8 * cores), n_vectors // SQUARE_ROWS)) + 1
+    n_tasks = min(n_blocks * (n_blocks + 1) // 2, 64 * cores)
+    dealt = sized.withColumn("block", F.pmod(F.xxhash64("node"), F.lit(n_blocks)).cast("int"))
+
+    blocks = dealt.groupBy("dimension", "block").applyInArrow(_code_block, "dimension int, block int, coded binary")
+    partners = blocks.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+    tiles = partners.withColumn("tile", tile_of(F.col("block"), F.col("other"))).select("dimension", "tile.*", "coded")
+
+    def by_tile(table: DataFrame, work: Callable[[pa.Table, float], pa.Table], schema: str) -> DataFrame:
+        grouped = table.repartition(n_tasks, "dimension", "low", "high").groupBy("dimension", "low", "high")
+        return grouped.applyInArrow(lambda tile: work(tile, threshold), schema)
+
+    needed = by_tile(tiles, _screen, "low int, high int, node long")
+    return staged(by_tile(needed.join(dealt, "node"), _confirm, "node long, n_links long, root long"))
+
+
 def near_duplicate_vectors(
     vectors: DataFrame,
     threshold: float = 0.9,
@@ -141,34 +165,28 @@ def near_duplicate_vectors(
     link with each other. A null id names a group only if it has no other. Other columns are ignored, and no rows
     give none.
     """
+    if not -1 <= threshold <= 1:
+        raise ValueError("the threshold must be a cosine, from -1 to 1")
     given = F.col(vector_col)
-    rows = vectors.select(F.col(id_col), F.when(_has_direction(given), given), F.monotonically_increasing_id())
-    rows = staged(rows.toDF("id", "vector", "node"))
-    usable = rows.where(F.col("vector").isNotNull()).select("node", "vector", F.size("vector").alias("dimension"))
-    n_vectors, n_values = usable.agg(F.count("*"), F.coalesce(F.sum("dimension"), F.lit(0))).first()
-    # Enough tiles for every core, unless the blocks would be smaller than a square.
-    cores = vectors.sparkSession.sparkContext.defaultParallelism
-    n_blocks = max(8 * n_values // block_bytes, min(math.isqrt(8 * cores), n_vectors // SQUARE_ROWS)) + 1
-    n_tasks = min(n_blocks * (n_blocks + 1) // 2, 64 * cores)
-    dealt = usable.withColumn("block", F.pmod(F.xxhash64("node"), F.lit(n_blocks)).cast("int"))
-
-    blocks = dealt.groupBy("dimension", "block").applyInArrow(_code_block, "dimension int, block int, coded binary")
-    partners = blocks.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-    tiles = partners.withColumn("tile", tile_of(F.col("block"), F.col("other"))).select("dimension", "tile.*", "coded")
-
-    def by_tile(table: DataFrame, work: Callable[[pa.Table, float], pa.Table], schema: str) -> DataFrame:
-        grouped = table.repartition(n_tasks, "dimension", "low", "high").groupBy("dimension", "low", "high")
-        return grouped.applyInArrow(lambda tile: work(tile, threshold), schema)
-
-    needed = by_tile(tiles, _screen, "low int, high int, node long")
-    links = staged(by_tile(needed.join(dealt, "node"), _confirm, "node long, n_links long, root long"))
-
+    usable = vectors.select(F.col(id_col), F.when(_has_direction(given), given)).toDF("id", "vector")
+    # Two hashes with different seeds name a vector with 128 bits.
+    digest = F.struct(F.xxhash64("vector").alias("low"), F.xxhash64(F.lit(1), "vector").alias("high"))
+    content = F.when(F.col("vector").isNotNull(), digest)
+    rows = staged(usable.withColumns({"content": content, "row": F.monotonically_increasing_id()}))
+    copies = rows.where(F.col("content").isNotNull()).groupBy("content")
+    distinct = copies.agg(F.first("vector").alias("vector"), F.min("id").alias("id"), F.count("*").alias("n_rows"))
+    distinct = staged(distinct.withColumn("node", F.monotonically_increasing_id()))
+
+    links = _links(distinct, threshold, block_bytes)
     forest = links.where(F.col("node") != F.col("root")).select("node", "root").toDF("a", "b")
     degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    grouped = with_smallest_reachable(rows.select("id", "node").join(degrees, "node", "left"), forest, "id")
-    return grouped.select(
+    grouped = with_smallest_reachable(distinct.drop("vector").join(degrees, "node", "left"), forest, "id")
+    n_links = (F.coalesce("n_links", F.lit(0)) + F.col("n_rows") - 1).alias("n_links")
+    groups = staged(grouped.select("content", "n_rows", n_links, "smallest"))
+    smallest = F.coalesce("smallest", "id")
+    return join_groups(rows.drop("vector"), groups, "content", "row", "left").select(
         F.col("id").alias(id_col),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
-        F.col("smallest").alias("component_id"),
-        F.col("id").eqNullSafe(F.col("smallest")).alias("kept"),
+        smallest.alias("component_id"),
+        F.col("id").eqNullSafe(smallest).alias("kept"),
     )

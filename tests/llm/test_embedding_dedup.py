@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from papertone.llm.embedding_dedup import near_duplicate_vectors, possible_pairs, quantize
 from tests.llm.corpus import bag, smallest_reachable, with_clashes
@@ -47,6 +48,17 @@ def test_links_and_groups_equal_brute_force_across_many_tiles(spark):
     assert bag(found) == bag((own, len(row), group, own == group) for own, row, group in zip(ids, links, groups))
 
 
+def test_large_groups_of_exact_copies_count_as_all_their_rows(spark):
+    # Each direction is linked with the next, and the last with none.
+    directions = F.lit([[math.cos(angle), math.sin(angle)] for angle in (0.0, 0.4, 0.8, 2.0)])
+    n_copies, kind = 100_000, (F.col("vec_id") % 4).cast("int")
+    vectors = spark.range(4 * n_copies).toDF("vec_id").withColumn("embedding", F.get(directions, kind))
+    found = near_duplicate_vectors(vectors).groupBy(kind, "n_links", "component_id").agg(F.count_if("kept"))
+    assert bag(found) == bag(
+        [(0, 2 * n_copies - 1, 0, 1), (1, 3 * n_copies - 1, 0, 0), (2, 2 * n_copies - 1, 0, 0), (3, n_copies - 1, 3, 1)]
+    )
+
+
 def test_odd_vectors_and_a_cosine_on_the_threshold(spark):
     alone = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 0.0], [1.0, 0.0, 0.0]]
     rows = [
