@@ -6,13 +6,11 @@ takes one pass and one shuffle, covers the whole vocabulary, and no machine ever
 """
 
 from collections.abc import Iterator
-from functools import partial, reduce
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from papertone.functions.columns import computed_once
@@ -23,8 +21,9 @@ from papertone.storage.scratch import staged
 # One dimension for each bit of a word's hash.
 AXES = [f"axis_{index}" for index in range(64)]
 
-# The keywords that one pass over the vocabulary serves. Further keywords take further passes.
-KEYWORDS_PER_PASS = 1_000
+# A task compares about so many keywords with so many words at a time.
+KEYWORDS_PER_BLOCK = 1_000
+WORDS_PER_BLOCK = 16_384
 
 # The vector of a word in few abstracts is mostly chance. Its cosines are shrunk as if so many more had said nothing.
 SILENT_WORKS = 5
@@ -65,36 +64,46 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
 
 
-def _closest(
-    batches: Iterator[pa.RecordBatch], keywords: list[str], wanted: np.ndarray, k: int
-) -> Iterator[pa.RecordBatch]:
-    """Per batch of the vocabulary and keyword: the `k` closest words, other than the keyword's own."""
-    for unsorted in batches:
-        batch = unsorted.sort_by("word")
-        vectors = _unit(batch["vector"].flatten().to_numpy().reshape(-1, len(AXES)))
-        trust = batch["n_works"].to_numpy() / (batch["n_works"].to_numpy() + SILENT_WORKS)
-        for keyword, similarity in zip(keywords, np.round(wanted @ vectors.T * trust, 6)):
-            is_own = pc.is_in(batch["word"], pa.array(keyword.split(" "))).to_numpy(zero_copy_only=False)
-            order = np.argsort(-similarity, kind="stable")
-            best = order[~is_own[order]][:k]
-            closest = batch.select(["word", "n_works"]).take(best)
-            columns = [pa.repeat(keyword, len(best)), closest["word"], similarity[best], closest["n_works"]]
-            yield pa.record_batch(columns, ["keyword", "related_word", "similarity", "n_works"])
+def _closest(keywords: pa.Table, words: pa.Table, k: int) -> pa.Table:
+    """For each of a block's keywords, the `k` closest of a block of words, other than the keyword's own."""
+    words = words.sort_by("word")
+    vectors = _unit(pc.list_flatten(words["vector"]).to_numpy().reshape(-1, len(AXES)))
+    trust = words["n_works"].to_numpy() / (words["n_works"].to_numpy() + SILENT_WORKS)
+    askers, chosen, similarities = [], [], []
+    for keyword, parts in zip(keywords["keyword"].to_pylist(), keywords["vectors"].to_pylist()):
+        wanted = _unit(_unit(np.array(parts)).sum(axis=0, keepdims=True))[0]
+        similarity = np.round(vectors @ wanted * trust, 6)
+        is_own = pc.is_in(words["word"], pa.array(keyword.split(" "))).to_numpy()
+        order = np.argsort(-similarity, kind="stable")
+        best = order[~is_own[order]][:k]
+        askers += [keyword] * len(best)
+        chosen += best.tolist()
+        similarities += similarity[best].tolist()
+    closest = words.select(["word", "n_works"]).take(pa.array(chosen, pa.int64()))
+    columns = [pa.array(askers, pa.string()), closest["word"], pa.array(similarities, pa.float64()), closest["n_works"]]
+    return pa.table(columns, ["keyword", "related_word", "similarity", "n_works"])
+
+
+def _in_tiles(rows: DataFrame, own: str, n_blocks: dict[str, int]) -> GroupedData:
+    """Rows dealt into blocks by their column `own`, with each block once in every tile that it belongs to."""
+    for side, n in n_blocks.items():
+        block = F.pmod(F.hash(own), F.lit(n)) if side == own else F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+        rows = rows.withColumn(f"{side}_block", block)
+    return rows.groupBy(*(f"{side}_block" for side in n_blocks))
 
 
 def suggest_keywords(keywords: DataFrame, vectors: DataFrame, k: int = 10) -> DataFrame:
     """The `k` words closest by cosine to each `keyword`, whose words are joined by spaces.
 
     A phrase is the sum of its words. Every word can be suggested, but the `similarity` of a rare one is shrunk
-    towards 0. A keyword none of whose words has a vector gets no rows.
+    towards 0. A keyword none of whose words has a vector gets no rows. Blocks of keywords meet blocks of words in
+    tasks, so neither side has to fit one machine.
     """
     parts = keywords.select("keyword").distinct().withColumn("word", F.explode(F.split("keyword", " ")))
-    known = parts.join(vectors, "word").groupBy("keyword").agg(F.collect_list("vector").alias("vectors"))
-    found = []
-    for chunk in batched(known.toLocalIterator(), KEYWORDS_PER_PASS):
-        wanted = _unit(np.array([_unit(np.array(row.vectors)).sum(axis=0) for row in chunk]))
-        closest = partial(_closest, keywords=[row.keyword for row in chunk], wanted=wanted, k=k)
-        found.append(staged(vectors.mapInArrow(closest, SUGGESTIONS)))
-    candidates = reduce(DataFrame.union, found) if found else vectors.sparkSession.createDataFrame([], SUGGESTIONS)
+    of_parts = F.sort_array(F.collect_list("vector")).alias("vectors")
+    known = staged(parts.join(vectors, "word").groupBy("keyword").agg(of_parts))
+    n_blocks = {"keyword": known.count() // KEYWORDS_PER_BLOCK + 1, "word": vectors.count() // WORDS_PER_BLOCK + 1}
+    tiles = _in_tiles(known, "keyword", n_blocks).cogroup(_in_tiles(vectors, "word", n_blocks))
+    candidates = tiles.applyInArrow(lambda asking, words: _closest(asking, words, k), SUGGESTIONS)
     ranked = top_per_group(candidates, ["keyword"], [F.desc("similarity"), "related_word"], k)
     return ranked.select("keyword", "position", "related_word", "similarity", "n_works")

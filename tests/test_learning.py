@@ -102,8 +102,10 @@ def test_related_keywords_are_ranked_and_are_neither_stop_words_nor_the_keyword(
     assert [place for keyword, place, *_ in found if keyword == "climate change"] == (found and list(range(1, 11)))
 
 
-def test_related_keywords_recover_planted_themes_and_equal_a_full_comparison(spark, monkeypatch):
-    monkeypatch.setattr(word_vectors, "KEYWORDS_PER_PASS", 2)
+@pytest.mark.parametrize("block_sizes", [(1, 1), (2, 40)])
+def test_related_keywords_recover_planted_themes_and_equal_a_full_comparison(spark, monkeypatch, block_sizes):
+    monkeypatch.setattr(word_vectors, "KEYWORDS_PER_BLOCK", block_sizes[0])
+    monkeypatch.setattr(word_vectors, "WORDS_PER_BLOCK", block_sizes[1])
     draw = random.Random(6)
     themes = {name: [f"{name}{n}" for n in range(12)] for name in ("sea", "cell", "law", "star")}
     common = [f"common{n}" for n in range(60)]
