@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from papertone.functions.metadata import names_in_line, registrant_prefix
+from papertone.operators.lookups import SkewedRows
 from papertone.operators.ranking import top_per_group
 from papertone.operators.scoring import mean_score, score_sentiment, sentiment_totals
 from papertone.operators.series import period_start, with_sentiment
@@ -52,9 +53,8 @@ def sentiment_by_registrant(matches: DataFrame, lexicon: DataFrame) -> DataFrame
     """Each DOI prefix's number, share and mean score of a month's matching works."""
     keys = (period_start("month").alias("creation_month"), registrant_prefix(F.col("doi")).alias("prefix"))
     totals = staged(sentiment_totals(matches, lexicon, *keys))
-    # One row per month of the calendar.
     months = totals.groupBy("creation_month").agg(F.sum("n_works").alias("n_in_month"))
-    return totals.join(F.broadcast(months), "creation_month").select(
+    return SkewedRows(totals, "creation_month").join(months).select(
         "creation_month",
         "prefix",
         "n_works",
