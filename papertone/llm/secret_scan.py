@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from papertone.functions.columns import computed_once, or_empty
 from papertone.llm.frames import join_groups
+from papertone.operators.membership import narrowed_to
 from papertone.storage import files
 from papertone.storage.scratch import staged
 
@@ -119,10 +120,14 @@ def _update_ledger(versions: DataFrame, blobs: DataFrame, ledger: str, rules: Se
     seen = read_ledger(versions.sparkSession, ledger).groupBy("blob").agg(F.collect_list(numbers).alias("seen"))
     due = F.array_except(F.lit(list(range(len(rules)))), F.flatten(F.coalesce("seen", F.array())))
     unseen = staged(blobs.join(seen, "blob", "left").select("blob", "holder", due.alias("due")).where("size(due) > 0"))
-    if unseen.isEmpty():
+    if not (n_unseen := unseen.count()):
         return
-    texts = versions.select("blob", F.xxhash64("path").alias("holder"), "text").join(unseen, ["blob", "holder"])
-    scanned = unseen.join(_scan(texts, rules), "blob", "left")
+    texts = versions.select("blob", F.xxhash64("path").alias("holder"), "text")
+    # Once the ledger knows most blobs, their texts are left out before the join shuffles them.
+    if 2 * n_unseen < blobs.count():
+        address = F.xxhash64("blob", "holder").alias("address")
+        texts = narrowed_to(texts.select("*", address), unseen.select(address))
+    scanned = unseen.join(_scan(texts.join(unseen, ["blob", "holder"]), rules), "blob", "left")
     rule_versions = F.transform("due", lambda number: F.get(names, number)).alias("rule_versions")
     scanned.select("blob", rule_versions, "findings").write.mode("append").parquet(ledger)
 

@@ -3,9 +3,11 @@
 import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from papertone.llm.secret_scan import BASE_RULES, Rule, read_ledger, redact_secrets, scan_secrets
+from papertone.storage import sizes
 from tests.llm.corpus import bag, documents, numbered, odd_documents
 
 PLAIN_RULES = (
@@ -78,6 +80,16 @@ def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, folder):
     assert run(later, [Rule("pin", "99")]) == (changed, 3 * 3 + 4)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [sizes.MAX_BROADCAST_BYTES, 0])
+def test_a_few_new_versions_in_a_long_history_are_all_scanned_once(spark, folder, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(sizes, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    rows = numbered([f"{'é' * (number // 2)} token=madeup00" for number in range(600)])
+    scan_secrets(documents(spark, rows[:501]), folder("ledger"), rules=BASE_RULES)
+    found = scan_secrets(documents(spark, rows), folder("ledger"), rules=BASE_RULES).collect()
+    assert bag((row.doc_id, spans_of(row)) for row in found) == bag((row[0], plain_findings(row[1])) for row in rows)
+    assert read_ledger(spark, folder("ledger")).count() == 300
+
+
 def test_redaction_removes_every_secret_and_nothing_else(spark, folder):
     redactions = {
         f'é token = "{"ab" * 20}", AKIA{"X" * 16}.': 'é token = "[REDACTED]", [REDACTED].',
