@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from papertone.functions.columns import computed_once, or_empty, total
 from papertone.llm.arrays import Ragged, batch_slices, offsets_of, ranges
 from papertone.llm.frames import shuffle_partitions
-from papertone.llm.tokenization import ENCODING_SLICE_BYTES, TOKEN_ID, DocumentTokenizer, token_count
+from papertone.llm.tokenization import TOKEN_ID, DocumentTokenizer, token_count
 from papertone.storage.scratch import staged
 
 # Shares become integer weights that add up to about this much, so that a weight times a remainder fits 63 bits.
@@ -107,7 +107,7 @@ def _cut(
     batches: Iterator[pa.RecordBatch], robin: RoundRobin, length: int, window_tokens: int, dtype: np.dtype
 ) -> Iterator[pa.RecordBatch]:
     """Cut each document, whose place in its queue is known, at the ends of its turns and of sequences."""
-    for batch in batch_slices(batches, "ids", ENCODING_SLICE_BYTES):
+    for batch in batch_slices(batches, "ids"):
         ids = Ragged.from_arrow(batch["ids"], dtype)
         queue, first = batch["queue"].to_numpy(), batch["position"].to_numpy()
         end = first + ids.lengths
@@ -178,7 +178,8 @@ def _with_positions(queued: DataFrame, n_tokens: int) -> DataFrame:
     in_bucket = Window.partitionBy("queue", "bucket").orderBy("draw", "doc_id")
     up_to_document = F.sum("n_tokens").over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     position = F.col("base") + up_to_document - F.col("n_tokens")
-    return bucketed.join(bases, ["queue", "bucket"]).withColumn("position", position)
+    # A task has only a few bases, and hashing them spares a second sort of all ids.
+    return bucketed.join(bases.hint("shuffle_hash"), ["queue", "bucket"]).withColumn("position", position)
 
 
 def pack_mixture(
