@@ -10,6 +10,14 @@ from papertone.storage.scratch import staged
 CONTENT = ("title", "authors", "abstract", "creation_date")
 
 
+def _latest_row(works: DataFrame) -> tuple[Column, list[str]]:
+    """The aggregate that finds the latest row in a group of one DOI, and where the works' columns are afterwards."""
+    others = [name for name in works.columns if name not in ("doi", *CONTENT)]
+    newest_first = (F.col("update_date").isNull().alias("undated"), (-F.unix_date("update_date")).alias("age"))
+    latest = F.min(F.struct(*newest_first, *CONTENT, *others)).alias("latest")
+    return latest, [name if name == "doi" else f"latest.{name}" for name in works.columns]
+
+
 def latest_versions(works: DataFrame, *aggregates: Column) -> DataFrame:
     """The latest row of each non-empty DOI, with any further aggregates over all its rows.
 
@@ -17,11 +25,8 @@ def latest_versions(works: DataFrame, *aggregates: Column) -> DataFrame:
     other columns, so the order of arrival never matters. As a minimum rather than a window, this lets each task
     reduce a much-repeated DOI to one row before the shuffle.
     """
-    others = [name for name in works.columns if name not in ("doi", *CONTENT)]
-    newest_first = (F.col("update_date").isNull().alias("undated"), (-F.unix_date("update_date")).alias("age"))
-    latest = F.min(F.struct(*newest_first, *CONTENT, *others)).alias("latest")
+    latest, columns = _latest_row(works)
     grouped = works.where(has_doi()).groupBy("doi").agg(latest, *aggregates)
-    columns = (name if name == "doi" else f"latest.{name}" for name in works.columns)
     return grouped.select(*columns, *grouped.columns[2:])
 
 
@@ -31,9 +36,18 @@ def current_works(works: DataFrame) -> DataFrame:
 
 
 def counted_current_works(works: DataFrame) -> DataFrame:
-    """The rows of `current_works`, each with `n_deliveries`: the number of rows that it stands for."""
-    unidentified = works.where(~has_doi()).withColumn("n_deliveries", F.lit(1).cast("bigint"))
-    return latest_versions(works, F.count("*").alias("n_deliveries")).unionByName(unidentified)
+    """The rows of `current_works`, each with `n_deliveries`: the number of rows that it stands for.
+
+    The works are read once. A row without a DOI is grouped only with its exact copies in the same task, and each
+    of them is given back afterwards.
+    """
+    latest, columns = _latest_row(works)
+    copies = F.when(~has_doi(), F.struct(F.spark_partition_id(), *works.columns))
+    grouped = works.withColumn("copies", copies).groupBy("doi", "copies").agg(latest, F.count("*").alias("n_rows"))
+    n_deliveries = F.when(has_doi(), F.col("n_rows")).otherwise(1)
+    n_kept = F.when(has_doi(), 1).otherwise(F.col("n_rows")).cast("int")
+    repeated = grouped.withColumn("copies", F.explode(F.array_repeat(F.lit(True), n_kept)))
+    return repeated.select(*columns, n_deliveries.alias("n_deliveries"))
 
 
 def versions_of(works: DataFrame, matches: DataFrame) -> DataFrame:

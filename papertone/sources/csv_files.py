@@ -65,7 +65,8 @@ def append_csv(works: DataFrame, path: str, load: str | None = None, files: int
 def unpack_csv_bodies(files: DataFrame, path: str, load: str) -> None:
     """Put the records of CSV files that are held in a table as `(update_date, body)` in a folder, unchanged."""
     texts = files.where(F.col("body") != "").select(F.regexp_replace("body", r"\n\z", "").alias("value"), _day(files))
-    append_once(texts, path, load, _named_by_day(lambda rows, folder: rows.write.partitionBy("day").text(folder), load))
+    layout = _named_by_day(lambda rows, folder: rows.write.partitionBy("day").text(folder), load)
+    append_once(texts.hint("rebalance", "day"), path, load, layout)
 
 
 def read_csv_folder(spark: SparkSession, path: str) -> DataFrame:

@@ -12,6 +12,7 @@ from papertone.operators.filters import with_real_dates
 from papertone.session import batched_listing
 from papertone.sources.json_bodies import explode_items, with_document
 from papertone.storage.files import names, qualified
+from papertone.storage.partitions import replace_partitions, with_small_files_packed
 from papertone.storage.quarantine import WHOLE
 from papertone.storage.task_files import is_file, open_file
 
@@ -91,13 +92,8 @@ def write_parquet_per_source(works: DataFrame, path: str) -> None:
     null stands for a file without items: it replaces the earlier output, and is left out on reading. The date is
     written as text, as in the rest of a store, which the outputs can therefore be part of.
     """
-    (
-        works.withColumn("file", _output_name(F.col("source_file")))
-        .withColumn("creation_date", F.col("creation_date").cast("string"))
-        .write.partitionBy("file")
-        .option("partitionOverwriteMode", "dynamic")
-        .parquet(path, mode="overwrite")
-    )
+    named = works.withColumn("file", _output_name(F.col("source_file")))
+    replace_partitions(named.withColumn("creation_date", F.col("creation_date").cast("string")), path, "file")
 
 
 def is_output() -> Column:
@@ -109,4 +105,4 @@ def read_parquet_per_source(spark: SparkSession, path: str) -> DataFrame:
     """The works of all per-file outputs."""
     with batched_listing(spark):
         outputs = spark.read.schema(OUTPUTS).option("recursiveFileLookup", True).parquet(path)
-    return with_real_dates(outputs.where(is_output() & F.col("doi").isNotNull()))
+    return with_real_dates(with_small_files_packed(outputs.where(is_output() & F.col("doi").isNotNull())))

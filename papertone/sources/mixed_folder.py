@@ -6,7 +6,7 @@ typed copy that compaction or an import has published there. Each is read with i
 
 import logging
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -16,10 +16,11 @@ from pyspark.sql.streaming import DataStreamReader
 from papertone import schemas
 from papertone.functions.columns import file_name, or_empty
 from papertone.functions.dates import real_date
-from papertone.session import batched_listing
+from papertone.session import batched_listing, run_together
 from papertone.sources.csv_files import csv_records
 from papertone.sources.dumps import is_output
 from papertone.storage import files
+from papertone.storage.partitions import with_small_files_packed
 from papertone.storage.quarantine import WHOLE, Quarantine
 from papertone.storage.tables import Version, VersionedTable
 
@@ -75,6 +76,11 @@ class MixedFolder:
         """Whether the folder holds appended Parquet files and nothing else, or is one such file."""
         return files.count(self.spark, self.path, "[!_.]*") == files.count(self.spark, self.path, "[!_.]*.parquet")
 
+    @cached_property
+    def has_copy_folders(self) -> bool:
+        """Whether a copy was ever begun here. Only then can there be files of works that readers must skip."""
+        return files.count(self.spark, self.path, "v[0-9]*-*") > 0
+
     @cached_property
     def _loose_files(self) -> list[str]:
         """The paths within the folder of all files of works outside the copies."""
@@ -104,7 +110,8 @@ class MixedFolder:
     def parquet_rows(self) -> DataFrame:
         """The rows of the Parquet files that the copy lacks."""
         with batched_listing(self.spark):
-            return parquet_rows(self.spark.read, [path for path in self.unabsorbed_files if path.endswith(".parquet")])
+            rows = parquet_rows(self.spark.read, [path for path in self.unabsorbed_files if path.endswith(".parquet")])
+        return with_small_files_packed(rows)
 
     def csv_records(self) -> DataFrame:
         """The records of the CSV files that the copy lacks, malformed ones included."""
@@ -112,7 +119,15 @@ class MixedFolder:
             return csv_records(self.spark.read, [path for path in self.unabsorbed_files if path.endswith(".csv")])
 
     def by_format(self) -> tuple[DataFrame, DataFrame]:
-        """All Parquet rows, those of the copy included, and all CSV records."""
+        """All Parquet rows, those of the copy included, and all CSV records.
+
+        Where no file is to be skipped, the scans are given the folder, which spares the driver a look at each file.
+        """
+        if not self.has_copy_folders:
+            scans = (partial(scan, self.spark.read, files.literal(self.path)) for scan in (parquet_rows, csv_records))
+            with batched_listing(self.spark):
+                rows, records = run_together(self.spark, *scans)
+            return with_small_files_packed(rows), records
         rows = self.parquet_rows()
         if self.copy:
             rows = rows.unionByName(with_text_dates(self.copied_rows()).select(*schemas.STORE_COLUMNS))

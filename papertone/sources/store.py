@@ -35,8 +35,14 @@ def read_store(spark: SparkSession, path: str, latest_only: bool = False, quaran
     Malformed CSV records go to the `quarantine`, and without one their number is logged as a warning.
     """
     folder = MixedFolder(spark, path)
-    plain = spark.read.schema(schemas.STORE).option("recursiveFileLookup", True)
-    works = plain.parquet(path) if folder.is_plain() else scan_folder(folder, quarantine)
+    if folder.is_plain():
+        works = spark.read.schema(schemas.STORE).option("recursiveFileLookup", True).parquet(path)
+    elif folder.has_copy_folders:
+        works = scan_folder(folder, quarantine)
+    else:
+        rows, records = folder.by_format()
+        report_malformed(records, quarantine)
+        works = rows.unionByName(well_formed(records))
     return current_works(works) if latest_only else works
 
 
