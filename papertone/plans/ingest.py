@@ -118,8 +118,11 @@ def feeds_to_shared_folder(
     land_shared_folder(spark, data_dir, folder)
     _, *responses = read_raw_feeds(spark, data_dir)
     files = read_spread(spark, data_dir, "dump_files")
-    loads.load_shared_folder(files, *responses, folder, quarantine, load, START, BACKFILL_END)
-    current = counted_current_works(typed_works(read_store(spark, folder, quarantine=quarantine), "update_date"))
+    reports = loads.load_shared_folder(files, *responses, folder, quarantine, load, START, BACKFILL_END)
+    # After a restart the daily files are those of an earlier run, and are checked like any others.
+    own_load = f"{load}-daily" if reports["daily"].records_added else None
+    works = read_store(spark, folder, quarantine=quarantine, own_load=own_load)
+    current = counted_current_works(typed_works(works, "update_date"))
     return current.select(*schemas.WORK_COLUMNS, "update_date", "n_deliveries")
 
 

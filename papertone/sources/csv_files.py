@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamReader
 from papertone import schemas
 from papertone.functions.columns import computed_once, file_name
 from papertone.functions.dates import real_date
-from papertone.storage.commits import FileLayout, append_once
+from papertone.storage.commits import FileLayout, append_once, checked_name
 
 # Possessive quantifiers keep the matching linear and off the stack, however long a field is.
 _QUOTED = r'"(?:[^"\\]++|\\.)*+"'
@@ -48,6 +48,11 @@ def _named_by_day(write: Callable[[DataFrame, str], None], load: str | None) ->
     return FileLayout(write, "day=*/part-*", rename)
 
 
+def is_from_load(load: str) -> Column:
+    """True for the records in the files of a named load. A filter on this decides which files are opened."""
+    return F.col("source_file").rlike(f"^[^_]+_{checked_name(load)}_part-")
+
+
 def append_csv(works: DataFrame, path: str, load: str | None = None, files: int | None = None) -> int:
     """Append works to a folder, once per load, and return how many were written.
 

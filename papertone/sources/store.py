@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 from papertone import schemas
 from papertone.functions.dates import month_text
 from papertone.operators.versions import current_works
+from papertone.sources.csv_files import is_from_load
 from papertone.sources.mixed_folder import MixedFolder, report_malformed, well_formed, with_text_dates
 from papertone.storage.commits import append_once
 
@@ -27,12 +28,20 @@ def scan_folder(folder: MixedFolder, quarantine: str | None = None) -> DataFrame
     return copied.union(works.withColumn("creation_month", month_text(F.col("creation_date"))).select(*copied.columns))
 
 
-def read_store(spark: SparkSession, path: str, latest_only: bool = False, quarantine: str | None = None) -> DataFrame:
+def read_store(
+    spark: SparkSession,
+    path: str,
+    latest_only: bool = False,
+    quarantine: str | None = None,
+    own_load: str | None = None,
+) -> DataFrame:
     """Scan the works in a folder. With `latest_only`, older versions of a DOI are left out.
 
     The folder can hold any mix of appended Parquet, the daily feed's CSV, the per-file outputs of a dump, and a
     compacted or imported copy. Only in a copy on its own is `creation_date` a date; the operators take both forms.
     Malformed CSV records go to the `quarantine`, and without one their number is logged as a warning.
+    `own_load` names a load that the caller has just written with `append_csv`. All its records have five fields, so
+    its files need not be parsed an extra time in search of malformed ones.
     """
     folder = MixedFolder(spark, path)
     if folder.is_plain():
@@ -41,7 +50,7 @@ def read_store(spark: SparkSession, path: str, latest_only: bool = False, quaran
         works = scan_folder(folder, quarantine)
     else:
         rows, records = folder.by_format()
-        report_malformed(records, quarantine)
+        report_malformed(records.where(~is_from_load(own_load)) if own_load else records, quarantine)
         works = rows.unionByName(well_formed(records))
     return current_works(works) if latest_only else works
 

@@ -4,6 +4,7 @@ import json
 import random
 from collections import Counter
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
@@ -13,10 +14,11 @@ from papertone.jobs.compaction import compact_folder, compact_store
 from papertone.jobs.loads import LoadReport
 from papertone.jobs.resumable_backfill import ResumableBackfill
 from papertone.operators.filters import filter_created
+from papertone.plans.ingest import feeds_to_shared_folder
 from papertone.session import settings
-from papertone.sources.csv_files import append_csv, read_csv_folder, split_csv_bodies
+from papertone.sources.csv_files import append_csv, is_from_load, read_csv_folder, split_csv_bodies
 from papertone.sources.dumps import read_dump, read_parquet_per_source
-from papertone.sources.mixed_folder import typed_works, union_feeds
+from papertone.sources.mixed_folder import report_malformed, typed_works, union_feeds
 from papertone.sources.pages import parse_responses
 from papertone.sources.store import append_parquet, read_store
 from papertone.storage import files
@@ -37,6 +39,7 @@ from tests.helpers import (
     work,
     write_file,
 )
+from tests.odd_tables import write_data_folder
 
 
 def dump(*dois):
@@ -205,6 +208,40 @@ def test_csv_files_neither_stop_date_bounds_nor_lose_records_silently(spark, fol
     assert values(Quarantine(spark, folder("held")).rejects(), "content") == ["x,y,z"]
 
 
+def test_only_csv_files_that_the_run_did_not_write_are_searched_for_malformed_records(spark, folder):
+    # The records with too few fields are made up for the test.
+    earlier = [("1.csv", day("2024-06-01"), "e,,,,\n,,,,\n,,,,\nx,y,z\n"), ("2.csv", None, "")]
+    data_dir = write_data_folder(folder("data"), {"csv_batches": earlier, "offset_pages": OFFSET_RESPONSES * 2})
+    expected = Counter([("", 1), ("", 1), ("e", 2), ("f", 1), ("g", 1)])
+
+    def malformed():
+        held = Quarantine(spark, f"{folder('out')}/quarantine").rejects()
+        return values(held.where("reason = 'wrong_field_count'"), "content")
+
+    with mock.patch("papertone.sources.store.report_malformed", wraps=report_malformed) as search:
+        assert bag(feeds_to_shared_folder(spark, data_dir, output=folder("out")), "doi", "n_deliveries") == expected
+    assert malformed() == ["x,y,z"]
+    assert values(search.call_args.args[0].fillna(""), "doi") == ["", "", "e", "x"]
+
+    write_folder(f"{folder('out')}/works", {"2024-07-01_feeds-daily_part-9.csv": b"cut,off\n"})
+    assert bag(feeds_to_shared_folder(spark, data_dir, output=folder("out")), "doi", "n_deliveries") == expected
+    assert malformed() == ["cut,off", "x,y,z"]
+
+
+def test_a_load_writes_no_malformed_csv_and_its_files_can_be_left_unopened(spark, folder):
+    draw = random.Random(2)
+
+    def text():
+        return draw.choice([None, *["".join(draw.choices("a \"\\,\n\r\t#\x00\ufeff", k=draw.randint(0, 4)))] * 9])
+
+    days = [None, *(f"2024-07-{n:02}" for n in range(1, 30))]
+    works = [work(text(), text(), text(), draw.choice(days), text(), text()) for _ in range(5000)]
+    append_csv(store(spark, *works, (None,) * 7), folder("csv"), "own-daily")
+    records = read_csv_folder(spark, folder("csv"))
+    assert [record.malformed for record in records.where(~is_from_load("daily")).collect()] == [None] * 5001
+    assert records.where(~is_from_load("own-daily")).rdd.getNumPartitions() == 0
+
+
 def test_dump_files_with_names_that_spark_hides_are_loaded(spark, folder):
     contents = {"_u.json": dump("u"), ".v.json": dump("v"), "_cut.json": b"{", "folder.json/w.json": dump("skipped")}
     source = write_folder(folder("in"), contents)
