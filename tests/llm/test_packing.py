@@ -1,6 +1,7 @@
 """Mixture-controlled packing, against the tokenizer and a round-robin that runs window by window."""
 
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -9,8 +10,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from papertone import session
+from papertone.llm import packing
 from papertone.llm.packing import RoundRobin, assemble_sequences, pack_mixture
 from papertone.llm.tokenization import TOKEN_ID, DocumentTokenizer, tokenizer_file
+from papertone.storage import scratch
 from tests.llm.corpus import bag, documents, numbered, odd_documents, prose
 
 
@@ -99,6 +103,30 @@ def test_odd_rows_are_packed_whole(spark, tokenizer):
     check_packed(pack_mixture(documents(spark, odd_documents()), tokenizer).collect(), odd_documents(), 1024)
 
 
+def shuffled_columns(result):
+    plan = result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+    return set(re.findall(r"(\w+)#", "".join(re.findall(r"\) Exchange\nInput (.*)", plan))))
+
+
+def test_token_ids_are_not_shuffled_however_they_lie_in_files(spark, tokenizer, folder, monkeypatch):
+    monkeypatch.setattr(scratch, "_shared_root", lambda _: folder("shared by 100% + é"))
+    monkeypatch.setattr(packing, "TOKENS_PER_READ", 2000)
+    rows = mixed_corpus() + odd_documents()
+    with session.settings(spark, {"spark.sql.files.maxRecordsPerFile": 20}):
+        pieces = pack_mixture(documents(spark, rows).repartition(30, "source"), tokenizer)
+    shuffled = shuffled_columns(pieces)
+    check_packed(pieces.collect(), rows, 1024)
+    assert "n_tokens" in shuffled and "ids" not in shuffled
+
+
+def test_the_pieces_are_the_same_on_a_file_system_that_only_spark_knows(spark, tokenizer, tmp_path, monkeypatch):
+    docs = documents(spark, odd_documents())
+    expected = bag(pack_mixture(docs, tokenizer))
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.packing.link./shared", tmp_path.as_uri())
+    monkeypatch.setattr(scratch, "_shared_root", lambda _: "viewfs://packing/shared")
+    assert bag(pack_mixture(docs, tokenizer)) == expected
+
+
 @pytest.mark.parametrize(("n_documents", "last"), [(12, [0] * 4), (11, [0] * 3 + [9] * 5)])
 def test_a_short_sequence_is_padded_unless_it_has_a_power_of_two(spark, tokenizer, n_documents, last):
     pieces = pack_mixture(documents(spark, numbered([""] * n_documents)), tokenizer, 8)
